@@ -1,0 +1,20 @@
+"""The date dimension."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def date_dimension(lines: DataFrame, day: str = "order_date") -> DataFrame:
+    """One row per day that occurs, with its calendar parts and English names ('Fri', 'January')."""
+    parts = {
+        "year": F.year,
+        "month": F.month,
+        "day": F.day,
+        "quarter": F.quarter,
+        "day_of_week": F.dayname,
+        "month_name": lambda date: F.date_format(date, "MMMM"),
+    }
+    days = lines.select(F.col(day).alias("date_key")).distinct()
+    return days.withColumns({name: part("date_key") for name, part in parts.items()})

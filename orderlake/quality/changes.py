@@ -1,0 +1,27 @@
+"""What a run did to a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlake.functions.names import column_named
+
+
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: rows_before, rows_after, and rows_changed, which are in one state but not the other.
+
+    Rows are compared over all columns, and repeats count.
+    """
+    states = before.withColumn("_is_after", F.lit(False)).unionByName(
+        after.withColumn("_is_after", F.lit(True)), allowMissingColumns=True
+    )
+    is_after = F.col("_is_after")
+    rows = states.groupBy(*map(column_named, states.drop("_is_after").columns)).agg(
+        F.count_if(~is_after).alias("_before"), F.count_if(is_after).alias("_after")
+    )
+    return rows.agg(
+        F.sum("_before").alias("rows_before"),
+        F.sum("_after").alias("rows_after"),
+        F.sum(F.abs(F.col("_before") - F.col("_after"))).alias("rows_changed"),
+    ).fillna(0)
