@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-import math
+import string
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_PART = r"^\s*+(?<sign>[+-]?)(?=\.?\d)(?<digits>\d*+)(?:\.\d*+)?\s*+\z"
+_WHOLE_PART = r"^\s*+(?<sign>[+-]?)(?=\.?\d)(?<digits>\d*+)\.\d*+\s*+\z"
 _DAY_FIRST = r"^\d\d-\d\d-(?!0000)\d{4}\z"
 _YEAR_FIRST = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
+def _looks_numeric(text: Column, also: str = "") -> Column:
+    """Whether text has only digits, points, signs, ASCII white space and the characters ``also``."""
+    # Listed one by one, the characters become a bit set that is tested twice as fast as \d and \s.
+    return text.rlike(rf"^[{string.digits}{string.whitespace}{also}.+-]++\z")
+
+
 def _parse_decimal(text: Column, ignoring: str) -> Column:
     digits = text
     for symbol in ignoring:
         digits = F.replace(digits, F.lit(symbol))
     # The cast alone would also accept 'NaN', 'Infinity', '5d' and hexadecimal notation.
-    number = F.when(text.rlike(rf"^[\d.eE+\-\s{ignoring}]++\z"), digits.try_cast("double"))
+    number = F.when(_looks_numeric(text, also="eE" + ignoring), digits.try_cast("double"))
     # The remainder keeps a finite number and turns an overflow into NaN, without a second parse.
-    return F.nanvl(number % math.inf, F.lit(None))
+    return F.nanvl(number % sys.float_info.max, F.lit(None))
 
 
 def parse_money(text: Column) -> Column:
@@ -35,7 +42,8 @@ def parse_percent(text: Column) -> Column:
 def parse_quantity(text: Column) -> Column:
     """A 32-bit integer, cut toward zero: '5.7' is 5 and '.5' is 0; '1,000' and '1e3' are null."""
     whole_part = F.regexp_replace(text, _WHOLE_PART, "${sign}0${digits}")
-    return F.when(text.rlike(_WHOLE_PART), whole_part.try_cast("int"))
+    number = F.coalesce(text.try_cast("int"), whole_part.try_cast("int"))
+    return F.when(_looks_numeric(text), number)
 
 
 def parse_day_first_date(text: Column) -> Column:

@@ -21,12 +21,15 @@ def is_blank(text: Column) -> Column:
 
 def is_placeholder(text: Column) -> Column:
     """One of the placeholders, ignoring case and outer spaces. Null for a null."""
-    return text.rlike(_PLACEHOLDER)
+    # Nearly all text is too long to be one, which is much cheaper to see than a mismatch.
+    is_short = F.octet_length(F.trim(text)) <= max(map(len, PLACEHOLDERS))
+    return is_short & text.rlike(_PLACEHOLDER)
 
 
 def fill_unknown(text: Column) -> Column:
     """'Unknown' for nulls and placeholders. Other text stays as it is, padding included."""
-    return F.when(~is_placeholder(text), text).otherwise(UNKNOWN)
+    text = F.ifnull(text, F.lit(""))
+    return F.when(is_placeholder(text), UNKNOWN).otherwise(text)
 
 
 def hash_key(name: Column) -> Column:

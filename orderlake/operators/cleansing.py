@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderlake.functions.names import warehouse_name
+from orderlake.functions.names import column_named, warehouse_name
 from orderlake.functions.parsing import (
     parse_day_first_date,
     parse_money,
@@ -123,8 +123,11 @@ def clean_lines(bronze: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
     Copies are found after typing, so that formatting can't hide one, and before filling, so that
     lines which were delivered differently stay apart.
     """
-    distinct = typed_lines(bronze, rules).distinct()
-    return fill_descriptions(distinct.where(passes_checks(rules)), rules)
+    # A plain filter would be pushed below the typing, and parse the checked columns a second time.
+    lines = typed_lines(bronze, rules)
+    distinct = lines.groupBy(*map(column_named, lines.columns))
+    checked = distinct.agg(F.every(passes_checks(rules)).alias("_passes"))
+    return fill_descriptions(checked.where("_passes").drop("_passes"), rules)
 
 
 def passing_lines(bronze: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
