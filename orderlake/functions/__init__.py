@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions and behave alike with ANSI on or off."""
+"""Expressions over named columns. All are built into Spark and work alike with ANSI on or off."""

@@ -14,14 +14,15 @@ def warehouse_name(name: str) -> str:
     return name.translate(str.maketrans(NAME_REPLACEMENTS)).lower()
 
 
-def clean_name(name: Column) -> Column:
+def clean_name(column: str) -> Column:
     """The same replacements for names held as data, keeping their case."""
+    name = F.col(quoted(column))
     for character, replacement in NAME_REPLACEMENTS.items():
         name = F.replace(name, F.lit(character), F.lit(replacement))
     return name
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or back-ticks."""
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally, whatever characters it holds."""
     escaped = name.replace("`", "``")
-    return F.col(f"`{escaped}`")
+    return f"`{escaped}`"

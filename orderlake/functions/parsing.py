@@ -1,4 +1,8 @@
-"""Read export text as typed values. Unreadable text becomes null and never fails a job."""
+"""Read export text as typed values. Unreadable text becomes null and never fails a job.
+
+Each parser is one SQL expression. Nearly every job uses a dozen of them, and assembling those from
+Column operators would cost a second of calls into the JVM for each plan or micro-batch.
+"""
 
 from __future__ import annotations
 
@@ -8,50 +12,56 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_PART = r"^\s*+(?<sign>[+-]?)(?=\.?\d)(?<digits>\d*+)\.\d*+\s*+\z"
-_DAY_FIRST = r"^\d\d-\d\d-(?!0000)\d{4}\z"
-_YEAR_FIRST = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-
-
-def _looks_numeric(text: Column, also: str = "") -> Column:
-    """Whether text has only digits, points, signs, ASCII white space and the characters ``also``."""
-    # Listed one by one, the characters become a bit set that is tested twice as fast as \d and \s.
-    return text.rlike(rf"^[{string.digits}{string.whitespace}{also}.+-]++\z")
+from orderlake.functions.names import quoted
 
 
-def _parse_decimal(text: Column, ignoring: str) -> Column:
-    digits = text
+def _decimal_number(column: str, ignoring: str) -> str:
+    text = digits = quoted(column)
     for symbol in ignoring:
-        digits = F.replace(digits, F.lit(symbol))
+        digits = f"replace({digits}, '{symbol}')"
     # The cast alone would also accept 'NaN', 'Infinity', '5d' and hexadecimal notation.
-    number = F.when(_looks_numeric(text, also="eE" + ignoring), digits.try_cast("double"))
+    allowed = rf"^[{string.digits}{ignoring}eE \t\n\x0B\f\r.+-]++\z"
+    number = f"if({text} RLIKE r'{allowed}', try_cast({digits} AS double), NULL)"
     # The remainder keeps a finite number and turns an overflow into NaN, without a second parse.
-    return F.nanvl(number % sys.float_info.max, F.lit(None))
+    return f"nanvl({number} % {sys.float_info.max}D, NULL)"
 
 
-def parse_money(text: Column) -> Column:
+def parse_money(column: str) -> Column:
     """'$1,062.59' is 1062.59 and '-$5.00' is -5; '($5.00)' and '3.03 €' are null."""
-    return _parse_decimal(text, ignoring="$,")
+    return F.expr(_decimal_number(column, ignoring="$,"))
 
 
-def parse_percent(text: Column) -> Column:
+def parse_percent(column: str) -> Column:
     """'7%' is the fraction 0.07."""
-    return _parse_decimal(text, ignoring="%") / 100
+    return F.expr(_decimal_number(column, ignoring="%")) / 100
 
 
-def parse_quantity(text: Column) -> Column:
+def parse_quantity(column: str) -> Column:
     """A 32-bit integer, cut toward zero: '5.7' is 5 and '.5' is 0; '1,000' and '1e3' are null."""
-    whole_part = F.regexp_replace(text, _WHOLE_PART, "${sign}0${digits}")
-    number = F.coalesce(text.try_cast("int"), whole_part.try_cast("int"))
-    return F.when(_looks_numeric(text), number)
+    text = quoted(column)
+    return F.expr(
+        rf"""CASE WHEN {text} RLIKE r'^\s*+[+-]?\d++(?:\.\d*+)?\s*+\z'
+                  THEN try_cast(substring_index({text}, '.', 1) AS int)
+                  WHEN {text} RLIKE r'^\s*+[+-]?\.\d++\s*+\z' THEN 0 END"""
+    )
 
 
-def parse_day_first_date(text: Column) -> Column:
+def parse_day_first_date(column: str) -> Column:
     """Exactly dd-MM-yyyy and a real day, whatever the session's time zone and parser policy."""
-    year_first = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2))
-    return F.when(text.rlike(_DAY_FIRST), year_first.try_cast("date"))
+    text, pattern = quoted(column), r"^\d\d-\d\d-(?!0000)\d{4}\z"
+    year_first = f"concat(substr({text}, 7, 4), substr({text}, 3, 4), substr({text}, 1, 2))"
+    return F.expr(f"if({text} RLIKE r'{pattern}', try_cast({year_first} AS date), NULL)")
 
 
-def parse_year_first_date(text: Column) -> Column:
+def parse_year_first_date(column: str) -> Column:
     """Exactly yyyy-MM-dd and a real day."""
-    return F.when(text.rlike(_YEAR_FIRST), text.try_cast("date"))
+    text, pattern = quoted(column), r"^(?!0000)\d{4}-\d\d-\d\d\z"
+    return F.expr(f"if({text} RLIKE r'{pattern}', try_cast({text} AS date), NULL)")
+
+
+def parse_loose_date(column: str) -> Column:
+    """A day-first or year-first date with a four-digit year: '1/2/2024' and '2024.02.01' alike."""
+    text = f"translate(trim({quoted(column)}), '/.', '--')"
+    year_first = rf"regexp_replace({text}, r'^(\d\d?)-(\d\d?)-(\d{{4}})\z', '$3-$2-$1')"
+    whole = rf"regexp_extract({year_first}, r'^(?!0000)\d{{4}}-\d\d?-\d\d?\z', 0)"
+    return F.expr(f"try_cast({whole} AS date)")

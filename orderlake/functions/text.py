@@ -7,46 +7,50 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.names import quoted
+
 # What exports write for "no value", and what the warehouse writes instead.
 PLACEHOLDERS = ("", "na", "n/a", "null", "nan")
 UNKNOWN = "Unknown"
 
-_PLACEHOLDER = rf"(?i)^ *+(?:{'|'.join(PLACEHOLDERS)}) *+\z"
-
 
-def is_blank(text: Column) -> Column:
+def is_blank(column: str) -> Column:
     """Null, empty or all spaces."""
-    return text.isNull() | (F.trim(text) == "")
+    return F.expr(f"ifnull(trim({quoted(column)}), '') = ''")
 
 
-def is_placeholder(text: Column) -> Column:
-    """One of the placeholders, ignoring case and outer spaces. Null for a null."""
+def _is_placeholder(text: str) -> str:
     # Nearly all text is too long to be one, which is much cheaper to see than a mismatch.
-    is_short = F.octet_length(F.trim(text)) <= max(map(len, PLACEHOLDERS))
-    return is_short & text.rlike(_PLACEHOLDER)
+    is_short = f"octet_length(trim({text})) <= {max(map(len, PLACEHOLDERS))}"
+    return rf"{is_short} AND {text} RLIKE r'(?i)^ *+(?:{'|'.join(PLACEHOLDERS)}) *+\z'"
+
+
+def is_placeholder(column: str) -> Column:
+    """One of the placeholders, ignoring case and outer spaces. Null for a null."""
+    return F.expr(_is_placeholder(quoted(column)))
 
 
-def fill_unknown(text: Column) -> Column:
+def fill_unknown(column: str) -> Column:
     """'Unknown' for nulls and placeholders. Other text stays as it is, padding included."""
-    text = F.ifnull(text, F.lit(""))
-    return F.when(is_placeholder(text), UNKNOWN).otherwise(text)
+    text = quoted(column)
+    return F.expr(f"coalesce(if({_is_placeholder(text)}, NULL, {text}), '{UNKNOWN}')")
 
 
-def hash_key(name: Column) -> Column:
+def hash_key(column: str) -> Column:
     """The durable key of a dimension member: the MD5 of its name, a null counting as empty."""
-    return F.md5(F.ifnull(name, F.lit("")))
+    return F.md5(F.ifnull(quoted(column), F.lit("")))
 
 
-def order_of(order_no: Column) -> Column:
+def order_of(column: str) -> Column:
     """The order that a line number belongs to: '600940-2' gives '600940'."""
-    return F.substring_index(order_no, "-", 1)
+    return F.substring_index(quoted(column), "-", 1)
 
 
-def plain_form(name: Column) -> Column:
+def plain_form(column: str) -> Column:
     """A name with A-Z lowered and all spaces removed."""
-    return F.translate(name, string.ascii_uppercase + " ", string.ascii_lowercase)
+    return F.translate(quoted(column), string.ascii_uppercase + " ", string.ascii_lowercase)
 
 
-def csv_field_count(line: Column) -> Column:
+def csv_field_count(column: str) -> Column:
     """One more than the commas outside double quotes. An unclosed quote runs to the line's end."""
-    return F.length(F.regexp_replace(line, r'"[^"]*+"?|[^",]++', "")) + 1
+    return F.length(F.regexp_replace(quoted(column), r'"[^"]*+"?|[^",]++', "")) + 1

@@ -56,7 +56,7 @@ def customer_activity(facts: DataFrame) -> DataFrame:
         .groupBy("customer_key")
         .agg(
             F.max("date_key").alias("recency_days"),
-            F.count_distinct(order_of(F.col("order_no"))).alias("order_count"),
+            F.count_distinct(order_of("order_no")).alias("order_count"),
             sum_money("total").alias("revenue"),
         )
         .withColumn("recency_days", F.datediff(newest, "recency_days"))

@@ -54,6 +54,50 @@ def discount_margin(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def sales_bridge(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Why each category's net sales differ from the year before, for every year but the first.
+
+    For a product sold in both years, the change in units at the old average price is the volume
+    effect and the rest is the price effect. Products sold in only one of the years are new or
+    dropped. The four effects lead from sales_before to sales, to the cent.
+    """
+    years = (
+        with_attributes(facts, {PRODUCTS: products})
+        .groupBy(F.year("date_key").alias("sold_in"), "product_category", "product_key")
+        .agg(F.sum("order_quantity").alias("units"), F.sum(to_cents("order_total")).alias("cents"))
+    )
+    # Each year takes part in two bridges: its own and the next one.
+    compared = (
+        years.withColumn("is_before", F.explode(F.lit([False, True])))
+        .withColumn("year", F.col("sold_in") + F.col("is_before").cast("int"))
+        .groupBy("year", "product_category", "product_key")
+        .agg(
+            *(
+                F.expr(f"round(max({measure}) FILTER (WHERE {condition})) AS {measure}{suffix}")
+                for measure in ("units", "cents")
+                for condition, suffix in (("is_before", "_before"), ("NOT is_before", ""))
+            )
+        )
+    )
+    volume = """if(units_before > 0, round((units - units_before) * cents_before / units_before),
+                   cents - cents_before)"""
+    effects = {
+        "sales_before": "cents_before",
+        "volume_effect": volume,
+        "price_effect": f"cents - cents_before - {volume}",
+        "new_products": "if(cents_before IS NULL, cents, 0)",
+        "dropped_products": "if(cents IS NULL, -cents_before, 0)",
+        "sales": "cents",
+    }
+    first, last = (facts.select(F.year(end("date_key"))).scalar() for end in (F.min, F.max))
+    return (
+        compared.where((F.col("year") > first) & (F.col("year") <= last))
+        .groupBy("year", "product_category")
+        .agg(*(to_dollars(F.sum(F.expr(cents))).alias(name) for name, cents in effects.items()))
+        .fillna(0.0, list(effects))
+    )
+
+
 def product_abc(facts: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Class the products with revenue as A, B or C by the share that better sellers hold."""
     products = (
@@ -79,7 +123,7 @@ def product_abc(facts: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
 def _baskets(facts: DataFrame) -> tuple[DataFrame, int]:
     """The distinct products of each order, and the number of orders that have any."""
-    lines = facts.select(order_of(F.col("order_no")), "product_key").toDF("basket", "item")
+    lines = facts.select(order_of("order_no"), "product_key").toDF("basket", "item")
     items = materialize(lines.dropna().distinct(), "baskets")
     return items, items.select("basket").distinct().count()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import sum_money, to_cents, to_dollars
 from orderlake.functions.text import order_of
 from orderlake.marts.attributes import line_profit, with_attributes
+from orderlake.operators.joins import lookup_join
 from orderlake.schema import CUSTOMERS, PRODUCTS
 
 AVERAGE_DAYS = 28
@@ -32,9 +33,33 @@ def sales_wide(facts: DataFrame, customers: DataFrame, products: DataFrame) -> D
     )
 
 
+def star_by_keys(
+    facts: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Each fact with the dimension rows of its keys, for a star with one version per key.
+
+    That is the state after a full refresh. A star with history needs ``sales_wide``.
+    """
+    star = facts
+    for key, rows in (("date_key", dates), (CUSTOMERS.key, customers), (PRODUCTS.key, products)):
+        members = rows.drop("valid_from", "valid_until")
+        star = lookup_join(star, members, key, salt_by="order_no", keys_from=facts)
+    return star
+
+
+def daily_sales(facts: DataFrame) -> DataFrame:
+    """Lines, units, revenue and profit per day, ship mode and priority, in the facts' partitions."""
+    return facts.groupBy("processing_date", "date_key", "ship_mode", "order_priority").agg(
+        F.count("*").alias("lines"),
+        F.sum("order_quantity").alias("units"),
+        sum_money("total").alias("revenue"),
+        sum_money(line_profit()).alias("profit"),
+    )
+
+
 def order_headers(facts: DataFrame) -> DataFrame:
     """One row per order. shipped_on is null until all its lines have a ship date."""
-    return facts.groupBy(order_of(F.col("order_no")).alias("order_id")).agg(
+    return facts.groupBy(order_of("order_no").alias("order_id")).agg(
         F.min("date_key").alias("order_date"),
         F.count("*").alias("lines"),
         F.count_distinct("product_key").alias("products"),
@@ -96,7 +121,7 @@ def manager_scorecard(facts: DataFrame) -> DataFrame:
     quarters = facts.groupBy(
         F.year("date_key").alias("year"), F.quarter("date_key").alias("quarter"), "account_manager"
     ).agg(
-        F.count_distinct(order_of(F.col("order_no"))).alias("order_count"),
+        F.count_distinct(order_of("order_no")).alias("order_count"),
         F.count_distinct("customer_key").alias("customers"),
         sum_money("total").alias("revenue"),
         F.ifnull(sum_money("discount_amount"), F.lit(0.0)).alias("discount_given"),

@@ -98,7 +98,7 @@ def score_anomalies(lines: DataFrame, facts: DataFrame, threshold: float = 5.0)
         F.struct(_deviation(measure, moments).alias("score"), F.lit(measure.name).alias("name"))
         for measure, moments in zip(MEASURES, pooled)
     ]
-    keyed = lines.withColumn("product_key", hash_key(F.col("product_name")))
+    keyed = lines.withColumn("product_key", hash_key("product_name"))
     score = F.col("worst.score")
     return (
         lookup_join(keyed, usual, "product_key", salt_by="order_no")

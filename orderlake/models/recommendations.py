@@ -1,8 +1,9 @@
-"""Product offers from an item-to-item neighbour model.
+"""Product offers from what is bought together with each customer's signature product.
 
-A customer is described by a few favourite products, and a product by the products that those who
-favour it also buy. Every purchase takes part in learning, yet each meets only its customer's
-favourites, so work grows with the purchases and not with the square of a large account's range.
+A customer's signature is the purchase that says most about them: ordered often, by few others.
+Every purchase links its product with its customer's signature, so all purchases are learned from
+and yet the work is linear in them, however wide the range of a large account is. A product's
+score is its number of links to the signature plus a share for its general popularity.
 """
 
 from __future__ import annotations
@@ -14,85 +15,94 @@ from orderlake.models.holdout import HOLDOUT_DAYS, cutoff_day
 from orderlake.operators.grouping import top_per_group
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.ranking import running_totals
+from orderlake.session import shuffle_partitions
 from orderlake.sources.scratch import materialize
 
-FAVOURITES = 8
-NEIGHBOURS = 20
-# Added to a product's buyers, so that what a handful of them happen to buy counts for little.
-_DAMPING = 10
+# Being bought by every customer is worth as much as this many links.
+POPULARITY_LINKS = 20
+
+# The slots that one customer needs are handed out to tasks in blocks of this size.
+_SLOT_BLOCK = 4096
 
 
 def recommend_products(
     facts: DataFrame, offers: int = 10, holdout_days: int = HOLDOUT_DAYS
 ) -> DataFrame:
-    """For each customer, the best ``offers`` products not yet bought, or all if there are fewer.
-
-    Where neighbours don't yield enough, the most popular products not yet bought fill the list.
-    """
+    """For each customer, the best ``offers`` products not yet bought, or all if there are fewer."""
     training = facts.where(F.col("date_key") <= cutoff_day(facts, holdout_days))
     bought = training.groupBy("customer_key", "product_key").agg(F.count("*").alias("times"))
     bought = materialize(bought.dropna(), "bought")
-    catalogue = _catalogue(bought)
-    breadth = bought.groupBy("customer_key").agg(F.count("*").alias("breadth"))
-    purchases = lookup_join(bought, catalogue, "product_key", salt_by="customer_key")
-    purchases = lookup_join(purchases, breadth, "customer_key", salt_by="rank", keys_from=bought)
-    purchases = materialize(purchases.drop("product_key"), "purchases")
-
-    owned = purchases.select("customer_key", "rank", F.lit(float("-inf")).alias("score"))
-    scores = (
-        _neighbour_scores(purchases)
-        .unionByName(_popular_candidates(purchases, offers))
-        .unionByName(owned)
-        .groupBy("customer_key", "rank")
-        .agg(F.sum("score").alias("score"))
-        .where("score >= 0")
+    buyers = materialize(bought.groupBy("product_key").agg(F.count("*").alias("buyers")), "buyers")
+    customers = materialize(_signatures(bought, buyers), "signatures")
+    rankings = materialize(_rankings(bought, buyers, customers), "rankings")
+
+    candidates = lookup_join(
+        _leading_slots(customers, rankings, offers),
+        rankings.select("slot", "product_key", "score"),
+        "slot",
+        salt_by="customer_key",
+    )
+    unbought = (
+        candidates.unionByName(bought, allowMissingColumns=True)
+        .groupBy("customer_key", "product_key")
+        .agg(F.max("score").alias("score"), F.max("times").alias("times"))
+        .where(F.isnull("times"))
+    )
+    best = top_per_group(unbought, ["customer_key"], [F.desc("score"), "product_key"], offers)
+    return best.select("customer_key", "position", "product_key")
+
+
+def _signatures(bought: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Each customer's signature, and the number of products they bought as breadth."""
+    telling = F.struct(F.expr("-times / sqrt(buyers)"), "product_key")
+    return (
+        lookup_join(bought, buyers, "product_key", salt_by="customer_key")
+        .groupBy("customer_key")
+        .agg(F.min(telling)["product_key"].alias("signature"), F.count("*").alias("breadth"))
+    )
+
+
+def _rankings(bought: DataFrame, buyers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Scored products in numbered slots, best first.
+
+    All products by popularity come first, under a null signature, and then those linked to each
+    signature.
+    """
+    both_ways = F.stack(F.lit(2), "signature", "product_key", "product_key", "signature")
+    links = (
+        lookup_join(bought, customers, "customer_key", salt_by="product_key")
+        .where("product_key != signature")
+        .select(both_ways.alias("signature", "product_key"))
+        .groupBy("signature", "product_key")
+        .agg(F.count("*").alias("links"))
     )
-    best = top_per_group(scores, ["customer_key"], [F.desc("score"), "rank"], offers)
-    keys = catalogue.select("rank", "product_key")
-    named = lookup_join(best, keys, "rank", salt_by="customer_key", keys_from=purchases)
-    return named.select("customer_key", "position", "product_key")
-
-
-def _catalogue(bought: DataFrame) -> DataFrame:
-    """Products with their buyers and their rank by popularity from 0, which serves as their id."""
-    products = bought.groupBy("product_key").agg(F.count("*").alias("buyers"), F.lit(1).alias("n"))
-    ranked = running_totals(products, [F.desc("buyers"), "product_key"], ["n"]).drop("n")
-    ranked = ranked.withColumnsRenamed({"n_before": "rank", "n_overall": "catalogue_size"})
-    return materialize(ranked, "catalogue")
-
-
-def _neighbour_scores(purchases: DataFrame) -> DataFrame:
-    # Everybody buys the best-sellers, so they say least about a customer.
-    telling = F.col("times") * F.log1p("rank")
-    favourites = top_per_group(purchases, ["customer_key"], [telling.desc(), "rank"], FAVOURITES)
-    favourites = favourites.selectExpr("customer_key", "rank AS favourite", "buyers AS audience")
-
-    # Scores are whole numbers so that their sums, and with them ties, are the same in every run.
-    evidence = F.rint(1e12 / (F.col("breadth") * (F.col("audience") + _DAMPING)))
-    affinity = (
-        lookup_join(purchases, favourites, "customer_key", how="inner", salt_by="rank")
-        .where("rank != favourite")
-        .groupBy("favourite", "rank")
-        .agg(F.sum(evidence).alias("score"))
+    linked = lookup_join(links, buyers, "product_key", salt_by="signature", keys_from=bought)
+    per_buyer = POPULARITY_LINKS / max(customers.count(), 1)
+    scored = linked.unionByName(buyers, allowMissingColumns=True).select(
+        "signature",
+        "product_key",
+        (F.ifnull("links", F.lit(0)) + F.col("buyers") * per_buyer).alias("score"),
+        F.lit(1).alias("slots"),
     )
-    neighbours = top_per_group(affinity, ["favourite"], [F.desc("score"), "rank"], NEIGHBOURS)
-    neighbours = materialize(neighbours, "neighbours")
-    scored = lookup_join(favourites, neighbours, "favourite", how="inner", salt_by="customer_key")
-    return scored.select("customer_key", "rank", "score")
+    ranked = running_totals(scored, ["signature", F.desc("score"), "product_key"], ["slots"])
+    return ranked.select("signature", "product_key", "score", F.col("slots_before").alias("slot"))
 
 
-def _popular_candidates(purchases: DataFrame, offers: int) -> DataFrame:
-    """Ranks, at a score of 0, that are sure to include a customer's first ``offers`` unbought ones.
+def _leading_slots(customers: DataFrame, rankings: DataFrame, offers: int) -> DataFrame:
+    """The slots that are sure to hold a customer's best unbought products.
 
-    Each of those is among the first ranks, or closely follows a rank that the customer has bought.
+    A ranking's first ``breadth + offers`` slots include ``offers`` unbought products, and those
+    beat all that follow. That holds for the signature's ranking and for that by popularity.
     """
-    from_top = purchases.select("customer_key", "catalogue_size").distinct()
-    after_bought = purchases.where(F.col("rank") < F.col("breadth") + offers)
-    starts = from_top.withColumn("start", F.lit(0)).unionByName(
-        after_bought.select(*from_top.columns, (F.col("rank") + 1).alias("start"))
+    spans = rankings.groupBy(F.ifnull("signature", F.lit("")).alias("ranking")).agg(
+        F.min("slot").alias("first"), F.max("slot").alias("last")
     )
+    wanted = customers.withColumn("ranking", F.explode(F.array("signature", F.lit(""))))
+    block_end = F.least("last", F.col("block") + (_SLOT_BLOCK - 1))
     return (
-        starts.withColumn("rank", F.explode(F.sequence("start", F.col("start") + (offers - 1))))
-        .where("rank < catalogue_size")
-        .select("customer_key", "rank", F.lit(0.0).alias("score"))
+        lookup_join(wanted, spans, "ranking", how="inner", salt_by="customer_key")
+        .withColumn("last", F.least("last", F.col("first") + F.col("breadth") + (offers - 1)))
+        .withColumn("block", F.explode(F.sequence("first", "last", F.lit(_SLOT_BLOCK))))
+        .repartition(shuffle_partitions(customers.sparkSession), "customer_key", "block")
+        .select("customer_key", F.explode(F.sequence("block", block_end)).alias("slot"))
     )

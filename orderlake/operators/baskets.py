@@ -5,12 +5,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.grouping import top_per_group
+from orderlake.operators.grouping import top_per_group, union_all
 from orderlake.operators.joins import lookup_join
 from orderlake.sources.scratch import materialize
 
@@ -91,8 +89,7 @@ def frequent_sets(items: DataFrame, min_baskets: int, block_size: int = BLOCK_SI
         occurrences = _extend(occurrences, frequent)
 
     plain = F.transform("items", lambda item: F.substr(item, F.lit(_COUNT_DIGITS + 1)))
-    sets = reduce(lambda rows, more: rows.unionByName(more), found)
-    return sets.withColumn("items", F.sort_array(plain))
+    return union_all(found).withColumn("items", F.sort_array(plain))
 
 
 def _extend(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:

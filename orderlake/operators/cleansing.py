@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderlake.functions.names import column_named, warehouse_name
+from orderlake.functions.names import quoted, warehouse_name
 from orderlake.functions.parsing import (
     parse_day_first_date,
     parse_money,
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 class Rules:
     """How to cleanse an export. Columns that no rule names pass through unchanged."""
 
-    parsers: Mapping[str, Callable[[Column], Column]]
+    parsers: Mapping[str, Callable[[str], Column]]
     identifier: str
     void_identifiers: tuple[str, ...]
     required: tuple[str, ...]
@@ -85,7 +85,7 @@ def standardize_columns(rows: DataFrame) -> DataFrame:
 
 def parse_columns(rows: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
     """Replace text by typed values, keeping all rows and columns."""
-    return rows.withColumns({name: parse(F.col(name)) for name, parse in rules.parsers.items()})
+    return rows.withColumns({name: parse(name) for name, parse in rules.parsers.items()})
 
 
 def typed_lines(bronze: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
@@ -95,39 +95,51 @@ def typed_lines(bronze: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
 
 def reject_reason(rules: Rules = ORDER_RULES) -> Column:
     """The first column of a typed line that fails its check, or null if the line passes."""
-    identifier = F.col(rules.identifier)
-    reason = F.when(identifier.isNull() | identifier.isin(*rules.void_identifiers), rules.identifier)
+    identifier = F.col(quoted(rules.identifier))
+    is_void = F.isnull(identifier) | identifier.isin(*rules.void_identifiers)
+    reason = F.when(is_void, rules.identifier)
     for name in rules.required:
-        reason = reason.when(F.col(name).isNull(), name)
+        reason = reason.when(F.isnull(quoted(name)), name)
     return reason
 
 
 def passes_checks(rules: Rules = ORDER_RULES) -> Column:
-    return reject_reason(rules).isNull()
+    """Whether a typed line has a usable identifier and all required values."""
+    return F.isnull(reject_reason(rules))
 
 
 def needs_filling(rules: Rules = ORDER_RULES) -> Column:
     """Whether ``fill_descriptions`` changes any value of a line."""
-    missing = [F.ifnull(is_placeholder(F.col(name)), F.lit(True)) for name in rules.descriptive]
+    missing = [F.ifnull(is_placeholder(name), F.lit(True)) for name in rules.descriptive]
     return F.array_contains(F.array(missing), True)
 
 
 def fill_descriptions(rows: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
     """Put 'Unknown' where descriptive text is null or a placeholder."""
-    return rows.withColumns({name: fill_unknown(F.col(name)) for name in rules.descriptive})
+    return rows.withColumns({name: fill_unknown(name) for name in rules.descriptive})
 
 
-def clean_lines(bronze: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
+def distinct_passing(
+    typed: DataFrame, rules: Rules = ORDER_RULES, summaries: Sequence[Column] = ()
+) -> DataFrame:
+    """Each typed line that passes the checks, once, with ``summaries`` of its deliveries."""
+    # A plain filter would be pushed below the typing, and parse the checked columns a second time.
+    lines = typed.groupBy([quoted(name) for name in typed.columns if name not in DELIVERY_COLUMNS])
+    checked = lines.agg(F.every(passes_checks(rules)).alias("_passes"), *summaries)
+    return checked.where("_passes").drop("_passes")
+
+
+def clean_lines(
+    bronze: DataFrame, rules: Rules = ORDER_RULES, summaries: Sequence[Column] = ()
+) -> DataFrame:
     """Typed lines, each once, that pass the checks, with their descriptions filled.
 
     Copies are found after typing, so that formatting can't hide one, and before filling, so that
-    lines which were delivered differently stay apart.
+    lines which were delivered differently stay apart. ``summaries`` are aggregates over a line's
+    copies, such as the first load that had it.
     """
-    # A plain filter would be pushed below the typing, and parse the checked columns a second time.
-    lines = typed_lines(bronze, rules)
-    distinct = lines.groupBy(*map(column_named, lines.columns))
-    checked = distinct.agg(F.every(passes_checks(rules)).alias("_passes"))
-    return fill_descriptions(checked.where("_passes").drop("_passes"), rules)
+    typed = parse_columns(bronze, rules)
+    return fill_descriptions(distinct_passing(typed, rules, summaries), rules)
 
 
 def passing_lines(bronze: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:

@@ -70,5 +70,5 @@ def bind_single_version(lines: DataFrame, customers: DataFrame, products: DataFr
 
 def bind_by_name(lines: DataFrame) -> DataFrame:
     """One fact per line with the keys of its names, whether or not a version is valid."""
-    keys = {dimension.key: hash_key(F.col(dimension.name)) for dimension in (CUSTOMERS, PRODUCTS)}
+    keys = {dimension.key: hash_key(dimension.name) for dimension in (CUSTOMERS, PRODUCTS)}
     return _as_facts(lines.withColumns(keys))

@@ -1,13 +1,24 @@
-"""Picking rows from groups of any size. Both operators reduce a group before it is shuffled."""
+"""Putting rows into groups, and picking from groups of any size before they are shuffled."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more parts, with every column of any part; null where a part lacks it."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """``union_all`` with each part's name in a first column called ``label``."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+
+
 def smallest_per_group(
     rows: DataFrame, keys: Sequence[str], ordered: Sequence[Column | str]
 ) -> DataFrame:

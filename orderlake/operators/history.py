@@ -39,7 +39,7 @@ def full_history(lines: DataFrame, dimension: Dimension) -> DataFrame:
     days = smallest_per_group(dated, [dimension.name, "valid_from"], dimension.attributes)
     return (
         versions_from_days(days, dimension.name, dimension.attributes)
-        .withColumn(dimension.key, hash_key(F.col(dimension.name)))
+        .withColumn(dimension.key, hash_key(dimension.name))
         .select(*dimension.columns)
     )
 
@@ -51,7 +51,7 @@ def splice_history(stored: DataFrame, lines: DataFrame, dimension: Dimension) ->
     """
     values = [*dimension.attributes, dimension.name]
     observed = lines.select(
-        hash_key(F.col(dimension.name)).alias(dimension.key),
+        hash_key(dimension.name).alias(dimension.key),
         F.col("order_date").alias("valid_from"),
         F.lit(False).alias("is_stored"),
         *values,

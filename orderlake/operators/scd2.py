@@ -40,7 +40,7 @@ def incoming_versions(
         states, [*per, dimension.name], ["valid_from", *dimension.attributes, *nulls_last]
     )
     return earliest.withColumns(
-        {dimension.key: hash_key(F.col(dimension.name)), "valid_until": F.lit(None).cast("date")}
+        {dimension.key: hash_key(dimension.name), "valid_until": F.lit(None).cast("date")}
     ).select(*dimension.columns, *carried, *per)
 
 
@@ -187,7 +187,7 @@ def stage_changes(stored: DataFrame, incoming: DataFrame, dimension: Dimension)
 def flag_late_lines(lines: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """Add is_late: whether a line is dated no later than the newest stored version of its member."""
     newest = stored.groupBy(dimension.key).agg(F.max("valid_from").alias("newest_start"))
-    keyed = lines.withColumn(dimension.key, hash_key(F.col(dimension.name)))
+    keyed = lines.withColumn(dimension.key, hash_key(dimension.name))
     is_late = F.ifnull(F.col("order_date") <= F.col("newest_start"), F.lit(False))
     joined = lookup_join(keyed, newest, dimension.key, salt_by="order_date")
     return joined.withColumn("is_late", is_late).drop(dimension.key, "newest_start")

@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import parse_day_first_date, parse_year_first_date
+from orderlake.operators.grouping import union_all
 from orderlake.schema import DELIVERY_COLUMNS, EXPORT_HEADER
 from orderlake.sources.drop_folder import (
     Export,
@@ -48,7 +48,7 @@ def with_processing_date(rows: DataFrame, run_date: datetime.date | None = None)
     Rows from a file without an order date column get ``run_date``, by default today.
     """
     if ORDER_DATE in rows.columns:
-        return rows.withColumn("processing_date", parse_year_first_date(F.col(ORDER_DATE)))
+        return rows.withColumn("processing_date", parse_year_first_date(ORDER_DATE))
     run_date = run_date or datetime.date.today()
     log.warning("No column %r; using %s as the processing date", ORDER_DATE, run_date)
     return rows.withColumn("processing_date", F.lit(run_date))
@@ -56,11 +56,7 @@ def with_processing_date(rows: DataFrame, run_date: datetime.date | None = None)
 
 def with_order_month(rows: DataFrame) -> DataFrame:
     """Add order_month: the first day of the order's month, null if its date is unreadable."""
-    return rows.withColumn("order_month", F.trunc(parse_day_first_date(F.col(ORDER_DATE)), "month"))
-
-
-def _union(layouts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), layouts)
+    return rows.withColumn("order_month", F.trunc(parse_day_first_date(ORDER_DATE), "month"))
 
 
 def read_exports(
@@ -68,7 +64,7 @@ def read_exports(
 ) -> DataFrame:
     """The rows of all exports as text: file_name, the standard columns, then any others."""
     standard = no_rows(spark, text_schema(("file_name", *EXPORT_HEADER)))
-    return _union([standard, *read_layouts(spark, exports, known_columns)])
+    return union_all([standard, *read_layouts(spark, exports, known_columns)])
 
 
 def _write_and_report(
@@ -145,8 +141,6 @@ def preview_processing_dates(
         )
         for layout in read_layouts(spark, pick_up(spark, drop_folder, any_layout=True))
     ]
-    if not layouts:
-        schema = "file_name string, processing_date date, from_run_date boolean"
-        layouts = [spark.createDataFrame([], schema)]
-    rows = _union(layouts)
+    no_files = no_rows(spark, "file_name string, processing_date date, from_run_date boolean")
+    rows = union_all([no_files, *layouts])
     return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))

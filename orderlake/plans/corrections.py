@@ -3,41 +3,55 @@
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.cleansing import fill_descriptions, parse_columns, passes_checks
+from orderlake.operators.cleansing import clean_lines
 from orderlake.operators.facts import bind_by_name
 from orderlake.operators.joins import lookup_join
-from orderlake.schema import DELIVERY_COLUMNS
+from orderlake.plans.concurrency import together
 from orderlake.sources.scratch import staging
 from orderlake.sources.table import Table, in_partitions
 
 
-def latest_deliveries(bronze: DataFrame) -> DataFrame:
-    """For each order_no, the clean lines of its last delivery that passes the checks."""
-    passing = parse_columns(bronze).where(passes_checks())
-    latest = passing.groupBy("order_no").agg(F.max("received_at").alias("latest"))
-    is_latest = F.col("received_at") >= F.col("latest")
-    lines = lookup_join(passing, latest, "order_no", is_latest, "semi", salt_by="total")
-    return fill_descriptions(lines.drop(*DELIVERY_COLUMNS).distinct())
-
-
 def upsert_facts(table: Table, bronze: DataFrame) -> set[datetime.date | None]:
     """Let each line's latest delivery replace all stored facts with its order_no, or be added.
 
     A correction may move a line to another month, so all partitions are searched, reading
-    order_no only. Just those that gain or lose rows are rewritten; they are returned.
+    order_no only. Whole rows are joined just to the few order numbers that turn out to be
+    corrected. Only partitions that gain or lose rows are rewritten; they are returned.
     """
     stored = table.read()
     with staging(table.spark, "corrections") as stage:
-        facts = stage(bind_by_name(latest_deliveries(bronze)))
-        delivered = facts.select("order_no").distinct()
-        replaced = lookup_join(stored, delivered, "order_no", how="semi", salt_by="processing_date")
+        lines = stage(clean_lines(bronze, summaries=[F.max("received_at").alias("received_at")]))
+        resent, replaced = together(
+            table.spark,
+            partial(stage, _resent_numbers(lines)),
+            partial(stage, _replaced_numbers(stored, lines)),
+        )
+        is_outdated = F.col("received_at") < F.col("latest")
+        facts = bind_by_name(lookup_join(lines, resent, "order_no", is_outdated, "anti"))
+
         months = replaced.select("processing_date").union(facts.select("processing_date"))
         touched = {row.processing_date for row in months.distinct().collect()}
         affected = stored.where(in_partitions("processing_date", touched))
-        kept = lookup_join(affected, delivered, "order_no", how="anti", salt_by="date_key")
+        kept = lookup_join(affected, replaced.select("order_no"), "order_no", how="anti")
         table.replace_partitions(kept.unionByName(facts), "processing_date", including=touched)
     return touched
+
+
+def _resent_numbers(lines: DataFrame) -> DataFrame:
+    """The order numbers whose lines came at different times, with the latest of those."""
+    times = lines.groupBy("order_no").agg(
+        F.min("received_at").alias("earliest"), F.max("received_at").alias("latest")
+    )
+    return times.where("earliest < latest").drop("earliest")
+
+
+def _replaced_numbers(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored order numbers that are delivered anew, with each partition that holds them."""
+    delivered = lines.select("order_no").distinct()
+    places = stored.select("order_no", "processing_date")
+    return lookup_join(places, delivered, "order_no", how="semi").distinct()

@@ -23,16 +23,24 @@ def merge_into(
 
 
 def merge_load_into(table: Table, incoming: DataFrame, dimension: Dimension, load_id: int) -> None:
-    """Merge one numbered load, unless the table already holds it or a later one."""
+    """Merge the incoming versions with this load_id, unless the table holds it or a later load."""
     merged = table.snapshot().progress.get("load_id")
     if merged is None or merged < load_id:
-        merge_into(table, incoming, dimension, {"load_id": load_id})
+        of_load = incoming.where(F.col("load_id") == load_id).drop("load_id")
+        merge_into(table, of_load, dimension, {"load_id": load_id})
 
 
 def merge_holding_late(table: Table, held: Table, lines: DataFrame, dimension: Dimension) -> Table:
-    """Merge clean lines, but append to ``held`` those that would end a version before it began."""
+    """Merge clean lines, but append to ``held`` those that would end a version before it began.
+
+    ``held`` records which state of the dimension it last took lines for, so a run that stopped
+    between the two writes holds no line twice when it is repeated.
+    """
+    state = table.snapshot()
     with staging(table.spark, "late-lines") as stage:
-        flagged = stage(flag_late_lines(lines, table.read(), dimension))
-        held.append(flagged.where("is_late").drop("is_late"))
-        on_time = flagged.where(~F.col("is_late"))
+        flagged = stage(flag_late_lines(lines, table.read(state), dimension))
+        if held.snapshot().progress.get(table.path) != state.number:
+            late = flagged.where("is_late").drop("is_late")
+            held.append(late, progress={table.path: state.number})
+        on_time = flagged.where("NOT is_late")
         return merge_into(table, incoming_versions(on_time, dimension), dimension)

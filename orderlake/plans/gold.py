@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 
 from orderlake.marts import customers, fulfilment, products, sales
 from orderlake.plans.warehouse import Warehouse
+from orderlake.sources.table import Folder, Table, in_partitions
 
 log = logging.getLogger(__name__)
 
@@ -27,19 +30,47 @@ MARTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "cohort_retention": (customers.cohort_retention, ()),
     "monthly_category_revenue": (products.monthly_category_revenue, ("dim_products",)),
     "discount_margin": (products.discount_margin, ("dim_products",)),
+    "sales_bridge": (products.sales_bridge, ("dim_products",)),
     "product_abc": (products.product_abc, ()),
     "basket_pairs": (products.basket_pairs, ()),
     "frequent_product_sets": (products.frequent_product_sets, ()),
 }
 
+# Marts whose every row comes from one fact partition, and that keep its processing_date.
+PARTITIONED_MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {"daily_sales": sales.daily_sales}
+
+MART_NAMES = (*MARTS, *PARTITIONED_MARTS)
+
+
+def refresh_changed_partitions(
+    mart: Table, facts: Table, build: Callable[[DataFrame], DataFrame]
+) -> set[datetime.date | None]:
+    """Rebuild the mart's partitions whose facts changed since its last refresh, and return them.
+
+    The mart records the data folders it was built from. These never change once written, so
+    comparing names finds the changed partitions without reading a fact.
+    """
+    state = facts.snapshot()
+    built_from = {Folder(*each) for each in mart.snapshot().progress.get("built_from", ())}
+    changed = {folder.partition for folder in built_from ^ set(state.folders)}
+    if changed or not mart.exists():
+        rows = build(facts.read(state).where(in_partitions(state.partition_by, changed)))
+        progress = {"built_from": [astuple(folder) for folder in state.folders]}
+        mart.replace_partitions(rows, state.partition_by, including=changed, progress=progress)
+    return changed
+
 
 def run_gold(warehouse: Warehouse, marts: Sequence[str] = ()) -> None:
-    """Rewrite the named marts under ``gold/``. By default nothing is published."""
-    if marts and not warehouse.fact_sales.exists():
+    """Bring the named marts under ``gold/`` up to date. By default nothing is published."""
+    facts = warehouse.fact_sales
+    if marts and not facts.exists():
         log.warning("There is no fact table; gold is skipped")
         return
     for name in marts:
-        build, dimensions = MARTS[name]
-        inputs = [warehouse.star[table].read() for table in ("fact_sales", *dimensions)]
-        warehouse.mart(name).recreate(build(*inputs))
+        if name in PARTITIONED_MARTS:
+            refresh_changed_partitions(warehouse.mart(name), facts, PARTITIONED_MARTS[name])
+        else:
+            build, dimensions = MARTS[name]
+            versions = [warehouse.star[table].read() for table in dimensions]
+            warehouse.mart(name).recreate(build(facts.read(), *versions))
         log.info("Gold: published %s", name)

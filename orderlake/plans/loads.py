@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import datetime
 import logging
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.names import column_named
-from orderlake.operators.calendar import date_dimension
-from orderlake.operators.cleansing import fill_descriptions, parse_columns, passes_checks
+from orderlake.functions.parsing import parse_day_first_date
+from orderlake.operators.cleansing import clean_lines, passing_lines
+from orderlake.operators.dates import date_dimension
 from orderlake.operators.facts import bind_single_version
 from orderlake.operators.scd2 import incoming_versions
 from orderlake.plans.concurrency import together
 from orderlake.plans.dimensions import merge_load_into
 from orderlake.plans.warehouse import Warehouse
-from orderlake.schema import DELIVERY_COLUMNS
 from orderlake.sources.scratch import staging
 from orderlake.sources.table import Table, in_partitions
 
@@ -35,31 +35,30 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
     However long the backlog is, it is cleansed once: only the writes are done load by load.
     """
     spark, dimensions = warehouse.spark, warehouse.versioned_dimensions
-    passing = parse_columns(bronze).where(passes_checks())
     if "order_month" not in bronze.columns:
-        passing = passing.withColumn("order_month", F.trunc("order_date", "month"))
+        order_date = parse_day_first_date("order_date")
+        bronze = bronze.withColumn("order_month", F.trunc(order_date, "month"))
     finished = warehouse.fact_sales.snapshot().progress.get("load_id")
-    pending = passing if finished is None else passing.where(F.col("load_id") > finished)
+    pending = passing_lines(bronze if finished is None else bronze.where(f"load_id > {finished}"))
     months_of_load = _months_by_load(pending)
     if not months_of_load:
         log.warning("No new load with clean rows; silver is skipped")
         return []
 
-    touched = passing.where(in_partitions("order_month", set().union(*months_of_load.values())))
+    touched = bronze.where(in_partitions("order_month", set().union(*months_of_load.values())))
     with staging(spark, "loads") as stage:
         lines, *incoming = together(
             spark,
             partial(stage, _first_deliveries(touched), "order_month"),
             *(
-                partial(stage, incoming_versions(fill_descriptions(pending), each, per=["load_id"]))
+                partial(stage, incoming_versions(pending, each, per=["load_id"]))
                 for each in dimensions
             ),
         )
         _add_dates(warehouse.dim_date, lines)
         for load_id, months in months_of_load.items():
-            in_load = F.col("load_id") == load_id
             merges = [
-                partial(merge_load_into, table, rows.where(in_load).drop("load_id"), each, load_id)
+                partial(merge_load_into, table, rows, each, load_id)
                 for (each, table), rows in zip(dimensions.items(), incoming)
             ]
             together(spark, *merges)
@@ -70,17 +69,16 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
 
 
 def _months_by_load(lines: DataFrame) -> dict[int, list[datetime.date]]:
-    load_months = lines.select("load_id", "order_month").distinct()
-    return dict(sorted(load_months.groupBy("load_id").agg(F.collect_list("order_month")).collect()))
+    months = defaultdict(list)
+    for load_id, month in sorted(lines.select("load_id", "order_month").distinct().collect()):
+        months[load_id].append(month)
+    return months
 
 
-def _first_deliveries(lines: DataFrame) -> DataFrame:
-    """The clean lines, each with the first load that delivered it."""
-    content = lines.drop(*DELIVERY_COLUMNS)
-    first = lines.groupBy(*map(column_named, content.columns), "order_month").agg(
-        F.min("load_id").alias("first_load_id")
-    )
-    return fill_descriptions(first)
+def _first_deliveries(bronze: DataFrame) -> DataFrame:
+    """The clean lines, each with its month and the first load that delivered it."""
+    lines = clean_lines(bronze, summaries=[F.min("load_id").alias("first_load_id")])
+    return lines.withColumn("order_month", F.trunc("order_date", "month"))
 
 
 def _add_dates(dim_date: Table, lines: DataFrame) -> None:
@@ -93,4 +91,5 @@ def _add_dates(dim_date: Table, lines: DataFrame) -> None:
 def _rebuild_months(warehouse: Warehouse, lines: DataFrame, load_id: int) -> None:
     customers, products = warehouse.dim_customers.read(), warehouse.dim_products.read()
     facts = bind_single_version(lines, customers, products)
-    warehouse.fact_sales.replace_partitions(facts, "processing_date", progress={"load_id": load_id})
+    progress = {"load_id": load_id}
+    warehouse.fact_sales.replace_partitions(facts, "processing_date", progress=progress)

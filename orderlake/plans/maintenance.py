@@ -7,14 +7,17 @@ import logging
 import math
 import time
 from collections import Counter, defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.plans.concurrency import together
 from orderlake.plans.warehouse import Warehouse
-from orderlake.sources.table import Folder, Table, in_partitions
+from orderlake.sources.table import Folder, Table, per_partition
 
 log = logging.getLogger(__name__)
 
@@ -45,40 +48,28 @@ def compact(
         if folder.size < folder.files * small_bytes:
             small[folder.partition].append(folder)
 
-    rewritten, partitions_by_files = [], defaultdict(list)
+    rewritten, files_wanted = [], {}
     for partition, folders in small.items():
         files = math.ceil(sum(folder.size for folder in folders) / target_bytes)
         if files < sum(folder.files for folder in folders):
             rewritten += folders
-            partitions_by_files[files].append(partition)
-    if not rewritten:
-        return
-
-    wanted = F.lit(max(partitions_by_files))
-    if base.partition_by:
-        wanted = F.coalesce(
-            *(
-                F.when(in_partitions(base.partition_by, partitions), files)
-                for files, partitions in partitions_by_files.items()
-            )
-        )
+            files_wanted[partition] = files
+    if rewritten:
+        rows = table.read(replace(base, folders=tuple(rewritten)))
+        rows = _task_per_file(rows, base.partition_by, files_wanted)
+        table.replace_folders(base, rewritten, rows)
+        log.info("Compacted %d files of %s", sum(folder.files for folder in rewritten), table.path)
+
+
+def _task_per_file(
+    rows: DataFrame, partition_by: str | None, files: Mapping[datetime.date | None, int]
+) -> DataFrame:
+    """Give each partition as many tasks of its own as it is to have files."""
+    first_task = dict(zip(files, accumulate(files.values(), initial=0)))
     # The input split takes part in the hash so that even a mass of equal rows is spread out.
-    file_number = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), wanted)
-    tasks = sum(files * len(partitions) for files, partitions in partitions_by_files.items())
-    rows = (
-        table.read(replace(base, folders=tuple(rewritten)))
-        .withColumn("_file_number", file_number)
-        .repartition(tasks, *filter(None, [base.partition_by, "_file_number"]))
-        .drop("_file_number")
-    )
-    table.replace_folders(base, rewritten, rows)
-    log.info("Compacted %d files of %s", sum(folder.files for folder in rewritten), table.path)
-
-
-def compact_star(warehouse: Warehouse) -> None:
-    """Compact the tables that grow: the facts and both versioned dimensions."""
-    tables = [warehouse.fact_sales, *warehouse.versioned_dimensions.values()]
-    together(warehouse.spark, *(partial(compact, table) for table in tables))
+    own_task = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), per_partition(partition_by, files))
+    task = per_partition(partition_by, first_task) + own_task
+    return rows.repartitionById(sum(files.values()), task.cast("int"))
 
 
 @dataclass(frozen=True)
@@ -127,3 +118,12 @@ def clean_up(
     if len(own) < len(unused):
         log.info("%d folders of %s are ready for removal", len(unused) - len(own), table.path)
     return expired
+
+
+def maintain_star(
+    warehouse: Warehouse, retention: datetime.timedelta = RETENTION
+) -> dict[Table, list[ExpiredFolder]]:
+    """Compact and clean up the tables that grow: the facts and both versioned dimensions."""
+    tables = [warehouse.fact_sales, *warehouse.versioned_dimensions.values()]
+    together(warehouse.spark, *(partial(compact, table) for table in tables))
+    return {table: clean_up(table, retention) for table in tables}

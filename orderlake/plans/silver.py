@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.calendar import date_dimension
 from orderlake.operators.cleansing import CountedCleansing, RowCounts, standardize_columns
+from orderlake.operators.dates import date_dimension
 from orderlake.operators.facts import bind_all_versions
+from orderlake.operators.grouping import labelled_union
 from orderlake.operators.scd2 import incoming_versions
 from orderlake.plans.concurrency import together
 from orderlake.plans.dimensions import merge_into
-from orderlake.plans.maintenance import compact_star
+from orderlake.plans.maintenance import maintain_star
 from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.scratch import staging
 from orderlake.sources.table import Table
@@ -45,15 +46,15 @@ def has_input(bronze: DataFrame | None) -> bool:
 def judge_sources(sources: Mapping[str, Table]) -> DataFrame:
     """For each named bronze location, whether silver would run on it, and its number of rows."""
 
-    def judge(name: str, table: Table) -> DataFrame:
+    def judge(table: Table) -> DataFrame:
         bronze = read_bronze(table)
-        verdict = [F.lit(name), F.lit("run" if has_input(bronze) else "skip")]
+        action = F.lit("run" if has_input(bronze) else "skip").alias("action")
         if bronze is None:
-            return table.spark.range(1).select(*verdict, F.lit(None).cast("long"))
-        return bronze.select(*verdict, F.count("*"))
+            no_count = F.lit(None).cast("long").alias("row_count")
+            return table.spark.range(1, numPartitions=1).select(action, no_count)
+        return bronze.select(action, F.count("*").alias("row_count"))
 
-    verdicts = [judge(name, table) for name, table in sources.items()]
-    return reduce(lambda rows, more: rows.union(more), verdicts).toDF("source", "action", "row_count")
+    return labelled_union("source", {name: judge(table) for name, table in sources.items()})
 
 
 def run_silver(
@@ -82,5 +83,5 @@ def run_silver(
         together(warehouse.spark, *merges, dates)
         facts = bind(lines, warehouse.dim_customers.read(), warehouse.dim_products.read())
         warehouse.fact_sales.replace_partitions(facts, "processing_date")
-    compact_star(warehouse)
+    maintain_star(warehouse)
     return counts

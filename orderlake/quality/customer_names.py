@@ -19,7 +19,7 @@ def near_duplicate_names(lines: DataFrame) -> DataFrame:
     """
     names = lines.select("customer_name", "city").distinct()
     names = names.where((F.col("customer_name") != UNKNOWN) & (F.col("city") != UNKNOWN))
-    names = materialize(names.withColumn("plain", plain_form(F.col("customer_name"))), "names")
+    names = materialize(names.withColumn("plain", plain_form("customer_name")), "names")
     pairs = pairs_within_two_edits(names, label="customer_name", text="plain", within="city")
     return pairs.toDF("name_a", "name_b", "distance")
 
@@ -34,7 +34,7 @@ def account_groups(lines: DataFrame) -> DataFrame:
     site = F.when(F.col("address").rlike("[0-9]"), F.to_json(F.struct("address", "city")))
     sightings = materialize(
         sightings.where(F.col("customer_name") != UNKNOWN).select(
-            "customer_name", plain_form(F.col("customer_name")).alias("node"), site.alias("site")
+            "customer_name", plain_form("customer_name").alias("node"), site.alias("site")
         ),
         "sightings",
     )

@@ -24,7 +24,7 @@ def _is_csv() -> Column:
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(~is_blank(F.col("line_text")))
+    return lines.where(~is_blank("line_text"))
 
 
 def audit_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         "file_id",
         "file_name",
         "header_line",
-        csv_field_count(F.col("header_line")).alias("expected_count"),
+        csv_field_count("header_line").alias("expected_count"),
     )
     reason = (
         F.when(F.col("line_text") == F.col("header_line"), "repeated_header")
@@ -66,7 +66,7 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     return (
         lookup_join(_data_lines(lines), headers, "file_id", how="inner", salt_by="line_id")
-        .withColumn("field_count", csv_field_count(F.col("line_text")))
+        .withColumn("field_count", csv_field_count("line_text"))
         .where("line_text = header_line OR field_count != expected_count")
         .withColumn("reason", reason)
         .select("line_id", "file_name", "reason", "field_count", "expected_count", "line_text")
@@ -77,7 +77,7 @@ def column_name_map(files: DataFrame) -> DataFrame:
     """Each header name with its clean form, flagged if the file has it twice, ignoring case."""
     names = files.select("file_id", F.posexplode(_header_names()).alias("index", "raw_name"))
     namesakes = Window.partitionBy("file_id", F.lower("clean_name"))
-    return names.withColumn("clean_name", clean_name(F.col("raw_name"))).select(
+    return names.withColumn("clean_name", clean_name("raw_name")).select(
         "file_id",
         (F.col("index") + 1).alias("position"),
         "raw_name",

@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import is_placeholder
-from orderlake.operators.cleansing import fill_descriptions, parse_columns
+from orderlake.operators.cleansing import (
+    distinct_passing,
+    fill_descriptions,
+    parse_columns,
+    typed_lines,
+)
+from orderlake.operators.joins import lookup_join
 from orderlake.schema import LINE_COLUMNS
+from orderlake.sources.scratch import materialize
 
 # The columns that merges and joins are keyed or grouped by.
 KEY_LIKE_COLUMNS = ("customer_name", "product_name", "account_manager", "city")
@@ -75,9 +82,21 @@ def dominant_values(
     )
 
 
+def _with_repeated_number(bronze: DataFrame) -> DataFrame:
+    """The rows whose order_no occurs more than once, and rarely another of the same hash.
+
+    Finding them takes one column, and spares typing and comparing the great majority of rows.
+    """
+    hashed = bronze.withColumn("number", F.xxhash64("order_no"))
+    repeated = hashed.groupBy("number").count().where("count > 1").select("number")
+    repeated = materialize(repeated, "repeated-numbers")
+    return lookup_join(hashed, repeated, "number", how="semi", salt_by="total").drop("number")
+
+
 def duplicate_rows(bronze: DataFrame) -> DataFrame:
     """Lines delivered more than once: how often, in how many spellings and in which loads."""
-    spellings = bronze.groupBy(*LINE_COLUMNS).agg(
+    suspects = _with_repeated_number(bronze)
+    spellings = suspects.groupBy(*LINE_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.min("load_id").alias("first_load"),
         F.max("load_id").alias("last_load"),
@@ -93,10 +112,11 @@ def duplicate_rows(bronze: DataFrame) -> DataFrame:
     return repeated.select(*shown, "copies", "spellings", "first_load", "last_load")
 
 
-def conflicting_order_numbers(lines: DataFrame) -> DataFrame:
-    """Order numbers that stand for several different lines, and so count more than once."""
+def conflicting_order_numbers(bronze: DataFrame) -> DataFrame:
+    """Order numbers that stand for several different clean lines, and so count more than once."""
+    suspects = fill_descriptions(typed_lines(_with_repeated_number(bronze)))
     return (
-        lines.distinct()
+        distinct_passing(suspects)
         .groupBy("order_no")
         .agg(
             F.count("*").alias("variants"),
@@ -109,16 +129,19 @@ def conflicting_order_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def inconsistent_amounts(lines: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """One row per line and rule whose stated amount is off by more than ``tolerance``."""
-    tests = [
-        F.struct(F.lit(name).alias("rule"), F.col(name).alias("stated"), F.expr(rule).alias("due"))
-        for name, rule in AMOUNT_RULES.items()
-    ]
+def inconsistent_amounts(bronze: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """One row per clean line and rule whose stated amount is off by more than ``tolerance``.
+
+    The rules are tested before copies are removed, so only the lines that break one are shuffled.
+    """
+    tests = ", ".join(
+        f"struct('{name}' AS rule, {name} AS stated, {due} AS due)"
+        for name, due in AMOUNT_RULES.items()
+    )
+    tested = typed_lines(bronze).selectExpr("*", f"inline(array({tests}))")
     gap = F.abs(F.col("stated") - F.col("due"))
-    return (
-        lines.select("order_no", "order_date", F.inline(F.array(tests)))
-        # Rounding removes binary noise but is slow, so the plain comparison goes first.
-        .where((gap > tolerance) & (F.round(gap, 6) > tolerance))
-        .select("order_no", "order_date", "rule", "stated", F.round("due", 6).alias("expected"))
+    # Rounding removes binary noise but is slow, so the plain comparison goes first.
+    broken = tested.where((gap > tolerance) & (F.round(gap, 6) > tolerance))
+    return distinct_passing(broken).select(
+        "order_no", "order_date", "rule", "stated", F.round("due", 6).alias("expected")
     )

@@ -41,7 +41,7 @@ def parse_failures(bronze: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
     # A failure is '' for a missing value and the text of an unreadable one. Most rows have none
     # and collapse into one group, so only a few rows are left to be turned into one per column.
     failures = [
-        F.when(is_blank(F.col(name)), "").when(parse(F.col(name)).isNull(), F.col(name)).alias(name)
+        F.when(is_blank(name), "").when(parse(name).isNull(), F.col(name)).alias(name)
         for name, parse in rules.parsers.items()
     ]
     failure, rows = F.col("failure"), F.col("count")
@@ -96,7 +96,7 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
     # At most one row per load and pair of days is left for the window.
     days = bronze.groupBy(
         "load_id",
-        parse_day_first_date(F.col("order_date")).alias("ordered_on"),
+        parse_day_first_date("order_date").alias("ordered_on"),
         F.to_date("received_at").alias("received_on"),
     ).count()
     delay = F.datediff("received_on", "ordered_on")

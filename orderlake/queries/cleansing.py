@@ -17,6 +17,7 @@ from orderlake.operators.cleansing import (
     rejected_lines,
     typed_lines,
 )
+from orderlake.operators.recovery import recovered_lines
 from orderlake.plans.silver import has_input
 from orderlake.queries import shared_sql as sql
 from orderlake.schema import LINE_COLUMNS
@@ -75,6 +76,38 @@ SELECT *, {sql.REJECT_REASON} AS reason FROM ({DISTINCT_TYPED_LINES_SQL}) WHERE
 """
 
 
+def quality_rejects_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected rows whose dates or amounts can be mended, with the columns that were."""
+    return recovered_lines(read_input(spark, data_dir, "raw_orders"))
+
+
+_LOOSE_DATE = r"""CASE
+    WHEN trim(raw.@, ' ') SIMILAR TO '\d\d?[-/.]\d\d?[-/.]\d{4}'
+    THEN try_strptime(translate(raw.@, '/.', '--'), '%d-%m-%Y')
+    WHEN trim(raw.@, ' ') SIMILAR TO '\d{4}[-/.]\d\d?[-/.]\d\d?'
+    THEN try_strptime(translate(raw.@, '/.', '--'), '%Y-%m-%d') END::DATE AS @"""
+_UNREAD = sql.each("CASE WHEN typed.@ IS NULL THEN '@' END", ORDER_RULES.required)
+
+RECOVERED_LINES_SQL = f"""
+WITH typed AS (
+    SELECT *, round(sub_total / nullif(retail_price, 0)) AS units,
+           coalesce(order_total, round(sub_total - discount_amount, 2)) AS net
+    FROM ({sql.typed("(SELECT *, r AS raw FROM raw_orders r)")})),
+mended AS (
+    SELECT * REPLACE (
+               {sql.each(_LOOSE_DATE, ["order_date", "ship_date"])}, net AS order_total,
+               coalesce(total, round(net + shipping_cost, 2)) AS total,
+               coalesce(order_quantity, CASE WHEN abs(units * retail_price - sub_total) < 0.005
+                                             THEN TRY_CAST(units AS INT) END) AS order_quantity),
+           concat_ws(',', {_UNREAD}) AS repaired_columns
+    FROM typed),
+recovered AS (
+    SELECT DISTINCT {sql.LINE}, repaired_columns FROM mended
+    WHERE repaired_columns <> '' AND {sql.PASSES})
+{sql.filled("recovered")}
+"""
+
+
 def filled_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze row's descriptive text, with 'Unknown' for nulls and placeholders."""
     filled = fill_descriptions(read_input(spark, data_dir, "raw_orders"))
@@ -86,14 +119,14 @@ SELECT order_no, {", ".join(sql.FILLED_COLUMNS)} FROM ({sql.filled("raw_orders")
 """
 
 
-def _readings(spark: SparkSession, data_dir: str, parse: Callable[[Column], Column]) -> DataFrame:
+def _readings(spark: SparkSession, data_dir: str, parse: Callable[[str], Column]) -> DataFrame:
     """Each distinct text in the columns that ``parse`` reads, its value and its number of rows."""
     columns = [name for name, parser in ORDER_RULES.parsers.items() if parser is parse]
     return (
         read_input(spark, data_dir, "raw_orders")
         .unpivot([], columns, "column_name", "text")
         .groupBy("column_name", "text")
-        .agg(parse(F.col("text")).alias("value"), F.count("*").alias("row_count"))
+        .agg(parse("text").alias("value"), F.count("*").alias("row_count"))
     )
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.text import hash_key
 from orderlake.operators import history, scd2
-from orderlake.operators.calendar import date_dimension
+from orderlake.operators.dates import date_dimension
 from orderlake.operators.cleansing import clean_lines, passing_lines
 from orderlake.plans.dimensions import merge_holding_late, merge_into
+from orderlake.quality.tables import change_feed
 from orderlake.queries import shared_sql as sql
 from orderlake.schema import CUSTOMERS, PRODUCTS, Dimension
 from orderlake.sources.inputs import read_input, read_versions
@@ -34,7 +35,7 @@ def member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash key of every customer and product name among the clean lines."""
     names = _lines(spark, data_dir).select(CUSTOMERS.name, PRODUCTS.name).toDF("customer", "product")
     members = names.unpivot([], None, "dimension", "member_name").distinct()
-    return members.withColumn("member_key", hash_key(F.col("member_name")))
+    return members.withColumn("member_key", hash_key("member_name"))
 
 
 MEMBER_KEYS_SQL = f"""{sql.WITH_CLEAN}
@@ -92,6 +93,23 @@ def dim_products_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGED_PRODUCTS_SQL = f"{sql.WITH_MERGED} SELECT * FROM products"
 
 
+def dim_customers_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the customer merge adds and removes, for keeping copies of it current."""
+    table = _working_copy(spark, data_dir, CUSTOMERS)
+    before = table.read()
+    merge_into(table, _incoming(spark, data_dir, CUSTOMERS), CUSTOMERS)
+    return change_feed(before, table.read())
+
+
+CUSTOMER_CHANGE_FEED_SQL = f"""{sql.WITH_MERGED}
+SELECT *, count(*) AS copies FROM (
+    SELECT *, 'added' AS change FROM (FROM customers EXCEPT ALL FROM stored_customers)
+    UNION ALL
+    SELECT *, 'removed' FROM (FROM stored_customers EXCEPT ALL FROM customers))
+GROUP BY ALL
+"""
+
+
 def _changes_sql(dimension: Dimension) -> str:
     differs = "CASE WHEN bool_or(s.valid_until IS NULL AND s.@ <> i.@) THEN '@' END"
     return f"""{sql.WITH_CLEAN}, compared AS (

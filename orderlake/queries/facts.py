@@ -49,8 +49,11 @@ def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines_and_merged_dimensions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The clean lines, and the customers and products after merging them."""
-    lines = _clean_lines(spark, data_dir)
+    """What binding needs of the clean lines, and the customers and products after merging them."""
+    members = [name for each in (CUSTOMERS, PRODUCTS) for name in (each.name, *each.attributes)]
+    lines = clean_lines(read_input(spark, data_dir, "raw_orders"))
+    lines = lines.select("order_no", "order_date", "order_quantity", "total", *members)
+    lines = materialize(lines, "clean-lines")
 
     def merged(dimension: Dimension) -> DataFrame:
         stored = read_versions(spark, data_dir, dimension)
@@ -188,7 +191,8 @@ GROUP BY order_date HAVING max(n) > 1
 """
 
 
-def _stored_fact_table(spark: SparkSession, data_dir: str) -> Table:
+def stored_fact_table(spark: SparkSession, data_dir: str) -> Table:
+    """A scratch fact table that starts from the stored facts."""
     stored = read_input(spark, data_dir, "stored_facts")
     return scratch_table(spark, "fact_sales").overwrite(stored, "processing_date")
 
@@ -196,7 +200,7 @@ def _stored_fact_table(spark: SparkSession, data_dir: str) -> Table:
 def fact_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the facts of raw_orders over the stored ones, month by month, and sum up each month."""
     table, lines = together(
-        spark, partial(_stored_fact_table, spark, data_dir), partial(_clean_lines, spark, data_dir)
+        spark, partial(stored_fact_table, spark, data_dir), partial(_clean_lines, spark, data_dir)
     )
     before = set(table.snapshot().folders)
     table.replace_partitions(_first_facts(lines, bind_all_versions), "processing_date")
@@ -223,7 +227,7 @@ FROM stored_facts ANTI JOIN batch USING (processing_date) GROUP BY ALL
 
 def fact_upsert_by_order_no(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply raw_orders to the stored facts, the latest delivery of each order line winning."""
-    table = _stored_fact_table(spark, data_dir)
+    table = stored_fact_table(spark, data_dir)
     upsert_facts(table, read_input(spark, data_dir, "raw_orders"))
     return table.read()
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.marts import customers, estimates, fulfilment, products, sales
+from orderlake.plans.corrections import upsert_facts
+from orderlake.plans.gold import refresh_changed_partitions
 from orderlake.queries import shared_sql as sql
 from orderlake.queries.dimensions import CURRENT_CUSTOMERS_SQL
+from orderlake.queries.facts import UPSERTED_FACTS_SQL, stored_fact_table
 from orderlake.schema import CUSTOMERS, PRODUCTS
 from orderlake.sources.inputs import read_input, read_inputs
 from orderlake.sources.scratch import scratch_table
@@ -221,6 +224,49 @@ FROM (SELECT product_category, round(discount_percent * 10000)::BIGINT AS discou
 """
 
 
+def gold_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in net sales, split into volume, price and range effects."""
+    return products.sales_bridge(*read_inputs(spark, data_dir, "stored_facts", "stored_products"))
+
+
+SALES_BRIDGE_SQL = f"""{_WITH_WIDE}, years AS (
+    SELECT year, product_category, [product_key] AS product, sum(order_quantity) AS units,
+           round(sum(order_total) * 100) AS cents
+    FROM wide GROUP BY ALL),
+compared AS (
+    SELECT year, product_category, y.cents, b.cents AS cents_before,
+           CASE WHEN b.units > 0 THEN round((y.units - b.units) * b.cents / b.units)
+                ELSE y.cents - b.cents END AS volume
+    FROM years y FULL JOIN (SELECT * REPLACE (year + 1 AS year) FROM years) b
+    USING (year, product_category, product))
+SELECT year, product_category, coalesce(sum(cents_before), 0) / 100 AS sales_before,
+       coalesce(sum(volume), 0) / 100 AS volume_effect,
+       coalesce(sum(cents - cents_before - volume), 0) / 100 AS price_effect,
+       coalesce(sum(cents) FILTER (cents_before IS NULL), 0) / 100 AS new_products,
+       coalesce(-sum(cents_before) FILTER (cents IS NULL), 0) / 100 AS dropped_products,
+       coalesce(sum(cents), 0) / 100 AS sales
+FROM compared
+WHERE year > (SELECT min(year) FROM years) AND year <= (SELECT max(year) FROM years) GROUP BY ALL
+"""
+
+
+def gold_daily_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish daily sales, apply raw_orders to the facts, and refresh only the changed months."""
+    facts, mart = stored_fact_table(spark, data_dir), scratch_table(spark, "daily_sales")
+    refresh_changed_partitions(mart, facts, sales.daily_sales)
+    upsert_facts(facts, read_input(spark, data_dir, "raw_orders"))
+    refresh_changed_partitions(mart, facts, sales.daily_sales)
+    return mart.read()
+
+
+REFRESHED_DAILY_SALES_SQL = f"""
+SELECT processing_date, date_key, ship_mode, order_priority, count(*) AS lines,
+       sum(order_quantity)::BIGINT AS units, {_REVENUE} AS revenue,
+       round(sum(round(order_total - cost_price * order_quantity, 2)), 2) AS profit
+FROM ({UPSERTED_FACTS_SQL}) GROUP BY ALL
+"""
+
+
 def gold_product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products classed as A, B or C by their cumulative share of revenue."""
     return products.product_abc(read_input(spark, data_dir, "stored_facts"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators.cleansing import clean_lines, passing_lines
+from orderlake.operators.cleansing import passing_lines
 from orderlake.quality import customer_names, exports, lines, loads, star
 from orderlake.queries import shared_sql as sql
 from orderlake.schema import CUSTOMERS, EXPORT_HEADER, LINE_COLUMNS, PRODUCTS
@@ -145,8 +145,7 @@ DOMINANT_VALUES_SQL = f"WITH filled AS ({sql.filled('raw_orders')}) " + sql.each
 
 def order_number_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order numbers whose clean lines differ in content."""
-    passing = passing_lines(read_input(spark, data_dir, "raw_orders"))
-    return lines.conflicting_order_numbers(passing.select(*LINE_COLUMNS))
+    return lines.conflicting_order_numbers(read_input(spark, data_dir, "raw_orders"))
 
 
 ORDER_NUMBER_CONFLICTS_SQL = f"""{sql.WITH_CLEAN}
@@ -158,7 +157,7 @@ FROM (SELECT DISTINCT * FROM clean) GROUP BY order_no HAVING count(*) > 1
 
 def amount_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines whose amounts don't follow from their prices, quantity, discount and shipping."""
-    return lines.inconsistent_amounts(clean_lines(read_input(spark, data_dir, "raw_orders")))
+    return lines.inconsistent_amounts(read_input(spark, data_dir, "raw_orders"))
 
 
 INCONSISTENT_AMOUNTS_SQL = f"""{sql.WITH_CLEAN}

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.functions.names import column_named
+from orderlake.functions.names import quoted
 from orderlake.sources.files import FileStore, literal_path
 
 # The folder name that Spark gives to the partition of null values.
@@ -62,6 +62,11 @@ class Snapshot:
     folders: tuple[Folder, ...] = ()
     progress: dict[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, content: bytes) -> Snapshot:
+        stored = json.loads(content)
+        return cls(**stored | {"folders": tuple(Folder(**each) for each in stored["folders"])})
+
     @property
     def columns(self) -> list[str]:
         return StructType.fromJson(self.schema).names if self.schema else []
@@ -81,19 +86,24 @@ class Table:
         self.data_path = f"{self.path}/data"
         self.store = FileStore(spark, self.path)
         self.own_folders: set[str] = set()
+        self._latest: Snapshot | None = None
 
     def history(self) -> Iterator[Snapshot]:
         """The published states, newest first."""
         for entry in reversed(self.store.entries(f"{self.path}/snapshots")):
             if entry.name.endswith(".json"):
-                stored = json.loads(self.store.read(entry.path))
-                folders = tuple(Folder(**folder) for folder in stored.pop("folders"))
-                yield Snapshot(folders=folders, **stored)
+                yield Snapshot.from_json(self.store.read(entry.path))
 
     def snapshot(self) -> Snapshot:
-        return next(self.history(), Snapshot())
+        """The current state. Only the first call lists the history; later ones look past it."""
+        latest = self._latest or next(self.history(), Snapshot())
+        while self.store.exists(following := self._snapshot_path(latest.number + 1)):
+            latest = Snapshot.from_json(self.store.read(following))
+        self._latest = latest
+        return latest
 
     def exists(self) -> bool:
+        """Whether the location holds a table, with or without rows."""
         return self.snapshot().schema is not None
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
@@ -106,7 +116,7 @@ class Table:
             return no_rows(self.spark, schema)
         paths = [literal_path(f"{self.data_path}/{folder.path}") for folder in snapshot.folders]
         rows = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
-        return rows.select([column_named(name) for name in schema.names])
+        return rows.select([quoted(name) for name in schema.names])
 
     def recreate(self, rows: DataFrame, partition_by: str | None = None) -> Table:
         """Replace the rows, schema and partitioning, and forget all progress."""
@@ -213,15 +223,18 @@ class Table:
         number = base.number + 1
         progress = base.progress | dict(progress or {})
         snapshot = Snapshot(number, time.time(), schema, partition_by, tuple(folders), progress)
-        content = json.dumps(asdict(snapshot)).encode()
-        self.store.create(f"{self.path}/snapshots/{number:09d}.json", content)
+        self.store.create(self._snapshot_path(number), json.dumps(asdict(snapshot)).encode())
         return self
 
+    def _snapshot_path(self, number: int) -> str:
+        return f"{self.path}/snapshots/{number:09d}.json"
+
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(1).select(nulls).limit(0)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [f"NULL::{each.dataType.simpleString()} AS {quoted(each.name)}" for each in fields]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
@@ -229,6 +242,16 @@ def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return rows.hint("rebalance", partition_by) if partition_by else rows
 
 
+def per_partition(partition_by: str | None, numbers: Mapping[datetime.date | None, int]) -> Column:
+    """The number given for each row's partition, or 0. Unpartitioned rows take that of None."""
+    of_null = F.lit(numbers.get(None, 0)).cast("long")
+    if partition_by is None:
+        return of_null
+    pairs = [F.lit(item) for day, number in numbers.items() if day for item in (day, number)]
+    of_day = F.ifnull(F.create_map(*pairs)[F.col(partition_by)], F.lit(0)) if pairs else 0
+    return F.when(F.isnull(partition_by), of_null).otherwise(of_day)
+
+
 def in_partitions(partition_by: str, values: Iterable[datetime.date | None]) -> Column:
     """A filter that Spark answers from folder names alone. None names the null partition."""
     values = set(values)

@@ -39,16 +39,22 @@ class Batch:
 
 
 def start_batches(
-    stream: DataFrame, checkpoint: str, apply: Callable[[Batch], None], interval: str | None
+    stream: DataFrame,
+    checkpoint: str,
+    apply: Callable[[Batch], None],
+    interval: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that applies each micro-batch.
 
     With an ``interval`` such as '1 minute' it runs until it is stopped. Without one it works off
-    what has arrived and ends by itself, which suits a scheduled job.
+    what has arrived and ends by itself, which suits a scheduled job. Spark computes all columns of
+    ``stream`` for every action on a batch, so the stream should select only those that are used.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(rows, number, checkpoint)))
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from orderlake.streaming.batches import Batch, start_batches
 log = logging.getLogger(__name__)
 
 
-def append_new_lines(batch: Batch, lines: Table) -> list[datetime.date]:
-    """Append the batch's clean lines that ``lines`` doesn't hold yet; return the batch's months.
+def append_new_lines(batch: Batch, lines: Table, only: Sequence[str] = ()) -> list[datetime.date]:
+    """Append the new clean lines, or ``only`` some of their columns; return the batch's months.
 
     A copy may come any time after its original, so no watermark could ever expire a state store
     entry. The table itself is the state instead: each line carries a SHA-256 fingerprint of its
@@ -35,19 +36,24 @@ def append_new_lines(batch: Batch, lines: Table) -> list[datetime.date]:
         return [datetime.date.fromisoformat(day) for day in lines.snapshot().progress["months"]]
 
     cleansing, seen = CountedCleansing(batch.rows), Observation()
-    marked = cleansing.kept.withColumns(
-        {
-            "fingerprint": F.unhex(F.sha2(F.to_json(F.struct("*")), 256)),
-            "order_month": F.trunc("order_date", "month"),
-        }
-    ).observe(seen, F.collect_set("order_month").alias("months"))
+    marks = {
+        "fingerprint": F.unhex(F.sha2(F.to_json(F.struct("*")), 256)),
+        "order_month": F.trunc("order_date", "month"),
+    }
+    marked = (
+        fill_descriptions(cleansing.kept.withColumns(marks))
+        .select([*only, *marks] if only else "*")
+        .observe(seen, F.collect_set("order_month").alias("months"))
+    )
     with staging(lines.spark, "batch-lines") as stage:
-        fresh = stage(fill_descriptions(marked))
+        fresh = stage(marked)
         cleansing.report(batch.label)
         months = seen.get["months"]
         if lines.exists():
-            known = lines.read().where(in_partitions("order_month", months))
-            fresh = fresh.join(known.select("fingerprint"), "fingerprint", "anti")
+            # The batch is looked up in the table first: if it is small, the table isn't shuffled.
+            known = lines.read().where(in_partitions("order_month", months)).select("fingerprint")
+            copies = known.join(fresh.select("fingerprint"), "fingerprint", "semi")
+            fresh = fresh.join(copies, "fingerprint", "anti")
         progress = {**batch.progress, "months": [month.isoformat() for month in months]}
         lines.append(fresh, "order_month", progress=progress)
     return months
@@ -60,12 +66,20 @@ def start_cleansing(
     return start_batches(bronze, checkpoint, lambda batch: append_new_lines(batch, lines), interval)
 
 
-def update_daily_revenue(batch: Batch, lines: Table, totals: Table) -> None:
-    """Add the batch to ``lines``, then restate the totals of the months that it reaches."""
-    months = append_new_lines(batch, lines)
-    if batch.is_new_to(totals):
+def start_daily_revenue(
+    bronze: DataFrame, counted: Table, totals: Table, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep lines, units and revenue per order date and state; late rows correct earlier days.
+
+    ``counted`` keeps what the totals need of each clean line. After a batch is added to it, the
+    totals of the months that the batch reaches are stated anew.
+    """
+
+    def update(batch: Batch) -> None:
+        needed = ("order_date", "state", "order_quantity", "total")
+        months = append_new_lines(batch, counted, needed)
         days = (
-            lines.read()
+            counted.read()
             .where(in_partitions("order_month", months))
             .groupBy("order_date", "state", "order_month")
             .agg(
@@ -74,47 +88,36 @@ def update_daily_revenue(batch: Batch, lines: Table, totals: Table) -> None:
                 sum_amount("total").alias("revenue"),
             )
         )
-        totals.replace_partitions(days, "order_month", progress=batch.progress)
+        totals.replace_partitions(days, "order_month")
 
+    return start_batches(bronze, checkpoint, update, interval)
 
-def start_daily_revenue(
-    bronze: DataFrame, lines: Table, totals: Table, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep lines, units and revenue per order date and state; late rows correct earlier days."""
-    return start_batches(
-        bronze, checkpoint, lambda batch: update_daily_revenue(batch, lines, totals), interval
-    )
 
+def start_quality_alerts(
+    bronze: DataFrame, days: Table, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep one row per delivery day with its reject rate, flagged if any row failed the checks.
 
-def update_quality_days(batch: Batch, days: Table) -> None:
-    """Add the batch's rows and rejects to their delivery days, and warn if it has rejects."""
-    if not batch.is_new_to(days):
-        return
-    seen = Observation()
+    The counts live in Spark's state store. With one entry per day it needs no watermark, so no
+    row is ever too late to count. Each batch that holds rejected rows gives a warning.
+    """
     counts = (
-        parse_columns(batch.rows)
-        .select(
-            F.to_date("received_at").alias("received_on"),
-            F.lit(1).alias("rows_read"),
-            (~passes_checks()).cast("int").alias("rejected_rows"),
-        )
-        .observe(seen, F.sum("rejected_rows").alias("rejected"))
-    )
-    if days.exists():
-        counts = counts.unionByName(days.read().select(counts.columns))
-    updated = (
-        counts.groupBy("received_on")
-        .agg(F.sum("rows_read").alias("rows_read"), F.sum("rejected_rows").alias("rejected_rows"))
+        parse_columns(bronze)
+        .groupBy(F.to_date("received_at").alias("received_on"))
+        .agg(F.count("*").alias("rows_read"), F.count_if(~passes_checks()).alias("rejected_rows"))
         .withColumn("reject_rate", F.col("rejected_rows") / F.col("rows_read"))
         .withColumn("alert", F.col("rejected_rows") > 0)
     )
-    days.overwrite(updated, progress=batch.progress)
-    if rejected := seen.get["rejected"]:
-        log.warning("%s: %d rows rejected by the quality checks", batch.label, rejected)
 
+    def rejected_so_far() -> int:
+        if not days.exists():
+            return 0
+        return days.read().agg(F.sum("rejected_rows")).first()[0] or 0
 
-def start_quality_alerts(
-    bronze: DataFrame, days: Table, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep one row per delivery day with its reject rate, flagged if any row failed the checks."""
-    return start_batches(bronze, checkpoint, lambda batch: update_quality_days(batch, days), interval)
+    def publish(batch: Batch) -> None:
+        before, seen = rejected_so_far(), Observation()
+        days.overwrite(batch.rows.observe(seen, F.sum("rejected_rows").alias("rejected")))
+        if rejected := (seen.get["rejected"] or 0) - before:
+            log.warning("%s: %d rows rejected by the quality checks", batch.label, rejected)
+
+    return start_batches(counts, checkpoint, publish, interval, output_mode="complete")

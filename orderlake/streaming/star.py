@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators.cleansing import passing_lines
+from orderlake.operators.cleansing import (
+    fill_descriptions,
+    parse_columns,
+    passes_checks,
+    passing_lines,
+)
 from orderlake.operators.facts import bind_to_periods, binding_periods
+from orderlake.operators.joins import fits_broadcast
 from orderlake.operators.scd2 import incoming_versions
 from orderlake.plans.dimensions import merge_load_into
-from orderlake.schema import Dimension
-from orderlake.sources.scratch import materialize
+from orderlake.schema import CUSTOMERS, PRODUCTS, Dimension
+from orderlake.sources.scratch import materialize, staging
 from orderlake.sources.table import Table
 from orderlake.streaming.batches import Batch, start_batches
 
 
-def merge_loads(batch: Batch, table: Table, dimension: Dimension) -> None:
-    """Merge the batch's loads one by one, storing the dimension after each."""
-    for (load_id,) in sorted(batch.rows.select("load_id").distinct().collect()):
-        lines = passing_lines(batch.rows.where(F.col("load_id") == load_id))
-        merge_load_into(table, incoming_versions(lines, dimension), dimension, load_id)
-
-
 def start_dimension_merge(
     loads: DataFrame,
     table: Table,
@@ -32,11 +31,19 @@ def start_dimension_merge(
 ) -> StreamingQuery:
     """Merge a stream of whole loads, delivered by ascending load_id, into a Type 2 dimension.
 
-    The table records its last load, so one that is replayed or sent again changes nothing.
+    The dimension is stored after each load, also where one batch brings several. It records its
+    last load, so one that is replayed or sent again changes nothing.
     """
-    return start_batches(
-        loads, checkpoint, lambda batch: merge_loads(batch, table, dimension), interval
-    )
+
+    def merge(batch: Batch) -> None:
+        incoming, seen = incoming_versions(batch.rows, dimension, per=["load_id"]), Observation()
+        with staging(table.spark, "incoming") as stage:
+            incoming = stage(incoming.observe(seen, F.collect_set("load_id").alias("loads")))
+            for load_id in sorted(seen.get["loads"]):
+                merge_load_into(table, incoming, dimension, load_id)
+
+    needed = ("load_id", "order_date", dimension.name, *dimension.attributes)
+    return start_batches(passing_lines(loads).select(*needed), checkpoint, merge, interval)
 
 
 def start_fact_binding(
@@ -49,16 +56,27 @@ def start_fact_binding(
 ) -> StreamingQuery:
     """Append one fact per passing row, bound to the dimensions as they are when the query starts.
 
-    Facts don't wait for the next merge, so those of new members have null keys.
+    Facts don't wait for the next merge, so those of new members have null keys. The query's
+    progress reports each batch's rows and rejects as the observed metrics 'checks'.
     """
     periods = {
         name: materialize(rows, "periods")
         for name, rows in binding_periods(customers, products).items()
     }
+    # Joins that don't broadcast look for hot keys first, which would parse a batch several times.
+    is_read_once = all(map(fits_broadcast, periods.values()))
 
     def append(batch: Batch) -> None:
         if batch.is_new_to(facts):
-            bound = bind_to_periods(passing_lines(batch.rows), periods)
-            facts.append(bound, "processing_date", progress=batch.progress)
+            with staging(facts.spark, "batch-lines") as stage:
+                bound = bind_to_periods(batch.rows if is_read_once else stage(batch.rows), periods)
+                facts.append(bound, "processing_date", progress=batch.progress)
 
-    return start_batches(bronze, checkpoint, append, interval)
+    passes = passes_checks()
+    passing = (
+        parse_columns(bronze)
+        .observe("checks", F.count("*").alias("rows"), F.count_if(~passes).alias("rejected"))
+        .where(passes)
+    )
+    lines = fill_descriptions(passing).drop(*CUSTOMERS.attributes, *PRODUCTS.attributes)
+    return start_batches(lines, checkpoint, append, interval)
