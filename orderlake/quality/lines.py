@@ -46,7 +46,7 @@ def profile_columns(bronze: DataFrame, columns: Sequence[str] = LINE_COLUMNS) ->
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_count"),
-            F.sum(F.when(is_placeholder(value), rows).otherwise(0)).alias("placeholder_count"),
+            F.sum(F.when(is_placeholder("value"), rows).otherwise(0)).alias("placeholder_count"),
             F.count(value).alias("distinct_count"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
