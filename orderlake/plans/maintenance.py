@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.names import quoted
 from orderlake.plans.concurrency import together
 from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.table import Folder, Table, per_partition
@@ -67,7 +68,8 @@ def _task_per_file(
     """Give each partition as many tasks of its own as it is to have files."""
     first_task = dict(zip(files, accumulate(files.values(), initial=0)))
     # The input split takes part in the hash so that even a mass of equal rows is spread out.
-    own_task = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), per_partition(partition_by, files))
+    spread = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+    own_task = F.pmod(spread, per_partition(partition_by, files))
     task = per_partition(partition_by, first_task) + own_task
     return rows.repartitionById(sum(files.values()), task.cast("int"))
 

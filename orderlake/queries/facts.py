@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import sum_amount
 from orderlake.operators.cleansing import clean_lines
-from orderlake.operators.facts import BINDING_COLUMNS, bind_all_versions, bind_single_version
-from orderlake.operators.point_in_time import join_all_versions
+from orderlake.operators.facts import (
+    BINDING_COLUMNS,
+    bind_all_versions,
+    bind_single_version,
+    binding_periods,
+)
+from orderlake.operators.point_in_time import join_all_versions, join_periods
 from orderlake.operators.scd2 import incoming_versions, merge_versions
 from orderlake.plans.concurrency import together
 from orderlake.plans.corrections import upsert_facts
@@ -111,8 +116,9 @@ LOAD_BY_LOAD_BINDINGS_SQL = f"""{sql.WITH_CLEAN_BY_LOAD}, clean AS ({sql.clean()
 
 def fact_single_version_binding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind each clean line to exactly one merged customer and product version."""
-    facts = bind_single_version(*_lines_and_merged_dimensions(spark, data_dir))
-    return facts.select(*BINDING_COLUMNS)
+    lines, customers, products = _lines_and_merged_dimensions(spark, data_dir)
+    bound = join_periods(lines, "order_date", **binding_periods(customers, products))
+    return bound.withColumnRenamed("order_date", "date_key").select(*BINDING_COLUMNS)
 
 
 SINGLE_VERSION_BINDINGS_SQL = f"""{sql.WITH_MERGED}
