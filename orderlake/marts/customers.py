@@ -87,7 +87,8 @@ def customer_rfm(facts: DataFrame) -> DataFrame:
     )
 
     def score(measure: int, merit: Column) -> Column:
-        reached = [F.when(merit >= row.merit, row.score) for row in starts if row.measure == measure]
+        steps = [row for row in starts if row.measure == measure]
+        reached = [F.when(merit >= step.merit, step.score) for step in steps]
         return F.array_max(F.array(F.lit(1), *reached))
 
     return activity.withColumns(

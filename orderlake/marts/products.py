@@ -158,7 +158,9 @@ def basket_pairs(facts: DataFrame, min_baskets: int = 3) -> DataFrame:
     )
 
 
-def frequent_product_sets(facts: DataFrame, min_baskets: int = 5, one_in: int = 10_000) -> DataFrame:
+def frequent_product_sets(
+    facts: DataFrame, min_baskets: int = 5, one_in: int = 10_000
+) -> DataFrame:
     """Sets of two or more products found in ``min_baskets`` orders and one order in ``one_in``."""
     items, baskets = _baskets(facts)
     return frequent_sets(items, max(min_baskets, math.ceil(baskets / one_in))).select(

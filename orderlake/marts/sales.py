@@ -48,7 +48,7 @@ def star_by_keys(
 
 
 def daily_sales(facts: DataFrame) -> DataFrame:
-    """Lines, units, revenue and profit per day, ship mode and priority, in the facts' partitions."""
+    """Lines, units, revenue and profit per day, ship mode and priority, by fact partition."""
     return facts.groupBy("processing_date", "date_key", "ship_mode", "order_priority").agg(
         F.count("*").alias("lines"),
         F.sum("order_quantity").alias("units"),

@@ -93,7 +93,7 @@ def score_anomalies(lines: DataFrame, facts: DataFrame, threshold: float = 5.0)
     usual = facts.where(F.isnotnull("product_key")).groupBy("product_key")
     usual = usual.agg(*(_product_moments(each).alias(f"usual_{each.name}") for each in MEASURES))
     usual = materialize(usual, "usual-values")
-    pooled = usual.select([_pooled_moments(F.col(f"usual_{each.name}")) for each in MEASURES]).first()
+    pooled = usual.select([_pooled_moments(F.col(name)) for name in usual.columns[1:]]).first()
     deviations = [
         F.struct(_deviation(measure, moments).alias("score"), F.lit(measure.name).alias("name"))
         for measure, moments in zip(MEASURES, pooled)

@@ -26,7 +26,7 @@ def _words() -> Column:
 
 
 def predict_categories(names: DataFrame, products: DataFrame) -> DataFrame:
-    """Add predicted_category to rows with a product_name, learned from the open product versions."""
+    """Add predicted_category to rows with a product_name, learned from open product versions."""
     examples = products.where(is_open() & (F.col("product_category") != UNKNOWN))
     if examples.isEmpty():
         return names.withColumn("predicted_category", F.lit(None).cast("string"))

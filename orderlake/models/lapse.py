@@ -12,7 +12,7 @@ from orderlake.sources.scratch import materialize
 
 
 def _rhythm(order_days: DataFrame, as_of: Column, horizon: int) -> DataFrame:
-    """Per customer known on ``as_of``: features from up to that day, and whether a lapse followed."""
+    """Per customer known on ``as_of``: features up to that day, and whether a lapse followed."""
     age = F.datediff(as_of, "date_key")
     known = age >= 0
     customers = order_days.groupBy("customer_key").agg(
@@ -32,8 +32,10 @@ def _rhythm(order_days: DataFrame, as_of: Column, horizon: int) -> DataFrame:
     )
 
 
-def score_lapse(facts: DataFrame, horizon: int = 180, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Per customer, the chance of no order in the ``horizon`` days after the cutoff, and the outcome.
+def score_lapse(
+    facts: DataFrame, horizon: int = 180, holdout_days: int = HOLDOUT_DAYS
+) -> DataFrame:
+    """Per customer, the chance of no order for ``horizon`` days after the cutoff, and the outcome.
 
     The model learns from the same question asked one horizon earlier, whose answers are all known
     by the cutoff. With ``holdout_days`` at 0 it scores customers as of the newest fact. If history
@@ -48,6 +50,7 @@ def score_lapse(facts: DataFrame, horizon: int = 180, holdout_days: int = HOLDOU
     if examples.select("lapsed").distinct().count() == 2:
         learner = LogisticRegression(labelCol="lapsed", regParam=0.001, maxIter=25, tol=1e-4)
         model = learner.fit(examples.withColumn("features", array_to_vector("measures")))
-        terms = [F.col("measures")[i] * float(w) for i, w in enumerate(model.coefficients.toArray())]
+        weights = model.coefficients.toArray().tolist()
+        terms = [F.col("measures")[index] * weight for index, weight in enumerate(weights)]
         score = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     return customers.select("customer_key", "lapsed", score.alias("lapse_score"))

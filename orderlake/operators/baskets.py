@@ -95,9 +95,8 @@ def frequent_sets(items: DataFrame, min_baskets: int, block_size: int = BLOCK_SI
 def _extend(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """The occurrences of the sets that are one item larger and might be frequent."""
     name = F.to_json("items").alias("set_name")
-    kept = lookup_join(
-        occurrences.select("*", name), frequent.select(name), "set_name", None, "semi", salt_by="basket"
-    )
+    named = occurrences.select("*", name)
+    kept = lookup_join(named, frequent.select(name), "set_name", how="semi", salt_by="basket")
     stem, last = F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1)
     kept = materialize(kept.select("basket", stem.alias("stem"), last.alias("last")), "occurrences")
     return (

@@ -17,6 +17,7 @@ from orderlake.functions.parsing import (
     parse_quantity,
 )
 from orderlake.functions.text import fill_unknown, is_placeholder
+from orderlake.operators.metrics import observed
 from orderlake.schema import DELIVERY_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -187,8 +188,8 @@ class CountedCleansing:
 
     def report(self, batch: str) -> RowCounts:
         """Log the counts, with a warning if rows were rejected."""
-        read, checked = self._read.get["rows"], self._checked.get
-        distinct, kept = checked["rows"], checked["kept"]
+        read = observed(self._read, "rows")
+        distinct, kept = observed(self._checked, "rows"), observed(self._checked, "kept")
         counts = RowCounts(read, read - distinct, distinct - kept, kept)
         log.info("%s: %d rows read, %d duplicates, %d kept", batch, read, counts.duplicates, kept)
         if counts.rejected:

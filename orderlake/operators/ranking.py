@@ -35,5 +35,7 @@ def running_totals(
         *(F.sum(name).over(all_ranges).alias(f"{name}_overall") for name in amounts),
     )
     in_range = Window.partitionBy("_range").orderBy(*order)
-    before = {f"{name}_before": F.col(f"{name}_before") + earlier(name, in_range) for name in amounts}
+    before = {
+        f"{name}_before": F.col(f"{name}_before") + earlier(name, in_range) for name in amounts
+    }
     return ranged.join(F.broadcast(offsets), "_range").withColumns(before).drop("_range")

@@ -18,19 +18,15 @@ def is_open() -> Column:
 
 
 def incoming_versions(
-    lines: DataFrame,
-    dimension: Dimension,
-    *,
-    carried: Sequence[str] = (),
-    per: Sequence[str] = (),
-    day: str = "order_date",
+    lines: DataFrame, dimension: Dimension, *, per: Sequence[str] = (), day: str = "order_date"
 ) -> DataFrame:
     """One open version per name: its earliest line, ties going to the smallest attributes.
 
-    Starting at the earliest line means that a first load leaves no fact without a version.
-    ``carried`` columns come along without being tracked, and break remaining ties with nulls
-    last. ``per`` names columns, such as a load, for whose values versions are chosen separately.
+    Starting at the earliest line means that a first load leaves no fact without a version. Such
+    carried columns as the lines have come along, and break remaining ties with nulls last.
+    ``per`` names columns, such as a load, for whose values versions are chosen separately.
     """
+    carried = [name for name in dimension.carried if name in lines.columns]
     # A hash aggregate first reduces the lines to distinct states, so only those get sorted.
     states = lines.groupBy(*per, dimension.name, *dimension.attributes, *carried).agg(
         F.min(day).alias("valid_from")
@@ -149,8 +145,8 @@ def classify_changes(stored: DataFrame, incoming: DataFrame, dimension: Dimensio
     members = stored.groupBy(dimension.key).agg(F.bool_or(is_open()).alias("is_open"), *extremes)
 
     def named_if_changed(name: str) -> Column:
-        value = F.col(name)
-        return F.when((value != F.col(f"least_{name}")) | (value != F.col(f"greatest_{name}")), name)
+        value, least, greatest = F.col(name), F.col(f"least_{name}"), F.col(f"greatest_{name}")
+        return F.when((value != least) | (value != greatest), name)
 
     changed_columns = F.concat_ws(",", *map(named_if_changed, dimension.attributes))
     action = (
@@ -185,7 +181,7 @@ def stage_changes(stored: DataFrame, incoming: DataFrame, dimension: Dimension)
 
 
 def flag_late_lines(lines: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add is_late: whether a line is dated no later than the newest stored version of its member."""
+    """Add is_late: whether a line is dated no later than its member's newest stored version."""
     newest = stored.groupBy(dimension.key).agg(F.max("valid_from").alias("newest_start"))
     keyed = lines.withColumn(dimension.key, hash_key(dimension.name))
     is_late = F.ifnull(F.col("order_date") <= F.col("newest_start"), F.lit(False))

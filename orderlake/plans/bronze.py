@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import parse_day_first_date, parse_year_first_date
 from orderlake.operators.grouping import union_all
+from orderlake.operators.metrics import observed
 from orderlake.schema import DELIVERY_COLUMNS, EXPORT_HEADER
 from orderlake.sources.drop_folder import (
     Export,
@@ -72,7 +73,7 @@ def _write_and_report(
 ) -> int:
     written = Observation()
     write(rows.observe(written, F.count("*").alias("rows")))
-    count = written.get["rows"]
+    count = observed(written, "rows")
     columns = [name for name in rows.columns if name not in DELIVERY_COLUMNS]
     log.info("Bronze: %d files, %d rows, %d columns", len(exports), count, len(columns))
     log.info("Bronze columns: %s", ", ".join(columns))

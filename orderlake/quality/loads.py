@@ -20,6 +20,7 @@ from orderlake.operators.cleansing import (
 )
 from orderlake.operators.grouping import top_per_group
 from orderlake.operators.joins import lookup_join
+from orderlake.operators.metrics import observed
 from orderlake.schema import LINE_COLUMNS
 from orderlake.sources.scratch import materialize
 
@@ -86,7 +87,7 @@ def reconcile_rows(bronze: DataFrame) -> DataFrame:
         .observe(seen, F.sum("rejected_rows").alias("rejected")),
         "reconciliation",
     )
-    if rejected := seen.get["rejected"]:
+    if rejected := observed(seen, "rejected"):
         log.warning("%d rows rejected by the quality checks", rejected)
     return report
 

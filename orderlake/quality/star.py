@@ -52,7 +52,7 @@ def validity_faults(versions: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def audit_facts(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Per fact partition: repeated rows, null keys, and keys without a version on the order date."""
+    """Per fact partition: repeated rows, null keys, and keys with no version on the order date."""
     covered = join_periods(
         facts,
         "date_key",
@@ -79,7 +79,7 @@ def audit_facts(facts: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 
 def _with_version_counts(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add how many versions of each dimension a line matches, null for none, without fanning out."""
+    """Count each line's matching versions per dimension, null for none, without fanning out."""
     return join_periods(
         lines,
         "order_date",

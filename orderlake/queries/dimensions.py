@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.text import hash_key
 from orderlake.operators import history, scd2
-from orderlake.operators.dates import date_dimension
 from orderlake.operators.cleansing import clean_lines, passing_lines
+from orderlake.operators.dates import date_dimension
 from orderlake.plans.dimensions import merge_holding_late, merge_into
 from orderlake.quality.tables import change_feed
 from orderlake.queries import shared_sql as sql
@@ -33,8 +33,8 @@ def _working_copy(spark: SparkSession, data_dir: str, dimension: Dimension) -> T
 
 def member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash key of every customer and product name among the clean lines."""
-    names = _lines(spark, data_dir).select(CUSTOMERS.name, PRODUCTS.name).toDF("customer", "product")
-    members = names.unpivot([], None, "dimension", "member_name").distinct()
+    names = [F.col(each.name).alias(each.label) for each in (CUSTOMERS, PRODUCTS)]
+    members = _lines(spark, data_dir).unpivot([], names, "dimension", "member_name").distinct()
     return members.withColumn("member_key", hash_key("member_name"))
 
 
@@ -64,7 +64,8 @@ FIRST_PRODUCT_VERSIONS_SQL = f"{sql.WITH_CLEAN} {sql.first_versions(PRODUCTS)}"
 
 def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write dim_date from the order dates that occur in clean lines."""
-    return scratch_table(spark, "dim_date").overwrite(date_dimension(_lines(spark, data_dir))).read()
+    days = date_dimension(_lines(spark, data_dir))
+    return scratch_table(spark, "dim_date").overwrite(days).read()
 
 
 DATE_DIMENSION_SQL = f"""{sql.WITH_CLEAN}
@@ -208,7 +209,7 @@ OPEN_PRODUCT_VERSIONS_SQL = "SELECT * FROM stored_products WHERE valid_until IS
 
 
 def dim_customers_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer history rebuilt from all orders, with every change from one order day to the next."""
+    """Customer history rebuilt from all orders, with every change between order days."""
     return history.full_history(_lines(spark, data_dir), CUSTOMERS)
 
 

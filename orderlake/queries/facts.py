@@ -182,7 +182,7 @@ FROM ({sql.each(_ORPHANS, ["customer", "product"], " UNION ALL ")}) GROUP BY ALL
 
 
 def fact_version_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, by how much silver overstates facts and revenue where lines match several versions."""
+    """Per day, how far silver overstates facts and revenue where lines match several versions."""
     return version_fanout(*_lines_and_merged_dimensions(spark, data_dir))
 
 

@@ -14,18 +14,21 @@ from orderlake.schema import CUSTOMERS, PRODUCTS
 from orderlake.sources.inputs import read_input, read_inputs
 from orderlake.sources.scratch import scratch_table
 
-_DESCRIPTIONS = ("customer_name", "city", "state", "customer_type", "product_name", "product_category")
+_SHOWN = ("customer_name", "city", "state", "customer_type", "product_name", "product_category")
 _ORDER = "split_part(order_no, '-', 1)"
 _REVENUE = "round(sum(total), 2)"
 _WITH_WIDE = f"""WITH wide AS (
-    SELECT f.*, {sql.each("coalesce(@, 'Unknown') AS @", _DESCRIPTIONS)},
-           year(date_key)::INT AS year, round(order_total - cost_price * order_quantity, 2) AS profit
+    SELECT f.*, {sql.each("coalesce(@, 'Unknown') AS @", _SHOWN)}, year(date_key)::INT AS year,
+           round(order_total - cost_price * order_quantity, 2) AS profit
     FROM (SELECT *, row_number() OVER () AS fact FROM stored_facts) f
-    LEFT JOIN stored_customers c ON c.customer_key = f.customer_key AND {sql.in_force("c", "date_key")}
-    LEFT JOIN stored_products p ON p.product_key = f.product_key AND {sql.in_force("p", "date_key")}
+    LEFT JOIN stored_customers c
+        ON c.customer_key = f.customer_key AND {sql.in_force("c", "date_key")}
+    LEFT JOIN stored_products p
+        ON p.product_key = f.product_key AND {sql.in_force("p", "date_key")}
     QUALIFY row_number() OVER (PARTITION BY fact ORDER BY
         c.valid_from DESC, c.customer_name, {sql.each("c.@ NULLS FIRST", CUSTOMERS.attributes)},
-        p.valid_from DESC, p.product_name, {sql.each("p.@ NULLS FIRST", PRODUCTS.attributes)}) = 1)"""
+        p.valid_from DESC, p.product_name, {sql.each("p.@ NULLS FIRST", PRODUCTS.attributes)}
+    ) = 1)"""
 
 
 def gold_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +111,8 @@ def gold_shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHIPPING_LEAD_TIMES_SQL = """
 SELECT * EXCLUDE (days), list_avg(days) AS mean_days,
-       days[(len(days) + 1) // 2]::INT AS median_days, days[(9 * len(days) + 9) // 10]::INT AS p90_days
+       days[(len(days) + 1) // 2]::INT AS median_days,
+       days[(9 * len(days) + 9) // 10]::INT AS p90_days
 FROM (SELECT ship_mode, order_priority, count(*) AS lines, count(*) - count(ship_date) AS undated,
              count(*) FILTER (ship_date < date_key) AS backdated,
              list_sort(list(ship_date - date_key) FILTER (ship_date >= date_key)) AS days
@@ -130,7 +134,8 @@ FROM (SELECT *, unnest(range(ship_date - date_key)) AS age FROM stored_facts) GR
 
 def gold_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the most revenue in each year and state."""
-    return customers.top_customers(*read_inputs(spark, data_dir, "stored_facts", "stored_customers"))
+    star = read_inputs(spark, data_dir, "stored_facts", "stored_customers")
+    return customers.top_customers(*star)
 
 
 TOP_CUSTOMERS_SQL = f"""{_WITH_WIDE}
@@ -212,7 +217,8 @@ ON b.product_category = m.product_category AND b.order_month = m.order_month - I
 
 def gold_discount_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """How profit and loss-making lines vary with the discount rate in each category."""
-    return products.discount_margin(*read_inputs(spark, data_dir, "stored_facts", "stored_products"))
+    star = read_inputs(spark, data_dir, "stored_facts", "stored_products")
+    return products.discount_margin(*star)
 
 
 DISCOUNT_MARGIN_SQL = f"""{_WITH_WIDE}
@@ -282,7 +288,8 @@ WITH ranked AS (
     WINDOW best_first AS (ORDER BY revenue DESC, product_key))
 SELECT product_key, revenue, position, so_far::DOUBLE / overall::DOUBLE AS cumulative_share,
        CASE WHEN so_far - revenue::DECIMAL(30, 2) < 0.8 * overall THEN 'A'
-            WHEN so_far - revenue::DECIMAL(30, 2) < 0.95 * overall THEN 'B' ELSE 'C' END AS abc_class
+            WHEN so_far - revenue::DECIMAL(30, 2) < 0.95 * overall THEN 'B'
+            ELSE 'C' END AS abc_class
 FROM ranked
 """
 

@@ -23,7 +23,8 @@ SELECT file_id, file_name,
             WHEN list_sort(found) = list_sort(standard) THEN 'reordered'
             ELSE 'different' END AS verdict,
        len(found)::INT AS column_count,
-       coalesce(array_to_string([n FOR n IN standard IF n NOT IN found], ','), '') AS missing_columns,
+       coalesce(array_to_string([n FOR n IN standard IF n NOT IN found], ','), '')
+           AS missing_columns,
        coalesce(array_to_string([n FOR n IN found IF n NOT IN standard], ','), '') AS extra_columns,
        (SELECT count(*) FROM drop_lines l
         WHERE l.file_id = f.file_id AND trim(line_text, ' ') <> '') AS data_lines
@@ -61,7 +62,8 @@ def standardize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLUMN_NAMES_SQL = """
 SELECT *, count(*) OVER (PARTITION BY file_id, lower(clean_name)) > 1 AS collides FROM (
-    SELECT *, replace(replace(replace(raw_name, ' ', '_'), '%', 'Percent'), '$', 'Amount') AS clean_name
+    SELECT *, replace(replace(replace(raw_name, ' ', '_'), '%', 'Percent'), '$', 'Amount')
+               AS clean_name
     FROM (SELECT file_id, generate_subscripts(string_split(header_line, ','), 1)::INT AS position,
                  unnest(string_split(header_line, ',')) AS raw_name FROM drop_files))
 """
@@ -259,10 +261,12 @@ WITH versions AS (
     SELECT 'customer' AS dimension, customer_key AS member_key, valid_from,
            coalesce(valid_until, 'infinity') AS ends FROM stored_customers
     UNION ALL
-    SELECT 'product', product_key, valid_from, coalesce(valid_until, 'infinity') FROM stored_products),
+    SELECT 'product', product_key, valid_from, coalesce(valid_until, 'infinity')
+    FROM stored_products),
 ordered AS (
     SELECT *, CASE WHEN ends > valid_from THEN lag(ends) OVER (
-        PARTITION BY dimension, member_key, ends > valid_from ORDER BY valid_from, ends) END AS previous
+        PARTITION BY dimension, member_key, ends > valid_from ORDER BY valid_from, ends
+    ) END AS previous
     FROM versions)
 SELECT dimension, member_key, count(*) AS versions, count(*) FILTER (isinf(ends)) AS open_versions,
        count(*) FILTER (ends < valid_from) AS inverted,

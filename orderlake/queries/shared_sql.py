@@ -28,7 +28,8 @@ def each(template: str, columns: Iterable[str], joined_by: str = ", ") -> str:
 def decimal_number(text: str) -> str:
     pattern = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
     number = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
+    is_readable = f"regexp_full_match({text}, '{pattern}') AND isfinite({number})"
+    return f"CASE WHEN {is_readable} THEN {number} END"
 
 
 LINE = ", ".join(LINE_COLUMNS)
@@ -97,7 +98,7 @@ def merged(dimension: Dimension, incoming: str | None = None) -> str:
 
 def states_by_load(dimension: Dimension, lines: str = "clean_by_load", stored: str = "") -> str:
     """The dimension at every step: as stored at step 0, and after each load with clean rows."""
-    key, columns = dimension.key, dimension.columns
+    key, columns, stored = dimension.key, dimension.columns, stored or f"stored_{dimension.label}s"
     this_step = "i.step = (SELECT max(step) + 1 FROM states)"
     # The row of nulls carries the step number forward even if nothing is stored yet.
     return f"""
@@ -106,7 +107,7 @@ def states_by_load(dimension: Dimension, lines: str = "clean_by_load", stored: s
         FROM ({first_versions(dimension, lines, "load_id")})),
     states AS (
         SELECT 0::BIGINT AS step, *, NULL::BIGINT AS opened_by, NULL::BIGINT AS closed_by
-        FROM (FROM {stored or f"stored_{dimension.label}s"} UNION ALL SELECT {each("NULL", columns)})
+        FROM (FROM {stored} UNION ALL SELECT {each("NULL", columns)})
         UNION ALL (
             SELECT s.* REPLACE (s.step + 1 AS step,
                                 coalesce(i.valid_from, s.valid_until) AS valid_until,
@@ -151,8 +152,8 @@ def single_version_bindings(lines: str, customers: str, products: str, also: str
         ON c.customer_name = l.customer_name AND {in_force("c", "order_date")} AND {each(also, "c")}
     LEFT JOIN {products} p
         ON p.product_name = l.product_name AND {in_force("p", "order_date")} AND {each(also, "p")}
-    QUALIFY row_number() OVER (
-        PARTITION BY line ORDER BY c.valid_from DESC, customer_key, p.valid_from DESC, product_key) = 1
+    QUALIFY row_number() OVER (PARTITION BY line
+        ORDER BY c.valid_from DESC, customer_key, p.valid_from DESC, product_key) = 1
     """
 
 

@@ -72,13 +72,15 @@ class Dimension:
     """A Type 2 dimension: one row per version of a member, dated by valid_from and valid_until.
 
     ``key`` is a hash of ``name`` and so is shared by all versions of a member. A change in any of
-    ``attributes`` starts a new version. A null valid_until marks a version as open.
+    ``attributes`` starts a new version. A null valid_until marks a version as open. ``carried``
+    columns, which only some exports have, are stored with a new version but never start one.
     """
 
     label: str
     key: str
     name: str
     attributes: tuple[str, ...]
+    carried: tuple[str, ...] = ()
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -86,7 +88,11 @@ class Dimension:
 
 
 CUSTOMERS = Dimension(
-    "customer", "customer_key", "customer_name", ("address", "city", "state", "customer_type")
+    "customer",
+    "customer_key",
+    "customer_name",
+    ("address", "city", "state", "customer_type"),
+    carried=("loyalty_tier",),
 )
 PRODUCTS = Dimension(
     "product", "product_key", "product_name", ("product_category", "product_container")

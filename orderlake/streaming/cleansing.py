@@ -17,6 +17,7 @@ from orderlake.operators.cleansing import (
     parse_columns,
     passes_checks,
 )
+from orderlake.operators.metrics import observed
 from orderlake.sources.scratch import staging
 from orderlake.sources.table import Table, in_partitions
 from orderlake.streaming.batches import Batch, start_batches
@@ -48,7 +49,7 @@ def append_new_lines(batch: Batch, lines: Table, only: Sequence[str] = ()) -> li
     with staging(lines.spark, "batch-lines") as stage:
         fresh = stage(marked)
         cleansing.report(batch.label)
-        months = seen.get["months"]
+        months = observed(seen, "months", if_empty=[])
         if lines.exists():
             # The batch is looked up in the table first: if it is small, the table isn't shuffled.
             known = lines.read().where(in_partitions("order_month", months)).select("fingerprint")
@@ -117,7 +118,7 @@ def start_quality_alerts(
     def publish(batch: Batch) -> None:
         before, seen = rejected_so_far(), Observation()
         days.overwrite(batch.rows.observe(seen, F.sum("rejected_rows").alias("rejected")))
-        if rejected := (seen.get["rejected"] or 0) - before:
+        if rejected := observed(seen, "rejected") - before:
             log.warning("%s: %d rows rejected by the quality checks", batch.label, rejected)
 
     return start_batches(counts, checkpoint, publish, interval, output_mode="complete")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.plans.bronze import with_order_month
+from orderlake.plans.bronze import read_exports, with_order_month
 from orderlake.schema import EXPORT_HEADER
 from orderlake.sources.drop_folder import (
     CSV_OPTIONS,
@@ -44,12 +45,9 @@ def ingest_new_files(
         return
 
     def append(batch: Batch) -> None:
-        if not batch.is_new_to(bronze):
-            return
-        # Listed again, as the batch may hold files that arrived after this call began.
-        standard = [e.file.name for e in list_exports(spark, drop_folder) if e.is_standard]
-        rows = batch.rows.where(F.col("file_name").isin(standard))
-        bronze.append(with_order_month(rows), "order_month", progress=batch.progress)
+        if batch.is_new_to(bronze):
+            rows = with_order_month(_standard_rows(batch.rows, drop_folder))
+            bronze.append(rows, "order_month", progress=batch.progress)
 
     stream = (
         spark.readStream.options(**CSV_OPTIONS)
@@ -69,3 +67,15 @@ def ingest_new_files(
         else:
             consumed.append(export)
     archive_exports(spark, consumed, archive_folder)
+
+
+def _standard_rows(rows: DataFrame, drop_folder: str) -> DataFrame:
+    """The rows of a batch that come from files with the standard header."""
+    # Listed anew, as the batch may hold files that arrived after the stream was started.
+    exports = list_exports(rows.sparkSession, drop_folder)
+    rows = rows.where(F.col("file_name").isin([e.file.name for e in exports if e.is_standard]))
+    if all(literal_path(export.file.path) == export.file.path for export in exports):
+        return rows
+    # Spark's file stream repeats a batch's files if one of their paths looks like a glob pattern.
+    names = {row.file_name for row in rows.select("file_name").distinct().collect()}
+    return read_exports(rows.sparkSession, [e for e in exports if e.file.name in names])

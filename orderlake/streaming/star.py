@@ -14,6 +14,7 @@ from orderlake.operators.cleansing import (
 )
 from orderlake.operators.facts import bind_to_periods, binding_periods
 from orderlake.operators.joins import fits_broadcast
+from orderlake.operators.metrics import observed
 from orderlake.operators.scd2 import incoming_versions
 from orderlake.plans.dimensions import merge_load_into
 from orderlake.schema import CUSTOMERS, PRODUCTS, Dimension
@@ -39,11 +40,12 @@ def start_dimension_merge(
         incoming, seen = incoming_versions(batch.rows, dimension, per=["load_id"]), Observation()
         with staging(table.spark, "incoming") as stage:
             incoming = stage(incoming.observe(seen, F.collect_set("load_id").alias("loads")))
-            for load_id in sorted(seen.get["loads"]):
+            for load_id in sorted(observed(seen, "loads", if_empty=[])):
                 merge_load_into(table, incoming, dimension, load_id)
 
-    needed = ("load_id", "order_date", dimension.name, *dimension.attributes)
-    return start_batches(passing_lines(loads).select(*needed), checkpoint, merge, interval)
+    needed = ("load_id", "order_date", dimension.name, *dimension.attributes, *dimension.carried)
+    lines = passing_lines(loads).select([name for name in needed if name in loads.columns])
+    return start_batches(lines, checkpoint, merge, interval)
 
 
 def start_fact_binding(

@@ -58,3 +58,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result.collect(), expected.fetchall())
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """Some or all columns in ascending order, nulls first; a single column without tuples."""
+    found = _in_order((rows.select(*columns) if columns else rows).collect())
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def assert_holds(rows: DataFrame, *expected: dict) -> None:
+    """The rows are exactly these, in any order, each given by column name."""
+    assert_same_rows(rows.collect(), [[row[name] for name in rows.columns] for row in expected])
