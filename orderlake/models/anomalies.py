@@ -1,12 +1,14 @@
 """Order lines that pass the quality checks but look wrong.
 
-For each measure the model learns every product's usual value, the drift over time that all products
-share (prices rise), and the spread around both. A line's score is its largest deviation in units
-of that spread. A product without history is compared with all products.
+Each measure of a line is compared with its peers: the stored lines of the same product or, for the
+shipping cost, of the same ship mode. The model learns the peers' usual value, the drift over time
+that all lines share (prices rise), and the spread around both. A line's score is its largest
+deviation in units of that spread. A line without peers is compared with all lines.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -19,11 +21,16 @@ from orderlake.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Measure:
-    """A column on the scale where it varies evenly, and the least spread to assume there."""
+    """A column, the scale on which it varies evenly, and the least spread to assume there."""
 
     name: str
     scale: str
     least_spread: float
+    peers_share: str = "product_key"
+
+    @property
+    def value(self) -> Column:
+        return F.expr(f"if({self.name} IS NULL, NULL, {self.scale})")
 
 
 MEASURES = (
@@ -31,85 +38,94 @@ MEASURES = (
     Measure("cost_price", "ln(greatest(cost_price, 0.01))", 0.03),
     Measure("order_quantity", "ln(abs(double(order_quantity)) + 0.1)", 0.2),
     Measure("discount_percent", "discount_percent", 0.01),
-    Measure("shipping_cost", "ln(greatest(shipping_cost, 0.01))", 0.1),
+    # A product's shipping cost jumps whenever its container changes, which is no error.
+    Measure("shipping_cost", "ln(greatest(shipping_cost, 0.01))", 0.1, peers_share="ship_mode"),
 )
 
-# A product's own spread is blended with this many lines' worth of the spread of all products.
+# The spread among peers is blended with this many lines' worth of the spread in all such groups.
 _PRIOR_LINES = 20
 
 
-def _value(measure: Measure) -> Column:
-    return F.when(F.isnotnull(measure.name), F.expr(measure.scale))
-
-
-def _product_moments(measure: Measure) -> Column:
-    value, day = _value(measure), F.unix_date("date_key")
-    moments = {
-        "n": F.regr_count,
-        "mean": F.regr_avgy,
-        "mean_day": F.regr_avgx,
-        "sxx": F.regr_sxx,
-        "sxy": F.regr_sxy,
-        "syy": F.regr_syy,
-    }
-    return F.struct([moment(value, day).alias(name) for name, moment in moments.items()])
-
-
-def _pooled_moments(own: Column) -> Column:
-    """Over all products: the common drift, and the variance within and between products."""
+def score_anomalies(lines: DataFrame, facts: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Every clean line with its score, its most unusual measure, and a flag above ``threshold``."""
+    moments = materialize(_peer_moments(facts), "peer-moments")
+    pooled = {row.measure: row for row in _pooled_moments(moments).collect()}
+    learned = {measure: pooled[measure.name] for measure in MEASURES if measure.name in pooled}
+
+    keyed = compared = lines.withColumn("product_key", hash_key("product_name"))
+    for key in dict.fromkeys(measure.peers_share for measure in learned):
+        norms = _norms(moments, {m: row for m, row in learned.items() if m.peers_share == key})
+        norms = norms.withColumnRenamed("peers", key)
+        compared = lookup_join(compared, norms, key, salt_by="order_no", keys_from=keyed)
+
+    deviations = [_deviation(measure, row) for measure, row in learned.items()]
+    nothing_unusual = F.expr("struct(0D AS score, string(NULL) AS name)")
+    score = F.col("worst.score")
+    return compared.withColumn("worst", F.array_max(F.array(nothing_unusual, *deviations))).select(
+        "order_no",
+        "order_date",
+        "product_name",
+        *(measure.name for measure in MEASURES),
+        score.alias("anomaly_score"),
+        F.when(score > 0, F.col("worst.name")).alias("most_unusual"),
+        (score > threshold).alias("is_anomaly"),
+    )
 
-    def average(value: Column) -> Column:
-        return F.try_divide(F.sum(value * own["n"]), F.sum(own["n"]))
 
-    drift = F.ifnull(F.try_divide(F.sum(own["sxy"]), F.sum(own["sxx"])), F.lit(0.0))
-    unexplained = F.sum(own["syy"]) - drift * F.sum(own["sxy"])
-    degrees = F.sum(F.greatest(own["n"] - 1, F.lit(0)))
-    return F.struct(
-        average(own["mean"]).alias("mean"),
-        average(own["mean_day"]).alias("mean_day"),
-        drift.alias("drift"),
-        F.ifnull(F.try_divide(unexplained, degrees), F.lit(0.0)).alias("within"),
-        (average(own["mean"] ** 2) - average(own["mean"]) ** 2).alias("between"),
+def _peer_moments(facts: DataFrame) -> DataFrame:
+    """Per measure and group of peers, the moments of the values (y) over the days (x)."""
+    readings = [F.struct(F.lit(each.name), each.peers_share, each.value) for each in MEASURES]
+    as_reading = "struct<measure: string, peers: string, y: double>"
+    return (
+        facts.select(
+            F.unix_date("date_key").alias("x"),
+            F.inline(F.array([reading.cast(as_reading) for reading in readings])),
+        )
+        .dropna()
+        .groupBy("measure", "peers")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("x").alias("x"),
+            F.avg("y").alias("y"),
+            F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_sxy("y", "x").alias("sxy"),
+            F.regr_syy("y", "x").alias("syy"),
+        )
     )
 
 
-def _deviation(measure: Measure, pooled: Row) -> Column:
-    if pooled.mean is None:
-        return F.lit(0.0)
-    own, drift = F.col(f"usual_{measure.name}"), pooled.drift
-    elapsed = F.unix_date("order_date") - F.ifnull(own["mean_day"], F.lit(pooled.mean_day))
-    expected = F.ifnull(own["mean"], F.lit(pooled.mean)) + drift * elapsed
-    own_squares = own["syy"] - 2 * drift * own["sxy"] + drift**2 * own["sxx"]
-    blended = (own_squares + _PRIOR_LINES * pooled.within) / (own["n"] - 1 + _PRIOR_LINES)
-    variance = F.when(own["n"] > 0, blended * (1 + 1 / own["n"])).otherwise(
-        pooled.within + pooled.between
-    )
-    spread = F.sqrt(F.greatest(variance, F.lit(measure.least_spread**2)))
-    return F.ifnull(F.abs(_value(measure) - expected) / spread, F.lit(0.0))
+def _pooled_moments(moments: DataFrame) -> DataFrame:
+    """Per measure: its drift, its level on day 0, and its variance within and between groups."""
+    drift = "ifnull(try_divide(sum(sxy), sum(sxx)), 0)"
+    figures = {
+        "drift": drift,
+        "level": f"(sum(n * y) - {drift} * sum(n * x)) / sum(n)",
+        "within": f"ifnull(try_divide(sum(syy) - {drift} * sum(sxy), sum(n - 1)), 0)",
+        "between": "sum(n * y * y) / sum(n) - pow(sum(n * y) / sum(n), 2)",
+    }
+    return moments.groupBy("measure").agg(*(F.expr(sql).alias(n) for n, sql in figures.items()))
+
+
+def _norms(moments: DataFrame, learned: dict[Measure, Row]) -> DataFrame:
+    """One row per group of peers, with the level on day 0 and the spread of each measure."""
+    n, columns = F.col("n"), []
+    for measure, pooled in learned.items():
+        level = F.col("y") - F.col("x") * pooled.drift
+        squares = F.col("syy") - F.col("sxy") * 2 * pooled.drift + F.col("sxx") * pooled.drift**2
+        variance = (squares + _PRIOR_LINES * pooled.within) / (n - 1 + _PRIOR_LINES) * (1 + 1 / n)
+        spread = F.sqrt(F.greatest(variance, F.lit(measure.least_spread**2)))
+        is_own = F.col("measure") == measure.name
+        columns += [
+            F.max(F.when(is_own, level)).alias(f"{measure.name}_level"),
+            F.max(F.when(is_own, spread)).alias(f"{measure.name}_spread"),
+        ]
+    wanted = moments.where(F.col("measure").isin([measure.name for measure in learned]))
+    return wanted.groupBy("peers").agg(*columns)
 
 
-def score_anomalies(lines: DataFrame, facts: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Every clean line with its score, its most unusual measure, and a flag above ``threshold``."""
-    usual = facts.where(F.isnotnull("product_key")).groupBy("product_key")
-    usual = usual.agg(*(_product_moments(each).alias(f"usual_{each.name}") for each in MEASURES))
-    usual = materialize(usual, "usual-values")
-    pooled = usual.select([_pooled_moments(F.col(name)) for name in usual.columns[1:]]).first()
-    deviations = [
-        F.struct(_deviation(measure, moments).alias("score"), F.lit(measure.name).alias("name"))
-        for measure, moments in zip(MEASURES, pooled)
-    ]
-    keyed = lines.withColumn("product_key", hash_key("product_name"))
-    score = F.col("worst.score")
-    return (
-        lookup_join(keyed, usual, "product_key", salt_by="order_no")
-        .withColumn("worst", F.greatest(*deviations))
-        .select(
-            "order_no",
-            "order_date",
-            "product_name",
-            *(measure.name for measure in MEASURES),
-            score.alias("anomaly_score"),
-            F.when(score > 0, F.col("worst.name")).alias("most_unusual"),
-            (score > threshold).alias("is_anomaly"),
-        )
-    )
+def _deviation(measure: Measure, pooled: Row) -> Column:
+    overall_spread = math.sqrt(max(pooled.within + pooled.between, measure.least_spread**2))
+    level = F.ifnull(f"{measure.name}_level", F.lit(pooled.level))
+    spread = F.ifnull(f"{measure.name}_spread", F.lit(overall_spread))
+    score = F.abs(measure.value - level - F.unix_date("order_date") * pooled.drift) / spread
+    return F.struct(score.alias("score"), F.lit(measure.name).alias("name"))

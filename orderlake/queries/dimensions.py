@@ -13,7 +13,7 @@ from orderlake.plans.dimensions import merge_holding_late, merge_into
 from orderlake.quality.tables import change_feed
 from orderlake.queries import shared_sql as sql
 from orderlake.schema import CUSTOMERS, PRODUCTS, Dimension
-from orderlake.sources.inputs import read_input, read_versions
+from orderlake.sources.inputs import read_input, read_versions, read_whole_orders
 from orderlake.sources.scratch import scratch_table
 from orderlake.sources.table import Table
 
@@ -160,7 +160,7 @@ SELECT * EXCLUDE (valid_from, valid_until), valid_from AS change_date FROM (
 
 def dim_customers_merge_hold_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge raw_orders into the stored customers, setting late lines aside in a table."""
-    lines = clean_lines(read_input(spark, data_dir, "raw_orders"))
+    lines = clean_lines(read_whole_orders(spark, data_dir))
     table, held = _working_copy(spark, data_dir, CUSTOMERS), scratch_table(spark, "late_lines")
     return merge_holding_late(table, held, lines, CUSTOMERS).read()
 

@@ -26,7 +26,13 @@ from orderlake.quality.star import orphan_lines, version_fanout
 from orderlake.queries import shared_sql as sql
 from orderlake.schema import CUSTOMERS, FACT_COLUMNS, LINE_COLUMNS, PRODUCTS, Dimension
 from orderlake.sources.drop_folder import text_schema
-from orderlake.sources.inputs import read_input, read_input_or_none, read_versions
+from orderlake.sources.inputs import (
+    dealt_out,
+    read_input,
+    read_input_or_none,
+    read_versions,
+    read_whole_orders,
+)
 from orderlake.sources.scratch import materialize, scratch_folder, scratch_table
 from orderlake.sources.table import Table, in_partitions, no_rows
 
@@ -50,13 +56,13 @@ def written_facts(warehouse: Warehouse, bind: Binding) -> DataFrame:
 
 
 def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(clean_lines(read_input(spark, data_dir, "raw_orders")), "clean-lines")
+    return materialize(clean_lines(read_whole_orders(spark, data_dir)), "clean-lines")
 
 
 def _lines_and_merged_dimensions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """What binding needs of the clean lines, and the customers and products after merging them."""
     members = [name for each in (CUSTOMERS, PRODUCTS) for name in (each.name, *each.attributes)]
-    lines = clean_lines(read_input(spark, data_dir, "raw_orders"))
+    lines = clean_lines(read_whole_orders(spark, data_dir))
     lines = lines.select("order_no", "order_date", "order_quantity", "total", *members)
     lines = materialize(lines, "clean-lines")
 
@@ -71,7 +77,7 @@ def _lines_and_merged_dimensions(spark: SparkSession, data_dir: str) -> list[Dat
 def silver_star_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run silver on raw_orders in an empty warehouse, and return the written facts."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    run_silver(read_input_or_none(spark, data_dir, "raw_orders"), warehouse)
+    run_silver(dealt_out(read_input_or_none(spark, data_dir, "raw_orders")), warehouse)
     return written_facts(warehouse, bind_all_versions).select(*FACT_COLUMNS)
 
 
@@ -81,7 +87,7 @@ FIRST_LOAD_FACTS_SQL = f"{sql.WITH_CLEAN}, {sql.FIRST_DIMENSIONS} {sql.facts_of_
 def silver_star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run silver on raw_orders over the stored dimensions, and return the written facts."""
     warehouse = stored_warehouse(spark, data_dir)
-    run_silver(read_input_or_none(spark, data_dir, "raw_orders"), warehouse)
+    run_silver(dealt_out(read_input_or_none(spark, data_dir, "raw_orders")), warehouse)
     return written_facts(warehouse, bind_all_versions).select(*FACT_COLUMNS)
 
 
@@ -127,7 +133,7 @@ SINGLE_VERSION_BINDINGS_SQL = f"""{sql.WITH_MERGED}
 
 
 def _lines_with_versions(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    lines = clean_lines(read_input(spark, data_dir, "raw_orders"))
+    lines = clean_lines(read_whole_orders(spark, data_dir))
     versions = read_versions(spark, data_dir, dimension)
     return join_all_versions(
         lines.select("order_no", "order_date", "total", dimension.name),
@@ -234,7 +240,7 @@ FROM stored_facts ANTI JOIN batch USING (processing_date) GROUP BY ALL
 def fact_upsert_by_order_no(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply raw_orders to the stored facts, the latest delivery of each order line winning."""
     table = stored_fact_table(spark, data_dir)
-    upsert_facts(table, read_input(spark, data_dir, "raw_orders"))
+    upsert_facts(table, read_whole_orders(spark, data_dir))
     return table.read()
 
 

@@ -11,7 +11,7 @@ from orderlake.queries import shared_sql as sql
 from orderlake.queries.dimensions import CURRENT_CUSTOMERS_SQL
 from orderlake.queries.facts import UPSERTED_FACTS_SQL, stored_fact_table
 from orderlake.schema import CUSTOMERS, PRODUCTS
-from orderlake.sources.inputs import read_input, read_inputs
+from orderlake.sources.inputs import read_input, read_inputs, read_whole_orders
 from orderlake.sources.scratch import scratch_table
 
 _SHOWN = ("customer_name", "city", "state", "customer_type", "product_name", "product_category")
@@ -260,7 +260,7 @@ def gold_daily_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily sales, apply raw_orders to the facts, and refresh only the changed months."""
     facts, mart = stored_fact_table(spark, data_dir), scratch_table(spark, "daily_sales")
     refresh_changed_partitions(mart, facts, sales.daily_sales)
-    upsert_facts(facts, read_input(spark, data_dir, "raw_orders"))
+    upsert_facts(facts, read_whole_orders(spark, data_dir))
     refresh_changed_partitions(mart, facts, sales.daily_sales)
     return mart.read()
 

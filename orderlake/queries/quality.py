@@ -8,7 +8,7 @@ from orderlake.operators.cleansing import passing_lines
 from orderlake.quality import customer_names, exports, lines, loads, star
 from orderlake.queries import shared_sql as sql
 from orderlake.schema import CUSTOMERS, EXPORT_HEADER, LINE_COLUMNS, PRODUCTS
-from orderlake.sources.inputs import read_input, read_inputs, read_versions
+from orderlake.sources.inputs import read_input, read_inputs, read_versions, read_whole_orders
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ FROM ({sql.each(_READING, sql.TYPED_COLUMNS, " UNION ALL ")}) GROUP BY ALL
 
 def load_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load's rows accounted for as duplicate, rejected or kept."""
-    return loads.reconcile_rows(read_input(spark, data_dir, "raw_orders"))
+    return loads.reconcile_rows(read_whole_orders(spark, data_dir))
 
 
 _NEEDS_FILLING = sql.each(f"@ IS NULL OR {sql.PLACEHOLDER}", sql.FILLED_COLUMNS, " OR ")
