@@ -33,32 +33,27 @@ def winning_periods(versions: DataFrame, key: str, values: Sequence[Column | str
     spans = (
         versions.select(
             key,
-            F.unix_date("valid_from").alias("start"),
-            F.ifnull(F.unix_date("valid_until"), F.lit(_ENDLESS)).alias("end"),
+            F.expr("unix_date(valid_from) AS starts"),
+            F.expr(f"ifnull(unix_date(valid_until), {_ENDLESS}) AS ends"),
             F.struct(*values).alias("version"),
         )
-        .where(F.col("start") < F.col("end"))
-        .groupBy(key, "start", "end")
+        .where("starts < ends")
+        .groupBy(key, "starts", "ends")
         .agg(F.min("version").alias("version"))
     )
     # One entry is left per pair of days, so the calendar bounds a key's list, not the data.
-    span = F.struct((-F.col("start")).alias("age"), "version", "start", "end")
-    members = spans.groupBy(key).agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    edges = F.sort_array(F.array_union("spans.start", "spans.end"))
-
-    def period(edge: Column, index: Column) -> Column:
-        valid = F.filter("spans", lambda span: (span["start"] <= edge) & (edge < span["end"]))
-        return F.struct(
-            edge.alias("period_start"),
-            F.get("edges", index + 1).alias("period_end"),
-            F.get(valid, 0)["version"].alias("version"),
-        )
-
+    best_first = "sort_array(collect_list(struct(-starts, version, starts, ends)))"
+    periods = """transform(edges, (edge, place) -> struct(
+        edge AS period_start,
+        get(edges, place + 1) AS period_end,
+        get(filter(spans, span -> span.starts <= edge AND edge < span.ends), 0) AS winner))"""
     return (
-        members.withColumn("edges", edges)
-        .select(key, F.inline(F.transform("edges", period)))
-        .where(F.isnotnull("version"))
-        .select(key, "period_start", "period_end", "version.*")
+        spans.groupBy(key)
+        .agg(F.expr(best_first).alias("spans"))
+        .selectExpr("*", "sort_array(array_union(spans.starts, spans.ends)) AS edges")
+        .selectExpr(key, f"inline({periods})")
+        .where("winner IS NOT NULL")
+        .select(key, "period_start", "period_end", "winner.version.*")
     )
 
 

@@ -32,7 +32,8 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
     Other months aren't written. Every table records its last load together with its rows, so a
     stopped run resumes where it was.
 
-    However long the backlog is, it is cleansed once: only the writes are done load by load.
+    However long the backlog is, each month is cleansed and written once: a month that a later
+    load of the backlog would rebuild again is left for that load.
     """
     spark, dimensions = warehouse.spark, warehouse.versioned_dimensions
     if "order_month" not in bronze.columns:
@@ -45,25 +46,23 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
         log.warning("No new load with clean rows; silver is skipped")
         return []
 
-    touched = bronze.where(in_partitions("order_month", set().union(*months_of_load.values())))
+    last_load_of = {month: load for load, months in months_of_load.items() for month in months}
+    lines = clean_lines(bronze.where(in_partitions("order_month", last_load_of)))
+    lines = lines.withColumn("order_month", F.trunc("order_date", "month"))
+    incoming = [incoming_versions(pending, each, per=["load_id"]) for each in dimensions]
     with staging(spark, "loads") as stage:
         lines, *incoming = together(
-            spark,
-            partial(stage, _first_deliveries(touched), "order_month"),
-            *(
-                partial(stage, incoming_versions(pending, each, per=["load_id"]))
-                for each in dimensions
-            ),
+            spark, partial(stage, lines, "order_month"), *(partial(stage, new) for new in incoming)
         )
         _add_dates(warehouse.dim_date, lines)
-        for load_id, months in months_of_load.items():
+        for load_id in months_of_load:
             merges = [
                 partial(merge_load_into, table, rows, each, load_id)
                 for (each, table), rows in zip(dimensions.items(), incoming)
             ]
             together(spark, *merges)
-            so_far = lines.where(F.col("first_load_id") <= load_id)
-            _rebuild_months(warehouse, so_far.where(in_partitions("order_month", months)), load_id)
+            months = [month for month, last in last_load_of.items() if last == load_id]
+            _rebuild_months(warehouse, lines.where(in_partitions("order_month", months)), load_id)
             log.info("Load %d applied; %d months rebuilt", load_id, len(months))
     return list(months_of_load)
 
@@ -75,12 +74,6 @@ def _months_by_load(lines: DataFrame) -> dict[int, list[datetime.date]]:
     return months
 
 
-def _first_deliveries(bronze: DataFrame) -> DataFrame:
-    """The clean lines, each with its month and the first load that delivered it."""
-    lines = clean_lines(bronze, summaries=[F.min("load_id").alias("first_load_id")])
-    return lines.withColumn("order_month", F.trunc("order_date", "month"))
-
-
 def _add_dates(dim_date: Table, lines: DataFrame) -> None:
     days = lines.select("order_date")
     if dim_date.exists():

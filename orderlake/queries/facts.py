@@ -97,7 +97,7 @@ INCREMENTAL_LOAD_FACTS_SQL = f"{sql.WITH_MERGED} {sql.facts_of_all_versions()}"
 def silver_star_load_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the loads of raw_orders in turn, and return how the final facts are bound."""
     warehouse = stored_warehouse(spark, data_dir)
-    apply_loads(read_input(spark, data_dir, "raw_orders"), warehouse)
+    apply_loads(read_whole_orders(spark, data_dir), warehouse)
     return written_facts(warehouse, bind_single_version).select(*BINDING_COLUMNS)
 
 

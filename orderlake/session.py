@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Writes are rebalanced to this size. Spark's default would give files that need compacting.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
