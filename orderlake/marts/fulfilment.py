@@ -1,6 +1,6 @@
-"""How long orders wait to be shipped.
+"""How long orders wait to be shipped, and when they come back.
 
-Both marts first count the facts by their days. What follows works on those counts, whose number
+These marts first count the facts by their days. What follows works on those counts, whose number
 the calendar bounds, so a ship mode with most of the facts costs no more than a rare one.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import ratio, to_cents, to_dollars
+from orderlake.functions.money import ratio, sum_money, to_cents, to_dollars
 
 
 def shipping_lead_times(facts: DataFrame) -> DataFrame:
@@ -88,3 +88,30 @@ def open_order_backlog(facts: DataFrame) -> DataFrame:
             F.when(~is_change, F.datediff("snapshot_date", day)).alias("oldest_days"),
         )
     ).where(F.isnotnull("oldest_days"))
+
+
+def returns_with_purchases(facts: DataFrame) -> DataFrame:
+    """Each day on which a customer returned a product, with their latest purchase of it by then.
+
+    exceeds_purchases marks returns after which more has come back than was ever sold to them.
+    """
+    units, pair = F.col("order_quantity").cast("long"), ("customer_key", "product_key")
+    days = (
+        facts.dropna(subset=pair)
+        .groupBy(*pair, "date_key")
+        .agg(
+            F.some(units > 0).alias("has_purchase"),
+            F.sum(units).alias("net_units"),
+            F.sum(F.when(units < 0, -units)).alias("returned_units"),
+            sum_money(F.when(units < 0, -F.col("total"))).alias("refund"),
+        )
+    )
+    so_far = Window.partitionBy(*pair).orderBy("date_key")
+    return days.select(
+        *pair,
+        F.col("date_key").alias("returned_on"),
+        "returned_units",
+        "refund",
+        F.max(F.when(F.col("has_purchase"), F.col("date_key"))).over(so_far).alias("bought_on"),
+        (F.sum("net_units").over(so_far) < 0).alias("exceeds_purchases"),
+    ).where(F.isnotnull("returned_units"))

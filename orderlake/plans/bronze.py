@@ -55,9 +55,10 @@ def with_processing_date(rows: DataFrame, run_date: datetime.date | None = None)
     return rows.withColumn("processing_date", F.lit(run_date))
 
 
-def with_order_month(rows: DataFrame) -> DataFrame:
-    """Add order_month: the first day of the order's month, null if its date is unreadable."""
-    return rows.withColumn("order_month", F.trunc(parse_day_first_date(ORDER_DATE), "month"))
+def as_load(rows: DataFrame, load_id: int) -> DataFrame:
+    """Add order_month, which is null if the order date is unreadable, and load_id."""
+    month = F.trunc(parse_day_first_date(ORDER_DATE), "month")
+    return rows.withColumns({"order_month": month, "load_id": F.lit(load_id).cast("long")})
 
 
 def read_exports(
@@ -120,9 +121,8 @@ def append_bronze(
     if fresh:
         load_id = state.progress.get("load_id", 0) + 1
         progress = {"load_id": load_id, "files": [export.identity for export in exports]}
-        rows = read_exports(spark, fresh, state.columns)
         count = _write_and_report(
-            with_order_month(rows).withColumn("load_id", F.lit(load_id).cast("long")),
+            as_load(read_exports(spark, fresh, state.columns), load_id),
             fresh,
             lambda counted: bronze.append(counted, "order_month", widen=True, progress=progress),
         )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from orderlake.marts import customers, fulfilment, products, sales
 from orderlake.plans.warehouse import Warehouse
-from orderlake.sources.table import Folder, Table, in_partitions
+from orderlake.sources.table import Folder, Table
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +24,7 @@ MARTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "manager_scorecard": (sales.manager_scorecard, ()),
     "shipping_lead_times": (fulfilment.shipping_lead_times, ()),
     "open_order_backlog": (fulfilment.open_order_backlog, ()),
+    "returns": (fulfilment.returns_with_purchases, ()),
     "top_customers": (customers.top_customers, ("dim_customers",)),
     "revenue_as_was_and_as_is": (customers.revenue_as_was_and_as_is, ("dim_customers",)),
     "customer_rfm": (customers.customer_rfm, ()),
@@ -54,7 +55,7 @@ def refresh_changed_partitions(
     built_from = {Folder(*each) for each in mart.snapshot().progress.get("built_from", ())}
     changed = {folder.partition for folder in built_from ^ set(state.folders)}
     if changed or not mart.exists():
-        rows = build(facts.read(state).where(in_partitions(state.partition_by, changed)))
+        rows = build(facts.read(state.narrowed_to(changed)))
         progress = {"built_from": [astuple(folder) for folder in state.folders]}
         mart.replace_partitions(rows, state.partition_by, including=changed, progress=progress)
     return changed

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import parse_day_first_date
-from orderlake.operators.cleansing import clean_lines, passing_lines
+from orderlake.operators.cleansing import clean_lines, parse_columns, passes_checks, passing_lines
 from orderlake.operators.dates import date_dimension
 from orderlake.operators.facts import bind_single_version
 from orderlake.operators.scd2 import incoming_versions
@@ -40,7 +40,7 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
         order_date = parse_day_first_date("order_date")
         bronze = bronze.withColumn("order_month", F.trunc(order_date, "month"))
     finished = warehouse.fact_sales.snapshot().progress.get("load_id")
-    pending = passing_lines(bronze if finished is None else bronze.where(f"load_id > {finished}"))
+    pending = bronze if finished is None else bronze.where(F.col("load_id") > finished)
     months_of_load = _months_by_load(pending)
     if not months_of_load:
         log.warning("No new load with clean rows; silver is skipped")
@@ -49,7 +49,8 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
     last_load_of = {month: load for load, months in months_of_load.items() for month in months}
     lines = clean_lines(bronze.where(in_partitions("order_month", last_load_of)))
     lines = lines.withColumn("order_month", F.trunc("order_date", "month"))
-    incoming = [incoming_versions(pending, each, per=["load_id"]) for each in dimensions]
+    passing = passing_lines(pending)
+    incoming = [incoming_versions(passing, each, per=["load_id"]) for each in dimensions]
     with staging(spark, "loads") as stage:
         lines, *incoming = together(
             spark, partial(stage, lines, "order_month"), *(partial(stage, new) for new in incoming)
@@ -67,10 +68,16 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
     return list(months_of_load)
 
 
-def _months_by_load(lines: DataFrame) -> dict[int, list[datetime.date]]:
+def _months_by_load(bronze: DataFrame) -> dict[int, list[datetime.date]]:
+    """The months in which each load has clean lines, by ascending load. Warns about rejects."""
+    month_if_clean = F.when(passes_checks(), F.col("order_month"))
+    counts = parse_columns(bronze).groupBy("load_id", month_if_clean).count().collect()
     months = defaultdict(list)
-    for load_id, month in sorted(lines.select("load_id", "order_month").distinct().collect()):
-        months[load_id].append(month)
+    for load_id, month, rows in sorted(counts, key=lambda row: row.load_id):
+        if month:
+            months[load_id].append(month)
+        else:
+            log.warning("Load %d: %d rows rejected by the quality checks", load_id, rows)
     return months
 
 

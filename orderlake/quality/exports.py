@@ -84,3 +84,27 @@ def column_name_map(files: DataFrame) -> DataFrame:
         "clean_name",
         (F.count("*").over(namesakes) > 1).alias("collides"),
     )
+
+
+def resent_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each file and earlier file, how many of its lines that one was the first to deliver.
+
+    share is their part of the file's lines. At 1, the file is a repeat under a new name.
+    """
+    arrivals = files.where(_is_csv()).select(
+        "file_id", F.struct("arrived_at", "file_name").alias("arrival")
+    )
+    texts = (
+        lookup_join(_data_lines(lines), arrivals, "file_id", how="inner", salt_by="line_id")
+        .groupBy("line_text", "arrival")
+        .count()
+    )
+    # Both windows hold at most one row per file.
+    first = F.min("arrival").over(Window.partitionBy("line_text"))
+    return (
+        texts.select("arrival.file_name", first["file_name"].alias("first_delivered_in"), "count")
+        .groupBy("file_name", "first_delivered_in")
+        .agg(F.sum("count").alias("lines"))
+        .withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy("file_name")))
+        .where("file_name != first_delivered_in")
+    )

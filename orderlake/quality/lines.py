@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.text import is_placeholder
+from orderlake.functions.text import is_placeholder, order_of
 from orderlake.operators.cleansing import (
     distinct_passing,
     fill_descriptions,
     parse_columns,
+    passes_checks,
     typed_lines,
 )
 from orderlake.operators.joins import lookup_join
@@ -129,6 +130,28 @@ def conflicting_order_numbers(bronze: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_orders(bronze: DataFrame) -> DataFrame:
+    """Orders that reach the star without some of their lines, which are numbered from 1.
+
+    A line is rejected if all its deliveries fail the checks, and missing if it was never delivered
+    although a later line of its order was.
+    """
+    number = F.regexp_extract("order_no", r"^[^-]*+-(\d{1,9})\z", 1).try_cast("int")
+    return (
+        parse_columns(bronze)
+        .groupBy(order_of("order_no").alias("order_id"), number.alias("line"))
+        .agg(F.some(passes_checks()).alias("passes"))
+        .where("line > 0")
+        .groupBy("order_id")
+        .agg(
+            F.max("line").alias("last_line"),
+            F.count_if(~F.col("passes")).alias("rejected_lines"),
+            (F.max("line") - F.count("*")).alias("missing_lines"),
+        )
+        .where("rejected_lines + missing_lines > 0")
+    )
+
+
 def inconsistent_amounts(bronze: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """One row per clean line and rule whose stated amount is off by more than ``tolerance``.
 

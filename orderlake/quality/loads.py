@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import to_cents, to_dollars
 from orderlake.functions.parsing import parse_day_first_date
 from orderlake.functions.text import is_blank
 from orderlake.operators.cleansing import (
@@ -18,7 +19,7 @@ from orderlake.operators.cleansing import (
     parse_columns,
     passes_checks,
 )
-from orderlake.operators.grouping import top_per_group
+from orderlake.operators.grouping import top_per_group, union_all
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.metrics import observed
 from orderlake.schema import LINE_COLUMNS
@@ -92,6 +93,30 @@ def reconcile_rows(bronze: DataFrame) -> DataFrame:
     return report
 
 
+def reconcile_revenue(bronze: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per order month, follow the delivered revenue through cleansing into the facts.
+
+    delivered = duplicate + rejected + clean. The facts should hold exactly the clean revenue, and
+    overstated is what they hold beyond it. Rows without a readable date have a null month.
+    """
+    cents, copies, passes = to_cents("total"), F.col("count"), passes_checks()
+    steps = {
+        "delivered": cents * copies,
+        "duplicate": cents * (copies - 1),
+        "rejected": F.when(~passes, cents),
+        "clean": F.when(passes, cents),
+        "overstated": F.when(passes, -cents),
+    }
+    lines = parse_columns(bronze).groupBy(*LINE_COLUMNS).count().withColumns(steps)
+    written = facts.select(F.col("date_key").alias("order_date"), cents.alias("overstated"))
+    return (
+        union_all([lines, written])
+        .groupBy(F.trunc("order_date", "month").alias("order_month"))
+        .agg(*(to_dollars(F.sum(name)).alias(name) for name in steps))
+        .fillna(0.0)
+    )
+
+
 def late_arrivals(bronze: DataFrame) -> DataFrame:
     """The months from before its first delivery day that each load reaches back into."""
     # At most one row per load and pair of days is left for the window.

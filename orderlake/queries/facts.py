@@ -22,6 +22,7 @@ from orderlake.plans.corrections import upsert_facts
 from orderlake.plans.loads import apply_loads
 from orderlake.plans.silver import Binding, run_silver
 from orderlake.plans.warehouse import Warehouse
+from orderlake.quality.loads import reconcile_revenue
 from orderlake.quality.star import orphan_lines, version_fanout
 from orderlake.queries import shared_sql as sql
 from orderlake.schema import CUSTOMERS, FACT_COLUMNS, LINE_COLUMNS, PRODUCTS, Dimension
@@ -94,6 +95,31 @@ def silver_star_incremental_load(spark: SparkSession, data_dir: str) -> DataFram
 INCREMENTAL_LOAD_FACTS_SQL = f"{sql.WITH_MERGED} {sql.facts_of_all_versions()}"
 
 
+def silver_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run silver over the stored dimensions, and account for each month's delivered revenue."""
+    facts = silver_star_incremental_load(spark, data_dir)
+    return reconcile_revenue(read_whole_orders(spark, data_dir), facts)
+
+
+RECONCILED_REVENUE_SQL = f"""
+WITH amounts AS (
+    SELECT order_date, total,
+           CASE WHEN row_number() OVER (PARTITION BY {sql.LINE}) > 1 THEN 'duplicate'
+                WHEN {sql.PASSES} THEN 'clean' ELSE 'rejected' END AS step
+    FROM ({sql.typed()})
+    UNION ALL SELECT date_key, total, 'fact' FROM ({INCREMENTAL_LOAD_FACTS_SQL})),
+months AS (
+    SELECT date_trunc('month', order_date)::DATE AS order_month,
+           {sql.each("coalesce(sum(total) FILTER (step = '@'), 0) AS @",
+                     ["duplicate", "rejected", "clean", "fact"])}
+    FROM amounts GROUP BY ALL)
+SELECT order_month, round(duplicate + rejected + clean, 2) AS delivered,
+       {sql.each("round(@, 2) AS @", ["duplicate", "rejected", "clean"])},
+       round(fact - clean, 2) AS overstated
+FROM months
+"""
+
+
 def silver_star_load_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the loads of raw_orders in turn, and return how the final facts are bound."""
     warehouse = stored_warehouse(spark, data_dir)

@@ -132,6 +132,23 @@ FROM (SELECT *, unnest(range(ship_date - date_key)) AS age FROM stored_facts) GR
 """
 
 
+def gold_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns with the purchase that they follow, flagged if more came back than was sold."""
+    return fulfilment.returns_with_purchases(read_input(spark, data_dir, "stored_facts"))
+
+
+RETURNS_SQL = f"""
+WITH returned AS (
+    SELECT customer_key, product_key, date_key AS returned_on,
+           -sum(order_quantity)::BIGINT AS returned_units, -{_REVENUE} AS refund
+    FROM stored_facts WHERE order_quantity < 0 GROUP BY ALL)
+SELECT returned.*, max(date_key) FILTER (order_quantity > 0) AS bought_on,
+       sum(order_quantity) < 0 AS exceeds_purchases
+FROM returned JOIN stored_facts USING (customer_key, product_key)
+WHERE date_key <= returned_on GROUP BY ALL
+"""
+
+
 def gold_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the most revenue in each year and state."""
     star = read_inputs(spark, data_dir, "stored_facts", "stored_customers")

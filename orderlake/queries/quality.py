@@ -55,6 +55,22 @@ WHERE reason IS NOT NULL
 """
 
 
+def csv_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat lines of earlier ones, wholly or in part."""
+    return exports.resent_lines(*read_inputs(spark, data_dir, "drop_files", "drop_lines"))
+
+
+RESENT_LINES_SQL = """
+SELECT file_name, first_delivered_in, count(*) AS lines, count(*) / file_lines AS share
+FROM (SELECT file_name, count(*) OVER (PARTITION BY file_name) AS file_lines,
+             first_value(file_name) OVER (PARTITION BY line_text ORDER BY arrived_at, file_name)
+                 AS first_delivered_in
+      FROM drop_lines JOIN drop_files USING (file_id)
+      WHERE file_name LIKE '%.csv' AND trim(line_text, ' ') <> '')
+WHERE file_name <> first_delivered_in GROUP BY file_name, first_delivered_in, file_lines
+"""
+
+
 def standardize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered column name with its clean form, and whether that collides within its file."""
     return exports.column_name_map(read_input(spark, data_dir, "drop_files"))
@@ -157,6 +173,22 @@ FROM (SELECT DISTINCT * FROM clean) GROUP BY order_no HAVING count(*) > 1
 """
 
 
+def order_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of which some lines were rejected or never delivered."""
+    return lines.incomplete_orders(read_input(spark, data_dir, "raw_orders"))
+
+
+INCOMPLETE_ORDERS_SQL = f"""
+SELECT order_id, max(line) AS last_line,
+       count(DISTINCT line) - count(DISTINCT line) FILTER (passes) AS rejected_lines,
+       max(line) - count(DISTINCT line) AS missing_lines
+FROM (SELECT split_part(order_no, '-', 1) AS order_id, {sql.PASSES} AS passes,
+             TRY_CAST(split_part(order_no, '-', 2) AS INT) AS line
+      FROM ({sql.typed()}) WHERE order_no SIMILAR TO '[^-]*-[0-9]{{1,9}}')
+WHERE line > 0 GROUP BY order_id HAVING rejected_lines + missing_lines > 0
+"""
+
+
 def amount_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines whose amounts don't follow from their prices, quantity, discount and shipping."""
     return lines.inconsistent_amounts(read_input(spark, data_dir, "raw_orders"))

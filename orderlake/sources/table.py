@@ -16,8 +16,8 @@ import datetime
 import json
 import time
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,6 +71,9 @@ class Snapshot:
     def columns(self) -> list[str]:
         return StructType.fromJson(self.schema).names if self.schema else []
 
+    def narrowed_to(self, partitions: Collection[datetime.date | None]) -> Snapshot:
+        return replace(self, folders=tuple(f for f in self.folders if f.partition in partitions))
+
 
 class Table:
     """A table at ``path``, unpartitioned or partitioned by one date column.
@@ -118,6 +121,10 @@ class Table:
         rows = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
         return rows.select([quoted(name) for name in schema.names])
 
+    def read_partitions(self, values: Collection[datetime.date | None]) -> DataFrame:
+        """The current rows of some partitions. The files of the others aren't even listed."""
+        return self.read(self.snapshot().narrowed_to(values))
+
     def recreate(self, rows: DataFrame, partition_by: str | None = None) -> Table:
         """Replace the rows, schema and partitioning, and forget all progress."""
         base = Snapshot(self.snapshot().number)

@@ -12,8 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.plans.maintenance import clean_up, compact
 from orderlake.sources.table import Progress, Table
 
+BATCHES_PER_UPKEEP = 100
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -37,6 +40,13 @@ class Batch:
             raise RuntimeError(f"{table.path} is ahead of {self.checkpoint}; was that reset?")
         return taken < self.number
 
+    def append_to(self, table: Table, rows: DataFrame, partition_by: str) -> None:
+        """Append what became of this batch. Now and then the small files so far are merged."""
+        table.append(rows, partition_by, progress=self.progress)
+        if (self.number + 1) % BATCHES_PER_UPKEEP == 0:
+            compact(table)
+            clean_up(table)
+
 
 def start_batches(
     stream: DataFrame,

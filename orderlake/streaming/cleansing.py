@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,54 +17,57 @@ from orderlake.operators.cleansing import (
     parse_columns,
     passes_checks,
 )
+from orderlake.operators.grouping import union_all
 from orderlake.operators.metrics import observed
 from orderlake.sources.scratch import staging
-from orderlake.sources.table import Table, in_partitions
+from orderlake.sources.table import Table
 from orderlake.streaming.batches import Batch, start_batches
 
 log = logging.getLogger(__name__)
 
 
-def append_new_lines(batch: Batch, lines: Table, only: Sequence[str] = ()) -> list[datetime.date]:
-    """Append the new clean lines, or ``only`` some of their columns; return the batch's months.
+def _new_lines(
+    batch: Batch, known: Table, stage: Callable[[DataFrame], DataFrame], only: Sequence[str] = ()
+) -> tuple[DataFrame, list[datetime.date]]:
+    """The clean lines that ``known`` lacks, or ``only`` some of their columns; the batch's months.
 
     A copy may come any time after its original, so no watermark could ever expire a state store
     entry. The table itself is the state instead: each line carries a SHA-256 fingerprint of its
     typed, unfilled values. A copy has its original's order date, so only the fingerprint column of
     the batch's order_month partitions is read.
     """
-    if not batch.is_new_to(lines):
-        return [datetime.date.fromisoformat(day) for day in lines.snapshot().progress["months"]]
-
     cleansing, seen = CountedCleansing(batch.rows), Observation()
     marks = {
         "fingerprint": F.unhex(F.sha2(F.to_json(F.struct("*")), 256)),
         "order_month": F.trunc("order_date", "month"),
     }
-    marked = (
+    lines = stage(
         fill_descriptions(cleansing.kept.withColumns(marks))
         .select([*only, *marks] if only else "*")
         .observe(seen, F.collect_set("order_month").alias("months"))
     )
-    with staging(lines.spark, "batch-lines") as stage:
-        fresh = stage(marked)
-        cleansing.report(batch.label)
-        months = observed(seen, "months", if_empty=[])
-        if lines.exists():
-            # The batch is looked up in the table first: if it is small, the table isn't shuffled.
-            known = lines.read().where(in_partitions("order_month", months)).select("fingerprint")
-            copies = known.join(fresh.select("fingerprint"), "fingerprint", "semi")
-            fresh = fresh.join(copies, "fingerprint", "anti")
-        progress = {**batch.progress, "months": [month.isoformat() for month in months]}
-        lines.append(fresh, "order_month", progress=progress)
-    return months
+    cleansing.report(batch.label)
+    months = observed(seen, "months", if_empty=[])
+    if known.exists():
+        # The batch is looked up in the table first: if it is small, the table isn't shuffled.
+        fingerprints = known.read_partitions(months).select("fingerprint")
+        copies = stage(fingerprints.join(lines.select("fingerprint"), "fingerprint", "semi"))
+        lines = lines.join(copies, "fingerprint", "anti")
+    return lines, months
 
 
 def start_cleansing(
     bronze: DataFrame, lines: Table, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each clean line of a bronze stream to ``lines`` once, however late its copies come."""
-    return start_batches(bronze, checkpoint, lambda batch: append_new_lines(batch, lines), interval)
+
+    def append(batch: Batch) -> None:
+        if batch.is_new_to(lines):
+            with staging(lines.spark, "batch-lines") as stage:
+                fresh, _ = _new_lines(batch, lines, stage)
+                batch.append_to(lines, fresh, "order_month")
+
+    return start_batches(bronze, checkpoint, append, interval)
 
 
 def start_daily_revenue(
@@ -72,28 +75,39 @@ def start_daily_revenue(
 ) -> StreamingQuery:
     """Keep lines, units and revenue per order date and state; late rows correct earlier days.
 
-    ``counted`` keeps what the totals need of each clean line. After a batch is added to it, the
-    totals of the months that the batch reaches are stated anew.
+    ``counted`` remembers the lines that the totals hold. It is written second, so a batch that is
+    repeated after a stop finds the same new lines, and the totals take them only once.
     """
 
     def update(batch: Batch) -> None:
-        needed = ("order_date", "state", "order_quantity", "total")
-        months = append_new_lines(batch, counted, needed)
-        days = (
-            counted.read()
-            .where(in_partitions("order_month", months))
-            .groupBy("order_date", "state", "order_month")
-            .agg(
-                F.count("*").alias("lines"),
-                F.sum("order_quantity").alias("units"),
-                sum_amount("total").alias("revenue"),
-            )
-        )
-        totals.replace_partitions(days, "order_month")
+        if not batch.is_new_to(counted):
+            return
+        with staging(counted.spark, "batch-lines") as stage:
+            needed = ("order_date", "state", "order_quantity", "total")
+            fresh, months = _new_lines(batch, counted, stage, needed)
+            if batch.is_new_to(totals):
+                so_far = [totals.read_partitions(months)] if totals.exists() else []
+                days = _daily_totals(fresh, *so_far)
+                totals.replace_partitions(days, "order_month", progress=batch.progress)
+            batch.append_to(counted, fresh.select("fingerprint", "order_month"), "order_month")
 
     return start_batches(bronze, checkpoint, update, interval)
 
 
+def _daily_totals(lines: DataFrame, *earlier_totals: DataFrame) -> DataFrame:
+    day = ("order_date", "state", "order_month")
+    added = lines.selectExpr(*day, "1 AS lines", "order_quantity AS units", "total AS revenue")
+    return (
+        union_all([added, *earlier_totals])
+        .groupBy(*day)
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("units").alias("units"),
+            sum_amount("revenue").alias("revenue"),
+        )
+    )
+
+
 def start_quality_alerts(
     bronze: DataFrame, days: Table, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.plans.bronze import read_exports, with_order_month
+from orderlake.plans.bronze import as_load, read_exports
 from orderlake.schema import EXPORT_HEADER
 from orderlake.sources.drop_folder import (
     CSV_OPTIONS,
@@ -35,8 +35,9 @@ def ingest_new_files(
 ) -> None:
     """Append the exports that arrived since the last call to bronze, then archive them.
 
-    Files with another header stay in the drop folder and out of bronze. The stream knows a file by
-    its name, so a corrected export needs a new name: one that reuses a name is reported and left.
+    Each micro-batch becomes one load, ready for ``apply_loads``. Files with another header stay in
+    the drop folder and out of bronze. The stream knows a file by its name, so a corrected export
+    needs a new name: one that reuses a name is reported and left.
     """
     spark = bronze.spark
     waiting = list_exports(spark, drop_folder)
@@ -46,8 +47,8 @@ def ingest_new_files(
 
     def append(batch: Batch) -> None:
         if batch.is_new_to(bronze):
-            rows = with_order_month(_standard_rows(batch.rows, drop_folder))
-            bronze.append(rows, "order_month", progress=batch.progress)
+            rows = as_load(_standard_rows(batch.rows, drop_folder), batch.number + 1)
+            batch.append_to(bronze, rows, "order_month")
 
     stream = (
         spark.readStream.options(**CSV_OPTIONS)

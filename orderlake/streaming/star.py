@@ -72,7 +72,7 @@ def start_fact_binding(
         if batch.is_new_to(facts):
             with staging(facts.spark, "batch-lines") as stage:
                 bound = bind_to_periods(batch.rows if is_read_once else stage(batch.rows), periods)
-                facts.append(bound, "processing_date", progress=batch.progress)
+                batch.append_to(facts, bound, "processing_date")
 
     passes = passes_checks()
     passing = (

@@ -62,3 +62,10 @@ def test_late_lines_are_held_once_even_if_the_merge_is_repeated(spark, warehouse
         customer("Ann", "2024-01-10", "2024-01-11", city="Sudby"),
         customer("Ann", "2024-01-11"),
     )
+
+
+def test_a_load_of_rejects_is_reported_and_writes_nothing(spark, warehouse, caplog):
+    rejects = [line(total=None, load_id=7), line(order_date="soon", load_id=7)]
+    assert apply_loads(bronze_of(spark, *rejects), warehouse) == []
+    assert "Load 7: 2 rows rejected" in caplog.text
+    assert not any(table.exists() for table in warehouse.star.values())

@@ -37,6 +37,7 @@ SQL_OF = {
     dimensions.product_price_history: dimensions.PRICE_HISTORY_SQL,
     facts.silver_star_first_load: facts.FIRST_LOAD_FACTS_SQL,
     facts.silver_star_incremental_load: facts.INCREMENTAL_LOAD_FACTS_SQL,
+    facts.silver_revenue_reconciliation: facts.RECONCILED_REVENUE_SQL,
     facts.silver_star_load_by_load: facts.LOAD_BY_LOAD_BINDINGS_SQL,
     facts.lines_with_customer_versions: facts.LINES_WITH_CUSTOMER_VERSIONS_SQL,
     facts.lines_with_product_versions: facts.LINES_WITH_PRODUCT_VERSIONS_SQL,
@@ -47,6 +48,7 @@ SQL_OF = {
     facts.fact_upsert_by_order_no: facts.UPSERTED_FACTS_SQL,
     quality.csv_header_audit: quality.HEADER_AUDIT_SQL,
     quality.csv_malformed_lines: quality.MALFORMED_LINES_SQL,
+    quality.csv_resent_files: quality.RESENT_LINES_SQL,
     quality.standardize_column_names: quality.COLUMN_NAMES_SQL,
     quality.parse_failure_report: quality.PARSE_FAILURES_SQL,
     quality.load_row_reconciliation: quality.ROW_RECONCILIATION_SQL,
@@ -54,6 +56,7 @@ SQL_OF = {
     quality.bronze_column_profile: quality.COLUMN_PROFILE_SQL,
     quality.approx_hot_keys: quality.DOMINANT_VALUES_SQL,
     quality.order_number_conflicts: quality.ORDER_NUMBER_CONFLICTS_SQL,
+    quality.order_line_gaps: quality.INCOMPLETE_ORDERS_SQL,
     quality.amount_consistency_audit: quality.INCONSISTENT_AMOUNTS_SQL,
     quality.late_arrival_report: quality.LATE_ARRIVALS_SQL,
     quality.load_value_drift: quality.VALUE_DRIFT_SQL,
@@ -67,6 +70,7 @@ SQL_OF = {
     marts.gold_manager_scorecard: marts.MANAGER_SCORECARD_SQL,
     marts.gold_shipping_lead_times: marts.SHIPPING_LEAD_TIMES_SQL,
     marts.gold_open_order_backlog: marts.OPEN_ORDER_BACKLOG_SQL,
+    marts.gold_returns: marts.RETURNS_SQL,
     marts.gold_top_customers: marts.TOP_CUSTOMERS_SQL,
     marts.gold_revenue_as_was_and_as_is: marts.RESTATED_REVENUE_SQL,
     marts.gold_customer_rfm: marts.CUSTOMER_RFM_SQL,

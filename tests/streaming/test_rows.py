@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderlake.schema import PRODUCTS
-from orderlake.streaming.batches import Batch
+from orderlake.streaming.batches import BATCHES_PER_UPKEEP, Batch
 from orderlake.streaming.cleansing import start_cleansing, start_daily_revenue, start_quality_alerts
 from orderlake.streaming.star import start_dimension_merge, start_fact_binding
 from tests.comparing import assert_holds, values
@@ -71,12 +71,13 @@ def test_a_copy_is_dropped_however_late_it_comes(spark, feed, table, caplog):
     assert "Batch 2: 1 rows rejected" in caplog.text
 
 
-def test_late_rows_correct_the_totals_after_a_stop_between_the_writes(feed, table, warehouse):
-    totals = warehouse.mart("daily_revenue")
-    start = partial(start_daily_revenue, counted=table, totals=totals)
+@pytest.mark.parametrize("stop_at", ["totals", "counted"])
+def test_late_rows_correct_earlier_days_once_wherever_a_batch_stops(feed, warehouse, stop_at):
+    totals = warehouse.mart("totals")
+    start = partial(start_daily_revenue, counted=warehouse.mart("counted"), totals=totals)
     feed.run(start, *FIRST)
     assert values(totals.read(), "lines") == [1, 1, 1]
-    with stopped_before(totals.path):
+    with stopped_before(warehouse.mart(stop_at).path):
         feed.run(start, *SECOND)
     feed.run(start)
     feed.replay(start)
@@ -125,3 +126,14 @@ def test_a_reset_checkpoint_is_an_error_and_not_a_loss_of_rows(spark, table):
     table.append(spark.range(1), progress=Batch(spark.range(1), 5, "checkpoint").progress)
     with pytest.raises(RuntimeError, match="ahead"):
         Batch(spark.range(1), 0, "checkpoint").is_new_to(table)
+
+
+def test_a_long_running_stream_merges_its_small_files(spark, table):
+    rows = spark.sql("SELECT DATE '2024-01-01' AS month, 1 AS amount")
+    files = []
+    for number in range(BATCHES_PER_UPKEEP - 3, BATCHES_PER_UPKEEP):
+        batch = Batch(rows, number, "checkpoint")
+        batch.append_to(table, rows, "month")
+        files.append(len(table.read().inputFiles()))
+    assert files == [1, 2, 1]
+    assert table.read().count() == 3 and not batch.is_new_to(table)
