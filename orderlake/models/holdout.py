@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import date_sql
+
 HOLDOUT_DAYS = 180
 
 
 def cutoff_day(facts: DataFrame, holdout_days: int) -> Column:
     """The last day to learn from, as a constant: ``holdout_days`` before the newest fact."""
     newest = facts.agg(F.max("date_key")).first()[0]
-    return F.date_sub(F.lit(newest).cast("date"), holdout_days)
+    return F.date_sub(F.expr(date_sql(newest)), holdout_days)

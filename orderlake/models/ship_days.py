@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from orderlake.models.holdout import HOLDOUT_DAYS, cutoff_day
 from orderlake.sources.scratch import materialize
 
-FACTORS = ["ship_mode", "order_priority", "weekday", "quantity_band"]
+# Categories as text that is never empty, which the encoder wouldn't accept.
+FACTORS = {
+    "mode": "concat('by ', ship_mode)",
+    "priority": "concat('as ', order_priority)",
+    "weekday": "dayname(date_key)",
+    "quantity_band": "string(floor(log2(abs(bigint(order_quantity)) + 1)))",
+}
 
 
 def _learner() -> Pipeline:
@@ -19,7 +25,7 @@ def _learner() -> Pipeline:
     return Pipeline(
         stages=[
             # An unseen value takes the last index, which has no flag and so no effect.
-            StringIndexer(inputCols=FACTORS, outputCols=indexes, handleInvalid="keep"),
+            StringIndexer(inputCols=list(FACTORS), outputCols=indexes, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexes, outputCols=flags),
             VectorAssembler(inputCols=flags, outputCol="features"),
             LinearRegression(labelCol="mean_days", weightCol="lines", regParam=0.01),
@@ -30,16 +36,13 @@ def _learner() -> Pipeline:
 def predict_ship_days(facts: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Predicted and actual days to ship for the shipped lines of the held-out period."""
     is_training = F.col("date_key") <= cutoff_day(facts, holdout_days)
-    quantity = F.abs(F.col("order_quantity").cast("long"))
-    shipped = facts.where("ship_date >= date_key").withColumns(
-        {
-            "actual_days": F.datediff("ship_date", "date_key"),
-            "weekday": F.dayname("date_key"),
-            "quantity_band": F.floor(F.log2(quantity + 1)).cast("string"),
-        }
+    shipped = (
+        facts.where("ship_date >= date_key")
+        .withColumn("actual_days", F.datediff("ship_date", "date_key"))
+        .withColumns({name: F.expr(factor) for name, factor in FACTORS.items()})
     )
     # All factors are categories, so least squares on weighted cell means equals that on all lines.
-    cells = shipped.where(is_training).groupBy(FACTORS)
+    cells = shipped.where(is_training).groupBy(*FACTORS)
     cells = cells.agg(F.avg("actual_days").alias("mean_days"), F.count("*").alias("lines"))
     cells = materialize(cells, "ship-day-cells")
 

@@ -93,7 +93,9 @@ def read_layouts(
             F.col(f"field_{header.index(name)}").alias(column_of[name])
             for name in dict.fromkeys(header)
         ]
-        fields = spark.read.csv(paths, schema, **CSV_OPTIONS)
+        # Spark would skip a blank header by itself, and then drop the first row in its place.
+        is_blank = not ",".join(header).strip()
+        fields = spark.read.options(**CSV_OPTIONS).csv(paths, schema, header=not is_blank)
         layouts.append(fields.select(source_file_name().alias("file_name"), *columns))
     return layouts
 

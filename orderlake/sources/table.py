@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.functions.dates import date_sql
 from orderlake.functions.names import quoted
 from orderlake.sources.files import FileStore, literal_path
 
@@ -251,16 +252,13 @@ def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
 
 def per_partition(partition_by: str | None, numbers: Mapping[datetime.date | None, int]) -> Column:
     """The number given for each row's partition, or 0. Unpartitioned rows take that of None."""
-    of_null = F.lit(numbers.get(None, 0)).cast("long")
-    if partition_by is None:
-        return of_null
-    pairs = [F.lit(item) for day, number in numbers.items() if day for item in (day, number)]
-    of_day = F.ifnull(F.create_map(*pairs)[F.col(partition_by)], F.lit(0)) if pairs else 0
-    return F.when(F.isnull(partition_by), of_null).otherwise(of_day)
+    partition = quoted(partition_by) if partition_by else date_sql(None)
+    pairs = ", ".join(f"{date_sql(day)}, {number}L" for day, number in numbers.items() if day)
+    of_day = f"ifnull(map({pairs})[{partition}], 0L)" if pairs else "0L"
+    return F.expr(f"if({partition} IS NULL, {numbers.get(None, 0)}L, {of_day})")
 
 
-def in_partitions(partition_by: str, values: Iterable[datetime.date | None]) -> Column:
+def in_partitions(partition_by: str, values: Collection[datetime.date | None]) -> Column:
     """A filter that Spark answers from folder names alone. None names the null partition."""
-    values = set(values)
-    named = F.col(partition_by).isin(sorted(values - {None}))
+    named = F.expr(f"{quoted(partition_by)} IN ({', '.join(map(date_sql, values or [None]))})")
     return named | F.isnull(partition_by) if None in values else named

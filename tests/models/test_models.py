@@ -45,6 +45,7 @@ def test_equal_customers_share_a_segment_even_if_there_are_too_few(spark):
     segments = values(segment_customers(facts_of(spark, *rows)), "customer_key", "segment")
     a, b, c, d = dict(segments).values()
     assert a == b != c == d
+    assert values(segment_customers(facts_of(spark, *rows[:2])), "segment") == [0, 0]
 
 
 def test_orders_after_the_cutoff_do_not_change_lapse_scores(spark):

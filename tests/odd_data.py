@@ -28,11 +28,11 @@ _TEXT = {
     "product_name": ["Pen"] * 3 + ['Monitor 14", grey', "PEN", "Ink", "Pad", "Café", "Mop"],
     "product_category": ["Stationery", "Electronics"],
     "product_container": ["Box", "Crate"],
-    "ship_mode": ["Post", "Road"],
+    "ship_mode": ["Post", "Road", ""],
 }
 _NO_TEXT = [None, "", "  ", "NA", " n/a ", "Null", "NaN", "-", "\tNA", "Unknown"]
 _BAD_MONEY = [None, "", "($5.00)", "-$5.00", "1.20E+03", "#VALUE!", "3.03 €", " $3.10 ", "NaN"]
-_BAD_DATES = [None, "2023-02-01", "1-2-2023", "31-02-2023", "01/02/2023", "01-01-2100", "soon"]
+_BAD_DATES = [None, "2023-02-01", "1-2-2023", "31-02-2023", "01/02/2023", "01-01-2100", "05-03-0024"]
 _FAULTS = {
     "order_no": [None, "", " ", "__HIVE_DEFAULT_PARTITION__", "7"],
     "order_date": _BAD_DATES,
@@ -52,6 +52,7 @@ _HEADERS = {
     "g.csv": (*EXPORT_HEADER, "Loyalty Tier", "Rep `Note` v1.2", "Discount Percent", "total"),
     "h.csv": None,
     "i.csv": EXPORT_HEADER,
+    "j.csv": ("",),
 }
 
 

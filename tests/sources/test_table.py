@@ -27,6 +27,13 @@ def test_rows_and_odd_names_survive_a_round_trip(spark, tmp_path):
     assert (found.dtypes, values(found)) == (rows.dtypes, written)
 
 
+def test_a_partition_may_lie_in_any_year(spark, table):
+    days = [day("0024-03-01"), day("1582-10-10"), day("9999-12-01")]
+    table.overwrite(rows_of(spark, (JANUARY, 0), *((each, 1) for each in days)), "month")
+    assert values(table.read().where(in_partitions("month", days)), "month") == days
+    assert values(table.read_partitions(days), "month") == days
+
+
 def test_a_table_can_be_overwritten_from_its_own_rows(months):
     earlier = months.read()
     months.overwrite(earlier.withColumn("amount", F.col("amount") + 10), "month")
