@@ -19,16 +19,21 @@ from orderlake.session import shuffle_partitions
 
 _EDITS = 2
 _SHORT = 48
+# As many as a task's hash table holds in about 100 MB.
+_SIGNATURES_PER_TASK = 1_000_000
 
 
 def pairs_within_two_edits(rows: DataFrame, label: str, text: str, within: str) -> DataFrame:
     """label_a < label_b and their distance, for rows that agree in ``within``; each pair once."""
     texts = rows.select(label, text, within, F.length(text)).toDF("label", "text", "block", "size")
     # The signatures are far larger than the texts, so the texts' own size is no guide for tasks.
-    texts = texts.repartition(shuffle_partitions(rows.sparkSession), "label", "block")
+    signatures = texts.selectExpr(f"ifnull(sum(pow(least(size, {_SHORT}), 2) / 2), 0)").first()[0]
+    tasks = max(shuffle_partitions(rows.sparkSession), int(signatures / _SIGNATURES_PER_TASK))
+    texts = texts.repartition(tasks, "label", "block")
     signed = (
         _remainders(texts.where(F.col("size") <= _SHORT + _EDITS))
         .unionByName(_pieces(texts.where(F.col("size") > _SHORT)))
+        .repartition(tasks, "signature")
         .hint("shuffle_hash")
     )
     a, b = (signed.toDF(f"label_{side}", f"text_{side}", "signature") for side in "ab")

@@ -1,10 +1,15 @@
-"""The bronze stage: delivered CSV files become a table of text, and are then archived."""
+"""The bronze stage: delivered CSV files become a table of text, and are then archived.
+
+The table remembers the files of its last write. If a run stops before it has archived them all,
+the next one only archives the rest, so no row is added twice or lost to a second overwrite.
+"""
 
 from __future__ import annotations
 
 import datetime
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -69,14 +74,21 @@ def read_exports(
     return union_all([standard, *read_layouts(spark, exports, known_columns)])
 
 
-def _write_and_report(
-    rows: DataFrame, exports: Sequence[Export], write: Callable[[DataFrame], Table]
-) -> int:
+def _not_yet_loaded(bronze: Table, exports: Sequence[Export]) -> list[Export]:
+    loaded = set(bronze.snapshot().progress.get("files", ()))
+    return [export for export in exports if export.identity not in loaded]
+
+
+def _loaded(exports: Sequence[Export]) -> dict[str, list[str]]:
+    return {"files": [export.identity for export in exports]}
+
+
+def _write_and_report(rows: DataFrame, files: int, write: Callable[[DataFrame], Table]) -> int:
     written = Observation()
     write(rows.observe(written, F.count("*").alias("rows")))
     count = observed(written, "rows")
     columns = [name for name in rows.columns if name not in DELIVERY_COLUMNS]
-    log.info("Bronze: %d files, %d rows, %d columns", len(exports), count, len(columns))
+    log.info("Bronze: %d files, %d rows, %d columns", files, count, len(columns))
     log.info("Bronze columns: %s", ", ".join(columns))
     return count
 
@@ -87,9 +99,13 @@ def load_exports(bronze: Table, exports: Sequence[Export], *, replace_all: bool
     They replace the processing_date partitions in which they occur, or with ``replace_all`` the
     whole table.
     """
-    rows = with_processing_date(read_exports(bronze.spark, exports).drop("file_name"))
-    write = bronze.recreate if replace_all else bronze.replace_partitions
-    return _write_and_report(rows, exports, lambda counted: write(counted, "processing_date"))
+    fresh = _not_yet_loaded(bronze, exports)
+    if not fresh:
+        return 0
+    rows = with_processing_date(read_exports(bronze.spark, fresh).drop("file_name"))
+    replace = bronze.recreate if replace_all else bronze.replace_partitions
+    write = partial(replace, partition_by="processing_date", progress=_loaded(exports))
+    return _write_and_report(rows, len(fresh), write)
 
 
 def run_bronze(bronze: Table, drop_folder: str, archive_folder: str) -> int | None:
@@ -108,24 +124,18 @@ def append_bronze(
     """Add new files to a bronze table partitioned by order_month, as one more load.
 
     Rows keep their file_name and get a load_id. With ``any_layout``, fields are bound by the names
-    in their own file's header and the table widens to hold every column of any file.
-
-    The table remembers the files of its last write. If a run stops before it has archived them,
-    the next one only archives them, so no row is added twice. Returns the number of rows added.
+    in their own file's header and the table widens to hold every column of any file. Returns the
+    number of rows added.
     """
     spark, state = bronze.spark, bronze.snapshot()
     exports = pick_up(spark, drop_folder, any_layout=any_layout)
-    loaded = set(state.progress.get("files", ()))
-    fresh = [export for export in exports if export.identity not in loaded]
     count = 0
-    if fresh:
+    if fresh := _not_yet_loaded(bronze, exports):
         load_id = state.progress.get("load_id", 0) + 1
-        progress = {"load_id": load_id, "files": [export.identity for export in exports]}
-        count = _write_and_report(
-            as_load(read_exports(spark, fresh, state.columns), load_id),
-            fresh,
-            lambda counted: bronze.append(counted, "order_month", widen=True, progress=progress),
-        )
+        rows = as_load(read_exports(spark, fresh, state.columns), load_id)
+        progress = _loaded(exports) | {"load_id": load_id}
+        write = partial(bronze.append, partition_by="order_month", widen=True, progress=progress)
+        count = _write_and_report(rows, len(fresh), write)
     archive_exports(spark, exports, archive_folder)
     return count
 

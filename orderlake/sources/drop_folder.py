@@ -20,7 +20,7 @@ from orderlake.sources.files import Entry, FileStore, literal_path
 CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE"}
 
 _HEADER_PROBE_BYTES = 4096
-_FILE_THREADS = 8
+_FILE_THREADS = 16
 
 
 @dataclass(frozen=True)
@@ -118,23 +118,23 @@ def _column_names(names: Iterable[str]) -> dict[str, str]:
 
 
 def archive_exports(spark: SparkSession, exports: Sequence[Export], archive_folder: str) -> None:
-    """Move consumed files into the archive.
+    """Move consumed files into the archive, which is on the drop folder's file system.
 
     A new file takes the place of an older namesake, which is kept under ``replaced/<time>/``.
     """
     if not exports:
         return
-    drop, archive = FileStore(spark, exports[0].file.path), FileStore(spark, archive_folder)
-    archive.make_folder(archive_folder)
-    now = datetime.datetime.now(datetime.timezone.utc)
+    store = FileStore(spark, archive_folder)
+    store.make_folder(archive_folder)
+    now = datetime.datetime.now(datetime.UTC)
     replaced_folder = f"{archive_folder}/replaced/{now:%Y%m%dT%H%M%S%f}"
 
     def move(export: Export) -> None:
         target = f"{archive_folder}/{export.file.name}"
-        if archive.exists(target):
-            archive.make_folder(replaced_folder)
-            archive.move(target, f"{replaced_folder}/{export.file.name}")
-        drop.move(export.file.path, target)
+        if store.exists(target):
+            store.make_folder(replaced_folder)
+            store.move(target, f"{replaced_folder}/{export.file.name}")
+        store.move(export.file.path, target)
 
     with ThreadPoolExecutor(_FILE_THREADS) as pool:
         list(pool.map(move, exports))

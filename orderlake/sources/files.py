@@ -29,10 +29,8 @@ class FileStore:
     """The file system that holds ``location``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._conf = spark._jsc.hadoopConfiguration()
-        self._fs = self._path(location).getFileSystem(self._conf)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -77,17 +75,10 @@ class FileStore:
         self._fs.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
-        """Move a file or folder to a free name in an existing folder, on any file system."""
-        origin, destination = self._path(source), self._path(target)
-        target_fs = destination.getFileSystem(self._conf)
-        if target_fs.exists(destination):
+        """Move a file or folder to a free name in an existing folder of this file system."""
+        if self.exists(target):
             raise FileExistsError(target)
-        if target_fs.getUri().equals(self._fs.getUri()):
-            moved = self._fs.rename(origin, destination)
-        else:
-            file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-            moved = file_util.copy(self._fs, origin, target_fs, destination, True, self._conf)
-        if not moved:
+        if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
     def remove(self, folder: str) -> None:

@@ -126,11 +126,13 @@ class Table:
         """The current rows of some partitions. The files of the others aren't even listed."""
         return self.read(self.snapshot().narrowed_to(values))
 
-    def recreate(self, rows: DataFrame, partition_by: str | None = None) -> Table:
-        """Replace the rows, schema and partitioning, and forget all progress."""
+    def recreate(
+        self, rows: DataFrame, partition_by: str | None = None, *, progress: Progress | None = None
+    ) -> Table:
+        """Replace the rows, schema and partitioning, and forget all earlier progress."""
         base = Snapshot(self.snapshot().number)
         written = self._write(base, clustered(rows, partition_by), partition_by)
-        return self._publish(base, rows.schema.jsonValue(), partition_by, written, None)
+        return self._publish(base, rows.schema.jsonValue(), partition_by, written, progress)
 
     def overwrite(
         self,

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -40,9 +41,9 @@ class Batch:
             raise RuntimeError(f"{table.path} is ahead of {self.checkpoint}; was that reset?")
         return taken < self.number
 
-    def append_to(self, table: Table, rows: DataFrame, partition_by: str) -> None:
+    def append_to(self, table: Table, rows: DataFrame, partition_by: str, **progress: Any) -> None:
         """Append what became of this batch. Now and then the small files so far are merged."""
-        table.append(rows, partition_by, progress=self.progress)
+        table.append(rows, partition_by, progress={**self.progress, **progress})
         if (self.number + 1) % BATCHES_PER_UPKEEP == 0:
             compact(table)
             clean_up(table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from orderlake.plans.bronze import as_load, read_exports
 from orderlake.schema import EXPORT_HEADER
 from orderlake.sources.drop_folder import (
     CSV_OPTIONS,
+    Export,
     archive_exports,
     list_exports,
     source_file_name,
@@ -45,10 +47,17 @@ def ingest_new_files(
         log.warning("No files to load in %s; bronze is skipped", drop_folder)
         return
 
+    def refused_names() -> set[str]:
+        return set(bronze.snapshot().progress.get("refused", ()))
+
     def append(batch: Batch) -> None:
-        if batch.is_new_to(bronze):
-            rows = as_load(_standard_rows(batch.rows, drop_folder), batch.number + 1)
-            batch.append_to(bronze, rows, "order_month")
+        if not batch.is_new_to(bronze):
+            return
+        # Listed again, as the batch may hold files that arrived after this call began.
+        exports = list_exports(spark, drop_folder)
+        refused = refused_names() | {each.file.name for each in exports if not each.is_standard}
+        rows = as_load(_standard_rows(batch.rows, exports), batch.number + 1)
+        batch.append_to(bronze, rows, "order_month", refused=sorted(refused))
 
     stream = (
         spark.readStream.options(**CSV_OPTIONS)
@@ -59,21 +68,20 @@ def ingest_new_files(
     )
     start_batches(stream, checkpoint, append, interval=None).awaitTermination()
 
-    archive, consumed = FileStore(spark, archive_folder), []
+    archive, refused, consumed = FileStore(spark, archive_folder), refused_names(), []
     for export in waiting:
+        name = export.file.name
         if not export.is_standard:
-            log.warning("Leaving %s in place; its header is %s", export.file.name, export.header)
-        elif archive.exists(f"{archive_folder}/{export.file.name}"):
-            log.warning("Leaving %s in place; its name was used before", export.file.name)
+            log.warning("Leaving %s in place; its header is %s", name, export.header)
+        elif name in refused or archive.exists(f"{archive_folder}/{name}"):
+            log.warning("Leaving %s in place; its name was used before", name)
         else:
             consumed.append(export)
     archive_exports(spark, consumed, archive_folder)
 
 
-def _standard_rows(rows: DataFrame, drop_folder: str) -> DataFrame:
+def _standard_rows(rows: DataFrame, exports: Sequence[Export]) -> DataFrame:
     """The rows of a batch that come from files with the standard header."""
-    # Listed anew, as the batch may hold files that arrived after the stream was started.
-    exports = list_exports(rows.sparkSession, drop_folder)
     rows = rows.where(F.col("file_name").isin([e.file.name for e in exports if e.is_standard]))
     if all(literal_path(export.file.path) == export.file.path for export in exports):
         return rows

@@ -48,6 +48,17 @@ def test_files_stay_in_place_if_the_write_fails(table, drop, archive):
     assert file_names(drop) == ["a.csv"]
 
 
+def test_a_stop_midway_through_archiving_loses_no_rows(table, drop, archive):
+    write_export(drop / "a.csv", line(order_no="1"))
+    write_export(drop / "b.csv", line(order_no="2"))
+    with stopped_before(str(archive / "b.csv")):
+        run_bronze(table, str(drop), str(archive))
+    assert file_names(drop) == ["b.csv"]
+
+    run_bronze(table, str(drop), str(archive))
+    assert values(table.read(), "Order No") == ["1", "2"] and file_names(drop) == []
+
+
 def test_stops_between_writing_and_archiving_add_no_row_twice(table, drop, archive):
     for name in ("a.csv", "b.csv"):
         write_export(drop / name, line())

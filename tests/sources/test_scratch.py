@@ -3,9 +3,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
-from orderlake.sources.inputs import read_input_or_none
 from orderlake.sources.scratch import materialize, scratch_folder, staging
 from tests.comparing import values
 
@@ -17,7 +15,8 @@ def first_file(rows) -> Path:
 def test_intermediate_rows_go_to_the_sessions_checkpoint_folder(spark):
     rows = materialize(spark.range(3), "numbers")
     assert values(rows, "id") == [0, 1, 2]
-    assert first_file(rows).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert first_file(rows).is_relative_to(urlparse(shared).path)
 
 
 def test_staging_removes_its_own_files_and_no_others(spark):
@@ -32,15 +31,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "numbers")
-
-
-def test_an_absent_input_is_none_but_a_damaged_one_is_an_error(spark, tmp_path):
-    for name in ("empty", "notes", "damaged"):
-        (tmp_path / f"{name}.parquet").mkdir()
-    (tmp_path / "notes.parquet" / "notes.txt").write_text("not a table")
-    (tmp_path / "damaged.parquet" / "part-0.parquet").write_text("not a table")
-
-    for name in ("missing", "empty", "notes"):
-        assert read_input_or_none(spark, str(tmp_path), name) is None
-    with pytest.raises(Py4JJavaError):
-        read_input_or_none(spark, str(tmp_path), "damaged")

@@ -3,6 +3,8 @@ from functools import partial
 
 import pytest
 
+from orderlake.plans.loads import apply_loads
+from orderlake.plans.silver import read_bronze
 from orderlake.schema import EXPORT_HEADER
 from orderlake.streaming.ingest import ingest_new_files
 from tests.comparing import values
@@ -46,3 +48,22 @@ def test_an_old_file_is_taken_but_a_reused_name_is_reported(ingest, table, drop,
 
     assert values(table.read(), "file_name") == ["a.csv", "old.csv"]
     assert file_names(drop) == ["a.csv"] and "used before" in caplog.text
+
+
+def test_a_refused_file_that_is_mended_in_place_is_not_archived_unread(ingest, table, drop):
+    write_export(drop / "a.csv", line(), header=EXPORT_HEADER[::-1])
+    ingest()
+    write_export(drop / "a.csv", line())
+    ingest()
+    assert file_names(drop) == ["a.csv"]
+
+    (drop / "a.csv").rename(drop / "mended.csv")
+    ingest()
+    assert values(table.read(), "file_name") == ["mended.csv"]
+
+
+def test_streamed_files_are_loads_for_the_star(ingest, table, drop, warehouse):
+    write_export(drop / "a.csv", line())
+    ingest()
+    assert apply_loads(read_bronze(table), warehouse) == [1]
+    assert values(warehouse.fact_sales.read(), "order_no") == ["100-1"]
