@@ -1,4 +1,4 @@
-"""Monthly demand per category: its recent level times the season and growth of all categories.
+"""Monthly demand per category: its share of the last year times the forecast for all.
 
 Season and growth are shared because a single category's months are too noisy to learn them from.
 Months are numbered consecutively, twelve to a year.
@@ -6,10 +6,11 @@ Months are numbered consecutively, twelve to a year.
 
 from __future__ import annotations
 
+import math
 import statistics
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.marts.attributes import with_attributes
@@ -21,9 +22,9 @@ _YEAR = 12
 
 def _fit_shape(units: Mapping[int, float]) -> Callable[[int], float]:
     """The expected units of any month, from an unbroken run of monthly totals."""
-    later = [month for month in units if month - _YEAR in units]
-    now, before = sum(units[m] for m in later), sum(units[m - _YEAR] for m in later)
-    growth, last = now / before if now > 0 and before > 0 else 1.0, max(units, default=0)
+    # The median keeps one freak month from passing for growth.
+    ratios = [units[m] / units[m - _YEAR] for m in units if units[m] and units.get(m - _YEAR)]
+    growth, last = statistics.median(ratios or [1.0]), max(units, default=0)
 
     def trend(month: int) -> float:
         return growth ** ((month - last) / _YEAR)
@@ -53,17 +54,17 @@ def forecast_demand(facts: DataFrame, products: DataFrame, months_ahead: int = 3
     first_test = max(totals, default=0) - months_ahead + 1
     training = range(min(totals, default=0), first_test)
     shape = _fit_shape({m: totals.get(m, 0) for m in training})
-    recent_shape = sum(map(shape, training[-_YEAR:])) or float("inf")
+    recent_total = sum(totals.get(m, 0) for m in training[-_YEAR:]) or math.inf
 
-    def units_in(first: int, last: int):
+    def units_in(first: int, last: int) -> Column:
         return F.sum(F.when(month.between(first, last), units).otherwise(0))
 
-    level = F.greatest(units_in(first_test - _YEAR, first_test - 1), F.lit(0))
+    share = F.greatest(units_in(first_test - _YEAR, first_test - 1), F.lit(0)) / recent_total
     forecasts = [
         F.struct(
             F.make_date(F.lit(m // _YEAR), F.lit(m % _YEAR + 1), F.lit(1)).alias("order_month"),
             units_in(m, m).alias("actual_units"),
-            (level * (shape(m) / recent_shape)).alias("forecast_units"),
+            (share * shape(m)).alias("forecast_units"),
         )
         for m in range(first_test, first_test + months_ahead)
     ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.models.holdout import HOLDOUT_DAYS, cutoff_day
@@ -19,6 +19,9 @@ FACTORS = {
     "quantity_band": "string(floor(log2(abs(bigint(order_quantity)) + 1)))",
 }
 
+# A line that took this many times as long as usual most likely has a mistyped date.
+STRAGGLER_FACTOR = 5
+
 
 def _learner() -> Pipeline:
     indexes, flags = ([f"{name}_{suffix}" for name in FACTORS] for suffix in ("index", "flags"))
@@ -33,6 +36,23 @@ def _learner() -> Pipeline:
     )
 
 
+def _training_cells(shipped: DataFrame) -> DataFrame:
+    """The lines and their mean days for each combination of factors, without the stragglers.
+
+    All factors are categories, so least squares on these weighted means equals that on all lines.
+    """
+    days, lines = F.col("actual_days"), F.col("count")
+    usual = F.percentile(days, 0.5, lines).over(Window.partitionBy("mode", "priority"))
+    return (
+        shipped.groupBy(*FACTORS, days)
+        .count()
+        .withColumn("is_straggler", days > (usual + 1) * STRAGGLER_FACTOR)
+        .where("NOT is_straggler")
+        .groupBy(*FACTORS)
+        .agg((F.sum(days * lines) / F.sum(lines)).alias("mean_days"), F.sum(lines).alias("lines"))
+    )
+
+
 def predict_ship_days(facts: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Predicted and actual days to ship for the shipped lines of the held-out period."""
     is_training = F.col("date_key") <= cutoff_day(facts, holdout_days)
@@ -41,10 +61,7 @@ def predict_ship_days(facts: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Dat
         .withColumn("actual_days", F.datediff("ship_date", "date_key"))
         .withColumns({name: F.expr(factor) for name, factor in FACTORS.items()})
     )
-    # All factors are categories, so least squares on weighted cell means equals that on all lines.
-    cells = shipped.where(is_training).groupBy(*FACTORS)
-    cells = cells.agg(F.avg("actual_days").alias("mean_days"), F.count("*").alias("lines"))
-    cells = materialize(cells, "ship-day-cells")
+    cells = materialize(_training_cells(shipped.where(is_training)), "ship-day-cells")
 
     held_out, predicted = shipped.where(~is_training), F.lit(None).cast("double")
     if not cells.isEmpty():
