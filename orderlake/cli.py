@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.facts import bind_all_versions, bind_single_version
+from orderlake.plans import maintenance
 from orderlake.plans.gold import MART_NAMES, run_gold
-from orderlake.plans.maintenance import RETENTION, maintain_star
 from orderlake.plans.runs import extend_warehouse, refresh_warehouse
 from orderlake.plans.warehouse import Warehouse
 from orderlake.queries import cleansing, dimensions, facts, marts, models, quality
@@ -50,9 +50,11 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the star's small files, and print the data folders that are safe to remove."""
+    """Merge small files in bronze and the star, and print the folders that are safe to remove."""
+    warehouse = Warehouse(spark, args.warehouse)
+    tables = [warehouse.bronze, *warehouse.growing_tables]
     retention = datetime.timedelta(days=args.retention_days)
-    for table, expired in maintain_star(Warehouse(spark, args.warehouse), retention).items():
+    for table, expired in maintenance.maintain(tables, retention).items():
         for item in expired:
             if not item.removed:
                 print(f"{table.data_path}/{item.folder.path}")
@@ -93,7 +95,10 @@ def _parser() -> argparse.ArgumentParser:
             "--marts", nargs="+", default=(), choices=MART_NAMES, metavar="MART", help="%(choices)s"
         )
     command(maintain, "warehouse").add_argument(
-        "--retention-days", type=float, default=RETENTION.days, help="default: %(default)s"
+        "--retention-days",
+        type=float,
+        default=maintenance.RETENTION.days,
+        help="how long superseded data stays readable; default: %(default)s",
     )
     querying = command(query)
     querying.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")

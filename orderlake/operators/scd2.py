@@ -14,6 +14,7 @@ from orderlake.schema import Dimension
 
 
 def is_open() -> Column:
+    """Whether a version has no end yet."""
     return F.col("valid_until").isNull()
 
 

@@ -7,7 +7,7 @@ import logging
 import math
 import time
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.names import quoted
 from orderlake.plans.concurrency import together
-from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.table import Folder, Table, per_partition
 
 log = logging.getLogger(__name__)
@@ -122,10 +121,9 @@ def clean_up(
     return expired
 
 
-def maintain_star(
-    warehouse: Warehouse, retention: datetime.timedelta = RETENTION
+def maintain(
+    tables: Sequence[Table], retention: datetime.timedelta = RETENTION
 ) -> dict[Table, list[ExpiredFolder]]:
-    """Compact and clean up the tables that grow: the facts and both versioned dimensions."""
-    tables = [warehouse.fact_sales, *warehouse.versioned_dimensions.values()]
-    together(warehouse.spark, *(partial(compact, table) for table in tables))
+    """Compact one or more tables side by side, then clean them up."""
+    together(tables[0].spark, *(partial(compact, table) for table in tables))
     return {table: clean_up(table, retention) for table in tables}

@@ -14,7 +14,7 @@ from orderlake.operators.facts import bind_all_versions
 from orderlake.plans.bronze import append_bronze, load_exports, pick_up
 from orderlake.plans.gold import run_gold
 from orderlake.plans.loads import apply_loads
-from orderlake.plans.maintenance import maintain_star
+from orderlake.plans.maintenance import maintain
 from orderlake.plans.silver import Binding, has_input, read_bronze, run_silver
 from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.drop_folder import archive_exports
@@ -62,6 +62,6 @@ def extend_warehouse(
     bronze = read_bronze(warehouse.bronze)
     if has_input(bronze):
         apply_loads(bronze, warehouse)
-        maintain_star(warehouse)
+        maintain(warehouse.growing_tables)
     run_gold(warehouse, marts)
     return warehouse

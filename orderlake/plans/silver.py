@@ -16,7 +16,7 @@ from orderlake.operators.grouping import labelled_union
 from orderlake.operators.scd2 import incoming_versions
 from orderlake.plans.concurrency import together
 from orderlake.plans.dimensions import merge_into
-from orderlake.plans.maintenance import maintain_star
+from orderlake.plans.maintenance import maintain
 from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.scratch import staging
 from orderlake.sources.table import Table
@@ -83,5 +83,5 @@ def run_silver(
         together(warehouse.spark, *merges, dates)
         facts = bind(lines, warehouse.dim_customers.read(), warehouse.dim_products.read())
         warehouse.fact_sales.replace_partitions(facts, "processing_date")
-    maintain_star(warehouse)
+    maintain(warehouse.growing_tables)
     return counts

@@ -15,7 +15,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.bronze = Table(spark, f"{self.folder}/bronze")
+        # An export covers a short period, so bronze is written as it is read, without a shuffle.
+        self.bronze = Table(spark, f"{self.folder}/bronze", rebalance=False)
         self.dim_customers = Table(spark, f"{self.folder}/silver/dim_customers")
         self.dim_products = Table(spark, f"{self.folder}/silver/dim_products")
         self.dim_date = Table(spark, f"{self.folder}/silver/dim_date")
@@ -34,6 +35,11 @@ class Warehouse:
     def versioned_dimensions(self) -> dict[Dimension, Table]:
         return {CUSTOMERS: self.dim_customers, PRODUCTS: self.dim_products}
 
+    @property
+    def growing_tables(self) -> list[Table]:
+        """The tables of the star that need upkeep."""
+        return [self.fact_sales, self.dim_customers, self.dim_products]
+
     def mart(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/gold/{name}")
 

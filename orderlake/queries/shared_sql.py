@@ -26,6 +26,7 @@ def each(template: str, columns: Iterable[str], joined_by: str = ", ") -> str:
 
 
 def decimal_number(text: str) -> str:
+    """An expression: the finite decimal number in ``text``, or null."""
     pattern = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
     number = f"TRY_CAST({text} AS DOUBLE)"
     is_readable = f"regexp_full_match({text}, '{pattern}') AND isfinite({number})"
@@ -51,6 +52,7 @@ PASSES = f"({REJECT_REASON} IS NULL)"
 
 
 def typed(source: str = "raw_orders") -> str:
+    """The rows with their text read as typed values."""
     return f"""SELECT * REPLACE (
         {each(MONEY + " AS @", MONEY_COLUMNS)},
         {each(PERCENT + " AS @", ["discount_percent"])},
@@ -59,15 +61,18 @@ def typed(source: str = "raw_orders") -> str:
 
 
 def filled(source: str) -> str:
+    """The rows with 'Unknown' for missing descriptions."""
     fill = f"CASE WHEN @ IS NULL OR {PLACEHOLDER} THEN 'Unknown' ELSE @ END AS @"
     return f"SELECT * REPLACE ({each(fill, FILLED_COLUMNS)}) FROM {source}"
 
 
 def clean(source: str = "raw_orders", columns: str = LINE) -> str:
+    """The typed rows that pass the checks, distinct in ``columns``, and filled."""
     return filled(f"(SELECT DISTINCT {columns} FROM ({typed(source)}) WHERE {PASSES})")
 
 
 def first_versions(dimension: Dimension, lines: str = "clean", per: str = "") -> str:
+    """One open version per name, from its earliest line."""
     attributes, per = ", ".join(dimension.attributes), f", {per}" if per else ""
     return f"""
     SELECT md5({dimension.name}) AS {dimension.key}, {dimension.name}, {attributes},
@@ -84,6 +89,7 @@ def ends_version(dimension: Dimension) -> str:
 
 
 def merged(dimension: Dimension, incoming: str | None = None) -> str:
+    """The stored versions after a merge; by default that of the clean lines."""
     stored, key = f"stored_{dimension.label}s", dimension.key
     return f"""
     WITH incoming AS ({incoming or first_versions(dimension)})

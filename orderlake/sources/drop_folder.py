@@ -64,6 +64,7 @@ def _read_header(store: FileStore, file: Entry) -> tuple[str, ...]:
 
 
 def text_schema(names: Iterable[str]) -> StructType:
+    """A schema of string columns."""
     return StructType([StructField(name, StringType()) for name in names])
 
 

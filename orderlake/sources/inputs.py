@@ -30,6 +30,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several inputs, in the order named."""
     return [read_input(spark, data_dir, name) for name in names]
 
 

@@ -82,10 +82,14 @@ class Table:
     Every write takes ``progress``: small JSON values, such as the last finished load, that are
     published together with the rows. A restarted job reads them to skip what is already applied.
     Writes refuse rows of another schema unless ``widen`` allows columns to be added or left out.
+
+    Rows are shuffled by partition before they are written, which gives few and large files. Turn
+    ``rebalance`` off if they arrive roughly in the order of their partitions anyway.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *, rebalance: bool = True):
         self.spark = spark
+        self.rebalance = rebalance
         self.path = path.rstrip("/")
         self.data_path = f"{self.path}/data"
         self.store = FileStore(spark, self.path)
@@ -131,7 +135,7 @@ class Table:
     ) -> Table:
         """Replace the rows, schema and partitioning, and forget all earlier progress."""
         base = Snapshot(self.snapshot().number)
-        written = self._write(base, clustered(rows, partition_by), partition_by)
+        written = self._write(base, self._arranged(rows, partition_by), partition_by)
         return self._publish(base, rows.schema.jsonValue(), partition_by, written, progress)
 
     def overwrite(
@@ -145,7 +149,7 @@ class Table:
         """Replace all rows."""
         base = self.snapshot()
         schema = self._admit(base, rows, partition_by, widen)
-        written = self._write(base, clustered(rows, partition_by), partition_by)
+        written = self._write(base, self._arranged(rows, partition_by), partition_by)
         return self._publish(base, schema, partition_by, written, progress)
 
     def append(
@@ -159,7 +163,7 @@ class Table:
         """Add rows."""
         base = self.snapshot()
         schema = self._admit(base, rows, partition_by, widen)
-        written = self._write(base, clustered(rows, partition_by), partition_by)
+        written = self._write(base, self._arranged(rows, partition_by), partition_by)
         return self._publish(base, schema, partition_by, [*base.folders, *written], progress)
 
     def replace_partitions(
@@ -174,7 +178,7 @@ class Table:
         """Replace the partitions that occur in ``rows``, and those in ``including`` in any case."""
         base = self.snapshot()
         schema = self._admit(base, rows, partition_by, widen)
-        written = self._write(base, clustered(rows, partition_by), partition_by)
+        written = self._write(base, self._arranged(rows, partition_by), partition_by)
         replaced = {folder.partition for folder in written} | set(including)
         kept = [folder for folder in base.folders if folder.partition not in replaced]
         return self._publish(base, schema, partition_by, kept + written, progress)
@@ -210,6 +214,9 @@ class Table:
         added = [column for column in rows.schema if column.name not in stored]
         return StructType(schema.fields + added).jsonValue()
 
+    def _arranged(self, rows: DataFrame, partition_by: str | None) -> DataFrame:
+        return clustered(rows, partition_by) if self.rebalance else rows
+
     def _write(self, base: Snapshot, rows: DataFrame, partition_by: str | None) -> list[Folder]:
         name = f"write_id=w{base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.data_path}/{name}"

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.plans.maintenance import clean_up, compact
+from orderlake.plans.maintenance import maintain
 from orderlake.sources.table import Progress, Table
 
 BATCHES_PER_UPKEEP = 100
@@ -45,8 +45,7 @@ class Batch:
         """Append what became of this batch. Now and then the small files so far are merged."""
         table.append(rows, partition_by, progress={**self.progress, **progress})
         if (self.number + 1) % BATCHES_PER_UPKEEP == 0:
-            compact(table)
-            clean_up(table)
+            maintain([table])
 
 
 def start_batches(

@@ -32,7 +32,7 @@ _TEXT = {
 }
 _NO_TEXT = [None, "", "  ", "NA", " n/a ", "Null", "NaN", "-", "\tNA", "Unknown"]
 _BAD_MONEY = [None, "", "($5.00)", "-$5.00", "1.20E+03", "#VALUE!", "3.03 €", " $3.10 ", "NaN"]
-_BAD_DATES = [None, "2023-02-01", "1-2-2023", "31-02-2023", "01/02/2023", "01-01-2100", "05-03-0024"]
+_BAD_DATES = [None, "2023-02-01", "1/2/2023", "31-02-2023", "soon", "01-01-2100", "05-03-0024"]
 _FAULTS = {
     "order_no": [None, "", " ", "__HIVE_DEFAULT_PARTITION__", "7"],
     "order_date": _BAD_DATES,
