@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.facts import bind_all_versions, bind_single_version
 from orderlake.plans import maintenance
+from orderlake.plans.audits import run_audits
 from orderlake.plans.gold import MART_NAMES, run_gold
 from orderlake.plans.runs import extend_warehouse, refresh_warehouse
 from orderlake.plans.warehouse import Warehouse
@@ -28,7 +29,9 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in (cleansing, dimensions, facts, marts, models, quality)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__annotations__ == signature and not name.startswith("_")
+        if function.__module__ == module.__name__
+        and function.__annotations__ == signature
+        and not name.startswith("_")
     }
 
 
@@ -45,10 +48,15 @@ def extend(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write gold marts from the star; all of them unless some are named."""
+    """Write gold marts and model scores from the star; all of them unless some are named."""
     run_gold(Warehouse(spark, args.warehouse), args.marts or MART_NAMES)
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the quality reports on bronze and the star."""
+    run_audits(Warehouse(spark, args.warehouse))
+
+
 def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge small files in bronze and the star, and print the folders that are safe to remove."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -94,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(
             "--marts", nargs="+", default=(), choices=MART_NAMES, metavar="MART", help="%(choices)s"
         )
+    command(audit, "warehouse")
     command(maintain, "warehouse").add_argument(
         "--retention-days",
         type=float,

@@ -39,8 +39,13 @@ def _fit_shape(units: Mapping[int, float]) -> Callable[[int], float]:
     return shape
 
 
-def forecast_demand(facts: DataFrame, products: DataFrame, months_ahead: int = 3) -> DataFrame:
-    """Forecast and actual units per category for the last ``months_ahead`` months, held out."""
+def forecast_demand(
+    facts: DataFrame, products: DataFrame, months_ahead: int = 3, holdout_months: int = 3
+) -> DataFrame:
+    """Units per category for ``months_ahead`` months after those that it learns from.
+
+    It learns from all but the last ``holdout_months``. actual_units is null for months to come.
+    """
     month, units = F.col("month"), F.col("units")
     month_number = F.year("date_key") * _YEAR + F.month("date_key") - 1
     monthly = materialize(
@@ -51,7 +56,8 @@ def forecast_demand(facts: DataFrame, products: DataFrame, months_ahead: int = 3
     )
     # One number per calendar month.
     totals = dict(monthly.groupBy("month").agg(F.greatest(F.sum(units), F.lit(0))).collect())
-    first_test = max(totals, default=0) - months_ahead + 1
+    newest = max(totals, default=0)
+    first_test = newest - holdout_months + 1
     training = range(min(totals, default=0), first_test)
     shape = _fit_shape({m: totals.get(m, 0) for m in training})
     recent_total = sum(totals.get(m, 0) for m in training[-_YEAR:]) or math.inf
@@ -63,7 +69,7 @@ def forecast_demand(facts: DataFrame, products: DataFrame, months_ahead: int = 3
     forecasts = [
         F.struct(
             F.make_date(F.lit(m // _YEAR), F.lit(m % _YEAR + 1), F.lit(1)).alias("order_month"),
-            units_in(m, m).alias("actual_units"),
+            F.when(F.lit(m <= newest), units_in(m, m)).alias("actual_units"),
             (share * shape(m)).alias("forecast_units"),
         )
         for m in range(first_test, first_test + months_ahead)

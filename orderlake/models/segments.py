@@ -17,15 +17,17 @@ MEASURES = ("recency_days", "order_count", "revenue")
 def segment_customers(facts: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
     """Each customer's measures and segment, numbered from 0.
 
-    The measures have long tails, so their logarithms are clustered, scaled to equal variance. If
-    no two customers differ, there is nothing to learn and all are in one segment.
+    The measures have long tails, so their logarithms are clustered, scaled to equal variance.
     """
     activity = materialize(customer_activity(facts), "customer-activity")
-    logarithms = F.array([F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES])
-    if not activity.select(F.min(logarithms) < F.max(logarithms)).first()[0]:
+    if activity.isEmpty():
         return activity.withColumn("segment", F.lit(0))
+    logarithms = F.array([F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES])
     points = activity.withColumn("logarithms", array_to_vector(logarithms))
     scaler = StandardScaler(withMean=True, inputCol="logarithms", outputCol="features")
     points = scaler.fit(points).transform(points)
-    means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
+    # The block solver fails if there are fewer distinct points than segments.
+    means = KMeans(
+        k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="segment"
+    )
     return means.fit(points).transform(points).select(*activity.columns, "segment")

@@ -6,10 +6,15 @@ import datetime
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from orderlake.marts import customers, fulfilment, products, sales
+from orderlake.models.demand import forecast_demand
+from orderlake.models.lapse import score_lapse
+from orderlake.models.recommendations import recommend_products
+from orderlake.models.segments import segment_customers
 from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.table import Folder, Table
 
@@ -35,6 +40,11 @@ MARTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "product_abc": (products.product_abc, ()),
     "basket_pairs": (products.basket_pairs, ()),
     "frequent_product_sets": (products.frequent_product_sets, ()),
+    # Published models hold nothing out: they learn from all facts and look ahead.
+    "customer_segments": (segment_customers, ()),
+    "lapse_scores": (lambda facts: score_lapse(facts, holdout_days=0).drop("lapsed"), ()),
+    "recommendations": (partial(recommend_products, holdout_days=0), ()),
+    "demand_forecast": (partial(forecast_demand, holdout_months=0), ("dim_products",)),
 }
 
 # Marts whose every row comes from one fact partition, and that keep its processing_date.

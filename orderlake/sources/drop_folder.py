@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from orderlake.functions.names import quoted
 from orderlake.schema import DELIVERY_COLUMNS, EXPORT_HEADER
 from orderlake.sources.files import Entry, FileStore, literal_path
 
@@ -89,15 +90,16 @@ def read_layouts(
 
     layouts = []
     for header, paths in paths_by_header.items():
-        schema = text_schema(f"field_{position}" for position in range(len(header)))
-        columns = [
-            F.col(f"field_{header.index(name)}").alias(column_of[name])
-            for name in dict.fromkeys(header)
-        ]
+        columns = [column_of[name] for name in header]
+        schema = text_schema(
+            f"{name}, repeated at {place}" if name in columns[:place] else name
+            for place, name in enumerate(columns)
+        )
         # Spark would skip a blank header by itself, and then drop the first row in its place.
         is_blank = not ",".join(header).strip()
         fields = spark.read.options(**CSV_OPTIONS).csv(paths, schema, header=not is_blank)
-        layouts.append(fields.select(source_file_name().alias("file_name"), *columns))
+        kept = map(quoted, dict.fromkeys(columns))
+        layouts.append(fields.select(source_file_name().alias("file_name"), *kept))
     return layouts
 
 
@@ -107,7 +109,7 @@ def _column_names(names: Iterable[str]) -> dict[str, str]:
     Spark ignores case in column names. A name that is empty, reserved or taken in another case
     gets a suffix that depends on its spelling alone, so later runs arrive at the same column.
     """
-    taken = {"", "write_id", *DELIVERY_COLUMNS}
+    taken = {"", "_metadata", "_corrupt_record", "write_id", *DELIVERY_COLUMNS}
     columns = {}
     for name in dict.fromkeys(names):
         if name.lower() in taken:

@@ -106,6 +106,9 @@ def test_the_forecast_continues_season_and_growth_past_a_freak_month(spark):
     assert values(forecast, "forecast_units") == pytest.approx([40, 44, 48])
     assert values(forecast, "actual_units") == [1, 1, 1]
 
+    ahead = forecast_demand(facts_of(spark, *rows), products_of(spark), 1, holdout_months=0)
+    assert values(ahead) == [("Unknown", day("2023-01-01"), None, pytest.approx(8))]
+
 
 def test_offers_follow_like_customers_and_run_out_with_the_products(spark, either_join):
     bought = {"a": "xy", "b": "xy", "c": "x", "d": "pq", "e": "pq", "everything": "pqxy"}

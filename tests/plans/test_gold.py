@@ -12,6 +12,7 @@ def test_every_mart_can_be_published(spark, warehouse):
         for year in range(2018, 2023)
         for key in ("ink", "pen")
     ]
+    rows.append(fact(customer_key="bo", order_quantity=-1))
     warehouse.adopt_dimensions(customers_of(spark), products_of(spark))
     warehouse.fact_sales.overwrite(facts_of(spark, *rows), "processing_date")
     run_gold(warehouse)

@@ -1,4 +1,9 @@
-"""Every ready-made query that SQL can state gives the rows of that SQL in DuckDB."""
+"""Every ready-made query that SQL can state gives the rows of that SQL in DuckDB.
+
+Each runs on sample data, and on odd rows with broadcasts off, as for large dimensions.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -84,18 +89,28 @@ SQL_OF = {
     marts.frequent_product_sets: marts.FREQUENT_PRODUCT_SETS_SQL,
 }
 
-each_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_dir):
+    """The selected comparisons, started side by side, as one alone leaves most cores idle."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setups = {"sample": (spark, str(data_root / "sf0.001")), "odd": (shuffling, odd_dir)}
+
+    def compare(query, data: str) -> None:
+        session, data_dir = setups[data]
+        assert_matches_sql(query(session, data_dir), SQL_OF[query], data_dir)
 
-@each_query
-def test_on_sample_data(spark, data_root, query):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, no_broadcast, query):
-    assert_matches_sql(query(spark, odd_dir), SQL_OF[query], odd_dir)
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_a_query_gives_the_rows_of_its_sql(request, comparisons, query, data):
+    comparisons[request.node].result()
 
 
 def test_all_sql_is_compared():

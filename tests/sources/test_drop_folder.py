@@ -57,9 +57,10 @@ def test_rows_name_their_file_exactly(spark, drop, name):
 
 
 def test_repeated_and_reserved_header_names_do_not_hide_others(spark, drop):
-    write_export(drop / "a.csv", "1,2,3,4,5", header=("total", "Total", "Total", "file_name", ""))
+    header = ("total", "Total", "Total", "file_name", "", "_metadata")
+    write_export(drop / "a.csv", "1,2,3,4,5,6", header=header)
     rows = read_only_layout(spark, drop)
-    assert values(rows) == [("a.csv", "1", "2", "4", "5")]
+    assert values(rows) == [("a.csv", "1", "2", "4", "5", "6")]
     assert values(rows, "file_name", "Total") == [("a.csv", "2")]
 
 
