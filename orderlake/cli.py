@@ -18,6 +18,7 @@ from orderlake.plans.runs import extend_warehouse, refresh_warehouse
 from orderlake.plans.warehouse import Warehouse
 from orderlake.queries import cleansing, dimensions, facts, marts, models, quality
 from orderlake.session import build_session
+from orderlake.sources.table import Table
 
 _LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
 
@@ -68,6 +69,14 @@ def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
                 print(f"{table.data_path}/{item.folder.path}")
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a table's current rows to a new folder, for tools that read plain files."""
+    table = Table(spark, args.table)
+    state = table.snapshot()
+    writer = table.read(state).write.option("header", True)
+    writer.save(args.output, args.format, partitionBy=state.partition_by)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet inputs."""
     result = ready_made_queries()[args.name](spark, args.data_dir)
@@ -109,8 +118,13 @@ def _parser() -> argparse.ArgumentParser:
         default=maintenance.RETENTION.days,
         help="how long superseded data stays readable; default: %(default)s",
     )
-    querying = command(query)
-    querying.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
+    command(export, "table", "output").add_argument(
+        "--format", default="parquet", help="any that Spark can write; default: %(default)s"
+    )
+    querying, queries = command(query), ready_made_queries()
+    querying.formatter_class = argparse.RawDescriptionHelpFormatter
+    querying.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
+    querying.add_argument("name", choices=queries, metavar="name", help="one of those below")
     querying.add_argument("data_dir", help="the folder that holds the inputs")
     querying.add_argument("--output", help="a new folder for the result; else some rows are shown")
     return parser

@@ -87,7 +87,7 @@ SELECT *, count(*) OVER (PARTITION BY file_id, lower(clean_name)) > 1 AS collide
 
 def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unreadable values per load and typed column."""
-    return loads.parse_failures(read_input(spark, data_dir, "raw_orders"))
+    return loads.parse_failures(read_whole_orders(spark, data_dir))
 
 
 _READING = "SELECT load_id, '@' AS column_name, raw.@ AS text, @ IS NULL AS failed FROM typed"
@@ -135,7 +135,7 @@ GROUP BY {sql.LINE} HAVING count(*) > 1
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of each of bronze's text columns."""
-    return lines.profile_columns(read_input(spark, data_dir, "raw_orders"))
+    return lines.profile_columns(read_whole_orders(spark, data_dir))
 
 
 COLUMN_PROFILE_SQL = sql.each(

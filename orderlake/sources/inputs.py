@@ -74,7 +74,7 @@ def _row_groups(spark: SparkSession, uri: str) -> int:
 
 
 def read_whole_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """raw_orders, for a job that cleanses all their columns."""
+    """raw_orders, for a job that works on most of their columns."""
     return dealt_out(read_input(spark, data_dir, "raw_orders"))
 
 

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from orderlake.cli import main
+from orderlake.cli import main, ready_made_queries
 from tests.comparing import values
 from tests.rows import line, write_export
 
@@ -24,6 +24,13 @@ def test_maintenance_prints_the_folders_that_are_safe_to_remove(spark, warehouse
     assert printed.endswith(superseded.path) and Path(printed).exists()
 
 
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_an_export_holds_only_the_current_rows(spark, table, tmp_path, kind):
+    table.overwrite(spark.sql("SELECT 'old' AS note")).overwrite(spark.sql("SELECT 'new' AS note"))
+    main(["export", table.path, str(tmp_path / "copy"), "--format", kind])
+    assert values(spark.read.load(str(tmp_path / "copy"), kind, header=True), "note") == ["new"]
+
+
 def test_a_query_writes_its_result(spark, odd_dir, tmp_path):
     main(["query", "csv_header_audit", odd_dir, "--output", str(tmp_path / "audit")])
     verdicts = dict(values(spark.read.parquet(str(tmp_path / "audit")), "file_name", "verdict"))
@@ -34,3 +41,10 @@ def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "data"])
     assert "silver_cleanse" in capsys.readouterr().err
+
+
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(query.__doc__ in shown for query in ready_made_queries().values())
