@@ -3,24 +3,28 @@
 Each text gets signatures of which any text within two edits must share one. Texts are joined on
 equal signatures, and the distance is computed for those candidates only.
 
-- Short texts: what is left after deleting up to two characters (Bocek et al., FastSS, 2007). Texts
-  that share such a remainder are at most four edits apart, so candidates are few even where
-  millions of texts start alike.
-- Long texts, which would have too many remainders: two edits leave one of three pieces intact, and
-  move it by at most two places (Li et al., PassJoin, 2011).
+- Remainders: what is left of a short text after deleting up to two characters (Bocek et al.,
+  FastSS, 2007). Texts that share one are at most three edits apart, so candidates are few even
+  where millions of texts start alike.
+- Masks: only two substitutions would take two deletions from both texts. They are found instead by
+  blanking two places in every seven, so one side of the join gets by with single deletions.
+- Pieces, for long texts, which would have too many remainders: two edits leave one of three pieces
+  intact, and move it by at most two places (Li et al., PassJoin, 2011).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.session import shuffle_partitions
 
 _EDITS = 2
 _SHORT = 48
-# As many as a task's hash table holds in about 100 MB.
-_SIGNATURES_PER_TASK = 1_000_000
+_MASK_PERIOD = 7
+_SIGNATURES_PER_TASK = 4_000_000
 
 
 def pairs_within_two_edits(rows: DataFrame, label: str, text: str, within: str) -> DataFrame:
@@ -30,36 +34,46 @@ def pairs_within_two_edits(rows: DataFrame, label: str, text: str, within: str)
     signatures = texts.selectExpr(f"ifnull(sum(pow(least(size, {_SHORT}), 2) / 2), 0)").first()[0]
     tasks = max(shuffle_partitions(rows.sparkSession), int(signatures / _SIGNATURES_PER_TASK))
     texts = texts.repartition(tasks, "label", "block")
-    signed = (
-        _remainders(texts.where(F.col("size") <= _SHORT + _EDITS))
-        .unionByName(_pieces(texts.where(F.col("size") > _SHORT)))
-        .repartition(tasks, "signature")
-        .hint("shuffle_hash")
-    )
-    a, b = (signed.toDF(f"label_{side}", f"text_{side}", "signature") for side in "ab")
+    short, long = texts.where(f"size <= {_SHORT + _EDITS}"), texts.where(f"size > {_SHORT}")
+
+    def signed(side: str, deletions: int) -> DataFrame:
+        found = _remainders(short, deletions).union(_masks(short)).union(_pieces(long))
+        return found.repartition(tasks, "signature").alias(side)
+
+    probe, index = F.struct("probe.label", "probe.text"), F.struct("index.label", "index.text")
     return (
-        a.join(b, "signature")
-        .where("label_a < label_b")
-        .drop("signature")
+        signed("probe", deletions=2)
+        .join(signed("index", deletions=1).hint("shuffle_hash"), "signature")
+        .where("probe.label != index.label")
+        .select(F.least(probe, index).alias("a"), F.greatest(probe, index).alias("b"))
         .distinct()
-        .select("label_a", "label_b", F.levenshtein("text_a", "text_b", _EDITS).alias("distance"))
+        .select("a.label", "b.label", F.levenshtein("a.text", "b.text", _EDITS))
+        .toDF("label_a", "label_b", "distance")
         .where("distance >= 0")
     )
 
 
-def _remainders(texts: DataFrame) -> DataFrame:
+def _signature(texts: DataFrame, *parts: Column | str) -> DataFrame:
+    return texts.select("label", "text", F.xxhash64("block", *parts).alias("signature"))
+
+
+def _remainders(texts: DataFrame, deletions: int) -> DataFrame:
     # The position after the text's end stands for deleting nothing.
     text, first, second, end = F.col("text"), F.col("first"), F.col("second"), F.col("size") + 1
-    remainder = F.concat(
-        F.left(text, first - 1),
-        F.substr(text, first + 1, second - first - 1),
-        F.substr(text, second + 1),
-    )
-    return (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(1), end)))
-        .withColumn("second", F.explode(F.sequence(F.least(first + 1, end), end)))
-        .select("label", "text", F.xxhash64("block", remainder).alias("signature"))
-    )
+    earliest_second = F.least(first + 1, end) if deletions == 2 else end
+    places = texts.withColumn("first", F.explode(F.sequence(F.lit(1), end)))
+    places = places.withColumn("second", F.explode(F.sequence(earliest_second, end)))
+    between = F.substr(text, first + 1, second - first - 1)
+    remainder = F.concat(F.left(text, first - 1), between, F.substr(text, second + 1))
+    return _signature(places, remainder)
+
+
+def _masks(texts: DataFrame) -> DataFrame:
+    groups = [f"${place + 1}" for place in range(_MASK_PERIOD)]
+    masks = ["".join(kept) for kept in combinations(groups, _MASK_PERIOD - _EDITS)]
+    padded = F.concat("text", F.lit(" " * (_MASK_PERIOD - 1)))
+    kept = F.regexp_replace(padded, "(?s)" + "(.)" * _MASK_PERIOD, F.col("mask"))
+    return _signature(texts.withColumn("mask", F.explode(F.lit(masks))), "size", "mask", kept)
 
 
 def _pieces(texts: DataFrame) -> DataFrame:
@@ -67,9 +81,9 @@ def _pieces(texts: DataFrame) -> DataFrame:
     size, piece, count = F.col("partner_size"), F.col("piece"), _EDITS + 1
     start, stop = (size * piece / count).cast("int"), (size * (piece + 1) / count).cast("int")
     content = F.substr("text", start + F.col("shift") + 1, stop - start)
-    return (
+    cuts = (
         texts.withColumn("partner_size", F.explode(F.sequence(F.col("size") - _EDITS, "size")))
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(_EDITS))))
         .withColumn("shift", F.explode(F.sequence(-piece, piece)))
-        .select("label", "text", F.xxhash64("block", size, piece, content).alias("signature"))
     )
+    return _signature(cuts, size, piece, content)

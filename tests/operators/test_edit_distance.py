@@ -30,3 +30,16 @@ def test_exactly_the_close_pairs_are_found(spark, sizes):
     texts = frame(spark, "label string, text string, block int", rows)
     found = pairs_within_two_edits(texts, "label", "text", "block")
     assert values(found) == sorted(pair for pair in expected if pair[2] <= 2)
+
+
+def test_two_edits_are_found_wherever_they_fall(spark):
+    def edited(text: str) -> set[str]:
+        places, edits = range(len(text) + 1), [("", 1), ("\n", 0), ("😀", 1)]
+        return {text[:place] + new + text[place + old :] for place in places for new, old in edits}
+
+    original = "abcdefghijklmno"
+    variants = {twice for once in edited(original) for twice in edited(once)}
+    rows = [row for text in variants for row in (("", original, text), (text, text, text))]
+    texts = frame(spark, "label string, text string, block string", rows)
+    found = pairs_within_two_edits(texts, "label", "text", "block")
+    assert values(found, "label_b") == sorted(variants)
