@@ -25,7 +25,8 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """The texts in order, in blocks of at most ``limit`` bytes or one text; nulls become empty."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     for rows in row_slices(sizes, limit):
-        yield texts[rows].fill_null("").cast(pa.large_string())
+        # A copy, because some Arrow string functions misread a slice once it has been cast.
+        yield pa.concat_arrays([texts[rows]]).fill_null("").cast(pa.large_string())
 
 
 def as_bytes(texts: pa.Array, ending: bytes) -> tuple[np.ndarray, np.ndarray]:
