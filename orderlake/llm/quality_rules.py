@@ -70,7 +70,6 @@ def _features() -> dict[str, Column]:
         "stutter_share": ratio(F.col("n_stutters"), words),
         "repeat_share": ratio(F.col("n_repeat_words"), words),
         "duplicate_line_share": ratio(F.col("n_dup_lines"), lines),
-        "capital_share": ratio(F.col("n_capitals"), chars),
         "distinct_word_share": ratio(F.col("n_distinct_words"), words),
         "mean_word_length": ratio(chars, words),
         "words_per_line": ratio(words, lines),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ STATISTICS = (
     "n_lines",
     "n_distinct_words",
     "n_stutters",
-    "n_capitals",
 )
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_OTHER_WHITE_SPACE = "\t\n\v\f\r"
+_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
 
 
@@ -29,47 +31,64 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
     - ``n_words``, ``n_distinct_words``: runs of anything but ASCII white space
     - ``word_chars``: the code points in words
-    - ``n_symbols``, ``n_capitals``: the characters ``#*$%&|<>``, and A to Z
+    - ``n_symbols``: the characters ``#*$%&|<>``
     - ``n_lines``, ``n_dup_lines``: lines with a word, and those of them that equal an earlier one
     - ``n_repeat_words``: words in any 8-word window that the text holds twice or more
     - ``n_stutters``: words that equal the word before
     """
-    text = F.coalesce("text", F.lit(""))
-
-    def counts(words: Column, lines: Column) -> Column:
-        stutters = F.filter(words, lambda word, place: word == F.get(words, place - 1))
-        return F.struct(
-            F.size(words).alias("n_words"),
-            F.length(F.concat_ws("", words)).alias("word_chars"),
-            F.regexp_count(text, F.lit(_SYMBOL)).alias("n_symbols"),
-            (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
-            _repeat_words(words).alias("n_repeat_words"),
-            F.size(lines).alias("n_lines"),
-            F.size(F.array_distinct(words)).alias("n_distinct_words"),
-            F.size(stutters).alias("n_stutters"),
-            F.regexp_count(text, F.lit("[A-Z]")).alias("n_capitals"),
-        )
-
-    all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    found = bind(all_words, lambda words: bind(all_lines, lambda lines: counts(words, lines)))
+    text = spaced = F.coalesce("text", F.lit(""))
+    for character in _OTHER_WHITE_SPACE:
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+
+    def counts(pieces: Column, lines: Column) -> Column:
+        return bind(F.array_remove(pieces, ""), partial(_counts, text, pieces, lines))
+
+    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
+    found = bind(F.split(spaced, " "), lambda pieces: bind(filled_lines, partial(counts, pieces)))
     # A generator, unlike a projection, is never copied into the expressions that use its result.
     holder = free_name(docs, "statistics")
     columns = {name: F.col(holder)[name].cast("long") for name in STATISTICS}
     return docs.withColumn(holder, F.explode(F.array(found))).withColumns(columns).drop(holder)
 
 
+def _counts(text: Column, pieces: Column, lines: Column, words: Column) -> Column:
+    """``pieces`` lie between single characters of white space, and so may be empty."""
+    stutters = F.filter(words, lambda word, place: word == F.get(words, place - 1))
+    return F.struct(
+        F.size(words).alias("n_words"),
+        (F.length(text) - F.size(pieces) + 1).alias("word_chars"),
+        F.regexp_count(text, F.lit(_SYMBOL)).alias("n_symbols"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
+        F.when(_may_repeat(words), _repeat_words(words)).otherwise(0).alias("n_repeat_words"),
+        F.size(lines).alias("n_lines"),
+        F.size(F.array_distinct(words)).alias("n_distinct_words"),
+        F.size(stutters).alias("n_stutters"),
+    )
+
+
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows share a hash. Most texts have none, and are spared the exact count."""
+
+    def doubled(span: int, hashes: Column) -> Column:
+        halves = (F.slice(hashes, start, F.size(hashes) - span) for start in (1, 1 + span))
+        return F.zip_with(*halves, lambda left, right: F.shiftleft(left, span).bitwiseXOR(right))
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for power in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = bind(hashes, partial(doubled, 2**power))
+    windows = F.size(words) - REPEAT_WINDOW + 1
+    return F.when(windows > 1, F.size(F.array_distinct(hashes)) < windows)
+
+
 def _repeat_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(windows, _covered_by_repeats)).otherwise(0)
+    """Sorting the windows brings equal ones together."""
 
+    def window(start: Column) -> Column:
+        content = F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
+        return F.struct(content.alias("words"), start.alias("start"))
 
-def _covered_by_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together. Most texts have none, and are spared the sort."""
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("at")))
-    covered = bind(bind(F.sort_array(placed), _starts_of_repeats), _covered_from)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window)
+    return bind(bind(F.sort_array(windows), _starts_of_repeats), _covered_from)
 
 
 def _starts_of_repeats(ordered: Column) -> Column:
@@ -77,7 +96,7 @@ def _starts_of_repeats(ordered: Column) -> Column:
         before, after = (F.get(ordered, place + step)["words"] for step in (-1, 1))
         return (window["words"] == before) | (window["words"] == after)
 
-    return F.sort_array(F.filter(ordered, has_twin)["at"])
+    return F.sort_array(F.filter(ordered, has_twin)["start"])
 
 
 def _covered_from(starts: Column) -> Column:
