@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
@@ -43,8 +44,19 @@ def row_slices(counts: np.ndarray, limit: int) -> Iterator[slice]:
         first = end
 
 
+def totals_by_key(keys: pa.Array, *counts: np.ndarray) -> tuple:
+    """The distinct keys, and for each array of counts its total per key."""
+    coded = keys.dictionary_encode()
+    return coded.dictionary, *(np.bincount(coded.indices, n).astype(np.int64) for n in counts)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a one-to-one mix of unsigned 64-bit numbers."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probability for these log odds, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)

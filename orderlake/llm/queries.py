@@ -8,16 +8,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.columns import stable_sample
+from orderlake.llm.columns import document_key, in_fold, stable_sample
 from orderlake.llm.decontamination import contamination_report, find_leaks
+from orderlake.llm.language_model import fit_language_model, with_model_scores
+from orderlake.llm.packing import with_sequence_places
+from orderlake.llm.pii import fit_span_classifier, with_personal_data
+from orderlake.llm.pii_kinds import STRICT_KINDS
 from orderlake.llm.quality_rules import fit_quality_rules, with_quality_verdicts
 from orderlake.llm.resampling import resample
 from orderlake.llm.simhash import near_duplicate_groups
 from orderlake.llm.substrings import with_repeats_removed
 from orderlake.llm.text_statistics import with_statistics
+from orderlake.llm.tokenizing import tokenize_pieces, tokenizer_file
+from orderlake.llm.toxicity import fit_toxicity, with_toxicity
+from orderlake.llm.unigrams import unigram_scores
 from orderlake.llm.urls import (
     ALLOW,
     BLOCK,
@@ -29,6 +36,8 @@ from orderlake.llm.urls import (
 from orderlake.sources.inputs import read_input
 from orderlake.sources.scratch import materialize
 
+TOXICITY_THRESHOLD = 0.3
+TOKENIZER, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 4096, 1
 # The most labelled documents from which the target model of good text is counted.
 MAX_TARGET_DOCUMENTS = 100_000
 
@@ -44,6 +53,18 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a quarter of them are held out."""
+    docs, held_out = _documents(spark, data_dir), in_fold(folds=4, fold=2)
+    model = fit_toxicity(docs, read_input(spark, data_dir, "labels").where(~held_out))
+    return with_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to those labelled good, and draw as large a share."""
     docs, labels = _documents(spark, data_dir), read_input(spark, data_dir, "labels")
@@ -52,6 +73,26 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(docs, docs.join(F.broadcast(good), "doc_id", "semi"), good_share)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(names, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    docs = _documents(spark, data_dir)
+    certain = F.filter("spans", lambda span: span["certain"])
+    return with_personal_data(docs, fit_span_classifier(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in STRICT_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page. The URLs that a rule decides are the examples for all others."""
     pages = read_input(spark, data_dir, "pages").select("page_id", "url")
@@ -59,6 +100,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_url_verdicts(pages, URL_RULES, model).drop("url")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log10 probability by word counts and by context mixing; a seventh is held out."""
+    docs = _documents(spark, data_dir).withColumn("held_out", in_fold(folds=7, fold=2))
+    keyed = docs.withColumn("key", document_key())
+    model = fit_language_model(docs.where("NOT held_out"))
+    mixed = with_model_scores(keyed, model).select("key", "log10_probability", "bits_per_byte")
+    return (
+        unigram_scores(keyed, ~F.col("held_out"))
+        .join(mixed.dropDuplicates(["key"]), "key")
+        .select(
+            *("doc_id", "held_out", "n_tokens", "n_known", "train_tokens"),
+            F.col("unigram_score").alias("base_score"),
+            F.col("log10_probability").alias("score"),
+            "bits_per_byte",
+        )
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the passages that occur earlier in the corpus, and what was removed."""
     spans = F.transform("removed_spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
@@ -92,3 +151,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and its group of near duplicates."""
     groups = near_duplicate_groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training sequence and the offset there of every piece of every document."""
+    docs = _documents(spark, data_dir)
+    pieces = tokenize_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    return with_sequence_places(pieces.drop("ids"), SEQUENCE_TOKENS)
