@@ -54,7 +54,7 @@ def fit_boosted_trees(
     depth: int = 3,
     learning_rate: float = 0.3,
 ) -> BoostedTrees:
-    """Fit to one array per feature and boolean labels. Without examples, every probability is 0.5."""
+    """Fit to one array per feature and boolean labels. Without examples, the odds are even."""
     if not len(positive):
         return BoostedTrees(0.0, ())
     thresholds = {name: _thresholds(values) for name, values in features.items()}

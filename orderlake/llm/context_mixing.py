@@ -90,7 +90,8 @@ class ContextMixer:
             mix = self._mix(grams[batch], counted=True)
             errors = sigmoid(-mix.margins) * occurrences[batch, None]
             weights = mix.gates[..., None] * len(ORDERS) + np.arange(len(ORDERS))
-            slope = np.bincount(weights.ravel(), (errors[..., None] * mix.inputs).ravel(), PARAMETERS)
+            pulls = errors[..., None] * mix.inputs
+            slope = np.bincount(weights.ravel(), pulls.ravel(), PARAMETERS)
             slope += np.bincount(mix.cells.ravel(), (errors * mix.signs).ravel(), PARAMETERS)
             squares += slope**2
             self.parameters[:] += _TRAINING_RATE * slope / np.sqrt(squares)

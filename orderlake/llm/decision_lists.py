@@ -119,7 +119,7 @@ def _best_conditions(
 def _prune(
     conditions: tuple[Condition, ...], features: Features, wanted: np.ndarray, pruning: np.ndarray
 ) -> Rule:
-    """The leading conditions that make the fewest errors on unseen examples; the fewest on a tie."""
+    """The leading conditions that err least on unseen examples; on a tie, the shorter rule."""
     rules = (Rule(conditions[:count]) for count in range(1, len(conditions) + 1))
     return max(rules, key=lambda rule: _margin(rule.holds(features) & pruning, wanted))
 

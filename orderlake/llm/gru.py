@@ -44,7 +44,8 @@ class ForwardPass:
             driven = parameters["input"] @ self._inputs[step] + parameters["gate_bias"]
             fed_back = parameters["recurrent"] @ state
             gates = sigmoid(driven[:, : 2 * hidden] + fed_back[:, : 2 * hidden])
-            update, reset, recalled = gates[:, :hidden], gates[:, hidden:], fed_back[:, 2 * hidden :]
+            update, reset = gates[:, :hidden], gates[:, hidden:]
+            recalled = fed_back[:, 2 * hidden :]
             candidate = np.tanh(driven[:, 2 * hidden :] + reset * recalled)
             self._states[step + 1] = candidate + update * (state - candidate)
             self._steps.append((update, reset, recalled, candidate))

@@ -69,12 +69,14 @@ def _count_grams(batch: pa.RecordBatch) -> Iterator[Columns]:
 def _bit_counts(grams: DataFrame, slots: int) -> np.ndarray:
     """For each slot, how many zeros and ones followed the contexts that hash to it."""
     contexts = F.explode(F.array(*(marked_context(F.col("gram"), order) for order in ORDERS)))
+    # Twice the slot of a bit's context, plus the bit.
+    cell = F.expr("shiftright(context, later_bits)") % (2 * slots)
     totals = (
         grams.select(contexts.alias("context"), "n")
         .groupBy("context")
         .agg(F.sum("n").alias("n"))
         .withColumn("later_bits", F.explode(F.sequence(F.lit(0), F.lit(7))))
-        .groupBy((F.expr("shiftright(context, later_bits)") % (2 * slots)).cast("int").alias("cell"))
+        .groupBy(cell.cast("int").alias("cell"))
         .agg(F.sum("n").cast("float").alias("n"))
         .toArrow()
     )

@@ -55,7 +55,8 @@ def plan_packing(histogram: np.ndarray, large_share: float, groups: int) -> Plan
     sizes = np.array([packer.length_at(end - 1) for end in bounds[1:]], np.int64)
     waiting = [range(start, end) for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
 
-    for counts, bins in zip(*cheapest_configurations(sizes, np.diff(bounds), capacity), strict=True):
+    solution = cheapest_configurations(sizes, np.diff(bounds), capacity)
+    for counts, bins in zip(*solution, strict=True):
         members = np.flatnonzero(counts)
         whole = min(int(bins + 1e-6), *(len(waiting[g]) // int(counts[g]) for g in members))
         slots = []

@@ -33,8 +33,8 @@ def with_sequence_places(
     """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, ``piece`` and ``length``.
 
     The pieces of a sequence follow one another without gaps from offset 0. Pieces of equal length
-    take their places in the order of their ids, and repeated rows get a place each. A length that is
-    null or not from 1 to ``capacity`` is refused. ``plan_packing`` explains the other settings.
+    take their places in the order of their ids, and repeated rows get a place each. A length that
+    is null or not from 1 to ``capacity`` is refused. ``plan_packing`` explains the other settings.
     """
     number, place = free_name(pieces, "number"), free_name(pieces, "place")
     # Written down, so that all readers see the same row numbers.

@@ -101,7 +101,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's log10 probability by word counts and by context mixing; a seventh is held out."""
+    """Each text's log10 probability by word counts and by context mixing, a seventh held out."""
     docs = _documents(spark, data_dir).withColumn("held_out", in_fold(folds=7, fold=2))
     keyed = docs.withColumn("key", document_key())
     model = fit_language_model(docs.where("NOT held_out"))
@@ -132,7 +132,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether the fixed and the learned rules keep it."""
-    statistics = materialize(with_statistics(_documents(spark, data_dir)).drop("text"), "statistics")
+    statistics = with_statistics(_documents(spark, data_dir))
+    statistics = materialize(statistics.drop("text"), "statistics")
     rules = fit_quality_rules(statistics, read_input(spark, data_dir, "labels"))
     return with_quality_verdicts(statistics, rules).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),

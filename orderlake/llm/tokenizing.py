@@ -58,7 +58,7 @@ class Encoder:
 
     Many tokenizers drop white space, fold case and split letters from signs. For those, each
     distinct word of a batch is encoded once, and plain words go straight to the vocabulary model,
-    which is some ten times faster. A probe tells whether that holds; if not, whole texts are encoded.
+    which is several times faster. If a probe shows that this doesn't hold, texts are encoded whole.
     """
 
     def __init__(self, path: str):

@@ -39,7 +39,7 @@ _PADDING = -1
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained network. ``shift`` corrects its log odds for the make-up of the training batches."""
+    """A trained network. ``shift`` corrects its log odds for the class shares in training."""
 
     embeddings: Embeddings | None
     parameters: Parameters
@@ -154,7 +154,7 @@ def _min_hashes(texts: pa.Array) -> list[int]:
 
 
 def _windows(words: Rows) -> Rows:
-    """The windows of each text, at least one. The last ends with the text; a short one is padded."""
+    """Each text's windows, at least one. The last ends with the text; a short text is padded."""
     lengths = np.diff(words.offsets)
     last_starts = np.maximum(lengths - WINDOW, 0)
     counts = -(-last_starts // STRIDE) + 1

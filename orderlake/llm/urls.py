@@ -1,6 +1,6 @@
 """Allow or block URLs: by explicit rules where one fits, and else by gradient-boosted trees.
 
-Parsing, rules, features and trees are all Spark SQL expressions, so no Python runs on the executors.
+Parsing, rules, features and trees are Spark SQL expressions, so no Python runs on the executors.
 Suffix statistics cover all labelled URLs; only the trees are fitted on a bounded sample.
 """
 
@@ -48,9 +48,9 @@ class UrlModel:
 def with_rule_verdicts(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Add the ``host`` and ``path`` of ``url``, the ``rule`` that fits and its ``verdict``.
 
-    The host follows the first ``://``, with A to Z in lower case. Host and path are empty for a null
-    URL or one without ``://``. The longest rule wins, and of equally long ones the first; without
-    any, rule and verdict are null.
+    The host follows the first ``://``, with A to Z in lower case. Host and path are empty for a
+    null URL or one without ``://``. The longest rule wins, and of equally long ones the first;
+    without any, rule and verdict are null.
     """
     host, path = F.col("host"), F.col("path")
     name = verdict = F.when(F.lit(False), F.lit(None).cast("string"))

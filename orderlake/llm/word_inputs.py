@@ -60,7 +60,8 @@ class Embeddings:
             vectors.append(np.zeros((len(chosen), 2 * size), np.float32))
             vectors[-1][:, half * size] = np.where(np.isin(chosen, telling), lean[chosen] / 8, 0)
         self.vectors = np.concatenate(vectors)
-        self._own_half = np.repeat(np.repeat(np.eye(2, dtype=bool), size, 1), list(map(len, vectors)), 0)
+        is_run = np.arange(len(self.vectors)) >= len(vectors[0])
+        self._own_half = is_run[:, None] == (np.arange(2 * size) >= size)
 
     def features(self, words: pa.Array) -> Rows:
         """For each word, the places of its known features among the vectors."""
@@ -79,10 +80,13 @@ class Embeddings:
         """One input vector for each row of features."""
         return np.tanh(row_sums(self.vectors[features.values], features.offsets))
 
-    def descend(self, features: Rows, inputs: np.ndarray, d_inputs: np.ndarray, rate: float) -> None:
+    def descend(
+        self, features: Rows, inputs: np.ndarray, d_inputs: np.ndarray, rate: float
+    ) -> None:
         """One step of gradient descent, given the ``inputs`` for these features."""
         d_sums = (d_inputs * (1 - inputs**2))[owners_of(np.diff(features.offsets))]
-        np.subtract.at(self.vectors, features.values, rate * d_sums * self._own_half[features.values])
+        steps = rate * d_sums * self._own_half[features.values]
+        np.subtract.at(self.vectors, features.values, steps)
 
 
 def _whole_words(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -108,7 +112,8 @@ def _document_counts(texts: pa.Array, labels: np.ndarray, features_of) -> tuple[
             codes, keys = pd.factorize(key)
             found = Rows(codes, offsets_of(np.bincount(owner, minlength=len(distinct))))
             found = found.take(words.values)
-            pairs = np.sort(found.values * len(block) + owners_of(np.diff(found.offsets[words.offsets])))
+            text_of = owners_of(np.diff(found.offsets[words.offsets]))
+            pairs = np.sort(found.values * len(block) + text_of)
             pairs = pairs[np.diff(pairs, prepend=-1) > 0]
             counted.append(pd.Series(np.bincount(pairs // len(block)), keys))
         return pd.concat(counted)

@@ -46,7 +46,7 @@ def test_leaks_match_brute_force_however_the_benchmark_is_sharded(spark, shard_b
         for item_id, item in enumerate(items)
     }
     expected = {pair: tiles for pair, tiles in tilings.items() if sum(t[2] for t in tiles) >= 10}
-    assert {(r.key.doc_id, r.item_id): list(map(tuple, r.tiles)) for r in leaks.collect()} == expected
+    assert {(row.key.doc_id, row.item_id): row.tiles for row in leaks.collect()} == expected
     assert 0 < len(expected) < len(tilings)
 
 

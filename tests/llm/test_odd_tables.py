@@ -58,7 +58,7 @@ def folder(spark, tmp_path_factory) -> str:
     tables = {
         "documents": rows_of(spark, [], "doc_id long, text string, n_chars long"),
         "labels": rows_of(spark, [(3, 0), (3, 0), (None, 1), (4, None)], "doc_id long, toxic int"),
-        "benchmark": rows_of(spark, [(1, None), (None, "la la la la")], "item_id long, text string"),
+        "benchmark": rows_of(spark, [(1, None), (None, "la la la la")], "item_id int, text string"),
     }
     for name, rows in tables.items():
         rows.write.parquet(f"{path}/{name}.parquet")

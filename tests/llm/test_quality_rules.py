@@ -53,8 +53,9 @@ def test_rules_recover_a_noisy_concept_and_spark_applies_them_in_order(spark):
 
     rows = zip(range(3000), *(column.tolist() for column in unseen.values()))
     table = rows_of(spark, rows, "doc_id long, x double, y double, z double")
-    found = by_id(table.withColumn("rule", first_match(rules, {n: F.col(n) for n in "xyz"})), "rule")
-    assert found == {n: str(rules[h.argmax()]) if h.any() else None for n, h in enumerate(holding.T)}
+    matched = table.withColumn("rule", first_match(rules, {name: F.col(name) for name in "xyz"}))
+    expected = [str(rules[holds.argmax()]) if holds.any() else None for holds in holding.T]
+    assert by_id(matched, "rule") == dict(enumerate(expected))
 
 
 def test_nothing_is_learned_from_one_class_or_from_equal_rows():
@@ -68,14 +69,17 @@ def test_learned_rules_reject_unlabelled_junk_and_keep_prose(spark):
     texts = [spoilers[n % 4](prose(n, 40 + n)) for n in range(160)]
     labels = [(n, int(n % 4 < 2)) for n in range(100)] + [(None, 0), (120, None), (2, 1)]
     measured = with_statistics(documents(spark, texts))
-    verdicts = with_quality_verdicts(measured, fit_quality_rules(measured, rows_of(spark, labels, LABELS)))
+    rules = fit_quality_rules(measured, rows_of(spark, labels, LABELS))
+    verdicts = with_quality_verdicts(measured, rules)
     assert by_id(verdicts, "kept") == {n: n % 4 < 2 for n in range(160)}
 
 
 def test_the_fixed_rules_hold_at_their_limits_without_any_labels(spark):
     twice = prose(1, 15)
-    texts = [prose(0, 19), prose(0, 20), *(f"{twice} {prose(2, n)} {twice}" for n in (69, 70)), None]
+    repeating = [f"{twice} {prose(2, words)} {twice}" for words in (69, 70)]
+    texts = [prose(0, 19), prose(0, 20), *repeating, None]
     measured = with_statistics(documents(spark, texts))
-    verdicts = with_quality_verdicts(measured, fit_quality_rules(measured, rows_of(spark, [], LABELS)))
+    rules = fit_quality_rules(measured, rows_of(spark, [], LABELS))
+    verdicts = with_quality_verdicts(measured, rules)
     found = [(row.base_failed, row.kept) for _, row in sorted(by_id(verdicts).items())]
     assert found == [(True, False), (False, True), (True, False), (False, True), (True, False)]

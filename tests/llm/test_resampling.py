@@ -16,7 +16,7 @@ def test_weights_are_ratios_of_word_and_pair_probabilities(spark):
         words = (text or "").lower().replace(",", " ,").split()
         return [*words, *zip(words, words[1:])]
 
-    in_target, in_raw = (Counter(g for text in texts for g in grams(text)) for texts in (target, raw))
+    in_target, in_raw = (Counter(sum(map(grams, texts), [])) for texts in (target, raw))
 
     def log_ratio(gram) -> float:
         p_raw = (in_raw[gram] + 1) / (in_raw.total() + buckets)

@@ -35,7 +35,9 @@ def test_a_ruler_line_is_not_cut_into_single_bytes():
 
 def test_removal_matches_one_pass_over_the_ordered_corpus(spark):
     passages = [prose(100 + n, 20 + 15 * n) for n in range(5)]
-    texts = [f"{prose(n, n)} {passages[n % 5]} {prose(50 + n, 30)} {passages[n % 3]}" for n in range(30)]
+    texts = [
+        f"{prose(n, n)} {passages[n % 5]} {prose(50 + n, 30)} {passages[n % 3]}" for n in range(30)
+    ]
     texts += [text or "" for text in ODD_TEXTS]
     seen, expected = set(), {}
 

@@ -61,7 +61,8 @@ def test_one_insult_counts_wherever_it_stands_and_however_long_the_text(spark, m
 
 
 def test_characters_give_away_an_unseen_spelling(model):
-    assert (model.scores(pa.array([insulting(1, "snarklface"), insulting(2, "grumpkins")])) > 0.3).all()
+    texts = pa.array([insulting(1, "snarklface"), insulting(2, "grumpkins")])
+    assert (model.scores(texts) > 0.3).all()
 
 
 @pytest.mark.parametrize("labels, score", [([], 0), ([(0, 0), (7, 1)], 0), ([(0, 1)], 1)])

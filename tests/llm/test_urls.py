@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.boosting import fit_boosted_trees
 from orderlake.llm.queries import URL_RULES
-from orderlake.llm.urls import fit_url_model, lexical_features, with_rule_verdicts, with_url_verdicts
+from orderlake.llm.urls import (
+    fit_url_model,
+    lexical_features,
+    with_rule_verdicts,
+    with_url_verdicts,
+)
 from tests.comparing import values
 from tests.llm.corpus import rows_of
 
@@ -15,7 +20,7 @@ LABELLED = "url string, verdict string"
 
 def test_the_longest_fitting_rule_wins(spark):
     expected = {
-        "https://WWW.Example.NET/en/A?x=/#": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "https://M.Example.NET/en/A?x=/#": ("m.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://net/": ("net", "/", "net/", "block"),
@@ -55,7 +60,8 @@ def test_unseen_urls_are_judged_by_their_shape_and_suffix(spark, either_join):
         site = "".join(rng.choices("abcdefgh", k=rng.randint(5, 12)))
         if n % 3 == 0:
             return f"http://{site}-{rng.getrandbits(20)}.test/c?id={n}&r=1&s=2", "block"
-        return f"https://{site}.{'test' if n % 3 == 1 else 'fail'}/news", ("allow", "block")[n % 3 - 1]
+        suffix, verdict = ("test", "allow") if n % 3 == 1 else ("fail", "block")
+        return f"https://{site}.{suffix}/news", verdict
 
     examples = list(map(example, range(600)))
     model = fit_url_model(rows_of(spark, [*examples[:400], (None, "allow"), ("x", None)], LABELLED))
