@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
+_PARTS_AT_ONCE = 4
+
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start, followed by where the last one ends."""
@@ -44,10 +47,18 @@ def row_slices(counts: np.ndarray, limit: int) -> Iterator[slice]:
         first = end
 
 
-def totals_by_key(keys: pa.Array, *counts: np.ndarray) -> tuple:
-    """The distinct keys, and for each array of counts its total per key."""
-    coded = keys.dictionary_encode()
-    return coded.dictionary, *(np.bincount(coded.indices, n).astype(np.int64) for n in counts)
+def totals_by_key(parts: Iterator[tuple]) -> tuple:
+    """From parts of (keys, counts, ...): the distinct keys, and each kind of count summed per key.
+
+    Parts are merged a few at a time, so that they need not all be in memory at once.
+    """
+    totals = []
+    while some := list(islice(parts, _PARTS_AT_ONCE)):
+        keys, *counts = zip(*totals, *some, strict=True)
+        coded = pa.concat_arrays(keys).dictionary_encode()
+        sums = (np.bincount(coded.indices, np.concatenate(n)).astype(np.int64) for n in counts)
+        totals = [(coded.dictionary, *sums)]
+    return totals[0]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -57,13 +57,12 @@ def with_model_scores(docs: DataFrame, model: ContextMixer) -> DataFrame:
         return -bits * math.log10(2), bits / (pc.binary_length(texts).to_numpy() + 1)
 
     schema = "log10_probability double, bits_per_byte double"
-    return with_measures(docs, scores, schema, block_bytes=4 * BLOCK_BYTES)
+    return with_measures(docs, scores, schema, block_bytes=2 * BLOCK_BYTES)
 
 
 def _count_grams(batch: pa.RecordBatch) -> Iterator[Columns]:
-    parts = [np.unique(grams_of(texts)[0], return_counts=True) for texts in blocks(batch["text"])]
-    grams, counts = map(np.concatenate, zip(*parts, strict=True))
-    yield totals_by_key(pa.array(grams), counts)
+    parts = (np.unique(grams_of(texts)[0], return_counts=True) for texts in blocks(batch["text"]))
+    yield totals_by_key((pa.array(grams), counts) for grams, counts in parts)
 
 
 def _bit_counts(grams: DataFrame, slots: int) -> np.ndarray:

@@ -38,6 +38,7 @@ def with_measures(
 
     def measures(texts: pa.Array) -> pa.Array:
         parts = [_batch(measure(block), fields) for block in blocks(texts, block_bytes)]
+        _release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # Spark would otherwise copy the call into any later filter, and so run it twice.
@@ -58,10 +59,16 @@ def map_batches(
         for batch in batches:
             for columns in work(batch):
                 yield _batch(columns, fields)
+            _release_memory()
 
     return rows.mapInArrow(mapped, schema)
 
 
+def _release_memory() -> None:
+    """Arrow keeps freed memory for itself, where NumPy can't reuse it and the executor pays."""
+    pa.default_memory_pool().release_unused()
+
+
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)

@@ -49,7 +49,7 @@ def unigram_scores(docs: DataFrame, training: Column, common_words: int = 200_00
     rows = docs.select(F.struct("*").alias("row"), "text")
     rows = rows.withColumn("row", F.col("row").dropFields("text"))
     schema = "n_tokens long, n_known long, logs double, rare array<string>"
-    rows = with_measures(rows, partial(_look_up, common=common), schema, 4 * BLOCK_BYTES)
+    rows = with_measures(rows, partial(_look_up, common=common), schema, 2 * BLOCK_BYTES)
     # Written down, so that both readers see the same row numbers.
     rows = rows.drop("text").withColumn("number", F.monotonically_increasing_id())
     rows = materialize(rows, "words")
@@ -82,14 +82,13 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_words(batch: pa.RecordBatch) -> Iterator[Columns]:
-    training, parts = batch["training"].to_numpy(zero_copy_only=False), []
-    for texts in blocks(batch["text"]):
-        tokens, offsets = _tokens(texts)
-        learned = np.repeat(training[: len(texts)], np.diff(offsets))
-        training = training[len(texts) :]
-        parts.append(totals_by_key(tokens, learned, np.ones(len(tokens))))
-    words, *counts = zip(*parts, strict=True)
-    yield totals_by_key(pa.concat_arrays(words), *map(np.concatenate, counts))
+    def occurrences(training: np.ndarray) -> Iterator[tuple]:
+        for texts in blocks(batch["text"]):
+            tokens, offsets = _tokens(texts)
+            own, training = np.split(training, [len(texts)])
+            yield tokens, np.repeat(own, np.diff(offsets)), np.ones(len(tokens), bool)
+
+    yield totals_by_key(occurrences(batch["training"].to_numpy(zero_copy_only=False)))
 
 
 def _look_up(texts: pa.Array, common: Broadcast) -> Columns:
