@@ -32,7 +32,8 @@ WINDOW, STRIDE = 32, 24
 _EMBEDDING_SIZE = 8
 _HIDDEN_SIZE = 8
 _BATCH_TEXTS = 48
-_NETWORK_RATE, _EMBEDDING_RATE = 0.03, 1.0
+# Faster embeddings let the common insults explain all labels, and leave the rare ones untrained.
+_NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.04
 _WINDOWS_AT_ONCE = 1024
 _PADDING = -1
 
@@ -62,7 +63,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 8_000,
     max_bytes: int = 8 << 20,
-    steps: int = 250,
+    steps: int = 200,
 ) -> ToxicityModel:
     """Learn from the documents whose ``toxic`` label is 0 or 1.
 
@@ -79,6 +80,7 @@ def fit_toxicity(
         sizes = examples.groupBy("toxic", "doc_id").agg(F.max(F.octet_length("text")).alias("size"))
         sizes = sizes.toArrow().to_pandas().sort_values(["size", "doc_id"])
         taken = sizes[sizes.groupby("toxic")["size"].cumsum() <= max_bytes][["doc_id"]]
+        taken = pa.Table.from_pandas(taken, preserve_index=False)
         taken = docs.sparkSession.createDataFrame(taken, examples.select("doc_id").schema)
         sample = examples.join(F.broadcast(taken), "doc_id", "semi")
         sample = sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).toArrow()
