@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup_join
 from orderlake.schema import LAST_OPEN_DAY
+from orderlake.sources.scratch import materialize
 
 # Periods are bounded by day numbers, which leaves room for an end after every date.
 _ENDLESS = 2**31 - 1
 
+# Keys with more periods than this are also joined on a span of time. At most so many keys are.
+_LONG_HISTORY, _LONG_HISTORIES = 64, 1000
+_TIME_BUCKETS = 4096
+
 
 def last_valid_day() -> Column:
     """A version's last day where validity includes both of its ends."""
@@ -41,19 +46,55 @@ def winning_periods(versions: DataFrame, key: str, values: Sequence[Column | str
         .groupBy(key, "starts", "ends")
         .agg(F.min("version").alias("version"))
     )
-    # One entry is left per pair of days, so the calendar bounds a key's list, not the data.
-    best_first = "sort_array(collect_list(struct(-starts, version, starts, ends)))"
-    periods = """transform(edges, (edge, place) -> struct(
-        edge AS period_start,
-        get(edges, place + 1) AS period_end,
-        get(filter(spans, span -> span.starts <= edge AND edge < span.ends), 0) AS winner))"""
+    # One row is left per pair of days, so the calendar bounds a key's window, not the data.
+    in_turn = Window.partitionBy(key).orderBy("starts", "ends")
+    whole_history = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reached = F.max("ends").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (reached > F.col("starts")) | (F.lead("starts").over(in_turn) < F.col("ends"))
+    last_edge = F.max(F.expr(f"if(ends = {_ENDLESS}, starts, ends)"))
+    spans = spans.withColumns(
+        {
+            "overlaps": overlaps.eqNullSafe(True),
+            "first_edge": F.min("starts").over(whole_history),
+            "last_edge": last_edge.over(whole_history),
+        }
+    )
+    clear = spans.where("NOT overlaps").select(key, "starts", "ends", "version")
+    periods = _settle_overlaps(spans.where("overlaps"), key).union(clear)
+    return periods.select(key, "period_start", "period_end", "version.*")
+
+
+def _settle_overlaps(spans: DataFrame, key: str) -> DataFrame:
+    """The winning version from each day on which one of these spans starts or ends.
+
+    Time is cut into aligned blocks of 1, 2, 4, ... days. A span claims its first and last whole
+    block of each size, and these cover it. A day then takes the best claim on the blocks around it.
+    So a span makes a few rows per block size, however many others it overlaps.
+    """
+    marks = """inline(array(
+        (if(low <= high, low, NULL) AS block, claim, NULL AS day),
+        (if(low < high, high, NULL) AS block, claim, NULL AS day),
+        (shiftright(starts - first_edge, size) AS block, NULL AS claim, starts AS day),
+        (shiftright(end_day - first_edge, size) AS block, NULL AS claim, end_day AS day)))"""
+    sizes = "explode(sequence(0, int(log2(last_edge - first_edge + 1.5)))) AS size"
+    best_claim = F.min("claim").over(Window.partitionBy(key, "size", "block"))
+    next_day = F.lead("day", default=_ENDLESS).over(Window.partitionBy(key).orderBy("day"))
     return (
-        spans.groupBy(key)
-        .agg(F.expr(best_first).alias("spans"))
-        .selectExpr("*", "sort_array(array_union(spans.starts, spans.ends)) AS edges")
-        .selectExpr(key, f"inline({periods})")
-        .where("winner IS NOT NULL")
-        .select(key, "period_start", "period_end", "winner.version.*")
+        spans.selectExpr("*", f"nullif(ends, {_ENDLESS}) AS end_day", sizes)
+        .selectExpr(
+            "*",
+            "shiftright(starts - first_edge - 1, size) + 1 AS low",
+            "shiftright(least(ends, last_edge + 1) - first_edge, size) - 1 AS high",
+            "struct(-starts AS age, version) AS claim",
+        )
+        .selectExpr(key, "size", marks)
+        .where("block IS NOT NULL")
+        .withColumn("claim", best_claim)
+        .where("day IS NOT NULL")
+        .groupBy(key, "day")
+        .agg(F.min("claim")["version"].alias("version"))
+        .select(key, F.col("day").alias("period_start"), next_day.alias("period_end"), "version")
+        .where("version IS NOT NULL")
     )
 
 
@@ -85,11 +126,39 @@ def join_periods(rows: DataFrame, day: str, **periods_by_key: DataFrame) -> Data
     holds_day = (F.col("period_start") <= day_number) & (day_number < F.col("period_end"))
     joined = rows
     for key, periods in periods_by_key.items():
-        joined = lookup_join(joined, periods, key, holds_day, salt_by=day, keys_from=rows)
-        joined = joined.drop("period_start", "period_end")
+        periods, same_bucket = _with_time_buckets(periods, key, day_number)
+        matches = holds_day & same_bucket
+        joined = lookup_join(joined, periods, key, matches, salt_by=day, keys_from=rows)
+        joined = joined.drop("period_start", "period_end", "period_bucket")
     return joined
 
 
+def _with_time_buckets(periods: DataFrame, key: str, day: Column) -> tuple[DataFrame, Column]:
+    """Periods with a period_bucket where that pays, and the condition that a row lies in it.
+
+    A join on the key alone tests each row against all its key's periods. Those of the longest
+    histories are therefore listed under each short span of time that they touch.
+    """
+    histories = periods.groupBy(key).agg(
+        F.count("*").alias("periods"), F.min("period_start"), F.max("period_start")
+    )
+    long = histories.where(F.col("periods") > _LONG_HISTORY).orderBy(F.desc("periods"))
+    found = long.take(_LONG_HISTORIES)
+    if not found:
+        return periods, F.lit(True)
+    keys, _, firsts, lasts = map(list, zip(*found, strict=True))
+    first, last = min(firsts), max(lasts)
+
+    def bucket(day_number: Column) -> Column:
+        within = F.greatest(F.least(day_number, F.lit(last)), F.lit(first))
+        number = F.floor(within / ((last - first) // _TIME_BUCKETS + 1))
+        return F.when(F.col(key).isin(keys), number).otherwise(0)
+
+    touched = F.sequence(bucket(F.col("period_start")), bucket(F.col("period_end") - 1))
+    listed = materialize(periods.withColumn("period_bucket", F.explode(touched)), "periods")
+    return listed, F.col("period_bucket") == bucket(day)
+
+
 def join_all_versions(rows: DataFrame, day: str, **versions_by_key: DataFrame) -> DataFrame:
     """Pair each row with every version valid on its day, both end days included.
 
