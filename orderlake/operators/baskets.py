@@ -86,21 +86,28 @@ def frequent_sets(items: DataFrame, min_baskets: int, block_size: int = BLOCK_SI
         found.append(frequent)
         if frequent.isEmpty():
             break
-        occurrences = _extend(occurrences, frequent)
+        occurrences = _extend(occurrences, frequent, min_baskets, block_size)
 
     plain = F.transform("items", lambda item: F.substr(item, F.lit(_COUNT_DIGITS + 1)))
     return union_all(found).withColumn("items", F.sort_array(plain))
 
 
-def _extend(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The occurrences of the sets that are one item larger and might be frequent."""
-    name = F.to_json("items").alias("set_name")
+def _extend(
+    occurrences: DataFrame, frequent: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
+    """The occurrences of the sets that are one item larger and might be frequent.
+
+    This is a search for frequent pairs again, so it is split and pruned in the same way: the sets
+    with one stem in one basket act as a basket, and each of those sets as an item.
+    """
+    name = F.to_json("items").alias("item")
     named = occurrences.select("*", name)
-    kept = lookup_join(named, frequent.select(name), "set_name", how="semi", salt_by="basket")
-    stem, last = F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1)
-    kept = materialize(kept.select("basket", stem.alias("stem"), last.alias("last")), "occurrences")
-    return (
-        kept.join(kept.withColumnRenamed("last", "next"), ["basket", "stem"])
-        .where(F.col("last") < F.col("next"))
-        .select("basket", F.concat("stem", F.array("last", "next")).alias("items"))
+    kept = lookup_join(named, frequent.select(name), "item", how="semi", salt_by="basket")
+    stem = F.slice("items", 1, F.size("items") - 1)
+    siblings = kept.select(F.to_json(F.struct("basket", stem)).alias("basket"), "item")
+    pairs = pair_occurrences(materialize(siblings, "occurrences"), min_baskets, block_size)
+    one, other = (F.from_json(side, "array<string>") for side in ("item_a", "item_b"))
+    return pairs.select(
+        F.get_json_object("basket", "$.basket").alias("basket"),
+        F.sort_array(F.array_union(one, other)).alias("items"),
     )

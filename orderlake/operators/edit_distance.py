@@ -1,7 +1,8 @@
 """An exact similarity join: all pairs of texts at most two edits apart, without trying all pairs.
 
-Each text gets signatures of which any text within two edits must share one. Texts are joined on
-equal signatures, and the distance is computed for those candidates only.
+Each distinct text gets signatures of which any text within two edits must share one. Texts are
+joined on equal signatures, and the distance is computed for those candidates only. Labels are
+attached afterwards, so many labels of one text cost nothing in the search.
 
 - Remainders: what is left of a short text after deleting up to two characters (Bocek et al.,
   FastSS, 2007). Texts that share one are at most three edits apart, so candidates are few even
@@ -19,7 +20,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import find_hot_keys, lookup_join
 from orderlake.session import shuffle_partitions
+from orderlake.sources.scratch import materialize
 
 _EDITS = 2
 _SHORT = 48
@@ -29,30 +32,62 @@ _SIGNATURES_PER_TASK = 4_000_000
 
 def pairs_within_two_edits(rows: DataFrame, label: str, text: str, within: str) -> DataFrame:
     """label_a < label_b and their distance, for rows that agree in ``within``; each pair once."""
-    texts = rows.select(label, text, within, F.length(text)).toDF("label", "text", "block", "size")
+    labels = rows.select(label, text, within).toDF("label", "text", "block")
+    labels = labels.withColumn("entry", _entry("text"))
+    shared = labels.groupBy("entry").count().where("count > 1")
+    pairs = close_texts(labels.select("text", "block").distinct()).select(
+        _entry("text_a").alias("a"), _entry("text_b").alias("b"), "distance"
+    )
+    pairs = materialize(pairs.union(shared.select("entry", "entry", F.lit(0))), "close-texts")
+
+    def labelled(side: str) -> DataFrame:
+        return labels.select(F.col("entry").alias(side), F.col("label").alias(f"label_{side}"))
+
+    halves = lookup_join(labelled("a"), pairs, "a", how="inner", salt_by="label_a")
+    found = lookup_join(halves, labelled("b"), "b", how="inner", salt_by="label_a")
+    return (
+        found.where("if(a = b, label_a < label_b, label_a != label_b)")
+        .select(F.least("label_a", "label_b"), F.greatest("label_a", "label_b"), "distance")
+        .toDF("label_a", "label_b", "distance")
+        .distinct()
+    )
+
+
+def close_texts(texts: DataFrame) -> DataFrame:
+    """From distinct rows of text and block: each block's text_a < text_b, and their distance."""
+    texts = materialize(texts.withColumn("size", F.length("text")), "texts")
     # The signatures are far larger than the texts, so the texts' own size is no guide for tasks.
     signatures = texts.selectExpr(f"ifnull(sum(pow(least(size, {_SHORT}), 2) / 2), 0)").first()[0]
-    tasks = max(shuffle_partitions(rows.sparkSession), int(signatures / _SIGNATURES_PER_TASK))
+    tasks = max(shuffle_partitions(texts.sparkSession), int(signatures / _SIGNATURES_PER_TASK))
     texts = texts.repartition(tasks, "label", "block")
     short, long = texts.where(f"size <= {_SHORT + _EDITS}"), texts.where(f"size > {_SHORT}")
 
-    def signed(side: str, deletions: int) -> DataFrame:
-        found = _remainders(short, deletions).union(_masks(short)).union(_pieces(long))
-        return found.repartition(tasks, "signature").alias(side)
+    def signed(deletions: int) -> DataFrame:
+        return _remainders(short, deletions).union(_masks(short)).union(_pieces(long))
 
-    probe, index = F.struct("probe.label", "probe.text"), F.struct("index.label", "index.text")
+    # The texts with a very common signature are split into parts, and each part gets all probes.
+    hot, hot_parts = find_hot_keys(signed(deletions=1), "signature")
+    parts = F.when(F.col("signature").isin(hot), hot_parts).otherwise(1)
+    index = signed(deletions=1).withColumn("part", F.pmod(F.hash("text"), parts))
+    probes = signed(deletions=2).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    keys, both = ["signature", "part"], ("probe.text", "index.text")
     return (
-        signed("probe", deletions=2)
-        .join(signed("index", deletions=1).hint("shuffle_hash"), "signature")
-        .where("probe.label != index.label")
-        .select(F.least(probe, index).alias("a"), F.greatest(probe, index).alias("b"))
-        .distinct()
-        .select("a.label", "b.label", F.levenshtein("a.text", "b.text", _EDITS))
-        .toDF("label_a", "label_b", "distance")
+        probes.repartition(tasks, *keys)
+        .alias("probe")
+        .join(index.repartition(tasks, *keys).alias("index").hint("shuffle_hash"), keys)
+        .where("probe.text != index.text AND probe.block = index.block")
+        .select("probe.block", F.least(*both), F.greatest(*both), F.levenshtein(*both, _EDITS))
+        .toDF("block", "text_a", "text_b", "distance")
         .where("distance >= 0")
+        .distinct()
     )
 
 
+def _entry(text: str) -> Column:
+    """One key for a text within its block."""
+    return F.to_json(F.array(F.col("block").cast("string"), text))
+
+
 def _signature(texts: DataFrame, *parts: Column | str) -> DataFrame:
     return texts.select("label", "text", F.xxhash64("block", *parts).alias("signature"))
 

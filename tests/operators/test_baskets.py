@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from orderlake.operators import baskets as basket_operators
 from orderlake.operators.baskets import frequent_sets, pair_occurrences
 from tests.rows import frame
 
@@ -43,3 +44,19 @@ def test_frequent_sets_of_every_size_are_found(spark, block_size):
     expected = frequent_by_hand(3, range(2, len(ITEMS) + 1))
     assert max(map(len, expected)) > 3
     assert sorted((tuple(row["items"]), row.baskets) for row in found) == sorted(expected.items())
+
+
+def test_a_huge_basket_does_not_extend_every_pair_by_every_other(spark, monkeypatch):
+    candidates = []
+
+    def counting(*args):
+        pairs = pair_occurrences(*args)
+        candidates.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(basket_operators, "pair_occurrences", counting)
+    others = [f"item {number}" for number in range(200)]
+    # Sales of single items make the stem the rarest, so that all 200 frequent pairs start with it.
+    baskets = [["stem", *others], *[["stem", item] for item in others] * 2, *zip(others * 400)]
+    assert frequent_sets(items_of(spark, baskets), min_baskets=3).count() == 200
+    assert candidates == [600, 0]

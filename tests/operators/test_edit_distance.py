@@ -3,7 +3,8 @@ from itertools import combinations
 
 import pytest
 
-from orderlake.operators.edit_distance import pairs_within_two_edits
+from orderlake.operators import edit_distance as similarity
+from orderlake.operators.edit_distance import close_texts, pairs_within_two_edits
 from tests.brute_force import edit_distance
 from tests.comparing import values
 from tests.rows import frame
@@ -43,3 +44,22 @@ def test_two_edits_are_found_wherever_they_fall(spark):
     texts = frame(spark, "label string, text string, block string", rows)
     found = pairs_within_two_edits(texts, "label", "text", "block")
     assert values(found, "label_b") == sorted(variants)
+
+
+def test_many_labels_of_one_text_are_searched_for_once(spark, monkeypatch, either_join):
+    searched = []
+
+    def counting(texts):
+        searched.append(texts.count())
+        return close_texts(texts)
+
+    monkeypatch.setattr(similarity, "close_texts", counting)
+    rows = [(f"{number:03}", "annabel", "x") for number in range(400)] + [("z", "anabel", "x")]
+    texts = frame(spark, "label string, text string, block string", rows)
+    found = pairs_within_two_edits(texts, "label", "text", "block")
+    assert values(found.groupBy("distance").count()) == [(0, 79_800), (1, 400)] and searched == [2]
+
+
+def test_a_signature_that_all_texts_share_loses_no_pair(spark):
+    texts = frame(spark, "text string, block int", [(chr(0x4E00 + n), 0) for n in range(600)])
+    assert close_texts(texts).count() == 600 * 599 // 2
