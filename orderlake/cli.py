@@ -14,6 +14,7 @@ from orderlake.operators.facts import bind_all_versions, bind_single_version
 from orderlake.plans import maintenance
 from orderlake.plans.audits import run_audits
 from orderlake.plans.gold import MART_NAMES, run_gold
+from orderlake.plans.repairs import rebind_facts, repair_facts
 from orderlake.plans.runs import extend_warehouse, refresh_warehouse
 from orderlake.plans.warehouse import Warehouse
 from orderlake.queries import cleansing, dimensions, facts, marts, models, quality
@@ -39,13 +40,18 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild every table from exports that hold all orders."""
     bind = bind_single_version if args.single_version else bind_all_versions
-    refresh_warehouse(spark, args.drop, args.archive, args.warehouse, bind=bind, marts=args.marts)
+    folders = (args.drop, args.archive, args.warehouse)
+    refresh_warehouse(spark, *folders, run_date=args.run_date, bind=bind, **_run_options(args))
 
 
 def extend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add exports that hold new orders to the tables, as one more load."""
     folders = (args.drop, args.archive, args.warehouse)
-    extend_warehouse(spark, *folders, any_layout=args.any_layout, marts=args.marts)
+    extend_warehouse(spark, *folders, **_run_options(args))
+
+
+def _run_options(args: argparse.Namespace) -> dict:
+    return {"any_layout": args.any_layout, "marts": args.marts, "log_files": args.log_files}
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,20 +67,25 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge small files in bronze and the star, and print the folders that are safe to remove."""
     warehouse = Warehouse(spark, args.warehouse)
-    tables = [warehouse.bronze, *warehouse.growing_tables]
-    retention = datetime.timedelta(days=args.retention_days)
-    for table, expired in maintenance.maintain(tables, retention).items():
-        for item in expired:
-            if not item.removed:
-                print(f"{table.data_path}/{item.folder.path}")
+    maintenance.maintain([warehouse.bronze, *warehouse.growing_tables])
+    for table in (warehouse.bronze, *warehouse.star.values(), *warehouse.marts().values()):
+        if table.store.exists(table.replaced_path):
+            print(table.replaced_path)
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove repeated facts, move misplaced ones and, given their names, fill null keys."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.names:
+        rebind_facts(warehouse, spark.read.parquet(args.names))
+    repair_facts(warehouse.fact_sales)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy a table's current rows to a new folder, for tools that read plain files."""
+    """Copy a table to a new folder, in any format that Spark writes."""
     table = Table(spark, args.table)
-    state = table.snapshot()
-    writer = table.read(state).write.option("header", True)
-    writer.save(args.output, args.format, partitionBy=state.partition_by)
+    writer = table.read().write.option("header", True)
+    writer.save(args.output, args.format, partitionBy=table.partition_column())
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,20 +114,27 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument(
         "--single-version", action="store_true", help="one fact per line, even on change days"
     )
-    extending = command(extend, "drop", "archive", "warehouse")
-    extending.add_argument(
-        "--any-layout", action="store_true", help="also load files with other columns, by name"
+    refreshing.add_argument(
+        "--run-date",
+        type=datetime.date.fromisoformat,
+        help="the partition of files without an order date column; default: today",
     )
+    extending = command(extend, "drop", "archive", "warehouse")
+    for options in (refreshing, extending):
+        options.add_argument(
+            "--any-layout", action="store_true", help="also load files with other columns, by name"
+        )
+        options.add_argument(
+            "--log-files", action="store_true", help="record every file in the table file_log"
+        )
     for options in (refreshing, extending, command(publish, "warehouse")):
         options.add_argument(
             "--marts", nargs="+", default=(), choices=MART_NAMES, metavar="MART", help="%(choices)s"
         )
     command(audit, "warehouse")
-    command(maintain, "warehouse").add_argument(
-        "--retention-days",
-        type=float,
-        default=maintenance.RETENTION.days,
-        help="how long superseded data stays readable; default: %(default)s",
+    command(maintain, "warehouse")
+    command(repair, "warehouse").add_argument(
+        "--names", help="Parquet rows of order_no, customer_name and product_name"
     )
     command(export, "table", "output").add_argument(
         "--format", default="parquet", help="any that Spark can write; default: %(default)s"

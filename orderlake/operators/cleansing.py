@@ -71,15 +71,18 @@ ORDER_RULES = Rules(
 
 
 def standardize_columns(rows: DataFrame) -> DataFrame:
-    """Give every column its warehouse name. Of names that collide, later ones are numbered."""
+    """Give every column its warehouse name. Of names that collide, later ones are numbered.
+
+    So is an export's own column whose name would pass for a detail of the delivery.
+    """
     names: list[str] = []
     for raw_name in rows.columns:
         name, number = warehouse_name(raw_name), 1
-        while name in names:
+        while name in names or (name in DELIVERY_COLUMNS and name != raw_name):
             number += 1
             name = f"{warehouse_name(raw_name)}_{number}"
         if number > 1:
-            log.warning("Column %r collides with an earlier one and becomes %s", raw_name, name)
+            log.warning("Column %r collides with another and becomes %s", raw_name, name)
         names.append(name)
     return rows.toDF(*names)
 

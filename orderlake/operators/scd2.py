@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import hash_key
-from orderlake.operators.grouping import smallest_per_group
+from orderlake.operators.grouping import smallest_per_group, union_all
 from orderlake.operators.joins import lookup_join
 from orderlake.schema import Dimension
 
@@ -64,6 +64,12 @@ def _without_open_version(rows: DataFrame, stored: DataFrame, dimension: Dimensi
     return rows.join(open_keys, dimension.key, "anti")
 
 
+def effective_versions(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:
+    """The incoming rows that a merge would add; all others would change nothing."""
+    changes = _with_changes(stored.where(is_open()), incoming, dimension)
+    return changes.where("action != 'unchanged'").select(incoming.columns)
+
+
 def merge_versions(
     stored: DataFrame, incoming: DataFrame, dimension: Dimension, *, nulls_differ: bool = False
 ) -> DataFrame:
@@ -79,10 +85,9 @@ def merge_versions(
     version, successor = F.struct(*stored.columns), F.col("successor")
     closed = version.withField("valid_until", successor["valid_from"])
     outcome = F.when(successor.isNull(), F.array(version)).otherwise(F.array(closed, successor))
-    continued = _with_successors(stored, incoming, dimension, "left", nulls_differ)
-    return continued.select(F.inline(outcome)).unionByName(
-        _without_open_version(incoming, stored, dimension)
-    )
+    continued = _with_successors(stored.where(is_open()), incoming, dimension, "left", nulls_differ)
+    started = _without_open_version(incoming, stored, dimension)
+    return union_all([stored.where(~is_open()), continued.select(F.inline(outcome)), started])
 
 
 def replay_loads(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:
@@ -133,7 +138,14 @@ def replay_loads(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -
 
 
 def classify_changes(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:
-    """What a merge would do with each incoming row: new, reopened, changed or unchanged.
+    """What a merge would do with each incoming row: new, reopened, changed or unchanged."""
+    changes = _with_changes(stored, incoming, dimension)
+    change_date = F.col("valid_from").alias("change_date")
+    return changes.select(dimension.key, dimension.name, change_date, "action", "changed_columns")
+
+
+def _with_changes(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:
+    """The incoming rows with their action and changed_columns.
 
     An incoming value differs from some open version exactly if it differs from the smallest or
     the largest of their values, so each key's stored rows are reduced to one before the join.
@@ -156,13 +168,8 @@ def classify_changes(stored: DataFrame, incoming: DataFrame, dimension: Dimensio
         .when(changed_columns != "", "changed")
         .otherwise("unchanged")
     )
-    return incoming.join(members, dimension.key, "left").select(
-        dimension.key,
-        dimension.name,
-        F.col("valid_from").alias("change_date"),
-        action.alias("action"),
-        changed_columns.alias("changed_columns"),
-    )
+    compared = incoming.join(members, dimension.key, "left")
+    return compared.withColumns({"action": action, "changed_columns": changed_columns})
 
 
 def stage_changes(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:

@@ -1,7 +1,8 @@
 """The bronze stage: delivered CSV files become a table of text, and are then archived.
 
-The table remembers the files of its last write. If a run stops before it has archived them all,
-the next one only archives the rest, so no row is added twice or lost to a second overwrite.
+The table remembers the files of a write until they are all archived. If a run stops before that,
+the next one only archives the rest, so no row is added twice or lost to a second overwrite. Apart
+from that, every delivery is read, even one that is just like an earlier one.
 """
 
 from __future__ import annotations
@@ -17,20 +18,23 @@ from pyspark.sql import functions as F
 from orderlake.functions.parsing import parse_day_first_date, parse_year_first_date
 from orderlake.operators.grouping import union_all
 from orderlake.operators.metrics import observed
+from orderlake.plans.file_log import logging_files
 from orderlake.schema import DELIVERY_COLUMNS, EXPORT_HEADER
 from orderlake.sources.drop_folder import (
     Export,
-    archive_exports,
+    archive_files,
     list_exports,
     read_layouts,
     text_schema,
 )
-from orderlake.sources.table import Table, no_rows
+from orderlake.sources.table import Table, clustered, no_rows
 
 log = logging.getLogger(__name__)
 
 ORDER_DATE = "Order Date"
 
+_UNARCHIVED = "unarchived_files"
+
 
 def pick_up(spark: SparkSession, drop_folder: str, *, any_layout: bool = False) -> list[Export]:
     """The files to load: those with the standard header or, with ``any_layout``, with any header.
@@ -75,51 +79,77 @@ def read_exports(
 
 
 def _not_yet_loaded(bronze: Table, exports: Sequence[Export]) -> list[Export]:
-    loaded = set(bronze.snapshot().progress.get("files", ()))
+    loaded = set(bronze.progress().get(_UNARCHIVED, ()))
     return [export for export in exports if export.identity not in loaded]
 
 
 def _loaded(exports: Sequence[Export]) -> dict[str, list[str]]:
-    return {"files": [export.identity for export in exports]}
+    return {_UNARCHIVED: [export.identity for export in exports]}
 
 
-def _write_and_report(rows: DataFrame, files: int, write: Callable[[DataFrame], Table]) -> int:
+def _write_and_report(
+    rows: DataFrame, exports: Sequence[Export], write: Callable[[DataFrame], Table]
+) -> int:
+    for export in exports:
+        log.info("Reading %s", export.file.path)
     written = Observation()
     write(rows.observe(written, F.count("*").alias("rows")))
     count = observed(written, "rows")
     columns = [name for name in rows.columns if name not in DELIVERY_COLUMNS]
-    log.info("Bronze: %d files, %d rows, %d columns", files, count, len(columns))
+    log.info("Bronze: %d files, %d rows, %d columns", len(exports), count, len(columns))
     log.info("Bronze columns: %s", ", ".join(columns))
     return count
 
 
-def load_exports(bronze: Table, exports: Sequence[Export], *, replace_all: bool = False) -> int:
-    """Write standard exports under their header's names, and return the number of rows.
+def load_exports(
+    bronze: Table,
+    exports: Sequence[Export],
+    *,
+    replace_all: bool = False,
+    run_date: datetime.date | None = None,
+) -> int:
+    """Write all these exports under their headers' names, and return the number of rows.
 
     They replace the processing_date partitions in which they occur, or with ``replace_all`` the
-    whole table.
+    whole table. Nothing is written if they are only what a stopped run left to archive.
     """
-    fresh = _not_yet_loaded(bronze, exports)
-    if not fresh:
+    if not _not_yet_loaded(bronze, exports):
         return 0
-    rows = with_processing_date(read_exports(bronze.spark, fresh).drop("file_name"))
+    standard = no_rows(bronze.spark, text_schema(EXPORT_HEADER))
+    layouts = [standard, *read_layouts(bronze.spark, exports)]
+    rows = union_all(with_processing_date(layout, run_date) for layout in layouts)
+    # Any file may hold any day, so without a shuffle each task would write a file for every day.
+    rows = clustered(rows.drop("file_name"), "processing_date")
     replace = bronze.recreate if replace_all else bronze.replace_partitions
     write = partial(replace, partition_by="processing_date", progress=_loaded(exports))
-    return _write_and_report(rows, len(fresh), write)
+    return _write_and_report(rows, exports, write)
 
 
-def run_bronze(bronze: Table, drop_folder: str, archive_folder: str) -> int | None:
+def archive_loaded(bronze: Table, exports: Sequence[Export], archive_folder: str) -> None:
+    """Archive exports whose rows are in bronze. After that, a file like them is a new one."""
+    archive_files(bronze.spark, [export.file for export in exports], archive_folder)
+    if bronze.progress().get(_UNARCHIVED):
+        bronze.record(_loaded([]))
+
+
+def run_bronze(
+    bronze: Table, drop_folder: str, archive_folder: str, *, file_log: Table | None = None
+) -> int | None:
     """Load and archive the drop folder's standard exports. Returns their rows; None if skipped."""
-    exports = pick_up(bronze.spark, drop_folder)
-    if not exports:
-        return None
-    count = load_exports(bronze, exports)
-    archive_exports(bronze.spark, exports, archive_folder)
-    return count
+    with logging_files(file_log, bronze, drop_folder, archive_folder) as note_accepted:
+        exports = note_accepted(pick_up(bronze.spark, drop_folder))
+        count = load_exports(bronze, exports)
+        archive_loaded(bronze, exports, archive_folder)
+    return count if exports else None
 
 
 def append_bronze(
-    bronze: Table, drop_folder: str, archive_folder: str, *, any_layout: bool = False
+    bronze: Table,
+    drop_folder: str,
+    archive_folder: str,
+    *,
+    any_layout: bool = False,
+    file_log: Table | None = None,
 ) -> int:
     """Add new files to a bronze table partitioned by order_month, as one more load.
 
@@ -127,16 +157,17 @@ def append_bronze(
     in their own file's header and the table widens to hold every column of any file. Returns the
     number of rows added.
     """
-    spark, state = bronze.spark, bronze.snapshot()
-    exports = pick_up(spark, drop_folder, any_layout=any_layout)
-    count = 0
-    if fresh := _not_yet_loaded(bronze, exports):
-        load_id = state.progress.get("load_id", 0) + 1
-        rows = as_load(read_exports(spark, fresh, state.columns), load_id)
-        progress = _loaded(exports) | {"load_id": load_id}
-        write = partial(bronze.append, partition_by="order_month", widen=True, progress=progress)
-        count = _write_and_report(rows, len(fresh), write)
-    archive_exports(spark, exports, archive_folder)
+    spark, count = bronze.spark, 0
+    with logging_files(file_log, bronze, drop_folder, archive_folder) as note_accepted:
+        exports = note_accepted(pick_up(spark, drop_folder, any_layout=any_layout))
+        if fresh := _not_yet_loaded(bronze, exports):
+            load_id = bronze.progress().get("load_id", 0) + 1
+            known_columns = bronze.read().columns if any_layout and bronze.exists() else ()
+            rows = as_load(read_exports(spark, fresh, known_columns), load_id)
+            progress = _loaded(exports) | {"load_id": load_id}
+            write = partial(bronze.append, partition_by="order_month", widen=True)
+            count = _write_and_report(rows, fresh, partial(write, progress=progress))
+        archive_loaded(bronze, exports, archive_folder)
     return count
 
 

@@ -32,7 +32,7 @@ def upsert_facts(table: Table, bronze: DataFrame) -> set[datetime.date | None]:
             partial(stage, _replaced_numbers(stored, lines)),
         )
         is_outdated = F.col("received_at") < F.col("latest")
-        facts = bind_by_name(lookup_join(lines, resent, "order_no", is_outdated, "anti"))
+        facts = stage(bind_by_name(lookup_join(lines, resent, "order_no", is_outdated, "anti")))
 
         months = replaced.select("processing_date").union(facts.select("processing_date"))
         touched = {row.processing_date for row in months.distinct().collect()}

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.scd2 import flag_late_lines, incoming_versions, merge_versions
+from orderlake.operators.scd2 import (
+    effective_versions,
+    flag_late_lines,
+    incoming_versions,
+    merge_versions,
+)
 from orderlake.schema import Dimension
 from orderlake.sources.scratch import staging
 from orderlake.sources.table import Progress, Table
@@ -16,31 +21,46 @@ def merge_into(
 ) -> Table:
     """Merge incoming versions into a dimension table, or create it from them.
 
-    Closings and additions become visible together. Columns that the table lacks are added.
+    Closings and additions become visible together. Columns that the table lacks are added. A merge
+    that changes nothing writes no data file.
     """
-    versions = merge_versions(table.read(), incoming, dimension) if table.exists() else incoming
-    return table.overwrite(versions.hint("rebalance", dimension.key), widen=True, progress=progress)
+    if not table.exists():
+        return table.overwrite(incoming.hint("rebalance", dimension.key), progress=progress)
+    stored = table.read()
+    with staging(table.spark, "changes") as stage:
+        changes = stage(effective_versions(stored, incoming, dimension))
+        if set(changes.columns) <= set(stored.columns) and changes.isEmpty():
+            return table.record(progress) if progress else table
+        versions = merge_versions(stored, changes, dimension).hint("rebalance", dimension.key)
+        return table.overwrite(versions, widen=True, progress=progress)
 
 
 def merge_load_into(table: Table, incoming: DataFrame, dimension: Dimension, load_id: int) -> None:
     """Merge the incoming versions with this load_id, unless the table holds it or a later load."""
-    merged = table.snapshot().progress.get("load_id")
+    merged = table.progress().get("load_id")
     if merged is None or merged < load_id:
         of_load = incoming.where(F.col("load_id") == load_id).drop("load_id")
         merge_into(table, of_load, dimension, {"load_id": load_id})
 
 
-def merge_holding_late(table: Table, held: Table, lines: DataFrame, dimension: Dimension) -> Table:
+def merge_holding_late(
+    table: Table, held: Table, lines: DataFrame, dimension: Dimension, batch_id: int
+) -> Table:
     """Merge clean lines, but append to ``held`` those that would end a version before it began.
 
-    ``held`` records which state of the dimension it last took lines for, so a run that stopped
-    between the two writes holds no line twice when it is repeated.
+    Batches come by ascending ``batch_id``. Both tables record the last one they took, so a batch
+    that is repeated, after a stop or after it has finished, holds no line twice.
     """
-    state = table.snapshot()
-    with staging(table.spark, "late-lines") as stage:
-        flagged = stage(flag_late_lines(lines, table.read(state), dimension))
-        if held.snapshot().progress.get(table.path) != state.number:
-            late = flagged.where("is_late").drop("is_late")
-            held.append(late, progress={table.path: state.number})
-        on_time = flagged.where("NOT is_late")
-        return merge_into(table, incoming_versions(on_time, dimension), dimension)
+    name = f"{dimension.label}_batch_id"
+
+    def has_taken(target: Table) -> bool:
+        return target.progress().get(name, batch_id - 1) >= batch_id
+
+    if has_taken(table):
+        return table
+    with staging(table.spark, "clean-lines") as stage:
+        flagged = flag_late_lines(stage(lines), table.read(), dimension)
+        if not has_taken(held):
+            held.append(flagged.where("is_late").drop("is_late"), progress={name: batch_id})
+        on_time = incoming_versions(flagged.where("NOT is_late"), dimension)
+        return merge_into(table, on_time, dimension, {name: batch_id})

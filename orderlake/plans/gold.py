@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from orderlake.models.lapse import score_lapse
 from orderlake.models.recommendations import recommend_products
 from orderlake.models.segments import segment_customers
 from orderlake.plans.warehouse import Warehouse
-from orderlake.sources.table import Folder, Table
+from orderlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -58,16 +58,18 @@ def refresh_changed_partitions(
 ) -> set[datetime.date | None]:
     """Rebuild the mart's partitions whose facts changed since its last refresh, and return them.
 
-    The mart records the data folders it was built from. These never change once written, so
-    comparing names finds the changed partitions without reading a fact.
+    The mart records a digest of the file names in each fact partition. Every write makes new names,
+    so comparing digests finds the changed partitions without reading a fact.
     """
-    state = facts.snapshot()
-    built_from = {Folder(*each) for each in mart.snapshot().progress.get("built_from", ())}
-    changed = {folder.partition for folder in built_from ^ set(state.folders)}
-    if changed or not mart.exists():
-        rows = build(facts.read(state.narrowed_to(changed)))
-        progress = {"built_from": [astuple(folder) for folder in state.folders]}
-        mart.replace_partitions(rows, state.partition_by, including=changed, progress=progress)
+    current = {
+        str(partition or ""): hashlib.md5(" ".join(f.name for f in files).encode()).hexdigest()
+        for partition, files in facts.files().items()
+    }
+    differing = current.items() ^ mart.progress().get("built_from", {}).items()
+    changed = {datetime.date.fromisoformat(name) if name else None for name, _ in differing}
+    if changed:
+        rows, progress = build(facts.read_partitions(changed)), {"built_from": current}
+        mart.replace_partitions(rows, "processing_date", including=changed, progress=progress)
     return changed
 
 

@@ -39,7 +39,7 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
     if "order_month" not in bronze.columns:
         order_date = parse_day_first_date("order_date")
         bronze = bronze.withColumn("order_month", F.trunc(order_date, "month"))
-    finished = warehouse.fact_sales.snapshot().progress.get("load_id")
+    finished = warehouse.fact_sales.progress().get("load_id")
     pending = bronze if finished is None else bronze.where(F.col("load_id") > finished)
     months_of_load = _months_by_load(pending)
     if not months_of_load:
@@ -63,7 +63,7 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
             ]
             together(spark, *merges)
             months = [month for month, last in last_load_of.items() if last == load_id]
-            _rebuild_months(warehouse, lines.where(in_partitions("order_month", months)), load_id)
+            _rebuild_months(warehouse, lines, months, load_id)
             log.info("Load %d applied; %d months rebuilt", load_id, len(months))
     return list(months_of_load)
 
@@ -88,8 +88,18 @@ def _add_dates(dim_date: Table, lines: DataFrame) -> None:
     dim_date.overwrite(date_dimension(days))
 
 
-def _rebuild_months(warehouse: Warehouse, lines: DataFrame, load_id: int) -> None:
-    customers, products = warehouse.dim_customers.read(), warehouse.dim_products.read()
-    facts = bind_single_version(lines, customers, products)
-    progress = {"load_id": load_id}
-    warehouse.fact_sales.replace_partitions(facts, "processing_date", progress=progress)
+def _rebuild_months(
+    warehouse: Warehouse, lines: DataFrame, months: list[datetime.date], load_id: int
+) -> None:
+    """Bind the lines of these months, to the versions of only those members that they name."""
+    table, progress = warehouse.fact_sales, {"load_id": load_id}
+    if not months and table.exists():
+        table.record(progress)
+        return
+    lines = lines.where(in_partitions("order_month", months))
+    versions = [
+        stored.read().join(lines.select(dimension.name).distinct(), dimension.name, "semi")
+        for dimension, stored in warehouse.versioned_dimensions.items()
+    ]
+    facts = bind_single_version(lines, *versions)
+    table.replace_partitions(facts, "processing_date", progress=progress)

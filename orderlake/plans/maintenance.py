@@ -1,14 +1,11 @@
-"""Table upkeep: merge small files, and clear out data that no recent state of a table uses."""
+"""Table upkeep: merge small files."""
 
 from __future__ import annotations
 
-import datetime
 import logging
 import math
-import time
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
@@ -17,52 +14,46 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.names import quoted
 from orderlake.plans.concurrency import together
-from orderlake.sources.table import Folder, Table, per_partition
+from orderlake.sources.table import Partition, Table, per_partition
 
 log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 16 * 2**20
 TARGET_FILE_BYTES = 128 * 2**20
-RETENTION = datetime.timedelta(days=7)
 
 
-def files_by_partition(table: Table) -> Counter[datetime.date | None]:
+def files_by_partition(table: Table) -> Counter[Partition]:
     """The number of data files in each partition; under None for an unpartitioned table."""
-    files = Counter()
-    for folder in table.snapshot().folders:
-        files[folder.partition] += folder.files
-    return files
+    return Counter({partition: len(files) for partition, files in table.files().items()})
 
 
 def compact(
     table: Table, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES
 ) -> None:
-    """Merge each partition's small files into as few as hold ``target_bytes`` each.
+    """Rewrite each partition of mostly small files as few files of about ``target_bytes`` each.
 
-    Rows, schema and partitioning don't change, and folders of large files aren't read. The merged
-    files take over in one step, so a stop midway leaves the table as it was.
+    Rows, schema and partitioning don't change, and other partitions aren't read. A stop midway
+    leaves the table whole.
     """
-    base = table.snapshot()
-    small = defaultdict(list)
-    for folder in base.folders:
-        if folder.size < folder.files * small_bytes:
-            small[folder.partition].append(folder)
-
-    rewritten, files_wanted = [], {}
-    for partition, folders in small.items():
-        files = math.ceil(sum(folder.size for folder in folders) / target_bytes)
-        if files < sum(folder.files for folder in folders):
-            rewritten += folders
-            files_wanted[partition] = files
-    if rewritten:
-        rows = table.read(replace(base, folders=tuple(rewritten)))
-        rows = _task_per_file(rows, base.partition_by, files_wanted)
-        table.replace_folders(base, rewritten, rows)
-        log.info("Compacted %d files of %s", sum(folder.files for folder in rewritten), table.path)
+    files, wanted = table.files(), {}
+    for partition, own in files.items():
+        needed = math.ceil(sum(file.size for file in own) / target_bytes)
+        small = sum(file.size < small_bytes for file in own)
+        if needed < len(own) < 2 * small:
+            wanted[partition] = needed
+    if not wanted:
+        return
+    as_arranged = Table(table.spark, table.path, rebalance=False)
+    if column := table.partition_column():
+        rows = _task_per_file(table.read_partitions(wanted), column, wanted)
+        as_arranged.replace_partitions(rows, column)
+    else:
+        as_arranged.overwrite(_task_per_file(table.read(), None, wanted))
+    log.info("Compacted %d files of %s", sum(len(files[each]) for each in wanted), table.path)
 
 
 def _task_per_file(
-    rows: DataFrame, partition_by: str | None, files: Mapping[datetime.date | None, int]
+    rows: DataFrame, partition_by: str | None, files: Mapping[Partition, int]
 ) -> DataFrame:
     """Give each partition as many tasks of its own as it is to have files."""
     first_task = dict(zip(files, accumulate(files.values(), initial=0)))
@@ -73,57 +64,6 @@ def _task_per_file(
     return rows.repartitionById(sum(files.values()), task.cast("int"))
 
 
-@dataclass(frozen=True)
-class ExpiredFolder:
-    """Data that the table no longer needs."""
-
-    folder: Folder
-    removed: bool
-
-
-def clean_up(
-    table: Table, retention: datetime.timedelta = RETENTION, now: float | None = None
-) -> list[ExpiredFolder]:
-    """Find the data that was superseded, or left by a failed write, longer ago than ``retention``.
-
-    A reader that started within the retention period still finds all its files. Expired folders
-    that this very run wrote, as a long-lived stream does, are removed. A run never deletes what
-    another one wrote: those folders are returned with ``removed`` false, for whoever owns the
-    storage to remove.
-    """
-    cutoff = (time.time() if now is None else now) - retention.total_seconds()
-    snapshots, in_use = 0, set()
-    for snapshot in table.history():
-        snapshots += 1
-        in_use.update(folder.path for folder in snapshot.folders)
-        if snapshot.published <= cutoff:
-            break
-    if not snapshots:
-        return []
-
-    old = []
-    for write in table.store.entries(table.data_path):
-        if write.is_folder and write.modified <= cutoff:
-            content = table.store.entries(write.path)
-            partitions = [f"{write.name}/{item.name}" for item in content if item.is_folder]
-            old += partitions or ([write.name] if content else [])
-    unused = [path for path in old if path not in in_use]
-    own = table.own_folders.intersection(unused)
-    expired = [
-        ExpiredFolder(Folder(path, *table.store.usage(f"{table.data_path}/{path}")), path in own)
-        for path in unused
-    ]
-    for path in own:
-        table.store.remove(f"{table.data_path}/{path}")
-    table.own_folders -= own
-    if len(own) < len(unused):
-        log.info("%d folders of %s are ready for removal", len(unused) - len(own), table.path)
-    return expired
-
-
-def maintain(
-    tables: Sequence[Table], retention: datetime.timedelta = RETENTION
-) -> dict[Table, list[ExpiredFolder]]:
-    """Compact one or more tables side by side, then clean them up."""
+def maintain(tables: Sequence[Table]) -> None:
+    """Compact one or more tables side by side."""
     together(tables[0].spark, *(partial(compact, table) for table in tables))
-    return {table: clean_up(table, retention) for table in tables}

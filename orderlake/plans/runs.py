@@ -6,18 +6,19 @@ and running again with the same folders finishes the work.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from orderlake.operators.facts import bind_all_versions
-from orderlake.plans.bronze import append_bronze, load_exports, pick_up
+from orderlake.plans.bronze import append_bronze, archive_loaded, load_exports, pick_up
+from orderlake.plans.file_log import logging_files
 from orderlake.plans.gold import run_gold
 from orderlake.plans.loads import apply_loads
 from orderlake.plans.maintenance import maintain
 from orderlake.plans.silver import Binding, has_input, read_bronze, run_silver
 from orderlake.plans.warehouse import Warehouse
-from orderlake.sources.drop_folder import archive_exports
 
 
 def refresh_warehouse(
@@ -26,23 +27,30 @@ def refresh_warehouse(
     archive_folder: str,
     warehouse_folder: str,
     *,
+    any_layout: bool = False,
+    run_date: datetime.date | None = None,
     bind: Binding = bind_all_versions,
     marts: Sequence[str] = (),
+    log_files: bool = False,
 ) -> Warehouse:
     """For exports that each time hold all orders: new files replace every table.
 
     Without new files the tables are kept and silver runs again on the same bronze, which changes
-    nothing unless the run before was stopped.
+    nothing unless the run before was stopped. With ``any_layout``, each file is read under its own
+    header, and one without an order date column goes to the partition of ``run_date``, by default
+    today. ``log_files`` adds the run to the warehouse's file log.
     """
     warehouse = Warehouse(spark, warehouse_folder)
-    exports = pick_up(spark, drop_folder)
-    if exports:
-        load_exports(warehouse.bronze, exports, replace_all=True)
-        # Retiring comes before archiving: while the files wait, a restart still knows to refresh.
-        for table in (warehouse.star | warehouse.marts()).values():
-            table.retire()
-        archive_exports(spark, exports, archive_folder)
-    run_silver(read_bronze(warehouse.bronze), warehouse, bind)
+    bronze, file_log = warehouse.bronze, warehouse.file_log if log_files else None
+    with logging_files(file_log, bronze, drop_folder, archive_folder) as note_accepted:
+        exports = note_accepted(pick_up(spark, drop_folder, any_layout=any_layout))
+        if exports:
+            load_exports(bronze, exports, replace_all=True, run_date=run_date)
+            # Retiring comes before archiving: while the files wait, a restart knows to refresh.
+            for table in (warehouse.star | warehouse.marts()).values():
+                table.retire()
+        archive_loaded(bronze, exports, archive_folder)
+    run_silver(read_bronze(bronze), warehouse, bind)
     run_gold(warehouse, marts)
     return warehouse
 
@@ -55,10 +63,12 @@ def extend_warehouse(
     *,
     any_layout: bool = False,
     marts: Sequence[str] = (),
+    log_files: bool = False,
 ) -> Warehouse:
     """For exports that hold only new orders: new files are added to the tables as one load."""
     warehouse = Warehouse(spark, warehouse_folder)
-    append_bronze(warehouse.bronze, drop_folder, archive_folder, any_layout=any_layout)
+    folders, file_log = (drop_folder, archive_folder), warehouse.file_log if log_files else None
+    append_bronze(warehouse.bronze, *folders, any_layout=any_layout, file_log=file_log)
     bronze = read_bronze(warehouse.bronze)
     if has_input(bronze):
         apply_loads(bronze, warehouse)

@@ -84,4 +84,6 @@ def run_silver(
         facts = bind(lines, warehouse.dim_customers.read(), warehouse.dim_products.read())
         warehouse.fact_sales.replace_partitions(facts, "processing_date")
     maintain(warehouse.growing_tables)
+    for name, table in warehouse.star.items():
+        log.info("Silver: %s is the Parquet folder %s", name, table.path)
     return counts

@@ -15,8 +15,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        # An export covers a short period, so bronze is written as it is read, without a shuffle.
+        # New orders span few months, so they are appended as they are read, without a shuffle.
         self.bronze = Table(spark, f"{self.folder}/bronze", rebalance=False)
+        self.file_log = Table(spark, f"{self.folder}/file_log")
         self.dim_customers = Table(spark, f"{self.folder}/silver/dim_customers")
         self.dim_products = Table(spark, f"{self.folder}/silver/dim_products")
         self.dim_date = Table(spark, f"{self.folder}/silver/dim_date")
@@ -44,9 +45,9 @@ class Warehouse:
         return Table(self.spark, f"{self.folder}/gold/{name}")
 
     def marts(self) -> dict[str, Table]:
-        """The marts that were ever published."""
+        """The marts that are published."""
         entries = self.bronze.store.entries(f"{self.folder}/gold")
-        return {entry.name: self.mart(entry.name) for entry in entries}
+        return {entry.name: self.mart(entry.name) for entry in entries if entry.name[0] != "_"}
 
     def adopt_dimensions(self, customers: DataFrame, products: DataFrame) -> Warehouse:
         """Take over the history kept by another system, for later runs to merge into."""

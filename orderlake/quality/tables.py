@@ -8,8 +8,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import sum_money
 from orderlake.functions.names import quoted
 from orderlake.operators.grouping import labelled_union
+from orderlake.sources.scratch import materialize
 from orderlake.sources.table import Table, per_partition
 
 
@@ -56,7 +58,7 @@ def changes_made_by(run: Callable[[], object], tables: Mapping[str, Table]) -> D
     def states() -> list[DataFrame]:
         return [each.read() if each.exists() else each.spark.range(0) for each in tables.values()]
 
-    before = states()
+    before = [materialize(rows, "before") for rows in states()]
     run()
     return labelled_union("table_name", dict(zip(tables, map(count_changes, before, states()))))
 
@@ -77,15 +79,33 @@ def rows_by_year(tables: Mapping[str, Table]) -> DataFrame:
     )
 
 
+def rows_by_date(tables: Mapping[str, DataFrame], by_month: bool = False) -> DataFrame:
+    """Rows, and for facts revenue, by table and row_date: valid_from, date_key or the partition."""
+
+    def dated(rows: DataFrame) -> DataFrame:
+        day = next(n for n in ("valid_from", "date_key", "processing_date") if n in rows.columns)
+        has_revenue = day == "date_key" and "total" in rows.columns
+        return rows.select(
+            (F.trunc(day, "month") if by_month else F.col(day)).alias("row_date"),
+            (F.col("total") if has_revenue else F.lit(None).cast("double")).alias("total"),
+        )
+
+    return (
+        labelled_union("table_name", {name: dated(rows) for name, rows in tables.items()})
+        .groupBy("table_name", "row_date")
+        .agg(F.count("*").alias("row_count"), sum_money("total").alias("revenue"))
+    )
+
+
 def rows_by_partition(table: Table, **figures: Mapping[datetime.date | None, int]) -> DataFrame:
     """The row_count of each partition, beside figures such as its number of files.
 
     The partition is named in processing_date, which is null for an unpartitioned table.
     """
-    state = table.snapshot()
-    partition = F.col(state.partition_by) if state.partition_by else F.lit(None).cast("date")
+    column = table.partition_column()
+    partition = F.col(column) if column else F.lit(None).cast("date")
     return (
-        table.read(state)
+        table.read()
         .groupBy(partition.alias("processing_date"))
         .agg(F.count("*").alias("row_count"))
         .withColumns({name: per_partition("processing_date", n) for name, n in figures.items()})

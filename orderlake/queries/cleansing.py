@@ -22,7 +22,7 @@ from orderlake.plans.silver import has_input
 from orderlake.queries import shared_sql as sql
 from orderlake.schema import LINE_COLUMNS
 from orderlake.sources.drop_folder import text_schema
-from orderlake.sources.inputs import dealt_out, read_input, read_input_or_none, read_whole_orders
+from orderlake.sources.inputs import read_input, read_input_or_none
 from orderlake.sources.scratch import materialize, scratch_table
 from orderlake.sources.table import no_rows
 
@@ -32,7 +32,7 @@ def silver_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = read_input_or_none(spark, data_dir, "raw_orders")
     if not has_input(bronze):
         return clean_lines(no_rows(spark, text_schema(LINE_COLUMNS)))
-    cleansing = CountedCleansing(dealt_out(bronze))
+    cleansing = CountedCleansing(bronze)
     lines = materialize(cleansing.clean, "clean-lines")
     cleansing.report("Silver")
     return lines
@@ -51,7 +51,7 @@ TYPED_LINES_SQL = f"SELECT {sql.LINE} FROM ({sql.typed()})"
 
 def distinct_typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows without copies, whether or not they pass the checks."""
-    return typed_lines(read_whole_orders(spark, data_dir)).distinct()
+    return typed_lines(read_input(spark, data_dir, "raw_orders")).distinct()
 
 
 DISTINCT_TYPED_LINES_SQL = f"SELECT DISTINCT {sql.LINE} FROM ({sql.typed()})"

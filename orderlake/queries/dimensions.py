@@ -13,7 +13,7 @@ from orderlake.plans.dimensions import merge_holding_late, merge_into
 from orderlake.quality.tables import change_feed
 from orderlake.queries import shared_sql as sql
 from orderlake.schema import CUSTOMERS, PRODUCTS, Dimension
-from orderlake.sources.inputs import read_input, read_versions, read_whole_orders
+from orderlake.sources.inputs import read_input, read_versions
 from orderlake.sources.scratch import scratch_table
 from orderlake.sources.table import Table
 
@@ -96,10 +96,8 @@ MERGED_PRODUCTS_SQL = f"{sql.WITH_MERGED} SELECT * FROM products"
 
 def dim_customers_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the customer merge adds and removes, for keeping copies of it current."""
-    table = _working_copy(spark, data_dir, CUSTOMERS)
-    before = table.read()
-    merge_into(table, _incoming(spark, data_dir, CUSTOMERS), CUSTOMERS)
-    return change_feed(before, table.read())
+    before = read_versions(spark, data_dir, CUSTOMERS)
+    return change_feed(before, dim_customers_merge(spark, data_dir))
 
 
 CUSTOMER_CHANGE_FEED_SQL = f"""{sql.WITH_MERGED}
@@ -160,9 +158,9 @@ SELECT * EXCLUDE (valid_from, valid_until), valid_from AS change_date FROM (
 
 def dim_customers_merge_hold_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge raw_orders into the stored customers, setting late lines aside in a table."""
-    lines = clean_lines(read_whole_orders(spark, data_dir))
+    lines = clean_lines(read_input(spark, data_dir, "raw_orders"))
     table, held = _working_copy(spark, data_dir, CUSTOMERS), scratch_table(spark, "late_lines")
-    return merge_holding_late(table, held, lines, CUSTOMERS).read()
+    return merge_holding_late(table, held, lines, CUSTOMERS, batch_id=1).read()
 
 
 CUSTOMERS_MERGED_WITHOUT_LATE_SQL = f"""{sql.WITH_CLEAN}, on_time AS (

@@ -8,32 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import sum_amount
-from orderlake.operators.cleansing import clean_lines
+from orderlake.operators.cleansing import clean_lines, passing_lines
 from orderlake.operators.facts import (
     BINDING_COLUMNS,
     bind_all_versions,
     bind_single_version,
     binding_periods,
 )
-from orderlake.operators.point_in_time import join_all_versions, join_periods
+from orderlake.operators.history import repair_history, splice_history
+from orderlake.operators.point_in_time import join_all_versions, join_periods, winning_periods
 from orderlake.operators.scd2 import incoming_versions, merge_versions
 from orderlake.plans.concurrency import together
 from orderlake.plans.corrections import upsert_facts
 from orderlake.plans.loads import apply_loads
+from orderlake.plans.repairs import rebind_facts, repair_facts
 from orderlake.plans.silver import Binding, run_silver
 from orderlake.plans.warehouse import Warehouse
 from orderlake.quality.loads import reconcile_revenue
 from orderlake.quality.star import orphan_lines, version_fanout
+from orderlake.queries import dimensions
 from orderlake.queries import shared_sql as sql
 from orderlake.schema import CUSTOMERS, FACT_COLUMNS, LINE_COLUMNS, PRODUCTS, Dimension
 from orderlake.sources.drop_folder import text_schema
-from orderlake.sources.inputs import (
-    dealt_out,
-    read_input,
-    read_input_or_none,
-    read_versions,
-    read_whole_orders,
-)
+from orderlake.sources.inputs import read_input, read_input_or_none, read_versions
 from orderlake.sources.scratch import materialize, scratch_folder, scratch_table
 from orderlake.sources.table import Table, in_partitions, no_rows
 
@@ -57,13 +54,13 @@ def written_facts(warehouse: Warehouse, bind: Binding) -> DataFrame:
 
 
 def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(clean_lines(read_whole_orders(spark, data_dir)), "clean-lines")
+    return materialize(clean_lines(read_input(spark, data_dir, "raw_orders")), "clean-lines")
 
 
 def _lines_and_merged_dimensions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """What binding needs of the clean lines, and the customers and products after merging them."""
     members = [name for each in (CUSTOMERS, PRODUCTS) for name in (each.name, *each.attributes)]
-    lines = clean_lines(read_whole_orders(spark, data_dir))
+    lines = clean_lines(read_input(spark, data_dir, "raw_orders"))
     lines = lines.select("order_no", "order_date", "order_quantity", "total", *members)
     lines = materialize(lines, "clean-lines")
 
@@ -78,7 +75,7 @@ def _lines_and_merged_dimensions(spark: SparkSession, data_dir: str) -> list[Dat
 def silver_star_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run silver on raw_orders in an empty warehouse, and return the written facts."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    run_silver(dealt_out(read_input_or_none(spark, data_dir, "raw_orders")), warehouse)
+    run_silver(read_input_or_none(spark, data_dir, "raw_orders"), warehouse)
     return written_facts(warehouse, bind_all_versions).select(*FACT_COLUMNS)
 
 
@@ -88,7 +85,7 @@ FIRST_LOAD_FACTS_SQL = f"{sql.WITH_CLEAN}, {sql.FIRST_DIMENSIONS} {sql.facts_of_
 def silver_star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run silver on raw_orders over the stored dimensions, and return the written facts."""
     warehouse = stored_warehouse(spark, data_dir)
-    run_silver(dealt_out(read_input_or_none(spark, data_dir, "raw_orders")), warehouse)
+    run_silver(read_input_or_none(spark, data_dir, "raw_orders"), warehouse)
     return written_facts(warehouse, bind_all_versions).select(*FACT_COLUMNS)
 
 
@@ -98,7 +95,7 @@ INCREMENTAL_LOAD_FACTS_SQL = f"{sql.WITH_MERGED} {sql.facts_of_all_versions()}"
 def silver_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run silver over the stored dimensions, and account for each month's delivered revenue."""
     facts = silver_star_incremental_load(spark, data_dir)
-    return reconcile_revenue(read_whole_orders(spark, data_dir), facts)
+    return reconcile_revenue(read_input(spark, data_dir, "raw_orders"), facts)
 
 
 RECONCILED_REVENUE_SQL = f"""
@@ -123,7 +120,7 @@ FROM months
 def silver_star_load_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the loads of raw_orders in turn, and return how the final facts are bound."""
     warehouse = stored_warehouse(spark, data_dir)
-    apply_loads(read_whole_orders(spark, data_dir), warehouse)
+    apply_loads(read_input(spark, data_dir, "raw_orders"), warehouse)
     return written_facts(warehouse, bind_single_version).select(*BINDING_COLUMNS)
 
 
@@ -159,10 +156,10 @@ SINGLE_VERSION_BINDINGS_SQL = f"""{sql.WITH_MERGED}
 
 
 def _lines_with_versions(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    lines = clean_lines(read_whole_orders(spark, data_dir))
+    lines = clean_lines(read_input(spark, data_dir, "raw_orders"))
     versions = read_versions(spark, data_dir, dimension)
     return join_all_versions(
-        lines.select("order_no", "order_date", "total", dimension.name),
+        materialize(lines.select("order_no", "order_date", "total", dimension.name), "clean-lines"),
         "order_date",
         **{dimension.name: versions.withColumn("version_start", F.col("valid_from"))},
     )
@@ -240,9 +237,9 @@ def fact_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     table, lines = together(
         spark, partial(stored_fact_table, spark, data_dir), partial(_clean_lines, spark, data_dir)
     )
-    before = set(table.snapshot().folders)
+    before = table.files()
     table.replace_partitions(_first_facts(lines, bind_all_versions), "processing_date")
-    written = {folder.partition for folder in set(table.snapshot().folders) - before}
+    written = {month for month, files in table.files().items() if files != before.get(month)}
     replaced = F.ifnull(in_partitions("processing_date", written), F.lit(False))
     return (
         table.read()
@@ -266,7 +263,7 @@ FROM stored_facts ANTI JOIN batch USING (processing_date) GROUP BY ALL
 def fact_upsert_by_order_no(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply raw_orders to the stored facts, the latest delivery of each order line winning."""
     table = stored_fact_table(spark, data_dir)
-    upsert_facts(table, read_whole_orders(spark, data_dir))
+    upsert_facts(table, read_input(spark, data_dir, "raw_orders"))
     return table.read()
 
 
@@ -282,3 +279,67 @@ SELECT {", ".join(FACT_COLUMNS)}, processing_date FROM batch
 UNION ALL
 SELECT * FROM stored_facts ANTI JOIN batch USING (order_no)
 """
+
+
+def stored_fact_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts, each once and in the partition of its order month."""
+    table = stored_fact_table(spark, data_dir)
+    repair_facts(table)
+    return table.read()
+
+
+REPAIRED_FACTS_SQL = """
+SELECT DISTINCT * REPLACE (date_trunc('month', date_key)::DATE AS processing_date) FROM stored_facts
+"""
+
+
+def fact_rebind_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend both dimensions' history, fill the stored facts' null keys, and show their versions."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    lines = passing_lines(read_input(spark, data_dir, "raw_orders"))
+    warehouse.adopt_dimensions(
+        repair_history(read_versions(spark, data_dir, CUSTOMERS), CUSTOMERS),
+        splice_history(read_versions(spark, data_dir, PRODUCTS), lines, PRODUCTS),
+    )
+    warehouse.fact_sales.overwrite(read_input(spark, data_dir, "stored_facts"), "processing_date")
+    rebinding = rebind_facts(warehouse, read_input(spark, data_dir, "stored_fact_names"))
+
+    shown = [name for name in (*BINDING_COLUMNS, "processing_date") if "valid_from" not in name]
+    rebound = rebinding.facts.select(shown)
+    others = warehouse.fact_sales.read().select(shown).exceptAll(rebound)
+    facts = others.withColumn("rebound", F.lit(False)).union(rebound.select("*", F.lit(True)))
+    periods = {
+        each.key: winning_periods(
+            table.read(), each.key, [F.col("valid_from").alias(f"{each.label}_valid_from")]
+        )
+        for each, table in warehouse.versioned_dimensions.items()
+    }
+    dated = join_periods(materialize(facts, "facts"), "date_key", **periods)
+    return dated.select(*BINDING_COLUMNS, "processing_date", "rebound")
+
+
+_PROPOSED = """CASE WHEN @_key IS NULL THEN (
+    SELECT CASE WHEN count(DISTINCT @_name) = 1 THEN md5(min(@_name)) END
+    FROM stored_fact_names n WHERE n.order_no = f.order_no) END AS proposed_@"""
+_BACKDATED = """@s AS (
+    SELECT @_key, valid_until,
+           CASE WHEN valid_from > min(valid_from) OVER (PARTITION BY @_key) THEN valid_from
+                ELSE least(valid_from, first_order) END AS valid_from
+    FROM mended_@s LEFT JOIN (
+        SELECT proposed_@ AS @_key, min(date_key) AS first_order FROM proposals GROUP BY ALL)
+    USING (@_key))"""
+_IN_FORCE = f"""LEFT JOIN @s
+    ON @s.@_key = coalesce(f.@_key, proposed_@) AND {sql.in_force("@s", "date_key")}"""
+_BOTH = ("customer", "product")
+
+REBOUND_FACTS_SQL = f"""
+WITH mended_customers AS ({dimensions.REPAIRED_CUSTOMER_HISTORY_SQL}),
+mended_products AS ({dimensions.SPLICED_PRODUCT_HISTORY_SQL}),
+proposals AS (SELECT *, {sql.each(_PROPOSED, _BOTH)} FROM stored_facts f),
+{sql.each(_BACKDATED, _BOTH)}
+SELECT order_no, date_key,
+       {sql.each("coalesce(f.@_key, @s.@_key) AS @_key, @s.valid_from AS @_valid_from", _BOTH)},
+       order_quantity, total, processing_date,
+       {sql.each("(f.@_key IS NULL AND @s.@_key IS NOT NULL)", _BOTH, " OR ")} AS rebound
+FROM proposals f {sql.each(_IN_FORCE, _BOTH, " ")}
+"""

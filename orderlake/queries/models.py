@@ -12,7 +12,8 @@ from orderlake.models.recommendations import recommend_products
 from orderlake.models.segments import segment_customers
 from orderlake.models.ship_days import predict_ship_days
 from orderlake.operators.cleansing import clean_lines
-from orderlake.sources.inputs import read_input, read_inputs, read_whole_orders
+from orderlake.sources.inputs import read_input, read_inputs
+from orderlake.sources.scratch import materialize
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def customer_lapse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed category for every product in raw_orders, learned from the stored names."""
-    lines = clean_lines(read_whole_orders(spark, data_dir))
+    lines = clean_lines(read_input(spark, data_dir, "raw_orders"))
     return propose_categories(lines, read_input(spark, data_dir, "stored_products"))
 
 
@@ -48,5 +49,5 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_line_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each clean line of raw_orders is, measured against the stored facts."""
-    lines = clean_lines(read_whole_orders(spark, data_dir))
+    lines = materialize(clean_lines(read_input(spark, data_dir, "raw_orders")), "clean-lines")
     return score_anomalies(lines, read_input(spark, data_dir, "stored_facts"))

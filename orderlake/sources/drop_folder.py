@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import datetime
 import hashlib
+import logging
+import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlake.functions.names import quoted
 from orderlake.schema import DELIVERY_COLUMNS, EXPORT_HEADER
-from orderlake.sources.files import Entry, FileStore, literal_path
+from orderlake.sources.files import Entry, FileStore, literal_path, time_stamp
+from orderlake.sources.scratch import scratch_folder
+
+log = logging.getLogger(__name__)
 
 # A quote inside a field is doubled, so a backslash is an ordinary character.
-CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE"}
+_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# Spark hides files whose names start like this, and can't open those with a colon.
+_UNREADABLE_NAME = re.compile("^[_.]|:")
+_ALIAS = r"(?s)[^-]*-(.*)\.alias"
 
 _HEADER_PROBE_BYTES = 4096
 _FILE_THREADS = 16
@@ -45,14 +53,10 @@ def list_exports(spark: SparkSession, folder: str) -> list[Export]:
     """The folder's ``*.csv`` files with their headers, at the cost of one short read per file.
 
     Spark binds the columns of all files by position, so a file with another layout would be
-    misread without a word. Names that start with '_' or '.' are hidden from Spark and left out.
+    misread without a word.
     """
     store = FileStore(spark, folder)
-    files = [
-        entry
-        for entry in store.entries(folder)
-        if entry.name.endswith(".csv") and not (entry.is_folder or entry.name[0] in "_.")
-    ]
+    files = [e for e in store.entries(folder) if e.name.endswith(".csv") and not e.is_folder]
     with ThreadPoolExecutor(_FILE_THREADS) as pool:
         return list(pool.map(lambda file: Export(file, _read_header(store, file)), files))
 
@@ -69,38 +73,77 @@ def text_schema(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row is read from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def alias_of(name: str) -> str:
+    """A new name for a file, which Spark can read and from which ``name_behind`` gets the old."""
+    escaped = re.sub(r"[%+:\\*?\[\]{}]", lambda found: f"%{ord(found[0]):02X}", name)
+    return f"{time_stamp()}-{escaped}.alias"
+
+
+def name_behind(alias: str) -> str:
+    """The name that a file had before ``alias_of`` gave it this one."""
+    return unquote(re.fullmatch(_ALIAS, alias)[1])
+
+
+def _delivered_name() -> Column:
+    """The name under which a row's file was delivered. Spark reports names percent-encoded."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    behind = F.url_decode(F.regexp_extract(name, _ALIAS, 1))
+    return F.when(name.endswith(".alias"), behind).otherwise(name).alias("file_name")
+
+
+def read_fields(load: Callable[..., DataFrame], columns: Sequence[str], header: bool) -> DataFrame:
+    """file_name and the text fields of some files, which ``load(format=..., ...)`` opens.
+
+    Empty lines and lines of spaces are skipped. Empty and missing fields are null, surplus ones are
+    dropped and nothing is trimmed. Of a repeated column, the first counts.
+    """
+    schema = text_schema(
+        f"{name}, repeated at {place}" if name in columns[:place] else name
+        for place, name in enumerate(columns)
+    )
+    fields = load(format="csv", schema=schema, header=header, **_CSV_OPTIONS)
+    # The CSV reader also skips lines of tabs and other control characters. Each is one field.
+    skipped = load(format="text").where(F.col("value").rlike(r"^ *+[\x00-\x20]++\z"))
+    return fields.select(_delivered_name(), *map(quoted, dict.fromkeys(columns))).unionByName(
+        skipped.select(_delivered_name(), F.col("value").alias(columns[0])), True
+    )
 
 
 def read_layouts(
     spark: SparkSession, exports: Sequence[Export], known_columns: Sequence[str] = ()
 ) -> list[DataFrame]:
-    """Read exports as text: one DataFrame per distinct header, with file_name and its columns.
-
-    Lines of only white space are skipped. Empty and missing fields are null, surplus ones are
-    dropped and nothing is trimmed. Of a name repeated in a header, the first counts.
-    """
-    paths_by_header = defaultdict(list)
+    """Read exports as ``read_fields`` does: one DataFrame per distinct header."""
+    files_by_header = defaultdict(list)
     for export in exports:
-        paths_by_header[export.header].append(literal_path(export.file.path))
-    delivered = [name for header in paths_by_header for name in header]
+        files_by_header[export.header].append(export.file)
+    delivered = [name for header in files_by_header for name in header]
     column_of = _column_names([*EXPORT_HEADER, *known_columns, *delivered])
+    return [
+        _read_layout(spark, files, ",".join(header), [column_of[name] for name in header])
+        for header, files in files_by_header.items()
+    ]
+
+
+def _read_layout(
+    spark: SparkSession, files: list[Entry], header_line: str, columns: list[str]
+) -> DataFrame:
+    paths = [literal_path(_readable_path(spark, file)) for file in files]
+    # Spark would skip a blank header by itself, and then drop the first row in its place.
+    is_blank = max(header_line, default="") <= " "
+    rows = read_fields(lambda **how: spark.read.load(paths, **how), columns, header=not is_blank)
+    if is_blank and header_line.strip(" "):
+        headers = [(file.name, header_line) for file in files]
+        return rows.exceptAll(spark.createDataFrame(headers, rows.schema))
+    return rows
+
 
-    layouts = []
-    for header, paths in paths_by_header.items():
-        columns = [column_of[name] for name in header]
-        schema = text_schema(
-            f"{name}, repeated at {place}" if name in columns[:place] else name
-            for place, name in enumerate(columns)
-        )
-        # Spark would skip a blank header by itself, and then drop the first row in its place.
-        is_blank = not ",".join(header).strip()
-        fields = spark.read.options(**CSV_OPTIONS).csv(paths, schema, header=not is_blank)
-        kept = map(quoted, dict.fromkeys(columns))
-        layouts.append(fields.select(source_file_name().alias("file_name"), *kept))
-    return layouts
+def _readable_path(spark: SparkSession, file: Entry) -> str:
+    """The file's own path or, if Spark can't read that, the path of a copy in scratch space."""
+    if not _UNREADABLE_NAME.search(file.name):
+        return file.path
+    copy = f"{scratch_folder(spark, 'export')}/{alias_of(file.name)}"
+    FileStore(spark, file.path).copy(file.path, copy)
+    return copy
 
 
 def _column_names(names: Iterable[str]) -> dict[str, str]:
@@ -109,7 +152,7 @@ def _column_names(names: Iterable[str]) -> dict[str, str]:
     Spark ignores case in column names. A name that is empty, reserved or taken in another case
     gets a suffix that depends on its spelling alone, so later runs arrive at the same column.
     """
-    taken = {"", "_metadata", "_corrupt_record", "write_id", *DELIVERY_COLUMNS}
+    taken = {"", "_metadata", "_corrupt_record", *DELIVERY_COLUMNS}
     columns = {}
     for name in dict.fromkeys(names):
         if name.lower() in taken:
@@ -120,24 +163,24 @@ def _column_names(names: Iterable[str]) -> dict[str, str]:
     return columns
 
 
-def archive_exports(spark: SparkSession, exports: Sequence[Export], archive_folder: str) -> None:
+def archive_files(spark: SparkSession, files: Sequence[Entry], archive_folder: str) -> None:
     """Move consumed files into the archive, which is on the drop folder's file system.
 
     A new file takes the place of an older namesake, which is kept under ``replaced/<time>/``.
     """
-    if not exports:
+    if not files:
         return
     store = FileStore(spark, archive_folder)
     store.make_folder(archive_folder)
-    now = datetime.datetime.now(datetime.UTC)
-    replaced_folder = f"{archive_folder}/replaced/{now:%Y%m%dT%H%M%S%f}"
+    replaced_folder = f"{archive_folder}/replaced/{time_stamp()}"
 
-    def move(export: Export) -> None:
-        target = f"{archive_folder}/{export.file.name}"
+    def move(file: Entry) -> None:
+        target = f"{archive_folder}/{file.name}"
         if store.exists(target):
             store.make_folder(replaced_folder)
-            store.move(target, f"{replaced_folder}/{export.file.name}")
-        store.move(export.file.path, target)
+            store.move(target, f"{replaced_folder}/{file.name}")
+        store.move(file.path, target)
+        log.info("Archived %s", target)
 
     with ThreadPoolExecutor(_FILE_THREADS) as pool:
-        list(pool.map(move, exports))
+        list(pool.map(move, files))

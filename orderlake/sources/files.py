@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import re
 import uuid
 from dataclasses import dataclass
@@ -25,12 +26,18 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def time_stamp() -> str:
+    """The present moment, as part of a file name that sorts by time."""
+    return f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S%f}"
+
+
 class FileStore:
     """The file system that holds ``location``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -48,14 +55,9 @@ class FileStore:
             )
         return sorted(found, key=lambda entry: entry.name)
 
-    def usage(self, folder: str) -> tuple[int, int]:
-        """The number of files and of bytes below a folder."""
-        summary = self._fs.getContentSummary(self._path(folder))
-        return summary.getFileCount(), summary.getLength()
-
     def read(self, path: str, at_most: int | None = None) -> bytes:
         """The content of a small file, or the first ``at_most`` bytes of any file."""
-        stream = self._fs.open(self._path(path))
+        stream = self._system_for(path).open(self._path(path))
         try:
             return bytes(stream.readAllBytes() if at_most is None else stream.readNBytes(at_most))
         finally:
@@ -64,7 +66,7 @@ class FileStore:
     def create(self, path: str, content: bytes) -> None:
         """Make a new small file that appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
+        stream = self._system_for(path).create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
@@ -78,9 +80,15 @@ class FileStore:
         """Move a file or folder to a free name in an existing folder of this file system."""
         if self.exists(target):
             raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
+        if not self._system_for(source, target).rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new name on any file system."""
+        settings, target_path = self._fs.getConf(), self._path(target)
+        here, there = self._system_for(source), target_path.getFileSystem(settings)
+        self._copy(here, self._path(source), there, target_path, False, settings)
+
     def remove(self, folder: str) -> None:
         """Remove a folder. The library only ever passes folders that it made in the same run."""
         self._fs.delete(self._path(folder), True)
@@ -88,3 +96,8 @@ class FileStore:
     def remove_at_exit(self, folder: str) -> None:
         """Like ``remove``, but when the application ends."""
         self._fs.deleteOnExit(self._path(folder))
+
+    def _system_for(self, *paths: str):
+        """Hadoop's local checksum files can't be named after a file with a colon in its name."""
+        has_colon = any(":" in path.rpartition("/")[2] for path in paths)
+        return self._fs.getRaw() if has_colon and self._fs.getScheme() == "file" else self._fs

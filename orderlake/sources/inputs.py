@@ -3,26 +3,20 @@
 - raw_orders: bronze text under warehouse names, with load_id and received_at
 - drop_files, drop_lines: a catalogue of delivered CSV files, and their lines
 - stored_customers, stored_products, stored_facts: the star as earlier loads left it
+- stored_fact_names: the customer and product names on the order lines of stored_facts
 """
 
 from __future__ import annotations
 
-from contextlib import closing
-
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.schema import Dimension
 from orderlake.sources.files import FileStore
 
 _NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
-# A scan that uses more than this share of the cores is left as it is.
-_BUSY_ENOUGH = 0.25
-_ROWS_PER_DEAL = 4096
-
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input, be it a single file or a folder of files."""
@@ -48,36 +42,6 @@ def read_input_or_none(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return None
 
 
-def dealt_out(rows: DataFrame | None) -> DataFrame | None:
-    """An input as just read, spread over all cores if its files would leave most of them idle.
-
-    One task reads a whole Parquet row group. The extra shuffle pays only for jobs that go on to
-    parse or compare whole rows. Rows are dealt by their place in the file, so a task that is run
-    again deals them alike.
-    """
-    files = [] if rows is None else rows.inputFiles()
-    if not files:
-        return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) * _row_groups(spark, files[0]) > cores * _BUSY_ENOUGH:
-        return rows
-    return rows.repartitionById(cores, F.expr(f"int(_metadata.row_index DIV {_ROWS_PER_DEAL})"))
-
-
-def _row_groups(spark: SparkSession, uri: str) -> int:
-    java = spark._jvm
-    path = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(uri))
-    opener = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
-    with closing(opener.open(spark._jsc.hadoopConfiguration(), path)) as reader:
-        return reader.getRowGroups().size()
-
-
-def read_whole_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """raw_orders, for a job that works on most of their columns."""
-    return dealt_out(read_input(spark, data_dir, "raw_orders"))
-
-
 def read_versions(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     """The stored versions of a dimension."""
     return read_input(spark, data_dir, f"stored_{dimension.label}s")

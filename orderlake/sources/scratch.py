@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +20,14 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="orderlake-")).as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -61,4 +66,4 @@ def staging(spark: SparkSession, label: str) -> Iterator[Callable[..., DataFrame
 
 def scratch_table(spark: SparkSession, label: str) -> Table:
     """A new table in a scratch folder."""
-    return Table(spark, scratch_folder(spark, label))
+    return Table(spark, f"{scratch_folder(spark, label)}/{label}")

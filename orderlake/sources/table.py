@@ -1,23 +1,22 @@
-"""Parquet tables whose changes become visible all at once.
+"""Tables as plain Parquet folders, which hold their current rows and nothing else.
 
 Spark's own overwrite deletes before it writes, so a stop midway loses rows, and a job can't
-overwrite the table it reads. Here Spark writes each change into a new folder, and then one small
-file names the folders that make up the table::
+overwrite the table it reads. Here Spark writes beside the table, and renames publish the result::
 
-    fact_sales/data/write_id=w000002-5f1c9a7e/processing_date=2024-03-01/part-....parquet
-    fact_sales/snapshots/000000002.json
+    fact_sales/processing_date=2024-03-01/part-....parquet
+    _fact_sales/next/              a finished write, while it is being moved in
+    _fact_sales/replaced/<time>/   what a write displaced; never read again, and safe to delete
 
-Until that file exists readers see the previous state. A table has one writer at a time.
+If a job stops between two renames, the next use of the table does the remaining ones. One job at a
+time works on a table.
 """
 
 from __future__ import annotations
 
 import datetime
 import json
-import time
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,58 +25,24 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions.dates import date_sql
 from orderlake.functions.names import quoted
-from orderlake.sources.files import FileStore, literal_path
+from orderlake.sources.files import Entry, FileStore, literal_path, time_stamp
 
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Partition = datetime.date | None
 Progress = Mapping[str, Any]
 
+# Parquet readers pass over names that start with an underscore.
+_PROGRESS, _DISPLACES, _WIDENED = "_progress.json", "_displaces.json", "_widened"
+
 
 class SchemaMismatch(ValueError):
     """Rows don't have the columns, types or partitioning of the table they are written to."""
 
 
-@dataclass(frozen=True)
-class Folder:
-    """What one write put into one partition. ``path`` is relative to the table's data folder."""
-
-    path: str
-    files: int
-    size: int
-
-    @property
-    def partition(self) -> datetime.date | None:
-        value = self.path.partition("/")[2].partition("=")[2]
-        return None if value in ("", NULL_PARTITION) else datetime.date.fromisoformat(value)
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One state of a table. Without a schema, the table doesn't exist in that state."""
-
-    number: int = 0
-    published: float = 0.0
-    schema: dict | None = None
-    partition_by: str | None = None
-    folders: tuple[Folder, ...] = ()
-    progress: dict[str, Any] = field(default_factory=dict)
-
-    @classmethod
-    def from_json(cls, content: bytes) -> Snapshot:
-        stored = json.loads(content)
-        return cls(**stored | {"folders": tuple(Folder(**each) for each in stored["folders"])})
-
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromJson(self.schema).names if self.schema else []
-
-    def narrowed_to(self, partitions: Collection[datetime.date | None]) -> Snapshot:
-        return replace(self, folders=tuple(f for f in self.folders if f.partition in partitions))
-
-
 class Table:
-    """A table at ``path``, unpartitioned or partitioned by one date column.
+    """The Parquet folder at ``path``, unpartitioned or partitioned by one date column.
 
     Every write takes ``progress``: small JSON values, such as the last finished load, that are
     published together with the rows. A restarted job reads them to skip what is already applied.
@@ -91,52 +56,52 @@ class Table:
         self.spark = spark
         self.rebalance = rebalance
         self.path = path.rstrip("/")
-        self.data_path = f"{self.path}/data"
         self.store = FileStore(spark, self.path)
-        self.own_folders: set[str] = set()
-        self._latest: Snapshot | None = None
-
-    def history(self) -> Iterator[Snapshot]:
-        """The published states, newest first."""
-        for entry in reversed(self.store.entries(f"{self.path}/snapshots")):
-            if entry.name.endswith(".json"):
-                yield Snapshot.from_json(self.store.read(entry.path))
-
-    def snapshot(self) -> Snapshot:
-        """The current state. Only the first call lists the history; later ones look past it."""
-        latest = self._latest or next(self.history(), Snapshot())
-        while self.store.exists(following := self._snapshot_path(latest.number + 1)):
-            latest = Snapshot.from_json(self.store.read(following))
-        self._latest = latest
-        return latest
+        parent, slash, name = self.path.rpartition("/")
+        self._beside = f"{parent}{slash}_{name}"
+        self.next_path = f"{self._beside}/next"
+        self.replaced_path = f"{self._beside}/replaced"
 
     def exists(self) -> bool:
-        """Whether the location holds a table, with or without rows."""
-        return self.snapshot().schema is not None
-
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of the current or a given state. Later writes don't change the result."""
-        snapshot = snapshot or self.snapshot()
-        if snapshot.schema is None:
+        """Whether the folder holds Parquet files, with or without rows."""
+        return any(map(self._holds_parquet, self._content()))
+
+    def partition_column(self) -> str | None:
+        folders = (entry for entry in self._content() if entry.is_folder)
+        return next((folder.name.partition("=")[0] for folder in folders), None)
+
+    def files(self) -> dict[Partition, list[Entry]]:
+        """The data files of each partition; under None for an unpartitioned table."""
+        files = {}
+        for entry in self._content():
+            own = self._visible(entry.path) if entry.is_folder else [entry]
+            files.setdefault(_partition_of(entry), []).extend(own)
+        return files
+
+    def progress(self) -> dict[str, Any]:
+        self._move_in()
+        path = f"{self.path}/{_PROGRESS}"
+        return json.loads(self.store.read(path)) if self.store.exists(path) else {}
+
+    def read(self) -> DataFrame:
+        """The rows, with the partition column last. They can be used until they are replaced."""
+        if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(snapshot.schema)
-        if not snapshot.folders:
-            return no_rows(self.spark, schema)
-        paths = [literal_path(f"{self.data_path}/{folder.path}") for folder in snapshot.folders]
-        rows = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
-        return rows.select([quoted(name) for name in schema.names])
+        return self._read([self.path])
 
-    def read_partitions(self, values: Collection[datetime.date | None]) -> DataFrame:
-        """The current rows of some partitions. The files of the others aren't even listed."""
-        return self.read(self.snapshot().narrowed_to(values))
+    def read_partitions(self, values: Collection[Partition]) -> DataFrame:
+        """The rows of some partitions. The files of the others aren't even listed."""
+        content = self._content()
+        if self._is_widened() or not content:
+            return self.read().where(in_partitions(self.partition_column(), values))
+        paths = [entry.path for entry in content if _partition_of(entry) in values]
+        return self._read(paths) if paths else no_rows(self.spark, self._schema())
 
     def recreate(
         self, rows: DataFrame, partition_by: str | None = None, *, progress: Progress | None = None
     ) -> Table:
         """Replace the rows, schema and partitioning, and forget all earlier progress."""
-        base = Snapshot(self.snapshot().number)
-        written = self._write(base, self._arranged(rows, partition_by), partition_by)
-        return self._publish(base, rows.schema.jsonValue(), partition_by, written, progress)
+        return self._publish(self._draft(rows, partition_by, is_whole=True), None, progress)
 
     def overwrite(
         self,
@@ -147,10 +112,9 @@ class Table:
         progress: Progress | None = None,
     ) -> Table:
         """Replace all rows."""
-        base = self.snapshot()
-        schema = self._admit(base, rows, partition_by, widen)
-        written = self._write(base, self._arranged(rows, partition_by), partition_by)
-        return self._publish(base, schema, partition_by, written, progress)
+        if self.exists():
+            self._admit(rows, partition_by, widen)
+        return self.recreate(rows, partition_by, progress=self.progress() | dict(progress or {}))
 
     def append(
         self,
@@ -161,90 +125,136 @@ class Table:
         progress: Progress | None = None,
     ) -> Table:
         """Add rows."""
-        base = self.snapshot()
-        schema = self._admit(base, rows, partition_by, widen)
-        written = self._write(base, self._arranged(rows, partition_by), partition_by)
-        return self._publish(base, schema, partition_by, [*base.folders, *written], progress)
+        if not self.exists():
+            return self.recreate(rows, partition_by, progress=progress)
+        has_same_columns = self._admit(rows, partition_by, widen)
+        draft = self._draft(rows, partition_by, is_whole=False)
+        if not (has_same_columns or self._is_widened()):
+            self.store.create(f"{draft}/{_WIDENED}", b"")
+        return self._publish(draft, [], progress)
 
     def replace_partitions(
         self,
         rows: DataFrame,
         partition_by: str,
         *,
-        including: Iterable[datetime.date | None] = (),
-        widen: bool = False,
+        including: Iterable[Partition] = (),
         progress: Progress | None = None,
     ) -> Table:
         """Replace the partitions that occur in ``rows``, and those in ``including`` in any case."""
-        base = self.snapshot()
-        schema = self._admit(base, rows, partition_by, widen)
-        written = self._write(base, self._arranged(rows, partition_by), partition_by)
-        replaced = {folder.partition for folder in written} | set(including)
-        kept = [folder for folder in base.folders if folder.partition not in replaced]
-        return self._publish(base, schema, partition_by, kept + written, progress)
-
-    def replace_folders(self, base: Snapshot, folders: Iterable[Folder], rows: DataFrame) -> Table:
-        """Swap some folders of the current state for ``rows``, written as they are partitioned."""
-        replaced = set(folders)
-        kept = [folder for folder in base.folders if folder not in replaced]
-        written = self._write(base, rows, base.partition_by)
-        return self._publish(base, base.schema, base.partition_by, kept + written, None)
+        replaced, content = set(including), self._content()
+        if not self.exists() or replaced.issuperset(map(_partition_of, content)):
+            return self.overwrite(rows, partition_by, progress=progress)
+        self._admit(rows, partition_by, widen=False)
+        draft = self._draft(rows, partition_by, is_whole=False)
+        replaced.update(map(_partition_of, self._visible(draft)))
+        displaced = [entry.name for entry in content if _partition_of(entry) in replaced]
+        return self._publish(draft, displaced, progress)
+
+    def record(self, progress: Progress) -> Table:
+        """Update the progress of an existing table, and write no rows."""
+        return self._publish(self._draft_path(), [], progress)
 
     def retire(self) -> None:
-        """Make the table count as absent, so that the next write starts it anew."""
-        base = self.snapshot()
-        if base.schema is not None:
-            self._publish(Snapshot(base.number), None, None, [], None)
-
-    def _admit(
-        self, base: Snapshot, rows: DataFrame, partition_by: str | None, widen: bool
-    ) -> dict:
-        """The table's schema once it holds ``rows``."""
-        if base.schema is None:
-            return rows.schema.jsonValue()
-        if partition_by != base.partition_by:
-            raise SchemaMismatch(f"{self.path} is partitioned by {base.partition_by}")
-        schema = StructType.fromJson(base.schema)
-        stored = {column.name: column.dataType.simpleString() for column in schema}
+        """Set the whole table aside, so that the next write starts it anew."""
+        if self.exists():
+            self._set_aside(self.path, f"{self.replaced_path}/{time_stamp()}")
+
+    def _visible(self, folder: str) -> list[Entry]:
+        return [entry for entry in self.store.entries(folder) if entry.name[0] not in "_."]
+
+    def _content(self) -> list[Entry]:
+        self._move_in()
+        return self._visible(self.path)
+
+    def _holds_parquet(self, entry: Entry) -> bool:
+        if entry.is_folder:
+            return "=" in entry.name and any(map(self._holds_parquet, self._visible(entry.path)))
+        return entry.name.endswith(".parquet") or self.store.read(entry.path, 4) == b"PAR1"
+
+    def _is_widened(self) -> bool:
+        """Whether the files differ in their columns, so that all their footers must be read."""
+        return self.store.exists(f"{self.path}/{_WIDENED}")
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.options(basePath=self.path, mergeSchema=self._is_widened())
+        rows = reader.parquet(*map(literal_path, folders))
+        name, kind = rows.dtypes[-1]
+        # The null partition alone doesn't tell Spark the type of its column.
+        return rows.withColumn(name, F.lit(None).cast("date")) if kind == "void" else rows
+
+    def _schema(self) -> StructType:
+        first = next(filter(self._holds_parquet, self._content()))
+        return self._read([self.path if self._is_widened() else first.path]).schema
+
+    def _admit(self, rows: DataFrame, partition_by: str | None, widen: bool) -> bool:
+        """Refuse rows that don't fit. Returns whether they have exactly the table's columns."""
+        if partition_by != (stored_by := self.partition_column()):
+            raise SchemaMismatch(f"{self.path} is partitioned by {stored_by}")
+        stored = {column.name: column.dataType.simpleString() for column in self._schema()}
         offered = dict(rows.dtypes)
         compared = stored.keys() & offered.keys() if widen else stored.keys() | offered.keys()
-        differing = sorted(name for name in compared if stored.get(name) != offered.get(name))
-        if differing:
+        if differing := sorted(name for name in compared if stored.get(name) != offered.get(name)):
             raise SchemaMismatch(f"rows differ from {self.path} in {', '.join(differing)}")
-        added = [column for column in rows.schema if column.name not in stored]
-        return StructType(schema.fields + added).jsonValue()
-
-    def _arranged(self, rows: DataFrame, partition_by: str | None) -> DataFrame:
-        return clustered(rows, partition_by) if self.rebalance else rows
-
-    def _write(self, base: Snapshot, rows: DataFrame, partition_by: str | None) -> list[Folder]:
-        name = f"write_id=w{base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.data_path}/{name}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(target, partitionBy=partition_by)
-        if partition_by:
-            paths = [f"{name}/{item.name}" for item in self.store.entries(target) if item.is_folder]
-        else:
-            paths = [name]
-        self.own_folders.update(paths)
-        return [Folder(path, *self.store.usage(f"{self.data_path}/{path}")) for path in paths]
-
-    def _publish(
-        self,
-        base: Snapshot,
-        schema: dict | None,
-        partition_by: str | None,
-        folders: list[Folder],
-        progress: Progress | None,
-    ) -> Table:
-        number = base.number + 1
-        progress = base.progress | dict(progress or {})
-        snapshot = Snapshot(number, time.time(), schema, partition_by, tuple(folders), progress)
-        self.store.create(self._snapshot_path(number), json.dumps(asdict(snapshot)).encode())
+        return stored == offered
+
+    def _draft_path(self) -> str:
+        return f"{self._beside}/draft-{uuid.uuid4().hex}"
+
+    def _draft(self, rows: DataFrame, partition_by: str | None, is_whole: bool) -> str:
+        """Have Spark write the rows into a new folder."""
+        draft = self._draft_path()
+        writer = (clustered(rows, partition_by) if self.rebalance else rows).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(draft, partitionBy=partition_by)
+        if is_whole and partition_by and not self._visible(draft):
+            # A file without rows keeps the columns of an empty table.
+            empty = no_rows(self.spark, rows.drop(partition_by).schema)
+            empty.write.parquet(f"{draft}/{partition_by}={NULL_PARTITION}")
+        return draft
+
+    def _publish(self, draft: str, displaced: list[str] | None, progress: Progress | None) -> Table:
+        """Put a draft in place of the ``displaced`` entries or, given None, of the whole table."""
+        if displaced is not None:
+            if progress:
+                progress, displaced = self.progress() | dict(progress), [*displaced, _PROGRESS]
+            present = [name for name in displaced if self.store.exists(f"{self.path}/{name}")]
+            self.store.create(f"{draft}/{_DISPLACES}", json.dumps([time_stamp(), present]).encode())
+        if progress:
+            self.store.create(f"{draft}/{_PROGRESS}", json.dumps(progress).encode())
+        self.store.move(draft, self.next_path)
+        self._move_in()
         return self
 
-    def _snapshot_path(self, number: int) -> str:
-        return f"{self.path}/snapshots/{number:09d}.json"
+    def _move_in(self) -> None:
+        """Do whatever renames a finished write still needs."""
+        if not self.store.exists(self.next_path):
+            return
+        if not self.store.exists(f"{self.next_path}/{_DISPLACES}"):
+            self._set_aside(self.path, f"{self.replaced_path}/{time_stamp()}")
+            self.store.move(self.next_path, self.path)
+            return
+        stamp, displaced = json.loads(self.store.read(f"{self.next_path}/{_DISPLACES}"))
+        for name in displaced:
+            self._set_aside(f"{self.path}/{name}", f"{self.replaced_path}/{stamp}/{name}")
+        for entry in self.store.entries(self.next_path):
+            target = f"{self.path}/{entry.name}"
+            if entry.is_folder and self.store.exists(target):
+                for file in self.store.entries(entry.path):
+                    self.store.move(file.path, f"{target}/{file.name}")
+            elif entry.name != _DISPLACES:
+                self.store.move(entry.path, target)
+        self._set_aside(self.next_path, f"{self.replaced_path}/{stamp}/_next")
+
+    def _set_aside(self, source: str, target: str) -> None:
+        if self.store.exists(source) and not self.store.exists(target):
+            self.store.make_folder(target.rpartition("/")[0])
+            self.store.move(source, target)
+
+
+def _partition_of(entry: Entry) -> Partition:
+    value = entry.name.partition("=")[2] if entry.is_folder else NULL_PARTITION
+    return None if value == NULL_PARTITION else datetime.date.fromisoformat(value)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -259,7 +269,7 @@ def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return rows.hint("rebalance", partition_by) if partition_by else rows
 
 
-def per_partition(partition_by: str | None, numbers: Mapping[datetime.date | None, int]) -> Column:
+def per_partition(partition_by: str | None, numbers: Mapping[Partition, int]) -> Column:
     """The number given for each row's partition, or 0. Unpartitioned rows take that of None."""
     partition = quoted(partition_by) if partition_by else date_sql(None)
     pairs = ", ".join(f"{date_sql(day)}, {number}L" for day, number in numbers.items() if day)
@@ -267,7 +277,7 @@ def per_partition(partition_by: str | None, numbers: Mapping[datetime.date | Non
     return F.expr(f"if({partition} IS NULL, {numbers.get(None, 0)}L, {of_day})")
 
 
-def in_partitions(partition_by: str, values: Collection[datetime.date | None]) -> Column:
+def in_partitions(partition_by: str, values: Collection[Partition]) -> Column:
     """A filter that Spark answers from folder names alone. None names the null partition."""
     named = F.expr(f"{quoted(partition_by)} IN ({', '.join(map(date_sql, values or [None]))})")
     return named | F.isnull(partition_by) if None in values else named

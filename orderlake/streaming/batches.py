@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -36,14 +35,14 @@ class Batch:
         return {self.checkpoint: self.number}
 
     def is_new_to(self, table: Table) -> bool:
-        taken = table.snapshot().progress.get(self.checkpoint, -1)
+        taken = table.progress().get(self.checkpoint, -1)
         if taken > self.number:
             raise RuntimeError(f"{table.path} is ahead of {self.checkpoint}; was that reset?")
         return taken < self.number
 
-    def append_to(self, table: Table, rows: DataFrame, partition_by: str, **progress: Any) -> None:
+    def append_to(self, table: Table, rows: DataFrame, partition_by: str) -> None:
         """Append what became of this batch. Now and then the small files so far are merged."""
-        table.append(rows, partition_by, progress={**self.progress, **progress})
+        table.append(rows, partition_by, progress=self.progress)
         if (self.number + 1) % BATCHES_PER_UPKEEP == 0:
             maintain([table])
 

@@ -1,23 +1,20 @@
-"""Bronze as a file stream: every delivered export is appended exactly once."""
+"""Bronze as a file stream: every delivered export is appended exactly once.
+
+Spark's file stream knows a file by its path, and hides or misreads some names. So each accepted
+export is first moved to the drop folder's ``intake`` folder under a name of its own, and the stream
+watches that. All that lies there when the stream has caught up has been consumed.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderlake.plans.bronze import as_load, read_exports
+from orderlake.plans.bronze import as_load, pick_up
 from orderlake.schema import EXPORT_HEADER
-from orderlake.sources.drop_folder import (
-    CSV_OPTIONS,
-    Export,
-    archive_exports,
-    list_exports,
-    source_file_name,
-    text_schema,
-)
+from orderlake.sources.drop_folder import alias_of, archive_files, name_behind, read_fields
 from orderlake.sources.files import FileStore, literal_path
 from orderlake.sources.table import Table
 from orderlake.streaming.batches import Batch, start_batches
@@ -38,53 +35,31 @@ def ingest_new_files(
     """Append the exports that arrived since the last call to bronze, then archive them.
 
     Each micro-batch becomes one load, ready for ``apply_loads``. Files with another header stay in
-    the drop folder and out of bronze. The stream knows a file by its name, so a corrected export
-    needs a new name: one that reuses a name is reported and left.
+    the drop folder and out of bronze. A file that reuses a name is a new delivery.
     """
-    spark = bronze.spark
-    waiting = list_exports(spark, drop_folder)
-    if not waiting:
-        log.warning("No files to load in %s; bronze is skipped", drop_folder)
+    spark, intake = bronze.spark, f"{drop_folder}/intake"
+    store = FileStore(spark, drop_folder)
+    for export in pick_up(spark, drop_folder):
+        log.info("Reading %s", export.file.path)
+        store.make_folder(intake)
+        store.move(export.file.path, f"{intake}/{alias_of(export.file.name)}")
+    taken = [replace(file, name=name_behind(file.name)) for file in store.entries(intake)]
+    if not taken:
         return
 
-    def refused_names() -> set[str]:
-        return set(bronze.snapshot().progress.get("refused", ()))
+    def load(**how) -> DataFrame:
+        limits = {"maxFileAge": _NO_AGE_LIMIT, "maxFilesPerTrigger": files_per_batch}
+        return spark.readStream.load(literal_path(intake), **limits, **how)
 
     def append(batch: Batch) -> None:
-        if not batch.is_new_to(bronze):
-            return
-        # Listed again, as the batch may hold files that arrived after this call began.
-        exports = list_exports(spark, drop_folder)
-        refused = refused_names() | {each.file.name for each in exports if not each.is_standard}
-        rows = as_load(_standard_rows(batch.rows, exports), batch.number + 1)
-        batch.append_to(bronze, rows, "order_month", refused=sorted(refused))
+        if batch.is_new_to(bronze):
+            batch.append_to(bronze, as_load(batch.rows, batch.number + 1), "order_month")
 
-    stream = (
-        spark.readStream.options(**CSV_OPTIONS)
-        .options(pathGlobFilter="*.csv", maxFileAge=_NO_AGE_LIMIT)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(literal_path(drop_folder), text_schema(EXPORT_HEADER))
-        .select(source_file_name().alias("file_name"), "*")
-    )
+    stream = read_fields(load, EXPORT_HEADER, header=True)
     start_batches(stream, checkpoint, append, interval=None).awaitTermination()
 
-    archive, refused, consumed = FileStore(spark, archive_folder), refused_names(), []
-    for export in waiting:
-        name = export.file.name
-        if not export.is_standard:
-            log.warning("Leaving %s in place; its header is %s", name, export.header)
-        elif name in refused or archive.exists(f"{archive_folder}/{name}"):
-            log.warning("Leaving %s in place; its name was used before", name)
-        else:
-            consumed.append(export)
-    archive_exports(spark, consumed, archive_folder)
-
-
-def _standard_rows(rows: DataFrame, exports: Sequence[Export]) -> DataFrame:
-    """The rows of a batch that come from files with the standard header."""
-    rows = rows.where(F.col("file_name").isin([e.file.name for e in exports if e.is_standard]))
-    if all(literal_path(export.file.path) == export.file.path for export in exports):
-        return rows
-    # Spark's file stream repeats a batch's files if one of their paths looks like a glob pattern.
-    names = {row.file_name for row in rows.select("file_name").distinct().collect()}
-    return read_exports(rows.sparkSession, [e for e in exports if e.file.name in names])
+    # After a stop, several deliveries of one name may wait. They are archived oldest first.
+    while taken:
+        oldest = set({file.name: file for file in reversed(taken)}.values())
+        archive_files(spark, list(oldest), archive_folder)
+        taken = [file for file in taken if file not in oldest]

@@ -15,6 +15,7 @@ INPUTS = (
     "stored_customers",
     "stored_products",
     "stored_facts",
+    "stored_fact_names",
 )
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 

@@ -53,6 +53,8 @@ _HEADERS = {
     "h.csv": None,
     "i.csv": EXPORT_HEADER,
     "j.csv": ("",),
+    "_k.csv": EXPORT_HEADER,
+    "l 10:30.csv": EXPORT_HEADER,
 }
 
 
@@ -118,6 +120,15 @@ def _facts(rng: random.Random) -> pa.Table:
     return pa.Table.from_pylist(rows + rows[:20] + rows[:5], FACT_SCHEMA)
 
 
+def _fact_names(rng: random.Random) -> pa.Table:
+    names = ("customer_name", "product_name")
+    rows = [
+        {"order_no": _order_no(rng)} | {name: rng.choice([None, *_TEXT[name]]) for name in names}
+        for _ in range(400)
+    ]
+    return pa.Table.from_pylist(rows + rows[:20])
+
+
 def _delivered_files(rng: random.Random) -> tuple[pa.Table, pa.Table]:
     files, lines = [], []
     for file_id, (name, header) in enumerate(_HEADERS.items()):
@@ -126,7 +137,7 @@ def _delivered_files(rng: random.Random) -> tuple[pa.Table, pa.Table]:
         files.append(dict(file_id=file_id, file_name=name, arrived_at=arrived, header_line=first))
         if header:
             texts = [csv_line(_line(rng), header) for _ in range(30)]
-            texts += ["", "   ", ",,,", "9-1,short", first, texts[0], f"{texts[1]},surplus"]
+            texts += ["", "   ", " \t", ",,,", "9-1,short", first, texts[0], f"{texts[1]},surplus"]
             rng.shuffle(texts)
             lines += [
                 {"line_id": file_id * 100 + number, "file_id": file_id, "line_text": text}
@@ -146,6 +157,7 @@ def write_odd_inputs(folder: Path, seed: int = 1) -> str:
         "stored_customers": _versions(rng, CUSTOMERS),
         "stored_products": _versions(rng, PRODUCTS),
         "stored_facts": _facts(rng),
+        "stored_fact_names": _fact_names(rng),
     }
     for name, rows in inputs.items():
         pq.write_table(rows, folder / f"{name}.parquet")

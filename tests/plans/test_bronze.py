@@ -1,9 +1,10 @@
 import logging
+import shutil
 
 from orderlake.plans.bronze import append_bronze, preview_processing_dates, run_bronze
 from orderlake.schema import EXPORT_HEADER
 from tests.comparing import values
-from tests.rows import day, file_names, line, write_export
+from tests.rows import ODD_FILE_NAMES, day, file_names, line, write_export
 from tests.stopping import stopped_before
 
 
@@ -19,6 +20,55 @@ def test_standard_files_are_loaded_and_archived_and_others_left(table, drop, arc
     assert (file_names(drop), file_names(archive)) == (["reordered.csv"], ["a.csv", "b.csv"])
     assert "Leaving reordered.csv" in caplog.text
     assert "2 files, 3 rows, 24 columns" in caplog.text
+    assert f"Reading {drop}/a.csv" in caplog.text and f"Archived {archive}/a.csv" in caplog.text
+
+
+def test_files_of_any_name_are_loaded_and_archived(table, drop, archive):
+    for name in ODD_FILE_NAMES:
+        write_export(drop / name, line(order_no=name))
+    run_bronze(table, str(drop), str(archive))
+    assert values(table.read(), "Order No") == file_names(archive) == sorted(ODD_FILE_NAMES)
+
+
+def test_an_unchanged_file_that_is_sent_again_is_read_again(table, drop, archive):
+    write_export(drop / "a.csv", line(order_no="A-1"))
+    write_export(drop / "b.csv", line(order_no="B-1"))
+    run_bronze(table, str(drop), str(archive))
+    shutil.copy2(archive / "a.csv", drop)
+    write_export(drop / "b.csv", line(order_no="B-1"), line(order_no="B-2"))
+    run_bronze(table, str(drop), str(archive))
+    assert values(table.read(), "Order No") == ["A-1", "B-1", "B-2"]
+
+    shutil.copy2(archive / "a.csv", drop)
+    assert run_bronze(table, str(drop), str(archive)) == 1
+
+
+def test_a_new_file_after_a_stop_in_archiving_is_read_with_those_left(table, drop, archive):
+    write_export(drop / "a.csv", line(order_no="1"))
+    with stopped_before(str(archive)):
+        run_bronze(table, str(drop), str(archive))
+    write_export(drop / "b.csv", line(order_no="2"))
+    run_bronze(table, str(drop), str(archive))
+    assert values(table.read(), "Order No") == ["1", "2"] and file_names(drop) == []
+
+
+def test_the_file_log_keeps_every_run_and_file(table, warehouse, drop, archive):
+    log = warehouse.file_log
+    run_bronze(table, str(drop), str(archive), file_log=log)
+    write_export(drop / "a.csv", line(), line())
+    write_export(drop / "b.csv")
+    write_export(drop / "c.CSV", line())
+    (drop / "d.csv").touch()
+    for _ in range(2):
+        run_bronze(table, str(drop), str(archive), file_log=log)
+    assert values(log.read().drop("bytes", "logged_at")) == [
+        (2, "a.csv", "archived", 2, 2, f"{archive}/a.csv"),
+        (2, "b.csv", "archived", 0, 2, f"{archive}/b.csv"),
+        (2, "c.CSV", "ignored", None, 2, None),
+        (2, "d.csv", "refused", None, 2, None),
+        (3, "c.CSV", "ignored", None, 2, None),
+        (3, "d.csv", "refused", None, 2, None),
+    ]
 
 
 def test_without_files_nothing_is_written(table, drop, archive, caplog):
@@ -43,7 +93,7 @@ def test_a_batch_replaces_its_own_partitions_including_the_null_one(table, drop,
 
 def test_files_stay_in_place_if_the_write_fails(table, drop, archive):
     write_export(drop / "a.csv", line())
-    with stopped_before(table.path):
+    with stopped_before(table.next_path):
         run_bronze(table, str(drop), str(archive))
     assert file_names(drop) == ["a.csv"]
 

@@ -42,7 +42,7 @@ def test_a_load_rebuilds_its_months_from_all_loads_and_leaves_the_others(spark,
 @pytest.mark.parametrize("stop_at", ["dim_products", "fact_sales"])
 def test_a_backlog_that_is_stopped_in_its_second_load_resumes_there(spark, warehouse, stop_at):
     bronze = bronze_of(spark, *FIRST, *SECOND)
-    with stopped_before(f"{stop_at}/snapshots/000000002"):
+    with stopped_before(warehouse.star[stop_at].next_path, moves_before=1):
         apply_loads(bronze, warehouse)
     assert apply_loads(bronze, Warehouse(spark, warehouse.folder)) == [2]
     assert_both_loads_are_applied(warehouse)
@@ -52,9 +52,10 @@ def test_late_lines_are_held_once_even_if_the_merge_is_repeated(spark, warehouse
     customers = warehouse.dim_customers
     customers.overwrite(customers_of(spark, customer("Ann", "2024-01-10", city="Sudby")))
     lines = lines_of(spark, line(order_no="late"), line(order_date="11-01-2024"))
-    with stopped_before(customers.path):
-        merge_holding_late(customers, table, lines, CUSTOMERS)
-    merge_holding_late(customers, table, lines, CUSTOMERS)
+    with stopped_before(customers.next_path):
+        merge_holding_late(customers, table, lines, CUSTOMERS, batch_id=1)
+    for _ in range(2):
+        merge_holding_late(customers, table, lines, CUSTOMERS, batch_id=1)
 
     assert values(table.read(), "order_no") == ["late"]
     assert_holds(

@@ -1,10 +1,6 @@
-import time
-from pathlib import Path
-
 import pytest
 
-from orderlake.plans.maintenance import RETENTION, clean_up, compact, files_by_partition
-from orderlake.sources.table import Table
+from orderlake.plans.maintenance import compact, files_by_partition
 from tests.comparing import values
 from tests.rows import day, frame
 from tests.stopping import stopped_before
@@ -14,10 +10,6 @@ ROWS = [(None, 1), (JANUARY, None), (JANUARY, 2), (JANUARY, 2)]
 ALL_ROWS = [row for row in ROWS for _ in range(3)]
 
 
-def a_week_on() -> float:
-    return time.time() + RETENTION.total_seconds()
-
-
 @pytest.fixture
 def fragmented(spark, table):
     for _ in range(3):
@@ -28,50 +20,30 @@ def fragmented(spark, table):
 def test_small_files_are_merged_once_without_changing_a_row(fragmented):
     assert files_by_partition(fragmented) == {None: 3, JANUARY: 3}
     compact(fragmented)
-    merged = fragmented.snapshot()
+    merged = fragmented.files()
     compact(fragmented)
 
-    assert fragmented.snapshot() == merged and merged.progress == {"load_id": 3}
+    assert fragmented.files() == merged and fragmented.progress() == {"load_id": 3}
     assert files_by_partition(fragmented) == {None: 1, JANUARY: 1}
     assert len(fragmented.read().inputFiles()) == 2
-    assert values(fragmented.read()) == ALL_ROWS
+    assert values(fragmented.read(), "month", "amount") == ALL_ROWS
 
 
 def test_large_files_are_left_alone(fragmented):
-    before = fragmented.snapshot()
+    before = fragmented.files()
     compact(fragmented, small_bytes=10)
-    assert fragmented.snapshot() == before
+    assert fragmented.files() == before
 
 
 def test_a_large_partition_of_equal_rows_is_written_by_several_tasks(spark, table):
     table.overwrite(spark.range(0, 4000, numPartitions=32).selectExpr("1 AS amount"))
-    (folder,) = table.snapshot().folders
-    compact(table, target_bytes=folder.size // 3)
+    compact(table, target_bytes=sum(file.size for file in table.files()[None]) // 3)
     assert 1 < files_by_partition(table)[None] <= 4
     assert table.read().count() == 4000
 
 
-def test_a_stopped_compaction_leaves_the_table_whole_and_its_files_to_clean_up(fragmented):
-    with stopped_before(fragmented.path):
+@pytest.mark.parametrize("moves_before", [0, 2, 4])
+def test_a_stopped_compaction_leaves_the_table_whole(fragmented, tmp_path, moves_before):
+    with stopped_before(str(tmp_path), moves_before):
         compact(fragmented)
-    assert values(fragmented.read()) == ALL_ROWS
-    assert [item.removed for item in clean_up(fragmented, now=a_week_on())] == [True, True]
-    assert values(fragmented.read()) == ALL_ROWS
-
-
-def test_retention_counts_from_when_files_were_superseded(fragmented):
-    reader, too_early = fragmented.read(), a_week_on()
-    compact(fragmented)
-    assert clean_up(fragmented, now=too_early) == []
-    assert values(reader) == ALL_ROWS
-
-    assert [item.removed for item in clean_up(fragmented, now=a_week_on())] == [True] * 6
-    assert len(list(Path(fragmented.path).rglob("*.parquet"))) == 2
-    assert values(fragmented.read()) == ALL_ROWS
-
-
-def test_files_of_an_earlier_run_are_reported_but_not_removed(spark, fragmented):
-    compact(fragmented)
-    expired = clean_up(Table(spark, fragmented.path), now=a_week_on())
-    assert [item.removed for item in expired] == [False] * 6
-    assert len(list(Path(fragmented.path).rglob("*.parquet"))) == 8
+    assert values(fragmented.read(), "month", "amount") == ALL_ROWS

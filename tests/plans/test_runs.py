@@ -6,7 +6,7 @@ from orderlake.plans.runs import extend_warehouse, refresh_warehouse
 from orderlake.quality.tables import changes_made_by
 from orderlake.schema import EXPORT_HEADER
 from tests.comparing import assert_holds, values
-from tests.rows import customer, file_names, line, write_export
+from tests.rows import csv_line, customer, day, file_names, line, write_export
 from tests.stopping import stopped_before
 
 OTHER = line(order_no="200-1", customer_name="Bo", order_date="10-03-2024")
@@ -32,17 +32,31 @@ def test_with_nothing_to_work_on_every_stage_is_skipped(refresh, extend, warehou
 def test_a_run_without_files_rewrites_the_star_but_changes_no_row(refresh, drop, warehouse):
     write_export(drop / "a.csv", line(), line(), OTHER)
     refresh()
+    before = {name: table.files() for name, table in warehouse.star.items()}
     changes = changes_made_by(refresh, {"bronze": warehouse.bronze} | warehouse.star)
     sizes = {"bronze": 3, "dim_customers": 2, "dim_date": 2, "dim_products": 1, "fact_sales": 2}
     assert values(changes) == [(name, size, size, 0) for name, size in sizes.items()]
-    assert [table.snapshot().number for table in warehouse.star.values()] == [2] * 4
+    rewritten = [name for name, table in warehouse.star.items() if table.files() != before[name]]
+    assert rewritten == ["dim_date", "fact_sales"]
+
+
+def test_a_refresh_of_any_layout_puts_undated_files_under_the_run_date(refresh, drop, warehouse):
+    write_export(drop / "a.csv", line(), header=EXPORT_HEADER[::-1])
+    write_export(drop / "b.csv", line(), header=("Order No", "Total"))
+    added = [f"{csv_line(line())},{load},7" for load in "xyy"]
+    write_export(drop / "c.csv", *added, header=(*EXPORT_HEADER, "Load Id", "TOTAL"))
+    refresh(any_layout=True, run_date=day("2025-07-01"))
+
+    assert values(warehouse.bronze.read(), "processing_date") == [None] * 4 + [day("2025-07-01")]
+    assert values(warehouse.fact_sales.read(), "total") == [10.0] * 3 and file_names(drop) == []
 
 
 def test_new_files_replace_everything_even_across_stops(refresh, drop, archive, warehouse):
     write_export(drop / "a.csv", line())
     refresh(marts=["order_headers"])
     write_export(drop / "b.csv", OTHER)
-    for step in (warehouse.dim_products.path, str(archive), warehouse.fact_sales.path):
+    steps = (warehouse.dim_products.replaced_path, str(archive), warehouse.fact_sales.next_path)
+    for step in steps:
         with stopped_before(step):
             refresh()
     refresh()

@@ -52,11 +52,11 @@ def test_a_batch_is_merged_and_bound_and_may_be_repeated(spark, with_history, ca
 
 @pytest.mark.parametrize("stop_at", ["dim_customers", "dim_products", "dim_date", "fact_sales"])
 def test_a_stopped_run_is_finished_by_running_it_again(spark, with_history, stop_at):
-    before = with_history.star[stop_at].snapshot()
-    with stopped_before(with_history.star[stop_at].path):
+    before = with_history.star[stop_at].files()
+    with stopped_before(with_history.star[stop_at].next_path):
         run_silver(bronze_of(spark, *BATCH), with_history)
     restarted = Warehouse(spark, with_history.folder)
-    assert restarted.star[stop_at].snapshot() == before
+    assert restarted.star[stop_at].files() == before
 
     run_silver(bronze_of(spark, *BATCH), restarted)
     assert_batch_is_applied(restarted)

@@ -50,6 +50,8 @@ SQL_OF = {
     facts.fact_orphans: facts.ORPHAN_LINES_SQL,
     facts.fact_version_fanout: facts.VERSION_FANOUT_SQL,
     facts.fact_partition_overwrite: facts.OVERWRITTEN_PARTITIONS_SQL,
+    facts.stored_fact_repair: facts.REPAIRED_FACTS_SQL,
+    facts.fact_rebind_after_repair: facts.REBOUND_FACTS_SQL,
     facts.fact_upsert_by_order_no: facts.UPSERTED_FACTS_SQL,
     quality.csv_header_audit: quality.HEADER_AUDIT_SQL,
     quality.csv_malformed_lines: quality.MALFORMED_LINES_SQL,

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from orderlake.operators.cleansing import clean_lines
-from orderlake.queries import dimensions, facts, marts
+from orderlake.queries import dimensions, facts, marts, models
 from orderlake.sources.inputs import read_input
 
 
@@ -53,3 +53,12 @@ def test_versions_are_joined_on_their_key_and_never_by_nested_loops(
     plan = plan_of(facts.lines_with_customer_versions(spark, odd_dir))
     assert re.search(r"(BroadcastHash|SortMerge)Join \[customer_name", plan)
     assert not re.search("NestedLoop|Cartesian", plan)
+
+
+@pytest.mark.parametrize(
+    "query", [facts.lines_with_customer_versions, models.order_line_anomaly_scores]
+)
+def test_joins_that_look_for_hot_keys_do_not_cleanse_again(
+    spark, odd_dir, plan_of, no_broadcast, query
+):
+    assert "raw_orders" not in plan_of(query(spark, odd_dir))

@@ -75,6 +75,9 @@ _STANDARD_FACT = {
     "total": 10.0,
 }
 
+# Names that Spark hides, can't open, or takes for patterns or escapes.
+ODD_FILE_NAMES = ["_a.csv", ".b.csv", "c 10:30.csv", "d (2).csv", "e+f%20é.csv", "[g]*{h}.csv"]
+
 _ARROW_TYPES = {str: pa.string(), float: pa.float64(), int: pa.int32(), datetime.date: pa.date32()}
 
 BRONZE_SCHEMA = pa.schema(
@@ -167,4 +170,5 @@ def write_export(path: Path, *rows: dict | str, header: Sequence[str] = EXPORT_H
 
 
 def file_names(folder: Path) -> list[str]:
-    return sorted(path.name for path in folder.glob("[!.]*") if path.is_file())
+    files = filter(Path.is_file, folder.glob("*"))
+    return sorted(path.name for path in files if path.suffix != ".crc")

@@ -3,9 +3,9 @@
 import pytest
 
 from orderlake.schema import EXPORT_HEADER
-from orderlake.sources.drop_folder import archive_exports, list_exports, read_layouts
+from orderlake.sources.drop_folder import archive_files, list_exports, read_layouts
 from tests.comparing import values
-from tests.rows import csv_line, file_names, line, write_export
+from tests.rows import ODD_FILE_NAMES, csv_line, file_names, line, write_export
 
 
 def read_only_layout(spark, drop):
@@ -13,13 +13,14 @@ def read_only_layout(spark, drop):
     return rows
 
 
-def test_only_visible_csv_files_are_listed(spark, drop):
+def test_all_csv_files_and_no_others_are_listed(spark, drop):
     for name in ("a.csv", "b.CSV", "c.csv.tmp", "d.txt", ".e.csv", "_f.csv"):
         write_export(drop / name)
     (drop / "empty.csv").touch()
     (drop / "folder.csv").mkdir()
     headers = {export.file.name: export.header for export in list_exports(spark, str(drop))}
-    assert headers == {"a.csv": EXPORT_HEADER, "empty.csv": ()}
+    standard = dict.fromkeys(["a.csv", ".e.csv", "_f.csv"], EXPORT_HEADER)
+    assert headers == standard | {"empty.csv": ()}
     assert list_exports(spark, str(drop / "missing")) == []
 
 
@@ -50,10 +51,17 @@ def test_lines_are_read_leniently_and_untrimmed(spark, drop):
     ]
 
 
-@pytest.mark.parametrize("name", ["a (2).csv", "a+b%20.csv", "[a]*{b}.csv"])
-def test_rows_name_their_file_exactly(spark, drop, name):
-    write_export(drop / name, line())
-    assert values(read_only_layout(spark, drop), "file_name") == [name]
+@pytest.mark.parametrize("header", ["a", "", "\t"])
+def test_lines_of_tabs_or_control_characters_are_rows(spark, drop, header):
+    write_export(drop / "a.csv", "\t", " \t ", "\x01", " ", "\t", "x", header=(header,))
+    found = [value for _, value in values(read_only_layout(spark, drop))]
+    assert found == ["\x01", "\t", "\t", " \t ", "x"]
+
+
+def test_rows_name_their_file_exactly(spark, drop):
+    for name in ODD_FILE_NAMES:
+        write_export(drop / name, line(), "\t")
+    assert values(read_only_layout(spark, drop), "file_name") == sorted(ODD_FILE_NAMES * 2)
 
 
 def test_repeated_and_reserved_header_names_do_not_hide_others(spark, drop):
@@ -75,7 +83,7 @@ def test_a_large_file_is_read_by_several_tasks(spark, drop, configure):
 def test_an_archived_file_takes_the_place_of_its_namesake(spark, drop, archive):
     for content in ("old", "new"):
         (drop / "a.csv").write_text(content)
-        archive_exports(spark, list_exports(spark, str(drop)), str(archive))
+        archive_files(spark, [list_exports(spark, str(drop))[0].file], str(archive))
     assert file_names(drop) == []
     assert (archive / "a.csv").read_text() == "new"
     assert [path.read_text() for path in archive.glob("replaced/*/a.csv")] == ["old"]

@@ -12,13 +12,20 @@ def first_file(rows) -> Path:
     return Path(urlparse(rows.inputFiles()[0]).path)
 
 
-def test_intermediate_rows_go_to_the_sessions_checkpoint_folder(spark):
+def test_intermediate_rows_go_to_the_sessions_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
     rows = materialize(spark.range(3), "numbers")
     assert values(rows, "id") == [0, 1, 2]
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or str(tmp_path)
     assert first_file(rows).is_relative_to(urlparse(shared).path)
 
 
+def test_the_callers_checkpoint_folder_is_left_as_it_is(spark):
+    materialize(spark.range(3), "numbers")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    assert bool(spark.sparkContext.getCheckpointDir()) == bool(configured)
+
+
 def test_staging_removes_its_own_files_and_no_others(spark):
     other = first_file(materialize(spark.range(3), "numbers"))
     with staging(spark, "numbers") as stage:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,15 +12,15 @@ from orderlake.sources.files import FileStore
 
 
 @contextmanager
-def stopped_before(target: str) -> Iterator[None]:
-    """Make the block fail when it first moves a file to a path that contains ``target``.
+def stopped_before(target: str, moves_before: int = 0) -> Iterator[None]:
+    """Make the block fail at a move to a path that contains ``target``, by default the first.
 
-    Both publishing a table's new state and archiving an export are such moves.
+    Both publishing a table's new rows and archiving an export are such moves.
     """
-    move = FileStore.move
+    move, seen = FileStore.move, itertools.count()
 
     def move_or_stop(store: FileStore, source: str, destination: str) -> None:
-        if target in destination:
+        if target in destination and next(seen) >= moves_before:
             raise OSError("stopped on purpose")
         move(store, source, destination)
 

@@ -8,7 +8,7 @@ from orderlake.plans.silver import read_bronze
 from orderlake.schema import EXPORT_HEADER
 from orderlake.streaming.ingest import ingest_new_files
 from tests.comparing import values
-from tests.rows import file_names, line, write_export
+from tests.rows import ODD_FILE_NAMES, file_names, line, write_export
 from tests.stopping import stopped_before
 
 
@@ -18,7 +18,7 @@ def ingest(table, drop, archive, tmp_path):
 
 
 def test_each_file_is_taken_once_wherever_a_run_stops(ingest, table, drop, archive):
-    for name, step in (("a.csv", table.path), ("b.csv", str(archive))):
+    for name, step in (("a.csv", table.next_path), ("b.csv", str(archive))):
         write_export(drop / name, line())
         with stopped_before(step):
             ingest()
@@ -30,36 +30,38 @@ def test_each_file_is_taken_once_wherever_a_run_stops(ingest, table, drop, archi
     assert file_names(drop) == ["reordered.csv"]
 
 
-def test_a_name_that_looks_like_a_pattern_repeats_no_rows(ingest, table, drop):
-    names = ["a.csv", "b[1].csv", "c{2}.csv"]
-    for name in names:
-        write_export(drop / name, line())
+def test_files_of_any_name_and_lines_of_tabs_are_taken_once(ingest, table, drop, archive):
+    for name in ODD_FILE_NAMES:
+        write_export(drop / name, line(), "\t")
     ingest()
-    assert values(table.read(), "file_name") == names
+    expected = sorted((name, number) for name in ODD_FILE_NAMES for number in ("100-1", "\t"))
+    assert values(table.read(), "file_name", "Order No") == expected
+    assert file_names(archive) == sorted(ODD_FILE_NAMES)
 
 
-def test_an_old_file_is_taken_but_a_reused_name_is_reported(ingest, table, drop, caplog):
-    write_export(drop / "a.csv", line())
-    ingest()
-    write_export(drop / "a.csv", line())
-    write_export(drop / "old.csv", line())
-    os.utime(drop / "old.csv", (10**9, 10**9))
-    ingest()
+def test_old_files_and_namesakes_are_loaded_and_archived(ingest, table, drop, archive):
+    archive.mkdir()
+    (archive / "a.csv").write_text("from before the stream")
+    write_export(drop / "a.csv", line(order_no="1"))
+    with stopped_before(str(archive)):
+        ingest()
+    write_export(drop / "a.csv", line(order_no="newest"))
+    os.utime(drop / "a.csv", (10**9, 10**9))
+    for _ in range(2):
+        ingest()
 
-    assert values(table.read(), "file_name") == ["a.csv", "old.csv"]
-    assert file_names(drop) == ["a.csv"] and "used before" in caplog.text
+    assert values(table.read(), "Order No") == ["1", "newest"]
+    assert "newest" in (archive / "a.csv").read_text()
+    assert len(list(archive.glob("replaced/*/a.csv"))) == 2
+    assert file_names(drop) == file_names(drop / "intake") == []
 
 
-def test_a_refused_file_that_is_mended_in_place_is_not_archived_unread(ingest, table, drop):
+def test_a_refused_file_that_is_mended_in_place_is_loaded(ingest, table, drop, archive):
     write_export(drop / "a.csv", line(), header=EXPORT_HEADER[::-1])
     ingest()
     write_export(drop / "a.csv", line())
     ingest()
-    assert file_names(drop) == ["a.csv"]
-
-    (drop / "a.csv").rename(drop / "mended.csv")
-    ingest()
-    assert values(table.read(), "file_name") == ["mended.csv"]
+    assert values(table.read(), "file_name") == file_names(archive) == ["a.csv"]
 
 
 def test_streamed_files_are_loads_for_the_star(ingest, table, drop, warehouse):

@@ -77,7 +77,7 @@ def test_late_rows_correct_earlier_days_once_wherever_a_batch_stops(feed, wareho
     start = partial(start_daily_revenue, counted=warehouse.mart("counted"), totals=totals)
     feed.run(start, *FIRST)
     assert values(totals.read(), "lines") == [1, 1, 1]
-    with stopped_before(warehouse.mart(stop_at).path):
+    with stopped_before(warehouse.mart(stop_at).next_path):
         feed.run(start, *SECOND)
     feed.run(start)
     feed.replay(start)

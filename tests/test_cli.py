@@ -17,11 +17,11 @@ def test_exports_become_a_published_mart(drop, archive, warehouse, command):
 
 
 def test_maintenance_prints_the_folders_that_are_safe_to_remove(spark, warehouse, capsys):
-    (superseded,) = warehouse.dim_products.overwrite(spark.sql("SELECT 1 AS n")).snapshot().folders
+    (superseded,) = warehouse.dim_products.overwrite(spark.sql("SELECT 1 AS n")).files()[None]
     warehouse.dim_products.overwrite(spark.sql("SELECT 2 AS n"))
-    main(["maintain", warehouse.folder, "--retention-days", "0"])
+    main(["maintain", warehouse.folder])
     (printed,) = capsys.readouterr().out.splitlines()
-    assert printed.endswith(superseded.path) and Path(printed).exists()
+    assert [path.name for path in Path(printed).rglob("*.parquet")] == [superseded.name]
 
 
 @pytest.mark.parametrize("kind", ["parquet", "csv"])
