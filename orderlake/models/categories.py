@@ -2,45 +2,62 @@
 
 from __future__ import annotations
 
+import math
 import string
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import UNKNOWN
 from orderlake.operators.grouping import smallest_per_group
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.scd2 import is_open
+from orderlake.sources.scratch import materialize
 
-# Added to every name, so that there is a vocabulary even if no name has a word.
+# Added to every name, so that each has at least one known word.
 _ANY_NAME = "*"
+_SMOOTHING = 0.5
 
 
 def _words() -> Column:
     """The words of a product name. Model numbers such as 'vz-3441' say nothing and are left out."""
     lowered = F.translate("product_name", string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(r"(?<![\p{L}\p{M}\d])[\p{L}\p{M}]++(?!-?\d)"), 0)
-    return F.array_append(words, _ANY_NAME)
+    return F.explode(F.array_append(F.array_distinct(words), _ANY_NAME)).alias("word")
 
 
 def predict_categories(names: DataFrame, products: DataFrame) -> DataFrame:
-    """Add predicted_category to rows with a product_name, learned from open product versions."""
+    """Add predicted_category to rows with a product_name, learned from open product versions.
+
+    Word counts stay in a table, so the vocabulary may have any size.
+    """
     examples = products.where(is_open() & (F.col("product_category") != UNKNOWN))
-    if examples.isEmpty():
+    counts = examples.select("product_category", _words()).groupBy("product_category", "word")
+    counts = materialize(counts.count(), "word-counts")
+    names_in = F.sum(F.when(F.col("word") == _ANY_NAME, F.col("count")))
+    categories = counts.groupBy("product_category").agg(names_in, F.sum("count")).collect()
+    if not categories:
         return names.withColumn("predicted_category", F.lit(None).cast("string"))
-    stages = [
-        StringIndexer(inputCol="product_category", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        NaiveBayes(smoothing=0.5),
-    ]
-    model = Pipeline(stages=stages).fit(examples.withColumn("words", _words()))
-    named = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels
+    vocabulary = counts.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct("product_category", "count"))).alias("counts")
+    )
+    smoothing_in_all = _SMOOTHING * vocabulary.count()
+
+    def surprise(category: str, products: int, words: int) -> Column:
+        chance = (F.zeroifnull(F.col("counts")[category]) + _SMOOTHING) / (words + smoothing_in_all)
+        total = F.round(-math.log(products) - F.sum(F.log(chance)), 9)
+        return F.struct(total.alias("surprise"), F.lit(category).alias("category"))
+
+    names = materialize(names, "product-names")
+    words = names.select("product_name").distinct().select("product_name", _words())
+    likeliest = F.array_min(F.array(*(surprise(*category) for category in categories)))
+    predicted = (
+        lookup_join(words, vocabulary, "word", how="inner", salt_by="product_name")
+        .groupBy("product_name")
+        .agg(likeliest["category"].alias("predicted_category"))
     )
-    predicted = named.transform(model.transform(names.withColumn("words", _words())))
-    return predicted.select(*names.columns, "predicted_category")
+    joined = names.join(predicted, "product_name", "left")
+    return joined.select(*names.columns, "predicted_category")
 
 
 def propose_categories(lines: DataFrame, products: DataFrame) -> DataFrame:

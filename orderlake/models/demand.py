@@ -18,25 +18,39 @@ from orderlake.schema import PRODUCTS
 from orderlake.sources.scratch import materialize
 
 _YEAR = 12
+# A month is in doubt if it lies this many typical deviations, and over 50%, from the usual level.
+_DOUBTFUL_DEVIATIONS = 4
+_LEVEL_WEIGHT = 0.1
 
 
-def _fit_shape(units: Mapping[int, float]) -> Callable[[int], float]:
-    """The expected units of any month, from an unbroken run of monthly totals."""
-    # The median keeps one freak month from passing for growth.
+def _fit_shape(units: Mapping[int, float]) -> tuple[Callable[[int], float], dict[int, float]]:
+    """From an unbroken run of monthly totals: any month's expected units, and the trust in each.
+
+    Every month counts, but a freak month counts little, so that it passes neither for growth nor
+    for the season. Where the months of a season are in doubt, it is drawn towards the usual level.
+    """
+    if not units:
+        return lambda month: 0.0, {}
     ratios = [units[m] / units[m - _YEAR] for m in units if units[m] and units.get(m - _YEAR)]
-    growth, last = statistics.median(ratios or [1.0]), max(units, default=0)
+    growth, last = statistics.median(ratios or [1.0]), max(units)
 
     def trend(month: int) -> float:
-        return growth ** ((month - last) / _YEAR)
+        # Far enough from the data, any growth would leave the range of a float.
+        return math.exp(min(max(math.log(growth) * (month - last) / _YEAR, -100), 100))
+
+    readings = {m: units[m] / trend(m) for m in units}
+    level = statistics.median([reading for reading in readings.values() if reading] or [0])
+    distances = {m: abs(reading - level) for m, reading in readings.items()}
+    limit = max(_DOUBTFUL_DEVIATIONS * statistics.median(distances.values()), level / 2)
+    trust = {m: (limit / far) ** 4 if far > limit else 1.0 for m, far in distances.items()}
 
     def shape(month: int) -> float:
         alike = [m for m in units if (month - m) % _YEAR == 0] or list(units)
-        if not alike:
-            return 0.0
-        weights = [trend(m) for m in alike]
-        return trend(month) * statistics.fmean([units[m] / trend(m) for m in alike], weights)
+        doubt = _LEVEL_WEIGHT * (1 - max(trust[m] for m in alike))
+        weights = [doubt, *(trust[m] * trend(m) for m in alike)]
+        return trend(month) * statistics.fmean([level, *(readings[m] for m in alike)], weights)
 
-    return shape
+    return shape, trust
 
 
 def forecast_demand(
@@ -59,17 +73,19 @@ def forecast_demand(
     newest = max(totals, default=0)
     first_test = newest - holdout_months + 1
     training = range(min(totals, default=0), first_test)
-    shape = _fit_shape({m: totals.get(m, 0) for m in training})
-    recent_total = sum(totals.get(m, 0) for m in training[-_YEAR:]) or math.inf
+    shape, trust = _fit_shape({m: totals.get(m, 0) for m in training})
+    recent = training[-_YEAR:]
+    recent_total = sum(trust[m] * totals.get(m, 0) for m in recent) or math.inf
 
-    def units_in(first: int, last: int) -> Column:
-        return F.sum(F.when(month.between(first, last), units).otherwise(0))
+    def units_in(number: int) -> Column:
+        return F.sum(F.when(month == number, units).otherwise(0))
 
-    share = F.greatest(units_in(first_test - _YEAR, first_test - 1), F.lit(0)) / recent_total
+    recent_units = sum((trust[m] * units_in(m) for m in recent), F.lit(0))
+    share = F.greatest(recent_units, F.lit(0)) / recent_total
     forecasts = [
         F.struct(
             F.make_date(F.lit(m // _YEAR), F.lit(m % _YEAR + 1), F.lit(1)).alias("order_month"),
-            F.when(F.lit(m <= newest), units_in(m, m)).alias("actual_units"),
+            F.when(F.lit(m <= newest), units_in(m)).alias("actual_units"),
             (share * shape(m)).alias("forecast_units"),
         )
         for m in range(first_test, first_test + months_ahead)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from orderlake.models.holdout import HOLDOUT_DAYS, cutoff_day
 from orderlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def _rhythm(order_days: DataFrame, as_of: Column, horizon: int) -> DataFrame:
     """Per customer known on ``as_of``: features up to that day, and whether a lapse followed."""
@@ -53,4 +57,6 @@ def score_lapse(
         weights = model.coefficients.toArray().tolist()
         terms = [F.col("measures")[index] * weight for index, weight in enumerate(weights)]
         score = 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    else:
+        log.warning("History shows only one outcome; lapse scores assume a steady rate of orders")
     return customers.select("customer_key", "lapsed", score.alias("lapse_score"))

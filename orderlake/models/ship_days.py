@@ -19,7 +19,7 @@ FACTORS = {
     "quantity_band": "string(floor(log2(abs(bigint(order_quantity)) + 1)))",
 }
 
-# A line that took this many times as long as usual most likely has a mistyped date.
+# A line that took longer than this many times the usual most likely has a mistyped date.
 STRAGGLER_FACTOR = 5
 
 
@@ -37,17 +37,17 @@ def _learner() -> Pipeline:
 
 
 def _training_cells(shipped: DataFrame) -> DataFrame:
-    """The lines and their mean days for each combination of factors, without the stragglers.
+    """The lines and their mean days for each combination of factors.
 
     All factors are categories, so least squares on these weighted means equals that on all lines.
+    Every line counts, but as under Huber's loss, a straggler pulls no harder than one at the limit.
     """
     days, lines = F.col("actual_days"), F.col("count")
     usual = F.percentile(days, 0.5, lines).over(Window.partitionBy("mode", "priority"))
     return (
         shipped.groupBy(*FACTORS, days)
         .count()
-        .withColumn("is_straggler", days > (usual + 1) * STRAGGLER_FACTOR)
-        .where("NOT is_straggler")
+        .withColumn("actual_days", F.least(days, (usual + 1) * STRAGGLER_FACTOR))
         .groupBy(*FACTORS)
         .agg((F.sum(days * lines) / F.sum(lines)).alias("mean_days"), F.sum(lines).alias("lines"))
     )

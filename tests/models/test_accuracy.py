@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,8 @@ from orderlake.operators.cleansing import clean_lines
 from orderlake.queries import models
 from orderlake.queries.marts import SALES_WIDE_SQL
 from orderlake.sources.inputs import read_inputs
-from tests.comparing import connect
+from tests.comparing import INPUTS, connect
+from tests.rows import day
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +70,23 @@ def test_ship_days_beat_the_training_mean(spark, data_dir, facts):
     assert error <= 0.9 * np.linalg.norm(found.actual_days - usual)
 
 
-def test_the_forecast_beats_each_categorys_mean(spark, data_dir):
+def with_spike(source: Path, target: Path, share: float, date: str) -> str:
+    """A data folder like ``source``, but with this share of the facts ordered on one day."""
+    for name in set(INPUTS) - {"stored_facts"}:
+        (target / f"{name}.parquet").symlink_to(source / f"{name}.parquet")
+    rows = pd.read_parquet(source / "stored_facts.parquet")
+    rows.loc[rows.sample(frac=share, random_state=0).index, "date_key"] = day(date)
+    rows.to_parquet(target / "stored_facts.parquet")
+    return str(target)
+
+
+@pytest.mark.parametrize(
+    "share, date",
+    [(0, "2021-11-15"), (0.1, "2021-11-15"), (1 / 3, "2021-11-15"), (1 / 3, "2020-12-01")],
+)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_forecast_beats_each_categorys_mean(spark, data_root, tmp_path, size, share, date):
+    data_dir = with_spike(data_root / size, tmp_path, share, date)
     found = models.category_demand_forecast(spark, data_dir).toPandas()
     first_test = f"DATE '{found.order_month.min()}'"
     months = f"SELECT date_diff('month', min(date_key), {first_test}) FROM stored_facts"

@@ -88,19 +88,21 @@ def test_ship_days_are_learned_per_mode_and_an_unseen_mode_still_gets_some(spark
 
     recent = [shipped(mode, 0, 99) for mode in ("Air", "Drone", "Sea")]
     usual, mistyped = [shipped("Air", 182, 1), shipped("Sea", 182, 9)], shipped("Air", 182, 3650)
-    facts = facts_of(spark, *usual, *usual, mistyped, *recent)
+    facts = facts_of(spark, *usual * 29, mistyped, *recent)
     predicted = dict(values(predict_ship_days(facts), "ship_mode", "predicted_days"))
-    assert predicted == pytest.approx({"Air": 1, "Drone": 5, "Sea": 9}, abs=0.1)
+    # The mistyped line counts as one of ten days among the thirty by air.
+    assert predicted == pytest.approx({"Air": 1.3, "Drone": 5.15, "Sea": 9}, abs=0.1)
     assert values(predict_ship_days(facts_of(spark, *recent)), "predicted_days") == [None] * 3
 
 
-def test_the_forecast_continues_season_and_growth_past_a_freak_month(spark):
+@pytest.mark.parametrize("freak_month", [10, 14, 22])
+def test_the_forecast_continues_season_and_growth_past_a_freak_month(spark, freak_month):
     rows = [
         fact(date_key=datetime.date(2020 + year, month, 5), order_quantity=month * 2**year)
         for year in range(3)
         for month in range(1, 13)
     ]
-    rows[14]["order_quantity"] = 5000
+    rows[freak_month]["order_quantity"] = 5000
     held_out = [row | {"order_quantity": 1} for row in rows[-3:]]
     forecast = forecast_demand(facts_of(spark, *rows[:-3], *held_out), products_of(spark))
     assert values(forecast, "forecast_units") == pytest.approx([40, 44, 48])
