@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.columns import document_key, in_fold, stable_sample
+from orderlake.llm.columns import document_key, in_fold
 from orderlake.llm.decontamination import contamination_report, find_leaks
 from orderlake.llm.language_model import fit_language_model, with_model_scores
 from orderlake.llm.packing import with_sequence_places
 from orderlake.llm.pii import fit_span_classifier, with_personal_data
 from orderlake.llm.pii_kinds import STRICT_KINDS
 from orderlake.llm.quality_rules import fit_quality_rules, with_quality_verdicts
-from orderlake.llm.resampling import resample
+from orderlake.llm.resampling import resample_by_labels
 from orderlake.llm.simhash import near_duplicate_groups
 from orderlake.llm.substrings import with_repeats_removed
 from orderlake.llm.text_statistics import with_statistics
@@ -38,8 +38,6 @@ from orderlake.sources.scratch import materialize
 
 TOXICITY_THRESHOLD = 0.3
 TOKENIZER, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 4096, 1
-# The most labelled documents from which the target model of good text is counted.
-MAX_TARGET_DOCUMENTS = 100_000
 
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -67,10 +65,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to those labelled good, and draw as large a share."""
-    docs, labels = _documents(spark, data_dir), read_input(spark, data_dir, "labels")
-    good = stable_sample(labels.where("quality = 1").select("doc_id"), MAX_TARGET_DOCUMENTS)
-    good_share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
-    return resample(docs, docs.join(F.broadcast(good), "doc_id", "semi"), good_share)
+    return resample_by_labels(_documents(spark, data_dir), read_input(spark, data_dir, "labels"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import row_sums
+from orderlake.llm.columns import stable_sample
 from orderlake.llm.tasks import Columns, map_batches, with_measures
 from orderlake.llm.texts import blocks, ngram_hashes, plain_words
 from orderlake.operators.ranking import running_totals
@@ -64,6 +65,19 @@ def resample(raw: DataFrame, target: DataFrame, share: float, seed: int = 0) ->
     return gumbel_top_k(weighted, share, seed)
 
 
+def resample_by_labels(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000
+) -> DataFrame:
+    """``resample`` towards the documents whose ``quality`` label is 1, and keep as large a share.
+
+    The target model counts at most ``max_examples`` of them, and the raw one all ``docs``.
+    Null labels are passed over, and without any labels all documents are kept.
+    """
+    good = stable_sample(labels.where("quality = 1").select("doc_id"), max_examples)
+    good_share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    return resample(docs, docs.join(F.broadcast(good), "doc_id", "semi"), good_share)
+
+
 def _gumbel(seed: int) -> Column:
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _UNIFORM_BITS)
     return -F.log(-F.log((bits + 0.5) / 2.0**_UNIFORM_BITS))

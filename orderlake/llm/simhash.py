@@ -4,7 +4,7 @@ Equal fingerprints are merged first, so copies cost nothing in the search. Two f
 r bits agree on one of any r + 1 disjoint sets of bits, so they are put into buckets by such sets,
 and a crowded bucket is split the same way again. A bucket is cut into a few bounded shards. Each
 shard's BK-tree is built once and sent to the shards of its bucket, which search it. No link is
-lost, and no fingerprint leaves the executors.
+lost, and the trees travel from executor to executor without being collected.
 """
 
 from __future__ import annotations

@@ -33,9 +33,10 @@ class Rows(NamedTuple):
 
 def coded_words(texts: pa.Array) -> tuple[Rows, pa.Array]:
     """The words of each text as places in a list of the distinct words, and that list."""
-    words = plain_words(texts)
-    coded = words.strings().dictionary_encode()
-    return Rows(coded.indices.to_numpy(), words.offsets), coded.dictionary
+    split = [(words.strings(), words.counts) for words in map(plain_words, blocks(texts))]
+    strings, counts = zip(*split, strict=True)
+    coded = pa.concat_arrays(strings).dictionary_encode()
+    return Rows(coded.indices.to_numpy(), offsets_of(np.concatenate(counts))), coded.dictionary
 
 
 class Embeddings:
