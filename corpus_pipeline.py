@@ -7,16 +7,19 @@ tasks of one stage. ``sf_dir`` holds the ``documents``, ``labels`` and ``benchma
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination import drop_contaminated, find_leaks
-from orderlake.llm.packing import with_sequence_places
+from orderlake.llm.packing import assemble_sequences, with_sequence_places
 from orderlake.llm.pii import fit_span_classifier, mask_personal_data
 from orderlake.llm.queries import END_ID, SEQUENCE_TOKENS, TOKENIZER, TOXICITY_THRESHOLD
 from orderlake.llm.simhash import drop_near_duplicates
 from orderlake.llm.tokenizing import tokenize_pieces, tokenizer_file
 from orderlake.llm.toxicity import drop_toxic, fit_toxicity
+from orderlake.session import build_session
 from orderlake.sources.inputs import read_input
 from orderlake.sources.scratch import materialize
 
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write one row of token ids per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
