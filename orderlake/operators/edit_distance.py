@@ -59,7 +59,7 @@ def close_texts(texts: DataFrame) -> DataFrame:
     # The signatures are far larger than the texts, so the texts' own size is no guide for tasks.
     signatures = texts.selectExpr(f"ifnull(sum(pow(least(size, {_SHORT}), 2) / 2), 0)").first()[0]
     tasks = max(shuffle_partitions(texts.sparkSession), int(signatures / _SIGNATURES_PER_TASK))
-    texts = texts.repartition(tasks, "label", "block")
+    texts = texts.repartition(tasks, "text", "block")
     short, long = texts.where(f"size <= {_SHORT + _EDITS}"), texts.where(f"size > {_SHORT}")
 
     def signed(deletions: int) -> DataFrame:
@@ -89,7 +89,7 @@ def _entry(text: str) -> Column:
 
 
 def _signature(texts: DataFrame, *parts: Column | str) -> DataFrame:
-    return texts.select("label", "text", F.xxhash64("block", *parts).alias("signature"))
+    return texts.select("block", "text", F.xxhash64("block", *parts).alias("signature"))
 
 
 def _remainders(texts: DataFrame, deletions: int) -> DataFrame:

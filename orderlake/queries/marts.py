@@ -279,7 +279,8 @@ def gold_daily_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_changed_partitions(mart, facts, sales.daily_sales)
     upsert_facts(facts, read_input(spark, data_dir, "raw_orders"))
     refresh_changed_partitions(mart, facts, sales.daily_sales)
-    return mart.read()
+    days = mart.read()
+    return days.select("processing_date", *days.drop("processing_date").columns)
 
 
 REFRESHED_DAILY_SALES_SQL = f"""
