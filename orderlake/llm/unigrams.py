@@ -7,6 +7,7 @@ rare by definition, none of them is a hot key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
@@ -27,6 +28,7 @@ from orderlake.sources.scratch import materialize
 _LONGEST_WORD = 64
 # No word is taken for this token, because words are in lower case.
 _END = "END"
+_BANDS_PER_DOUBLING = 4
 
 
 def unigram_scores(docs: DataFrame, training: Column, common_words: int = 200_000) -> DataFrame:
@@ -43,8 +45,7 @@ def unigram_scores(docs: DataFrame, training: Column, common_words: int = 200_00
     vocabulary = counted.groupBy("word").agg(*(F.sum(n).alias(n) for n in ("n", "n_anywhere")))
     vocabulary = materialize(vocabulary, "vocabulary")
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count_if(F.col("n") > 0)).first()
-    common = vocabulary.orderBy(F.desc("n_anywhere"), "word").limit(common_words)
-    common = docs.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
+    common = docs.sparkSession.sparkContext.broadcast(_commonest(vocabulary, common_words))
 
     rows = docs.select(F.struct("*").alias("row"), "text")
     rows = rows.withColumn("row", F.col("row").dropFields("text"))
@@ -70,6 +71,17 @@ def unigram_scores(docs: DataFrame, training: Column, common_words: int = 200_00
     return rows.join(rare, "number", "left").select(row.alias("row")).select("row.*")
 
 
+def _commonest(vocabulary: DataFrame, at_most: int) -> pa.Table:
+    """The words of the highest bands of frequency. A sort would gather every task's best words."""
+    band = F.floor(F.log2("n_anywhere") * _BANDS_PER_DOUBLING)
+    lowest = math.inf
+    for number, words in sorted(vocabulary.groupBy(band).count().collect(), reverse=True):
+        if words > at_most:
+            break
+        lowest, at_most = number, at_most - words
+    return vocabulary.where(band >= lowest).select("word", "n").toArrow().combine_chunks()
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts, and their offsets."""
     end, space = (pa.scalar(text, texts.type) for text in (_END, " "))

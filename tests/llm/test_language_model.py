@@ -19,7 +19,7 @@ def model(spark):
     return fit_language_model(documents(spark, [prose(n, n) for n in range(300)]), SLOTS)
 
 
-@pytest.mark.parametrize("common_words", [3, 100_000])
+@pytest.mark.parametrize("common_words", [0, 20, 100_000])
 def test_unigram_scores_match_brute_force_whatever_is_broadcast(spark, common_words):
     texts = [long_text(), *ODD_TEXTS, *ODD_TEXTS, *(prose(n, 40).title() for n in range(20)), "new"]
     tokens = [[*words_of(text, lower=True), None] for text in texts]
