@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -37,5 +38,10 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def stable_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of their values and so alike in every run."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
+    """At most ``size`` rows, chosen by a hash of their values and so alike in every run.
+
+    Only rows with a low enough hash compete. Otherwise every task would send ``size`` of its own.
+    """
+    draw = F.xxhash64(*rows.columns)
+    enough = (size + 6 * math.sqrt(size) + 20) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= enough).orderBy(draw, *rows.columns).limit(size)

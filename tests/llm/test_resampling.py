@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.llm.columns import stable_sample
 from orderlake.llm.resampling import fit_log_ratios, gumbel_top_k, resample, with_log_weights
 from tests.comparing import values
 from tests.llm.corpus import by_id, documents, prose, rows_of
@@ -52,3 +53,10 @@ def test_unseen_prose_is_drawn_before_junk(spark):
 def test_without_a_target_all_weights_are_equal(spark):
     ratios = fit_log_ratios(documents(spark, []), documents(spark, [prose(0, 50)]))
     assert ratios == pytest.approx(0)
+
+
+@pytest.mark.parametrize("size", [1, 300, 9000])
+def test_a_bounded_sample_is_the_rows_with_the_lowest_hashes(spark, size):
+    rows = spark.range(5000)
+    expected = values(rows.orderBy(F.xxhash64("id")).limit(size))
+    assert values(stable_sample(rows.repartition(7), size)) == expected
