@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.concurrency import together
 from orderlake.functions.money import to_cents, to_dollars
 from orderlake.functions.text import UNKNOWN
 from orderlake.operators.point_in_time import join_periods, winning_periods
@@ -18,11 +20,12 @@ def with_attributes(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame])
 
     Every fact comes out once. A value is 'Unknown' if the key, the version or the value is missing.
     """
-    periods, added = {}, []
+    steps, added = {}, []
     for dimension, versions in dimensions.items():
         values = [dimension.name, *dimension.attributes]
-        periods[dimension.key] = winning_periods(versions, dimension.key, values)
+        steps[dimension.key] = partial(winning_periods, versions, dimension.key, values)
         added += values
+    periods = dict(zip(steps, together(facts.sparkSession, *steps.values()), strict=True))
     return join_periods(facts, "date_key", **periods).fillna(UNKNOWN, added)
 
 

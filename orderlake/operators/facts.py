@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.concurrency import together
 from orderlake.functions.text import hash_key
 from orderlake.operators.point_in_time import join_all_versions, join_periods, winning_periods
-from orderlake.schema import CUSTOMERS, FACT_COLUMNS, PRODUCTS
+from orderlake.schema import CUSTOMERS, FACT_COLUMNS, PRODUCTS, Dimension
 
 # A fact reduced to what identifies it, its two versions and its main measures.
 BINDING_COLUMNS = (
@@ -44,14 +46,13 @@ def bind_all_versions(lines: DataFrame, customers: DataFrame, products: DataFram
 
 def binding_periods(customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """For each name column, the version that an order of any day is bound to."""
-    return {
-        dimension.name: winning_periods(
-            table,
-            dimension.name,
-            [dimension.key, F.col("valid_from").alias(f"{dimension.label}_valid_from")],
-        )
-        for dimension, table in ((CUSTOMERS, customers), (PRODUCTS, products))
-    }
+
+    def periods(dimension: Dimension, table: DataFrame) -> tuple[str, DataFrame]:
+        start = F.col("valid_from").alias(f"{dimension.label}_valid_from")
+        return dimension.name, winning_periods(table, dimension.name, [dimension.key, start])
+
+    steps = partial(periods, CUSTOMERS, customers), partial(periods, PRODUCTS, products)
+    return dict(together(customers.sparkSession, *steps))
 
 
 def bind_to_periods(lines: DataFrame, periods: Mapping[str, DataFrame]) -> DataFrame:

@@ -33,7 +33,8 @@ def winning_periods(versions: DataFrame, key: str, values: Sequence[Column | str
     """Per key, the periods in which one version is in force, with that version's ``values``.
 
     A version is valid from valid_from up to, but not on, valid_until. Of several valid ones the
-    newest wins, then the smallest values; an older one returns if it outlasts the newer.
+    newest wins, then the smallest values; an older one returns if it outlasts the newer. The
+    periods are written down, so that a join knows their size and may read them more than once.
     """
     spans = (
         versions.select(
@@ -46,41 +47,48 @@ def winning_periods(versions: DataFrame, key: str, values: Sequence[Column | str
         .groupBy(key, "starts", "ends")
         .agg(F.min("version").alias("version"))
     )
-    # One row is left per pair of days, so the calendar bounds a key's window, not the data.
-    in_turn = Window.partitionBy(key).orderBy("starts", "ends")
-    whole_history = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reached = F.max("ends").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
-    overlaps = (reached > F.col("starts")) | (F.lead("starts").over(in_turn) < F.col("ends"))
-    last_edge = F.max(F.expr(f"if(ends = {_ENDLESS}, starts, ends)"))
-    spans = spans.withColumns(
-        {
-            "overlaps": overlaps.eqNullSafe(True),
-            "first_edge": F.min("starts").over(whole_history),
-            "last_edge": last_edge.over(whole_history),
-        }
+    best_claim = F.min("claim").over(Window.partitionBy(key, "size", "block"))
+    next_day = F.lead("day", default=_ENDLESS).over(Window.partitionBy(key).orderBy("day"))
+    periods = (
+        _claims_and_edges(spans, key)
+        .withColumn("claim", best_claim)
+        .where("day IS NOT NULL")
+        .groupBy(key, "day")
+        .agg(F.min("claim")["version"].alias("version"))
+        .select(key, F.col("day").alias("period_start"), next_day.alias("period_end"), "version")
+        .where("version IS NOT NULL")
     )
-    clear = spans.where("NOT overlaps").select(key, "starts", "ends", "version")
-    periods = _settle_overlaps(spans.where("overlaps"), key).union(clear)
-    return periods.select(key, "period_start", "period_end", "version.*")
+    return materialize(periods.select(key, "period_start", "period_end", "version.*"), "periods")
 
 
-def _settle_overlaps(spans: DataFrame, key: str) -> DataFrame:
-    """The winning version from each day on which one of these spans starts or ends.
+def _claims_and_edges(spans: DataFrame, key: str) -> DataFrame:
+    """Rows for blocks of time, each with a span's ``claim`` on it or a ``day`` that lies in it.
 
-    Time is cut into aligned blocks of 1, 2, 4, ... days. A span claims its first and last whole
-    block of each size, and these cover it. A day then takes the best claim on the blocks around it.
-    So a span makes a few rows per block size, however many others it overlaps.
+    Time is cut into aligned blocks of 2 ** size days. A span that overlaps others claims its first
+    and last whole block of each size, and these cover it. The days on which it starts and ends can
+    then take the best claim on the blocks around them. So it makes a few rows per size, however
+    many spans it overlaps. A span without overlaps needs only the block of its first day.
     """
+    # There is one span per pair of days, so the calendar bounds a key's window, not the data.
+    in_turn = Window.partitionBy(key).orderBy("starts", "ends")
+    whole_history = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reached = F.max("ends").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    end_day = F.nullif("ends", F.lit(_ENDLESS))
+    surroundings = {
+        "end_day": end_day,
+        "overlaps": (reached > F.col("starts")) | (F.lead("starts").over(in_turn) < F.col("ends")),
+        "first_edge": F.min("starts").over(whole_history),
+        "last_edge": F.max(F.coalesce(end_day, "starts")).over(whole_history),
+    }
+    sizes = "sequence(0, if(overlaps, int(log2(last_edge - first_edge + 1.5)), 0))"
     marks = """inline(array(
         (if(low <= high, low, NULL) AS block, claim, NULL AS day),
-        (if(low < high, high, NULL) AS block, claim, NULL AS day),
+        (if(low < high AND overlaps, high, NULL) AS block, claim, NULL AS day),
         (shiftright(starts - first_edge, size) AS block, NULL AS claim, starts AS day),
         (shiftright(end_day - first_edge, size) AS block, NULL AS claim, end_day AS day)))"""
-    sizes = "explode(sequence(0, int(log2(last_edge - first_edge + 1.5)))) AS size"
-    best_claim = F.min("claim").over(Window.partitionBy(key, "size", "block"))
-    next_day = F.lead("day", default=_ENDLESS).over(Window.partitionBy(key).orderBy("day"))
     return (
-        spans.selectExpr("*", f"nullif(ends, {_ENDLESS}) AS end_day", sizes)
+        spans.withColumns(surroundings)
+        .selectExpr("*", f"explode({sizes}) AS size")
         .selectExpr(
             "*",
             "shiftright(starts - first_edge - 1, size) + 1 AS low",
@@ -89,12 +97,6 @@ def _settle_overlaps(spans: DataFrame, key: str) -> DataFrame:
         )
         .selectExpr(key, "size", marks)
         .where("block IS NOT NULL")
-        .withColumn("claim", best_claim)
-        .where("day IS NOT NULL")
-        .groupBy(key, "day")
-        .agg(F.min("claim")["version"].alias("version"))
-        .select(key, F.col("day").alias("period_start"), next_day.alias("period_end"), "version")
-        .where("version IS NOT NULL")
     )
 
 

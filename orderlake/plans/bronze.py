@@ -117,9 +117,10 @@ def load_exports(
         return 0
     standard = no_rows(bronze.spark, text_schema(EXPORT_HEADER))
     layouts = [standard, *read_layouts(bronze.spark, exports)]
-    rows = union_all(with_processing_date(layout, run_date) for layout in layouts)
-    # Any file may hold any day, so without a shuffle each task would write a file for every day.
-    rows = clustered(rows.drop("file_name"), "processing_date")
+    rows = union_all(with_processing_date(each, run_date) for each in layouts).drop("file_name")
+    # Without a shuffle, each task would write a file for every day. Undated rows need none.
+    is_dated = F.isnotnull("processing_date")
+    rows = clustered(rows.where(is_dated), "processing_date").union(rows.where(~is_dated))
     replace = bronze.recreate if replace_all else bronze.replace_partitions
     write = partial(replace, partition_by="processing_date", progress=_loaded(exports))
     return _write_and_report(rows, exports, write)

@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.concurrency import together
 from orderlake.operators.cleansing import clean_lines
 from orderlake.operators.facts import bind_by_name
 from orderlake.operators.joins import lookup_join
-from orderlake.plans.concurrency import together
 from orderlake.sources.scratch import staging
 from orderlake.sources.table import Table, in_partitions
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from orderlake.operators.metrics import observed
 from orderlake.operators.scd2 import (
     effective_versions,
     flag_late_lines,
@@ -26,10 +27,11 @@ def merge_into(
     """
     if not table.exists():
         return table.overwrite(incoming.hint("rebalance", dimension.key), progress=progress)
-    stored = table.read()
+    stored, counted = table.read(), Observation()
+    changes = effective_versions(stored, incoming, dimension)
     with staging(table.spark, "changes") as stage:
-        changes = stage(effective_versions(stored, incoming, dimension))
-        if set(changes.columns) <= set(stored.columns) and changes.isEmpty():
+        changes = stage(changes.observe(counted, F.count("*").alias("rows")))
+        if set(changes.columns) <= set(stored.columns) and not observed(counted, "rows"):
             return table.record(progress) if progress else table
         versions = merge_versions(stored, changes, dimension).hint("rebalance", dimension.key)
         return table.overwrite(versions, widen=True, progress=progress)

@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.concurrency import together
 from orderlake.functions.parsing import parse_day_first_date
 from orderlake.operators.cleansing import clean_lines, parse_columns, passes_checks, passing_lines
 from orderlake.operators.dates import date_dimension
 from orderlake.operators.facts import bind_single_version
 from orderlake.operators.scd2 import incoming_versions
-from orderlake.plans.concurrency import together
 from orderlake.plans.dimensions import merge_load_into
 from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.scratch import staging

@@ -12,8 +12,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.concurrency import together
 from orderlake.functions.names import quoted
-from orderlake.plans.concurrency import together
 from orderlake.sources.table import Partition, Table, per_partition
 
 log = logging.getLogger(__name__)

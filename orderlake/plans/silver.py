@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.concurrency import together
 from orderlake.operators.cleansing import CountedCleansing, RowCounts, standardize_columns
 from orderlake.operators.dates import date_dimension
 from orderlake.operators.facts import bind_all_versions
 from orderlake.operators.grouping import labelled_union
 from orderlake.operators.scd2 import incoming_versions
-from orderlake.plans.concurrency import together
 from orderlake.plans.dimensions import merge_into
 from orderlake.plans.maintenance import maintain
 from orderlake.plans.warehouse import Warehouse

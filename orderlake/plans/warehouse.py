@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans.concurrency import together
+from orderlake.concurrency import together
 from orderlake.schema import CUSTOMERS, PRODUCTS, Dimension
 from orderlake.sources.table import Table
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.concurrency import together
 from orderlake.functions.money import sum_amount
 from orderlake.operators.cleansing import clean_lines, passing_lines
 from orderlake.operators.facts import (
@@ -18,7 +19,6 @@ from orderlake.operators.facts import (
 from orderlake.operators.history import repair_history, splice_history
 from orderlake.operators.point_in_time import join_all_versions, join_periods, winning_periods
 from orderlake.operators.scd2 import incoming_versions, merge_versions
-from orderlake.plans.concurrency import together
 from orderlake.plans.corrections import upsert_facts
 from orderlake.plans.loads import apply_loads
 from orderlake.plans.repairs import rebind_facts, repair_facts

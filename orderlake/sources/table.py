@@ -61,10 +61,12 @@ class Table:
         self._beside = f"{parent}{slash}_{name}"
         self.next_path = f"{self._beside}/next"
         self.replaced_path = f"{self._beside}/replaced"
+        # Files never change, so a schema holds as long as the file that it came with is first.
+        self._schema_by_file: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether the folder holds Parquet files, with or without rows."""
-        return any(map(self._holds_parquet, self._content()))
+        return self._first_file(self._content()) is not None
 
     def partition_column(self) -> str | None:
         folders = (entry for entry in self._content() if entry.is_folder)
@@ -85,23 +87,21 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows, with the partition column last. They can be used until they are replaced."""
-        if not self.exists():
-            raise FileNotFoundError(f"no table at {self.path}")
         return self._read([self.path])
 
     def read_partitions(self, values: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. The files of the others aren't even listed."""
-        content = self._content()
-        if self._is_widened() or not content:
-            return self.read().where(in_partitions(self.partition_column(), values))
-        paths = [entry.path for entry in content if _partition_of(entry) in values]
+        paths = [entry.path for entry in self._content() if _partition_of(entry) in values]
         return self._read(paths) if paths else no_rows(self.spark, self._schema())
 
     def recreate(
         self, rows: DataFrame, partition_by: str | None = None, *, progress: Progress | None = None
     ) -> Table:
         """Replace the rows, schema and partitioning, and forget all earlier progress."""
-        return self._publish(self._draft(rows, partition_by, is_whole=True), None, progress)
+        draft = self._draft(rows, partition_by, is_whole=True)
+        fields = sorted(rows.schema, key=lambda column: column.name == partition_by)
+        self._schema_by_file = {self._first_file(self._visible(draft)): StructType(fields)}
+        return self._publish(draft, None, progress)
 
     def overwrite(
         self,
@@ -167,25 +167,35 @@ class Table:
         self._move_in()
         return self._visible(self.path)
 
-    def _holds_parquet(self, entry: Entry) -> bool:
-        if entry.is_folder:
-            return "=" in entry.name and any(map(self._holds_parquet, self._visible(entry.path)))
-        return entry.name.endswith(".parquet") or self.store.read(entry.path, 4) == b"PAR1"
+    def _first_file(self, entries: list[Entry]) -> str | None:
+        """The name and time of the first Parquet file among these entries or their partitions."""
+        for entry in entries:
+            if entry.is_folder:
+                if "=" in entry.name and (found := self._first_file(self._visible(entry.path))):
+                    return found
+            elif entry.name.endswith(".parquet") or self.store.read(entry.path, 4) == b"PAR1":
+                return f"{entry.name} {entry.modified}"
+        return None
 
     def _is_widened(self) -> bool:
         """Whether the files differ in their columns, so that all their footers must be read."""
         return self.store.exists(f"{self.path}/{_WIDENED}")
 
     def _read(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.options(basePath=self.path, mergeSchema=self._is_widened())
-        rows = reader.parquet(*map(literal_path, folders))
-        name, kind = rows.dtypes[-1]
-        # The null partition alone doesn't tell Spark the type of its column.
-        return rows.withColumn(name, F.lit(None).cast("date")) if kind == "void" else rows
+        reader = self.spark.read.schema(self._schema()).option("basePath", self.path)
+        return reader.parquet(*map(literal_path, folders))
 
     def _schema(self) -> StructType:
-        first = next(filter(self._holds_parquet, self._content()))
-        return self._read([self.path if self._is_widened() else first.path]).schema
+        """The columns as the files state them. Finding them out takes a Spark job."""
+        if (file := self._first_file(self._content())) is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        if (merge := self._is_widened()) or file not in self._schema_by_file:
+            found = self.spark.read.parquet(literal_path(self.path), mergeSchema=merge)
+            name, kind = found.dtypes[-1]
+            # The null partition alone doesn't tell Spark the type of its column.
+            typed = found.withColumn(name, F.lit(None).cast("date")) if kind == "void" else found
+            self._schema_by_file = {file: typed.schema}
+        return self._schema_by_file[file]
 
     def _admit(self, rows: DataFrame, partition_by: str | None, widen: bool) -> bool:
         """Refuse rows that don't fit. Returns whether they have exactly the table's columns."""

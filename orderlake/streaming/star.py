@@ -18,7 +18,7 @@ from orderlake.operators.metrics import observed
 from orderlake.operators.scd2 import incoming_versions
 from orderlake.plans.dimensions import merge_load_into
 from orderlake.schema import CUSTOMERS, PRODUCTS, Dimension
-from orderlake.sources.scratch import materialize, staging
+from orderlake.sources.scratch import staging
 from orderlake.sources.table import Table
 from orderlake.streaming.batches import Batch, start_batches
 
@@ -61,10 +61,7 @@ def start_fact_binding(
     Facts don't wait for the next merge, so those of new members have null keys. The query's
     progress reports each batch's rows and rejects as the observed metrics 'checks'.
     """
-    periods = {
-        name: materialize(rows, "periods")
-        for name, rows in binding_periods(customers, products).items()
-    }
+    periods = binding_periods(customers, products)
     # Joins that don't broadcast look for hot keys first, which would parse a batch several times.
     is_read_once = all(map(fits_broadcast, periods.values()))
 
