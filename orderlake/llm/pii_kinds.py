@@ -138,12 +138,17 @@ def _known_domain(span: str) -> int:
     return _vote(yes=re.split(r"\W", span.lower())[-1] in _TOP_LEVEL_DOMAINS)
 
 
+def _known_issuer(span: str) -> int:
+    return _either(_digits(span).startswith(_CARD_ISSUERS))
+
+
 def _known_name(span: str) -> int:
     words = span.lower().split()
     return _vote(yes=_GIVEN_NAMES.intersection(words[:-1]), no=_NO_NAMES.intersection(words))
 
 
 _MAIL_CUES = "mail email mailto contact write"
+_CARD_CUES = "card credit debit visa mastercard karte carte tarjeta"
 _PHONE_CUES = "phone tel telephone telefon téléphone teléfono mobile cell fax call"
 _NO_TITLE = "".join(rf"(?<!\b{title.capitalize()})" for title in _TITLES.split())
 
@@ -171,10 +176,19 @@ _FINDERS = (
         trigger="[0-9]",
         find=_matches(r"[0-9](?:[ -]?[0-9])++", least=13),
         pattern=lambda span: _either(_is_card(span)),
-        gazetteer=lambda span: _either(_digits(span).startswith(_CARD_ISSUERS)),
-        cues="card credit debit visa mastercard karte carte tarjeta",
+        gazetteer=_known_issuer,
+        cues=_CARD_CUES,
         strict=True,
     ),
+    # A card number right beside another number, which the strict pattern reads as one with it.
+    Finder(
+        "card",
+        trigger="[0-9]",
+        find=_matches(r"(?<![0-9])([0-9]{14,19}|[0-9]{4}([ -][0-9]{4}){3})(?![0-9])"),
+        pattern=lambda span: _either(_is_card(span)),
+        gazetteer=_known_issuer,
+        cues=_CARD_CUES,
+    ),
     Finder(
         "phone",
         trigger="[0-9]",

@@ -69,7 +69,7 @@ def repeated_passages(
     """One row per passage to remove: its document's ``key``, and ``start`` and ``end`` in bytes.
 
     A passage is a run of at least ``min_passage`` bytes of chunks that all occur earlier: in a
-    document with a smaller id, or further up in the same text. Of any stretch that repeats, at most
+    document with a smaller id, or further up in the same text. Of prose that repeats, at most
     ``2 * max_chunk + 20`` bytes at the ends go unnoticed. Rows with the same id and text are one
     document. Different texts under one id are ordered by a hash of the text.
     """

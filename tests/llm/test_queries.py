@@ -12,6 +12,7 @@ from orderlake.llm.pii_kinds import STRICT_KINDS
 from orderlake.sources.inputs import read_input
 from orderlake.sources.scratch import materialize
 from tests.llm.corpus import by_id
+from tests.llm.test_pii import plain_spans
 
 COLUMNS = {
     queries.quality_resampling: "doc_id bigint, log_weight double, rank bigint, kept boolean",
@@ -61,10 +62,12 @@ def test_toxicity_is_right_on_held_out_documents(spark, data_root):
 
 def test_the_digest_covers_the_spans_that_are_counted(spark, data_dir):
     rows = queries.personal_data(spark, data_dir).collect()
+    texts = by_id(read_input(spark, data_dir, "documents"), "text")
     for row in rows:
-        strict = [span for span in row.spans.split(",") if span.startswith(STRICT_KINDS)]
-        assert row.base_sha256 == hashlib.sha256(",".join(strict).encode()).hexdigest()
-        assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(strict)
+        certain = [":".join(map(str, span)) for span in plain_spans(texts[row.doc_id])]
+        assert row.base_sha256 == hashlib.sha256(",".join(certain).encode()).hexdigest()
+        assert row[1:5] == tuple(sum(s.startswith(kind) for s in certain) for kind in STRICT_KINDS)
+        assert [span for span in row.spans.split(",") if span in certain] == certain
     assert any("secret" in row.spans for row in rows)
     assert sum(row.spans != "" for row in rows) < 0.1 * len(rows)
 
