@@ -3,11 +3,11 @@
 Each bit is predicted from the counts of several hashed contexts: the bits of its byte so far, with
 none to four bytes before them. A logistic mixer combines the predictions, with weights that are
 gated by the bit's place and by how well the longest context is known. An adaptive probability map
-refines the mix. Weights and map are learned online, and while a text is scored the weights go on
-adapting to it.
+refines the mix. Weights and map are learned online. While a text is scored, a second mixer learns
+from that text alone how far to trust the result against the plain one-byte context.
 
 A "gram" is a byte with the four before it, as one number with the newest byte lowest. It holds all
-that the predictors see, so each distinct gram of a block of text is worked out only once.
+that the predictors see, so each distinct gram is worked out once and then remembered for a while.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -32,8 +33,8 @@ _CONFIDENCE_LEVELS = 8
 _MAP_STEPS, _MAP_RANGE = 24, 12
 _COUNT_PRIOR = np.float32(0.1)
 _TRAINING_RATE, _TRAINING_BATCH = 0.05, 512
-_ADAPTATION_RATE, _ADAPTATION_BYTES = 4e-4, 256
-_GRAMS_AT_ONCE, _TEXTS_AT_ONCE = 4096, 64
+_ADAPTATION_RATE, _ADAPTATION_BYTES, _LARGEST_STEP = 1e-3, 512, 0.1
+_GRAMS_AT_ONCE, _TEXTS_AT_ONCE, _GRAMS_REMEMBERED = 1024, 32, 500_000
 
 _GATES = len(_BITS) * _CONFIDENCE_LEVELS
 _WEIGHTS = _GATES * len(ORDERS)
@@ -65,7 +66,7 @@ def initial_parameters() -> np.ndarray:
     return np.where(np.arange(PARAMETERS) < _WEIGHTS, 1 / len(ORDERS), 0).astype(np.float32)
 
 
-class _Mix(NamedTuple):
+class Mix(NamedTuple):
     """Per gram and bit. ``inputs`` and ``margins`` are log odds of the bit that did come."""
 
     inputs: np.ndarray
@@ -87,7 +88,7 @@ class ContextMixer:
         squares = np.full(PARAMETERS, 1.0)
         for first in range(0, len(grams), _TRAINING_BATCH):
             batch = slice(first, first + _TRAINING_BATCH)
-            mix = self._mix(grams[batch], counted=True)
+            mix = self.mix(grams[batch], counted=True)
             errors = sigmoid(-mix.margins) * occurrences[batch, None]
             weights = mix.gates[..., None] * len(ORDERS) + np.arange(len(ORDERS))
             pulls = errors[..., None] * mix.inputs
@@ -96,26 +97,7 @@ class ContextMixer:
             squares += slope**2
             self.parameters[:] += _TRAINING_RATE * slope / np.sqrt(squares)
 
-    def bits(self, texts: pa.Array) -> np.ndarray:
-        """The code length of each text with its end. Every text starts from the learned state."""
-        grams, offsets = grams_of(texts)
-        coded = pa.array(grams).dictionary_encode()
-        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        # The last row pads texts that have ended: its bits are certain, and so cost nothing.
-        table = np.zeros((len(distinct) + 1, len(_BITS), len(ORDERS) + 1), np.float32)
-        table[-1, :, -1] = 1e3
-        for first in range(0, len(distinct), _GRAMS_AT_ONCE):
-            mix = self._mix(distinct[first : first + _GRAMS_AT_ONCE], counted=False)
-            rows = table[first : first + len(mix.margins)]
-            rows[..., :-1], rows[..., -1] = mix.inputs, mix.margins
-
-        nats = np.zeros(len(texts))
-        by_length = np.argsort(np.diff(offsets))
-        for rows in np.split(by_length, range(_TEXTS_AT_ONCE, len(texts), _TEXTS_AT_ONCE)):
-            nats[rows] = _adaptive_loss(table, codes, offsets[rows], offsets[rows + 1])
-        return nats / np.log(2)
-
-    def _mix(self, grams: np.ndarray, counted: bool) -> _Mix:
+    def mix(self, grams: np.ndarray, counted: bool) -> Mix:
         """``counted`` grams are left out of their own counts, so that they act like unseen text."""
         grams = grams[:, None]
         bits = ((grams >> (7 - _BITS)) & 1).astype(np.float32)
@@ -134,24 +116,73 @@ class ContextMixer:
         cells = _WEIGHTS + keys[0] * _MAP_STEPS + step
         signs = 2 * bits - 1
         margins = (mixed + self.parameters[cells]) * signs
-        return _Mix(inputs * signs[..., None], gates, cells, signs, margins)
-
-
-def _adaptive_loss(
-    table: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> np.ndarray:
-    """Code some texts side by side. After each stretch, a text's own weights take a step."""
-    nats = np.zeros(len(starts))
-    weights = np.zeros((len(starts), table.shape[2], 1), np.float32)
-    weights[:, -1] = 1
-    for done in range(0, (ends - starts).max(), _ADAPTATION_BYTES):
-        active = np.flatnonzero(starts + done < ends)
-        places = starts[active, None] + done + np.arange(_ADAPTATION_BYTES)
-        rows = np.where(places < ends[active, None], codes.take(places, mode="clip"), -1)
-        inputs = table.take(rows, axis=0).reshape(len(active), -1, table.shape[2])
-        odds_against = np.exp(-np.clip(inputs @ weights[active], -60, 60)).swapaxes(1, 2)
-        nats[active] += np.log1p(odds_against).sum(axis=(1, 2))
-        slope = (odds_against / (1 + odds_against)) @ inputs
-        # A stretch of freak text must not throw the weights far off.
-        weights[active, :-1, 0] += np.clip(_ADAPTATION_RATE * slope[:, 0, :-1], -0.02, 0.02)
-    return nats
+        return Mix(inputs * signs[..., None], gates, cells, signs, margins)
+
+
+class Coder:
+    """Measures code lengths under a model, for one block of texts after another."""
+
+    def __init__(self, model: ContextMixer):
+        self._model = model
+        self._known = np.empty(0, np.int64)
+        self._table = _empty_table(_GRAMS_REMEMBERED)
+
+    def bits(self, texts: pa.Array) -> np.ndarray:
+        """The code length of each text with its end. Every text starts from the learned state."""
+        grams, offsets = grams_of(texts)
+        coded = pa.array(grams).dictionary_encode()
+        rows = self._rows_of(coded.dictionary.to_numpy()).take(coded.indices.to_numpy())
+        nats = np.zeros(len(texts))
+        by_length = np.argsort(-np.diff(offsets))
+        for some in np.split(by_length, range(_TEXTS_AT_ONCE, len(texts), _TEXTS_AT_ONCE)):
+            nats[some] = self._adaptive_loss(rows, offsets[some], offsets[some + 1])
+        return nats / np.log(2)
+
+    def _rows_of(self, grams: np.ndarray) -> np.ndarray:
+        """The rows of the table for some distinct grams. When it is full, it starts afresh."""
+        rows = pd.Index(self._known).get_indexer(grams)
+        new = grams[rows < 0]
+        if len(self._known) + len(new) >= len(self._table):
+            self._table = _empty_table(max(len(grams), _GRAMS_REMEMBERED))
+            self._known, new, rows[:] = self._known[:0], grams, -1
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        for first in range(0, len(new), _GRAMS_AT_ONCE):
+            mix = self._model.mix(new[first : first + _GRAMS_AT_ONCE], counted=False)
+            entries = self._table[len(self._known) + first :][: len(mix.margins)]
+            entries[:, 0], entries[:, 1] = mix.margins, mix.inputs[..., ORDERS.index(1)]
+        self._known = np.append(self._known, new)
+        return rows
+
+    def _adaptive_loss(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Code texts side by side, longest first. After each stretch, their weights take a step.
+
+        Each text has two weights for each bit of a byte. They lie on the diagonals of a matrix, so
+        that one fast product mixes all eight bits.
+        """
+        same_bit = np.eye(len(_BITS), dtype=np.float32)
+        rates = _ADAPTATION_RATE * np.vstack([same_bit, same_bit])
+        against = np.tile(np.vstack([-same_bit, 0 * same_bit]), (len(starts), 1, 1))
+        nats, lengths = np.zeros(len(starts)), ends - starts
+        for done in range(0, lengths[0], _ADAPTATION_BYTES):
+            active = slice(np.count_nonzero(lengths > done))
+            places = starts[active, None] + np.arange(done, done + _ADAPTATION_BYTES)
+            stretch = np.where(places < ends[active, None], rows.take(places, mode="clip"), -1)
+            inputs = self._table.take(stretch, axis=0).reshape(*stretch.shape, -1)
+            surprise = inputs @ against[active]
+            np.exp(surprise.clip(-60, 60, out=surprise), out=surprise)
+            surprise += 1
+            nats[active] += np.log(surprise).sum(axis=(1, 2))
+            step = rates * (inputs.swapaxes(1, 2) @ (1 - 1 / surprise))
+            # A stretch of freak text must not throw the weights far off.
+            against[active] -= np.minimum(np.maximum(step, -_LARGEST_STEP), _LARGEST_STEP)
+        return nats
+
+
+def _empty_table(grams: int) -> np.ndarray:
+    """For each gram and bit, room for the two inputs of the second mixer.
+
+    One more row pads texts that have ended: its bits are certain, and so cost nothing.
+    """
+    table = np.zeros((grams + 1, 2, len(_BITS)), np.float32)
+    table[-1, 0] = 1e4
+    return table

@@ -20,6 +20,7 @@ from orderlake.llm.arrays import scramble, totals_by_key
 from orderlake.llm.context_mixing import (
     ORDERS,
     PARAMETERS,
+    Coder,
     ContextMixer,
     grams_of,
     initial_parameters,
@@ -51,9 +52,13 @@ def with_model_scores(docs: DataFrame, model: ContextMixer) -> DataFrame:
     costs just that.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Each task gets a copy of this, and so makes a coder of its own.
+    coders = []
 
     def scores(texts: pa.Array) -> Columns:
-        bits = shared.value.bits(texts)
+        if not coders:
+            coders.append(Coder(shared.value))
+        bits = coders[0].bits(texts)
         return -bits * math.log10(2), bits / (pc.binary_length(texts).to_numpy() + 1)
 
     schema = "log10_probability double, bits_per_byte double"

@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm.context_mixing import ContextMixer, initial_parameters
+from orderlake.llm import context_mixing
+from orderlake.llm.context_mixing import Coder, ContextMixer, initial_parameters
 from orderlake.llm.language_model import fit_language_model, with_model_scores
 from orderlake.llm.unigrams import unigram_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, long_text, prose, words_of
@@ -48,7 +49,7 @@ def test_bit_counts_match_brute_force(spark):
 def test_the_probabilities_of_all_texts_add_up_to_at_most_one(spark):
     texts = ["", "a", "b", "aa", "ab", "ba", "bb"]
     model = fit_language_model(documents(spark, texts * 200), SLOTS)
-    assert 0.9 < (2 ** -model.bits(pa.array(texts))).sum() <= 1
+    assert 0.9 < (2 ** -Coder(model).bits(pa.array(texts))).sum() <= 1
 
 
 def test_unseen_prose_costs_less_than_shuffled_characters(spark, model):
@@ -65,23 +66,32 @@ def test_learned_weights_come_closer_to_the_entropy_of_the_source_than_equal_one
     untrained = ContextMixer(model.counts, initial_parameters())
     # A word has one of 3 lengths, and on average 2 of 15 syllables.
     entropy = 20 * 150 * math.log2(3 * 15**2)
-    assert entropy < model.bits(unseen).sum() < 1.05 * entropy < untrained.bits(unseen).sum()
+    learned, equal = (Coder(each).bits(unseen).sum() for each in (model, untrained))
+    assert entropy < learned < 1.05 * entropy < equal
 
 
 def test_the_weights_adapt_within_a_text(model):
     foreign = "the quick brown fox jumps over the lazy dog " * 30
-    once, twice = model.bits(pa.array([foreign, foreign * 2]))
+    once, twice = Coder(model).bits(pa.array([foreign, foreign * 2]))
     assert twice - once < 0.9 * once
 
 
 def test_a_score_depends_on_nothing_but_its_text(spark, model):
     texts = [*ODD_TEXTS, long_text(), *(prose(n, 5 * n) for n in range(70))]
     together = by_id(with_model_scores(documents(spark, texts), model), "log10_probability")
-    alone = [-model.bits(pa.array([text or ""]))[0] * math.log10(2) for text in texts]
+    alone = [-Coder(model).bits(pa.array([text or ""]))[0] * math.log10(2) for text in texts]
     assert [together[n] for n in range(len(texts))] == pytest.approx(alone, 1e-5)
     assert all(-math.inf < score < 0 for score in alone)
 
 
+def test_a_coder_that_runs_out_of_room_gives_the_same_lengths(model, monkeypatch):
+    texts = [prose(n, words) for n, words in enumerate([5, 5, 30, 5, 400, 30, 30])]
+    expected = Coder(model).bits(pa.array(texts))
+    monkeypatch.setattr(context_mixing, "_GRAMS_REMEMBERED", 200)
+    coder = Coder(model)
+    assert [coder.bits(pa.array([text]))[0] for text in texts] == pytest.approx(expected, 1e-5)
+
+
 def test_without_training_text_every_byte_costs_eight_bits(spark):
     model = fit_language_model(documents(spark, []), SLOTS)
-    assert model.bits(pa.array(["", "abc"])) == pytest.approx([8, 32])
+    assert Coder(model).bits(pa.array(["", "abc"])) == pytest.approx([8, 32])
