@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from orderlake.llm.arrays import scramble
+from orderlake.llm.arrays import ranges, scramble
 from orderlake.llm.columns import bind, document_key, free_name
 from orderlake.llm.tasks import Columns, map_batches
 from orderlake.llm.texts import as_bytes, blocks
@@ -37,8 +37,8 @@ _SHORT_PATTERN = 8
 def cut_chunks(texts: pa.Array, max_chunk: int = MAX_CHUNK) -> tuple[np.ndarray, ...]:
     """The text, start, end and digest of every chunk. Places are bytes within the text.
 
-    Chunks cover their text and never split a character. They hold about half of ``max_chunk`` bytes
-    on average; only a few bytes repeated over and over, as in a ruler line, form a longer chunk.
+    Chunks cover their text. They hold about half of ``max_chunk`` bytes on average, and go beyond
+    ``max_chunk`` only to finish a character.
     """
     data, offsets = as_bytes(texts, bytes(_HASH_BITS))
     text_starts, text_ends = offsets[:-1], offsets[1:] - _HASH_BITS
@@ -48,8 +48,7 @@ def cut_chunks(texts: pa.Array, max_chunk: int = MAX_CHUNK) -> tuple[np.ndarray,
     hashes[text_ends[:, None] + np.arange(_HASH_BITS)] = 0
     lowest = _sliding(np.minimum, np.pad(hashes, max_chunk - 1), max_chunk)
     cuts = np.flatnonzero((hashes == _sliding(np.maximum, lowest, max_chunk)) & (hashes > 0))
-    repeating = (np.diff(cuts) <= _SHORT_PATTERN) & (hashes[cuts[1:]] == hashes[cuts[:-1]])
-    cuts = np.delete(cuts, np.flatnonzero(repeating) + 1)
+    cuts = _thinned(cuts, hashes[cuts], max_chunk)
     for _ in range(3):
         cuts += (data[cuts] & 0xC0) == 0x80
 
@@ -69,7 +68,7 @@ def repeated_passages(
     """One row per passage to remove: its document's ``key``, and ``start`` and ``end`` in bytes.
 
     A passage is a run of at least ``min_passage`` bytes of chunks that all occur earlier: in a
-    document with a smaller id, or further up in the same text. Of prose that repeats, at most
+    document with a smaller id, or further up in the same text. Of a text that repeats, at most
     ``2 * max_chunk + 20`` bytes at the ends go unnoticed. Rows with the same id and text are one
     document. Different texts under one id are ordered by a hash of the text.
     """
@@ -153,6 +152,21 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _thinned(cuts: np.ndarray, hashes: np.ndarray, max_chunk: int) -> np.ndarray:
+    """Fewer cuts where a short pattern recurs, as in a ruler line, and is cut at every turn.
+
+    Such a stretch gets chunks of 1, 1, 2, 4, ... turns, up to what fits into ``max_chunk``, and its
+    rest is halved down again. So it has few chunks, and any longer stretch holds each of them.
+    """
+    gaps = np.diff(cuts, prepend=0)
+    opens = (gaps > _SHORT_PATTERN) | (np.diff(hashes.astype(np.int32), prepend=-1) != 0)
+    counts = np.diff(np.flatnonzero(opens), append=len(cuts))
+    turn = ranges(0, counts)
+    turns_left = np.repeat(counts - 1, counts) - turn
+    stride = turn & -turn
+    return cuts[(stride == turn) | (2 * stride * gaps > max_chunk) | (turns_left < stride)]
+
+
 def _chunk_rows(batch: pa.RecordBatch, max_chunk: int) -> Iterator[Columns]:
     """The chunks of a batch; ``seen`` if an earlier chunk of the batch has the same digest."""
     keys = pa.table({"id": batch["doc_id"], "hash": batch["text_hash"], "row": range(len(batch))})

@@ -1,6 +1,8 @@
 import itertools
+import random
 
 import pyarrow as pa
+import pytest
 
 from orderlake.llm.substrings import MAX_CHUNK, MIN_PASSAGE, cut_chunks, with_repeats_removed
 from tests.comparing import values
@@ -20,7 +22,7 @@ def test_chunks_cover_the_text_in_whole_characters_whatever_its_neighbours():
     together = chunks(*texts)
     assert ["".join(chunk.decode() for chunk in own) for own in together] == texts
     assert together == [chunks(text)[0] for text in texts]
-    assert max(map(len, together[-2])) <= MAX_CHUNK + 3
+    assert max(len(chunk) for own in together for chunk in own) <= MAX_CHUNK + 3
 
 
 def test_an_insertion_changes_only_the_chunks_near_it():
@@ -29,8 +31,23 @@ def test_an_insertion_changes_only_the_chunks_near_it():
     assert sum(map(len, set(after) - set(before))) < 4 * MAX_CHUNK
 
 
-def test_a_ruler_line_is_not_cut_into_single_bytes():
-    assert all(len(own) < 5 for own in chunks("-" * 50_000, "=-" * 50_000))
+@pytest.mark.parametrize("pattern", ["-", "=-", "la ", "é", "😀 ", "stutter "])
+def test_a_recurring_pattern_gets_full_chunks_that_every_longer_stretch_shares(pattern):
+    longest, *shorter = chunks(*(pattern * turns for turns in (50_000, 100, 101, 127, 333)))
+    assert len(longest) < len(b"".join(longest)) / (MAX_CHUNK / 2) + 20
+    assert all(set(own) <= set(longest) for own in shorter)
+
+
+def test_only_the_ends_of_a_shared_passage_go_unnoticed_even_if_its_words_stutter():
+    for seed in range(300):
+        rng = random.Random(seed)
+        words = [word for word in prose(seed, 200).split() for _ in range(rng.choice([1, 1, 40]))]
+        start = rng.randrange(100)
+        passage = " ".join(words[start : start + 100])
+        earlier, later = chunks(" ".join(words), f"{prose(1000, 20)} {passage} {prose(1001, 20)}")
+        runs = itertools.groupby(later, set(earlier).__contains__)
+        found = max((len(b"".join(run)) for repeats, run in runs if repeats), default=0)
+        assert found >= len(passage.encode()) - (2 * MAX_CHUNK + 20)
 
 
 def test_removal_matches_one_pass_over_the_ordered_corpus(spark):
