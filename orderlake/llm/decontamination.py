@@ -4,6 +4,9 @@ Documents are joined to items on seeds: runs of ``min_match`` words that both co
 where the documents lie, against a broadcast index of the items, so the corpus is not shuffled and a
 common phrase makes no hot key. A benchmark too large for one index is taken shard by shard. Pairs
 with enough seeds are then tiled exactly, and count as leaks if the tiles cover enough of the item.
+
+An item isn't listed under its commonest seeds, as long as these together cover too little of it to
+make a leak. No leak is lost by that, and a prompt that thousands of items share pairs with none.
 """
 
 from __future__ import annotations
@@ -58,8 +61,8 @@ def find_leaks(
     found = []
     for shard in range(shards):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex(part, min_match))
-        leaks = map_batches(keyed, partial(_leaks, index=index, min_coverage=min_coverage), schema)
+        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex(part, min_match, min_coverage))
+        leaks = map_batches(keyed, partial(_leaks, index=index), schema)
         found.append(materialize(leaks, "leaks"))
         index.destroy()
     return reduce(DataFrame.unionByName, found)
@@ -96,26 +99,46 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 class _SeedIndex:
-    """The words of some items, and for each seed the items that hold it, once per occurrence."""
+    """The words of some items, and for each seed the items that are listed under it."""
 
-    def __init__(self, items: pa.Table, min_match: int):
+    def __init__(self, items: pa.Table, min_match: int, min_coverage: float):
         words = plain_words(items["text"].combine_chunks())
-        self.min_match = min_match
+        self.min_match, self.min_coverage = min_match, min_coverage
         self.item_ids = items["item_id"].to_pylist()
         self.words, self.offsets, self.lengths = words.hashes(), words.offsets, words.counts
         seeds, self.seed_offsets = ngram_hashes(self.words, self.offsets, min_match)
+        self.seed_counts = np.diff(self.seed_offsets)
+        self.seed_starts = ranges(self.offsets[:-1], self.seed_counts)
         self.item_seeds, distinct = pd.factorize(seeds)
         self.seeds = pd.Index(distinct)
-        self.holders = owners_of(np.diff(self.seed_offsets))[np.argsort(self.item_seeds)]
-        self.holder_counts = np.bincount(self.item_seeds)
+        is_listed = self._rare_seeds()
+        listed = self.item_seeds[is_listed]
+        self.holders = owners_of(self.seed_counts)[is_listed][np.argsort(listed)]
+        self.holder_counts = np.bincount(listed, minlength=len(distinct))
         self.first_holders = offsets_of(self.holder_counts)[:-1]
 
-    def candidates(self, seeds: np.ndarray, min_coverage: float) -> np.ndarray:
-        """The items that a text with these seeds might cover: a seed adds ``min_match`` at most."""
+    def _rare_seeds(self) -> np.ndarray:
+        """Marks the rarer seeds of each item: so many that every leak must hold one of them."""
+        frequencies = np.bincount(self.item_seeds)[self.item_seeds]
+        # A word is as common as the commonest seed that covers it.
+        commonness = np.zeros(len(self.words), np.int64)
+        for shift in range(self.min_match):
+            np.maximum.at(commonness, self.seed_starts + shift, frequencies)
+        ranked = commonness[np.lexsort([-commonness, owners_of(self.lengths)])]
+        needed = np.clip((self.min_coverage * self.lengths).astype(np.int64), 1, self.lengths)
+        return frequencies <= ranked[np.repeat(self.offsets[:-1] + needed - 1, self.seed_counts)]
+
+    def candidates(self, seeds: np.ndarray) -> np.ndarray:
+        """The items that have enough words under these seeds. Tiles can cover no other words."""
         shared = np.unique(seeds[seeds >= 0])
-        holders = self.holders[ranges(self.first_holders[shared], self.holder_counts[shared])]
-        items, hits = np.unique(holders, return_counts=True)
-        return items[hits * self.min_match / self.lengths[items] >= min_coverage]
+        listings = ranges(self.first_holders[shared], self.holder_counts[shared])
+        items = np.unique(self.holders[listings])
+        places = ranges(self.seed_offsets[items], self.seed_counts[items])
+        hit = np.isin(self.item_seeds[places], shared)
+        steps = np.diff(self.seed_starts[places[hit]], prepend=-self.min_match)
+        owners = owners_of(self.seed_counts[items])[hit]
+        covered = np.bincount(owners, np.minimum(steps, self.min_match), len(items))
+        return items[covered / self.lengths[items] >= self.min_coverage]
 
     def tiles(self, item: int, words: np.ndarray, seeds: np.ndarray) -> list[Tile]:
         """Tile an item with a text, passing over the stretches that hold none of its seeds."""
@@ -131,17 +154,17 @@ class _SeedIndex:
         return sorted(tile._replace(text_start=int(places[tile.text_start])) for tile in tiles)
 
 
-def _leaks(batch: pa.RecordBatch, index: Broadcast, min_coverage: float) -> Iterator[Columns]:
+def _leaks(batch: pa.RecordBatch, index: Broadcast) -> Iterator[Columns]:
     first_row = 0
     for texts in blocks(batch["text"]):
-        found = list(_leaks_in(texts, index.value, min_coverage))
+        found = list(_leaks_in(texts, index.value))
         if found:
             rows, *details = zip(*found, strict=True)
             yield batch["key"].take(first_row + np.array(rows)), *details
         first_row += len(texts)
 
 
-def _leaks_in(texts: pa.Array, index: _SeedIndex, min_coverage: float) -> Iterator[tuple]:
+def _leaks_in(texts: pa.Array, index: _SeedIndex) -> Iterator[tuple]:
     words = plain_words(texts)
     hashes = words.hashes()
     grams, offsets = ngram_hashes(hashes, words.offsets, index.min_match)
@@ -149,8 +172,8 @@ def _leaks_in(texts: pa.Array, index: _SeedIndex, min_coverage: float) -> Iterat
     for row in np.flatnonzero(row_sums(seeds >= 0, offsets, np.int64)):
         own_words = hashes[words.offsets[row] : words.offsets[row + 1]]
         own_seeds = seeds[offsets[row] : offsets[row + 1]]
-        for item in index.candidates(own_seeds, min_coverage):
+        for item in index.candidates(own_seeds):
             tiles = index.tiles(item, own_words, own_seeds)
             coverage = sum(tile.length for tile in tiles) / index.lengths[item]
-            if coverage >= min_coverage:
+            if coverage >= index.min_coverage:
                 yield row, index.item_ids[item], coverage, tiles

@@ -1,10 +1,17 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlake.llm.decontamination import contamination_report, drop_contaminated, find_leaks
+from orderlake.llm.decontamination import (
+    _leaks_in,
+    _SeedIndex,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+)
 from orderlake.llm.tiling import greedy_tiles
 from tests.comparing import values
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, long_text, prose, rows_of
@@ -34,6 +41,29 @@ def test_tiling_matches_brute_force(item, text, min_match):
     assert greedy_tiles(item, text, min_match) == tiles_by_brute_force(item, text, min_match)
 
 
+def index_of(items: list[str], min_match: int, min_coverage: float) -> _SeedIndex:
+    table = pa.table({"item_id": range(len(items)), "text": pa.array(items, pa.string())})
+    return _SeedIndex(table, min_match, min_coverage)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(tokens, max_size=6), tokens, st.integers(1, 5), st.floats(0.05, 1))
+def test_pruning_seeds_and_pairs_loses_no_leak(items, text, min_match, min_coverage):
+    *item_texts, whole_text = (" ".join(map(str, words)) for words in [*items, text])
+    leaks = _leaks_in(pa.array([whole_text]), index_of(item_texts, min_match, min_coverage))
+    tiled = [sum(tile[2] for tile in tiles_by_brute_force(item, text, min_match)) for item in items]
+    expected = [n for n, item in enumerate(items) if item and tiled[n] / len(item) >= min_coverage]
+    assert [item_id for _, item_id, _, _ in leaks] == expected
+
+
+def test_a_prompt_that_all_items_share_pairs_with_none_of_them():
+    prompt = "read the question and choose which of the following is right"
+    index = index_of([f"{prompt} {prose(n, 30)}" for n in range(3000)], 4, 0.5)
+    assert index.holder_counts.max() < 10
+    texts = pa.array([f"{prompt} {prose(5000, 30)}", f"{prose(7, 10)} so {prompt}"])
+    assert [leak[:2] for leak in _leaks_in(texts, index)] == [(1, 7)]
+
+
 @pytest.mark.parametrize("shard_bytes", [200, 1 << 20])
 def test_leaks_match_brute_force_however_the_benchmark_is_sharded(spark, shard_bytes):
     rng = random.Random(0)
