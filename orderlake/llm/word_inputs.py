@@ -16,8 +16,8 @@ from orderlake.llm.texts import as_bytes, blocks, plain_words, read_numbers, spa
 _RUN_SIZES = (4, 5, 6, 8)
 _COMMON_WORDS = 500
 _MAX_TELLING = 50_000
-# The G statistic from which a feature counts as telling; chance gives it about once in a million.
-_MIN_EVIDENCE = 24.0
+# The G statistic from which a feature counts as telling; chance gives it about once in 30,000.
+_MIN_EVIDENCE = 16.0
 
 
 class Rows(NamedTuple):
