@@ -15,6 +15,12 @@ _DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and micro-batches repeat plans of more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # With one class loader, a stream's own session doesn't compile those classes again either.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregation clears a first page, of up to 64 MB by default, even for few rows.
+    "spark.buffer.pageSize": "4m",
 }
 
 
