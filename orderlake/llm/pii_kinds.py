@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -130,6 +131,20 @@ def _is_ip(span: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
+def _is_ipv6(span: str) -> bool:
+    """Whether it is the address of one machine."""
+    try:
+        return not ipaddress.IPv6Address(span).is_multicast
+    except ValueError:
+        return False
+
+
+def _is_iban(span: str) -> bool:
+    code = span.replace(" ", "")
+    number = "".join(str(int(character, 36)) for character in code[4:] + code[:4])
+    return len(code) >= 15 and int(number) % 97 == 1
+
+
 def _looks_random(span: str) -> bool:
     return len(span) >= 24 and all(re.search(group, span) for group in ("[a-z]", "[A-Z]", "[0-9]"))
 
@@ -148,6 +163,7 @@ def _known_name(span: str) -> int:
 
 
 _MAIL_CUES = "mail email mailto contact write"
+_IP_CUES = "ip ipv address host server client"
 _CARD_CUES = "card credit debit visa mastercard karte carte tarjeta"
 _PHONE_CUES = "phone tel telephone telefon téléphone teléfono mobile cell fax call"
 _NO_TITLE = "".join(rf"(?<!\b{title.capitalize()})" for title in _TITLES.split())
@@ -168,9 +184,17 @@ _FINDERS = (
         find=_matches(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
         pattern=lambda span: _either(_is_ip(span)),
         gazetteer=lambda span: _vote(no=span.startswith(("0.", "127.", "255."))),
-        cues="ip address host server client",
+        cues=_IP_CUES,
         strict=True,
     ),
+    Finder(
+        "ip",
+        trigger=":[0-9A-Fa-f]{0,4}:",
+        find=_matches(r"(?i)(?<!\w)[0-9a-f]{1,4}+(?:::?[0-9a-f]{1,4}+){2,7}+(?!:?\w)"),
+        pattern=lambda span: _either(_is_ipv6(span)),
+        gazetteer=lambda span: _vote(no=span.lower().startswith(("0:", "fe80:"))),
+        cues=_IP_CUES,
+    ),
     Finder(
         "card",
         trigger="[0-9]",
@@ -214,6 +238,14 @@ _FINDERS = (
         gazetteer=lambda span: ABSTAIN,
         cues="ssn social security taxpayer id",
     ),
+    Finder(
+        "bank_account",
+        trigger="[A-Z][A-Z][0-9]",
+        find=_matches(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3}|[A-Z0-9]{1,3})?\b"),
+        pattern=lambda span: _either(_is_iban(span)),
+        gazetteer=lambda span: ABSTAIN,
+        cues="iban account bank konto compte cuenta",
+    ),
     Finder(
         "secret",
         trigger="[0-9]",
