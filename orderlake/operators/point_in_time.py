@@ -8,10 +8,12 @@ into periods that don't overlap, and a row then matches at most one period.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.concurrency import together
 from orderlake.operators.joins import lookup_join
 from orderlake.schema import LAST_OPEN_DAY
 from orderlake.sources.scratch import materialize
@@ -126,9 +128,9 @@ def join_periods(rows: DataFrame, day: str, **periods_by_key: DataFrame) -> Data
     """
     day_number = F.unix_date(day)
     holds_day = (F.col("period_start") <= day_number) & (day_number < F.col("period_end"))
+    steps = [partial(_with_time_buckets, p, key, day_number) for key, p in periods_by_key.items()]
     joined = rows
-    for key, periods in periods_by_key.items():
-        periods, same_bucket = _with_time_buckets(periods, key, day_number)
+    for key, (periods, same_bucket) in zip(periods_by_key, together(rows.sparkSession, *steps)):
         matches = holds_day & same_bucket
         joined = lookup_join(joined, periods, key, matches, salt_by=day, keys_from=rows)
         joined = joined.drop("period_start", "period_end", "period_bucket")
