@@ -18,6 +18,7 @@ from orderlake.functions.parsing import (
 )
 from orderlake.functions.text import fill_unknown, is_placeholder
 from orderlake.operators.metrics import observed
+from orderlake.operators.placement import Placement
 from orderlake.schema import DELIVERY_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -123,6 +124,11 @@ def fill_descriptions(rows: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
     return rows.withColumns({name: fill_unknown(name) for name in rules.descriptive})
 
 
+def placement_of(bronze: DataFrame) -> Placement:
+    """The tasks in which the order lines of bronze can be cleansed, bound and written."""
+    return Placement(fill_descriptions(typed_lines(bronze)))
+
+
 def distinct_passing(
     typed: DataFrame, rules: Rules = ORDER_RULES, summaries: Sequence[Column] = ()
 ) -> DataFrame:
@@ -161,6 +167,10 @@ def rejected_lines(bronze: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
     return rejected.distinct().withColumn("reason", reject_reason(rules))
 
 
+def _distinct(lines: DataFrame) -> DataFrame:
+    return lines.distinct()
+
+
 @dataclass(frozen=True)
 class RowCounts:
     """What became of the rows of a batch: read = duplicates + rejected + kept."""
@@ -174,19 +184,19 @@ class RowCounts:
 class CountedCleansing:
     """Cleansing that counts its rows on the way, so that reporting costs no second pass.
 
-    Write either ``kept`` (not yet filled) or ``clean``, then call ``report``.
+    Write either ``kept`` (not yet filled) or ``clean``, then call ``report``. Given a
+    ``placement``, the lines come out placed.
     """
 
-    def __init__(self, bronze: DataFrame, rules: Rules = ORDER_RULES):
+    def __init__(
+        self, bronze: DataFrame, rules: Rules = ORDER_RULES, placement: Placement | None = None
+    ):
         self._read, self._checked = Observation(), Observation()
         rows, passes = F.count("*").alias("rows"), passes_checks(rules)
-        self.kept = (
-            typed_lines(bronze, rules)
-            .observe(self._read, rows)
-            .distinct()
-            .observe(self._checked, rows, F.count_if(passes).alias("kept"))
-            .where(passes)
-        )
+        typed = typed_lines(bronze, rules).observe(self._read, rows)
+        lines = placement.place(typed, _distinct) if placement else _distinct(typed)
+        counted = lines.observe(self._checked, rows, F.count_if(passes).alias("kept"))
+        self.kept = counted.where(passes)
         self.clean = fill_descriptions(self.kept, rules)
 
     def report(self, batch: str) -> RowCounts:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.concurrency import together
 from orderlake.functions.text import hash_key
+from orderlake.operators.placement import Placement
 from orderlake.operators.point_in_time import join_all_versions, join_periods, winning_periods
 from orderlake.schema import CUSTOMERS, FACT_COLUMNS, PRODUCTS, Dimension
 
@@ -32,16 +33,19 @@ def _as_facts(lines: DataFrame, *extra: str) -> DataFrame:
     return lines.withColumnRenamed("order_date", "date_key").select(*FACT_COLUMNS, *extra, month)
 
 
-def bind_all_versions(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def bind_all_versions(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, placement: Placement | None = None
+) -> DataFrame:
     """One fact per line and combination of versions valid on its date, end days included.
 
     A line dated on a change day gives two facts. A key is null where no version is valid.
+    Lines that come with their ``placement`` stay in their tasks.
     """
     versions = {
         dimension.name: table.select(dimension.name, dimension.key, "valid_from", "valid_until")
         for dimension, table in ((CUSTOMERS, customers), (PRODUCTS, products))
     }
-    return _as_facts(join_all_versions(lines, "order_date", **versions))
+    return _as_facts(join_all_versions(lines, "order_date", placement, **versions))
 
 
 def binding_periods(customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
@@ -55,18 +59,22 @@ def binding_periods(customers: DataFrame, products: DataFrame) -> dict[str, Data
     return dict(together(customers.sparkSession, *steps))
 
 
-def bind_to_periods(lines: DataFrame, periods: Mapping[str, DataFrame]) -> DataFrame:
+def bind_to_periods(
+    lines: DataFrame, periods: Mapping[str, DataFrame], placement: Placement | None = None
+) -> DataFrame:
     """``bind_single_version`` for callers that reuse ``binding_periods`` over many batches."""
-    bound = join_periods(lines, "order_date", **periods)
+    bound = join_periods(lines, "order_date", placement, **periods)
     return _as_facts(bound, "customer_valid_from", "product_valid_from")
 
 
-def bind_single_version(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def bind_single_version(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, placement: Placement | None = None
+) -> DataFrame:
     """Exactly one fact per line; a change day belongs to the version that starts on it.
 
     As a key stands for all versions of a member, the fact also names the start of its versions.
     """
-    return bind_to_periods(lines, binding_periods(customers, products))
+    return bind_to_periods(lines, binding_periods(customers, products), placement)
 
 
 def bind_by_name(lines: DataFrame) -> DataFrame:

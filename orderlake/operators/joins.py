@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.placement import Placement
 from orderlake.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
@@ -48,6 +49,8 @@ def lookup_join(
     *,
     salt_by: str | None = None,
     keys_from: DataFrame | None = None,
+    placement: Placement | None = None,
+    days: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per ``key``, without overloading any task.
 
@@ -58,7 +61,13 @@ def lookup_join(
     Apart from ``key`` the sides must not share column names. ``how`` is left, inner, semi or anti.
     ``salt_by`` names a column that varies within a key and so helps to spread it. ``keys_from``
     is a cheaper plan with the keys of ``rows``, such as its input before earlier lookups.
+
+    Order lines that a ``placement`` has placed stay in their tasks, and only the lookup moves.
+    ``days`` may then give the numbers of the first and last day on which a lookup row can match,
+    so that it isn't sent to the tasks of other months.
     """
+    if placement and not fits_broadcast(lookup):
+        return placement.join(rows, lookup, key, condition, how, days)
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
     matches = F.col(key) == F.col("_lookup_key")
     if condition is not None:

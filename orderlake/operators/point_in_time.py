@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.concurrency import together
 from orderlake.operators.joins import lookup_join
+from orderlake.operators.placement import Placement
 from orderlake.schema import LAST_OPEN_DAY
 from orderlake.sources.scratch import materialize
 
@@ -121,18 +122,22 @@ def coverage_periods(versions: DataFrame, key: str, count_as: str) -> DataFrame:
     ).where(F.col(count_as) > 0)
 
 
-def join_periods(rows: DataFrame, day: str, **periods_by_key: DataFrame) -> DataFrame:
+def join_periods(
+    rows: DataFrame, day: str, placement: Placement | None = None, **periods_by_key: DataFrame
+) -> DataFrame:
     """Add the values of the period that holds each row's day, for each key column named.
 
-    Every row comes out exactly once, with nulls where it has no period.
+    Every row comes out exactly once, with nulls where it has no period. Order lines that are
+    joined on their order date may come with their ``placement``, and then aren't shuffled.
     """
     day_number = F.unix_date(day)
     holds_day = (F.col("period_start") <= day_number) & (day_number < F.col("period_end"))
     steps = [partial(_with_time_buckets, p, key, day_number) for key, p in periods_by_key.items()]
+    days = F.col("period_start"), F.col("period_end") - 1
+    join = partial(lookup_join, salt_by=day, keys_from=rows, placement=placement, days=days)
     joined = rows
     for key, (periods, same_bucket) in zip(periods_by_key, together(rows.sparkSession, *steps)):
-        matches = holds_day & same_bucket
-        joined = lookup_join(joined, periods, key, matches, salt_by=day, keys_from=rows)
+        joined = join(joined, periods, key, holds_day & same_bucket)
         joined = joined.drop("period_start", "period_end", "period_bucket")
     return joined
 
@@ -163,15 +168,18 @@ def _with_time_buckets(periods: DataFrame, key: str, day: Column) -> tuple[DataF
     return listed, F.col("period_bucket") == bucket(day)
 
 
-def join_all_versions(rows: DataFrame, day: str, **versions_by_key: DataFrame) -> DataFrame:
+def join_all_versions(
+    rows: DataFrame, day: str, placement: Placement | None = None, **versions_by_key: DataFrame
+) -> DataFrame:
     """Pair each row with every version valid on its day, both end days included.
 
     A row dated on a change day meets the old and the new version and so comes out twice. A row
-    without a version stays, with nulls.
+    without a version stays, with nulls. ``placement`` is as for ``join_periods``.
     """
     is_valid = F.col(day).between(F.col("valid_from"), last_valid_day())
+    days = F.unix_date("valid_from"), F.unix_date(last_valid_day())
+    join = partial(lookup_join, salt_by=day, keys_from=rows, placement=placement, days=days)
     joined = rows
     for key, versions in versions_by_key.items():
-        joined = lookup_join(joined, versions, key, is_valid, salt_by=day, keys_from=rows)
-        joined = joined.drop("valid_from", "valid_until")
+        joined = join(joined, versions, key, is_valid).drop("valid_from", "valid_until")
     return joined

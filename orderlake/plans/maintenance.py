@@ -43,7 +43,7 @@ def compact(
             wanted[partition] = needed
     if not wanted:
         return
-    as_arranged = Table(table.spark, table.path, rebalance=False)
+    as_arranged = table.as_arranged()
     if column := table.partition_column():
         rows = _task_per_file(table.read_partitions(wanted), column, wanted)
         as_arranged.replace_partitions(rows, column)

@@ -10,21 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.concurrency import together
-from orderlake.operators.cleansing import CountedCleansing, RowCounts, standardize_columns
+from orderlake.operators.cleansing import (
+    CountedCleansing,
+    RowCounts,
+    passing_lines,
+    placement_of,
+    standardize_columns,
+)
 from orderlake.operators.dates import date_dimension
 from orderlake.operators.facts import bind_all_versions
 from orderlake.operators.grouping import labelled_union
+from orderlake.operators.placement import Placement
 from orderlake.operators.scd2 import incoming_versions
 from orderlake.plans.dimensions import merge_into
 from orderlake.plans.maintenance import maintain
 from orderlake.plans.warehouse import Warehouse
-from orderlake.sources.scratch import staging
 from orderlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# Turns clean lines, customers and products into facts.
-Binding = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+# Turns clean lines, customers and products into facts. The lines' placement, if any, comes last.
+Binding = Callable[[DataFrame, DataFrame, DataFrame, Placement | None], DataFrame]
 
 
 def read_bronze(bronze: Table) -> DataFrame | None:
@@ -62,27 +68,31 @@ def run_silver(
 ) -> RowCounts | None:
     """Build or update the star from one batch of bronze rows. Returns None if there are none.
 
-    The batch is cleansed once and staged for the four tables that read it. It is merged into both
-    versioned dimensions, its order dates replace dim_date, and its facts, bound to the dimensions
-    as written, replace the fact_sales months in which they fall. Every write is atomic and gives
-    the same table when repeated, so a stopped run is finished by running it again.
+    The batch is merged into both versioned dimensions, its order dates replace dim_date, and its
+    facts, bound to the dimensions as written, replace the fact_sales months in which they fall.
+    Every write is atomic and gives the same table when repeated, so a stopped run is finished by
+    running it again.
+
+    Copies can't change a dimension, so those read just their own columns of bronze. Whole lines
+    are shuffled once, to the tasks that de-duplicate, bind and write them.
 
     Pass ``bind_single_version`` as ``bind`` to get one fact per line even on change days.
     """
     if not has_input(bronze):
         return None
-    cleansing = CountedCleansing(bronze)
-    with staging(warehouse.spark, "clean-lines") as stage:
-        lines = stage(cleansing.clean)
-        counts = cleansing.report("Silver")
-        merges = [
-            partial(merge_into, table, incoming_versions(lines, dimension), dimension)
-            for dimension, table in warehouse.versioned_dimensions.items()
-        ]
-        dates = partial(warehouse.dim_date.overwrite, date_dimension(lines))
-        together(warehouse.spark, *merges, dates)
-        facts = bind(lines, warehouse.dim_customers.read(), warehouse.dim_products.read())
-        warehouse.fact_sales.replace_partitions(facts, "processing_date")
+    passing = passing_lines(bronze)
+    merges = [
+        partial(merge_into, table, incoming_versions(passing, dimension), dimension)
+        for dimension, table in warehouse.versioned_dimensions.items()
+    ]
+    dates = partial(warehouse.dim_date.overwrite, date_dimension(passing))
+    *_, placement = together(warehouse.spark, *merges, dates, partial(placement_of, bronze))
+
+    cleansing = CountedCleansing(bronze, placement=placement)
+    customers, products = warehouse.dim_customers.read(), warehouse.dim_products.read()
+    facts = bind(cleansing.clean, customers, products, placement)
+    warehouse.fact_sales.as_arranged().replace_partitions(facts, "processing_date")
+    counts = cleansing.report("Silver")
     maintain(warehouse.growing_tables)
     for name, table in warehouse.star.items():
         log.info("Silver: %s is the Parquet folder %s", name, table.path)

@@ -36,6 +36,9 @@ Progress = Mapping[str, Any]
 # Parquet readers pass over names that start with an underscore.
 _PROGRESS, _DISPLACES, _WIDENED = "_progress.json", "_displaces.json", "_widened"
 
+# Used unless the session names a codec. Spark's default, Snappy, can't shorten hexadecimal keys.
+_CODEC = "zstd"
+
 
 class SchemaMismatch(ValueError):
     """Rows don't have the columns, types or partitioning of the table they are written to."""
@@ -64,6 +67,10 @@ class Table:
         # Files never change, so a schema holds as long as the file that it came with is first.
         self._schema_by_file: dict[str, StructType] = {}
 
+    def as_arranged(self) -> Table:
+        """This table, for writing rows that are already in the tasks that are to write them."""
+        return Table(self.spark, self.path, rebalance=False)
+
     def exists(self) -> bool:
         """Whether the folder holds Parquet files, with or without rows."""
         return self._first_file(self._content()) is not None
@@ -216,7 +223,8 @@ class Table:
         draft = self._draft_path()
         writer = (clustered(rows, partition_by) if self.rebalance else rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(draft, partitionBy=partition_by)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
+        writer.parquet(draft, partitionBy=partition_by, compression=codec)
         if is_whole and partition_by and not self._visible(draft):
             # A file without rows keeps the columns of an empty table.
             empty = no_rows(self.spark, rows.drop(partition_by).schema)

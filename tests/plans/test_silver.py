@@ -9,6 +9,7 @@ from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.table import SchemaMismatch, Table
 from tests.comparing import assert_holds, values
 from tests.rows import bronze_of, customer, customers_of, day, key_of, line, product, products_of
+from tests.shuffling import shuffles_of
 from tests.stopping import stopped_before
 
 BATCH = [
@@ -62,6 +63,14 @@ def test_a_stopped_run_is_finished_by_running_it_again(spark, with_history, stop
     assert_batch_is_applied(restarted)
 
 
+def test_each_run_shuffles_whole_lines_once(spark, with_history, no_broadcast):
+    for _ in range(2):
+        with shuffles_of() as shuffles:
+            assert run_silver(bronze_of(spark, *BATCH), with_history) == RowCounts(5, 1, 1, 3)
+        assert len(shuffles) == 1
+        assert_batch_is_applied(with_history)
+
+
 def test_a_later_batch_replaces_only_its_own_months(spark, warehouse):
     run_silver(bronze_of(spark, *BATCH), warehouse)
     run_silver(bronze_of(spark, line(order_no="new")), warehouse)

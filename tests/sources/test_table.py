@@ -143,3 +143,11 @@ def test_partition_filters_reach_the_scan(months, capsys):
     chosen.explain()
     plan = capsys.readouterr().out
     assert "DataFilters: []" in plan and "PartitionFilters: []" not in plan
+
+
+def test_files_are_compressed_with_zstandard_unless_the_session_names_a_codec(spark, table):
+    assert all(".zstd." in path for path in table.overwrite(spark.range(3)).read().inputFiles())
+    other = spark.newSession()
+    other.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    written = Table(other, table.path).overwrite(other.range(3))
+    assert all(".snappy." in path for path in written.read().inputFiles())
