@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -140,16 +141,21 @@ def distinct_passing(
 
 
 def clean_lines(
-    bronze: DataFrame, rules: Rules = ORDER_RULES, summaries: Sequence[Column] = ()
+    bronze: DataFrame,
+    rules: Rules = ORDER_RULES,
+    summaries: Sequence[Column] = (),
+    placement: Placement | None = None,
 ) -> DataFrame:
     """Typed lines, each once, that pass the checks, with their descriptions filled.
 
     Copies are found after typing, so that formatting can't hide one, and before filling, so that
     lines which were delivered differently stay apart. ``summaries`` are aggregates over a line's
-    copies, such as the first load that had it.
+    copies, such as the first load that had it. Given a ``placement``, the lines come out placed.
     """
     typed = parse_columns(bronze, rules)
-    return fill_descriptions(distinct_passing(typed, rules, summaries), rules)
+    distinct = partial(distinct_passing, rules=rules, summaries=summaries)
+    lines = placement.place(typed, distinct) if placement else distinct(typed)
+    return fill_descriptions(lines, rules)
 
 
 def passing_lines(bronze: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:

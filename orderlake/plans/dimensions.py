@@ -23,7 +23,8 @@ def merge_into(
     """Merge incoming versions into a dimension table, or create it from them.
 
     Closings and additions become visible together. Columns that the table lacks are added. A merge
-    that changes nothing writes no data file.
+    that changes nothing writes no data file. The merged versions are shuffled into few files,
+    unless the table's ``rebalance`` is off.
     """
     if not table.exists():
         return table.overwrite(incoming.hint("rebalance", dimension.key), progress=progress)
@@ -33,7 +34,9 @@ def merge_into(
         changes = stage(changes.observe(counted, F.count("*").alias("rows")))
         if set(changes.columns) <= set(stored.columns) and not observed(counted, "rows"):
             return table.record(progress) if progress else table
-        versions = merge_versions(stored, changes, dimension).hint("rebalance", dimension.key)
+        versions = merge_versions(stored, changes, dimension)
+        if table.rebalance:
+            versions = versions.hint("rebalance", dimension.key)
         return table.overwrite(versions, widen=True, progress=progress)
 
 

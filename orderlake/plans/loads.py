@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 
 from orderlake.concurrency import together
 from orderlake.functions.parsing import parse_day_first_date
-from orderlake.operators.cleansing import clean_lines, parse_columns, passes_checks, passing_lines
+from orderlake.operators.cleansing import (
+    clean_lines,
+    parse_columns,
+    passes_checks,
+    passing_lines,
+    placement_of,
+)
 from orderlake.operators.dates import date_dimension
 from orderlake.operators.facts import bind_single_version
+from orderlake.operators.placement import TASK, Placement
 from orderlake.operators.scd2 import incoming_versions
 from orderlake.plans.dimensions import merge_load_into
+from orderlake.plans.maintenance import maintain
 from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.scratch import staging
 from orderlake.sources.table import Table, in_partitions
@@ -33,7 +41,8 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
     stopped run resumes where it was.
 
     However long the backlog is, each month is cleansed and written once: a month that a later
-    load of the backlog would rebuild again is left for that load.
+    load of the backlog would rebuild again is left for that load. The dimensions' small files are
+    merged once, after the last load.
     """
     spark, dimensions = warehouse.spark, warehouse.versioned_dimensions
     if "order_month" not in bronze.columns:
@@ -47,24 +56,26 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
         return []
 
     last_load_of = {month: load for load, months in months_of_load.items() for month in months}
-    lines = clean_lines(bronze.where(in_partitions("order_month", last_load_of)))
+    touched = bronze.where(in_partitions("order_month", last_load_of))
+    attributes = [name for dimension in dimensions for name in dimension.attributes]
+    lines = clean_lines(touched, placement=placement_of(touched)).drop(TASK, *attributes)
     lines = lines.withColumn("order_month", F.trunc("order_date", "month"))
     passing = passing_lines(pending)
     incoming = [incoming_versions(passing, each, per=["load_id"]) for each in dimensions]
     with staging(spark, "loads") as stage:
-        lines, *incoming = together(
-            spark, partial(stage, lines, "order_month"), *(partial(stage, new) for new in incoming)
-        )
+        by_month = partial(stage, lines, "order_month", rebalance=False)
+        lines, *incoming = together(spark, by_month, *(partial(stage, new) for new in incoming))
         _add_dates(warehouse.dim_date, lines)
         for load_id in months_of_load:
             merges = [
-                partial(merge_load_into, table, rows, each, load_id)
+                partial(merge_load_into, table.as_arranged(), rows, each, load_id)
                 for (each, table), rows in zip(dimensions.items(), incoming)
             ]
             together(spark, *merges)
             months = [month for month, last in last_load_of.items() if last == load_id]
             _rebuild_months(warehouse, lines, months, load_id)
             log.info("Load %d applied; %d months rebuilt", load_id, len(months))
+    maintain(list(dimensions.values()))
     return list(months_of_load)
 
 
@@ -101,5 +112,6 @@ def _rebuild_months(
         stored.read().join(lines.select(dimension.name).distinct(), dimension.name, "semi")
         for dimension, stored in warehouse.versioned_dimensions.items()
     ]
-    facts = bind_single_version(lines, *versions)
-    table.replace_partitions(facts, "processing_date", progress=progress)
+    placement = Placement(lines)
+    facts = bind_single_version(placement.place(lines), *versions, placement)
+    table.as_arranged().replace_partitions(facts, "processing_date", progress=progress)

@@ -39,9 +39,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def _write_and_read(folder: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def _write_and_read(
+    folder: str, rows: DataFrame, partition_by: str | None = None, *, rebalance: bool = True
+) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    clustered(rows, partition_by).write.parquet(path, partitionBy=partition_by)
+    arranged = clustered(rows, partition_by) if rebalance else rows
+    arranged.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
@@ -56,7 +59,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def staging(spark: SparkSession, label: str) -> Iterator[Callable[..., DataFrame]]:
-    """Yields ``stage(rows, partition_by=None)``, which materializes rows until the block ends."""
+    """Yields ``stage(rows, partition_by=None)``, which materializes rows until the block ends.
+
+    It takes ``rebalance`` as a ``Table`` does.
+    """
     folder = scratch_folder(spark, label)
     try:
         yield partial(_write_and_read, folder)

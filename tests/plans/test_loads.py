@@ -6,6 +6,7 @@ from orderlake.plans.warehouse import Warehouse
 from orderlake.schema import CUSTOMERS
 from tests.comparing import assert_holds, values
 from tests.rows import bronze_of, customer, customers_of, day, line, lines_of
+from tests.shuffling import shuffles_of
 from tests.stopping import stopped_before
 
 FIRST = [line(order_no="1"), line(order_no="2", order_date="20-02-2024")]
@@ -48,6 +49,14 @@ def test_a_backlog_that_is_stopped_in_its_second_load_resumes_there(spark, wareh
     assert_both_loads_are_applied(warehouse)
 
 
+def test_whole_lines_are_shuffled_once_to_cleanse_and_once_to_bind(spark, warehouse, no_broadcast):
+    for bronze in (bronze_of(spark, *FIRST), bronze_of(spark, *FIRST, *SECOND)):
+        with shuffles_of() as shuffles:
+            apply_loads(bronze, warehouse)
+        assert len(shuffles) == 2
+    assert_both_loads_are_applied(warehouse)
+
+
 def test_late_lines_are_held_once_even_if_the_merge_is_repeated(spark, warehouse, table):
     customers = warehouse.dim_customers
     customers.overwrite(customers_of(spark, customer("Ann", "2024-01-10", city="Sudby")))
