@@ -71,6 +71,17 @@ def test_each_run_shuffles_whole_lines_once(spark, with_history, no_broadcast):
         assert_batch_is_applied(with_history)
 
 
+def test_a_stop_at_a_merge_wastes_no_shuffle_of_whole_lines(spark, with_history, no_broadcast):
+    with shuffles_of() as shuffles:
+        with stopped_before(with_history.dim_products.next_path):
+            run_silver(bronze_of(spark, *BATCH), with_history)
+        assert not shuffles
+        restarted = Warehouse(spark, with_history.folder)
+        run_silver(bronze_of(spark, *BATCH), restarted)
+    assert len(shuffles) == 1
+    assert_batch_is_applied(restarted)
+
+
 def test_a_later_batch_replaces_only_its_own_months(spark, warehouse):
     run_silver(bronze_of(spark, *BATCH), warehouse)
     run_silver(bronze_of(spark, line(order_no="new")), warehouse)
