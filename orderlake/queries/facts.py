@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.concurrency import together
 from orderlake.functions.money import sum_amount
-from orderlake.operators.cleansing import clean_lines, passing_lines
+from orderlake.operators.cleansing import clean_lines, passing_lines, placement_of
 from orderlake.operators.facts import (
     BINDING_COLUMNS,
     bind_all_versions,
@@ -53,10 +53,6 @@ def written_facts(warehouse: Warehouse, bind: Binding) -> DataFrame:
     return _first_facts(clean_lines(no_rows(warehouse.spark, text_schema(LINE_COLUMNS))), bind)
 
 
-def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(clean_lines(read_input(spark, data_dir, "raw_orders")), "clean-lines")
-
-
 def _lines_and_merged_dimensions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """What binding needs of the clean lines, and the customers and products after merging them."""
     members = [name for each in (CUSTOMERS, PRODUCTS) for name in (each.name, *each.attributes)]
@@ -234,11 +230,17 @@ def stored_fact_table(spark: SparkSession, data_dir: str) -> Table:
 
 def fact_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the facts of raw_orders over the stored ones, month by month, and sum up each month."""
-    table, lines = together(
-        spark, partial(stored_fact_table, spark, data_dir), partial(_clean_lines, spark, data_dir)
+    bronze = read_input(spark, data_dir, "raw_orders")
+    firsts = [incoming_versions(passing_lines(bronze), each) for each in (CUSTOMERS, PRODUCTS)]
+    table, placement, customers, products = together(
+        spark,
+        partial(stored_fact_table, spark, data_dir),
+        partial(placement_of, bronze),
+        *(partial(materialize, versions, "first-versions") for versions in firsts),
     )
-    before = table.files()
-    table.replace_partitions(_first_facts(lines, bind_all_versions), "processing_date")
+    lines, before = clean_lines(bronze, placement=placement), table.files()
+    facts = bind_all_versions(lines, customers, products, placement)
+    table.as_arranged().replace_partitions(facts, "processing_date")
     written = {month for month, files in table.files().items() if files != before.get(month)}
     replaced = F.ifnull(in_partitions("processing_date", written), F.lit(False))
     return (
