@@ -9,36 +9,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.concurrency import together
-from orderlake.operators.cleansing import clean_lines
+from orderlake.operators.cleansing import clean_lines, passing_lines, placement_of
 from orderlake.operators.facts import bind_by_name
 from orderlake.operators.joins import lookup_join
 from orderlake.sources.scratch import staging
-from orderlake.sources.table import Table, in_partitions
+from orderlake.sources.table import Table, clustered, in_partitions
 
 
 def upsert_facts(table: Table, bronze: DataFrame) -> set[datetime.date | None]:
     """Let each line's latest delivery replace all stored facts with its order_no, or be added.
 
     A correction may move a line to another month, so all partitions are searched, reading
-    order_no only. Whole rows are joined just to the few order numbers that turn out to be
-    corrected. Only partitions that gain or lose rows are rewritten; they are returned.
+    order_no only. Which deliveries win is settled on their numbers and times, and whole lines are
+    shuffled once, to the tasks that write them. Only partitions that gain or lose rows are
+    rewritten; they are returned.
     """
-    stored = table.read()
+    stored, month = table.read(), F.trunc("order_date", "month").alias("processing_date")
     with staging(table.spark, "corrections") as stage:
-        lines = stage(clean_lines(bronze, summaries=[F.max("received_at").alias("received_at")]))
-        resent, replaced = together(
+        deliveries = stage(passing_lines(bronze).select("order_no", "received_at", month))
+        resent, replaced, placement = together(
             table.spark,
-            partial(stage, _resent_numbers(lines)),
-            partial(stage, _replaced_numbers(stored, lines)),
+            partial(stage, _resent_numbers(deliveries)),
+            partial(stage, _replaced_numbers(stored, deliveries)),
+            partial(placement_of, bronze),
         )
         is_outdated = F.col("received_at") < F.col("latest")
-        facts = stage(bind_by_name(lookup_join(lines, resent, "order_no", is_outdated, "anti")))
+        latest_of = partial(
+            lookup_join, lookup=resent, key="order_no", condition=is_outdated, how="anti"
+        )
+        last_received = F.max("received_at").alias("received_at")
+        lines = clean_lines(bronze, summaries=[last_received], placement=placement)
+        facts = bind_by_name(latest_of(lines, placement=placement))
 
-        months = replaced.select("processing_date").union(facts.select("processing_date"))
+        gaining = latest_of(deliveries).select("processing_date")
+        months = replaced.select("processing_date").union(gaining)
         touched = {row.processing_date for row in months.distinct().collect()}
         affected = stored.where(in_partitions("processing_date", touched))
         kept = lookup_join(affected, replaced.select("order_no"), "order_no", how="anti")
-        table.replace_partitions(kept.unionByName(facts), "processing_date", including=touched)
+        rows = clustered(kept, "processing_date").unionByName(facts)
+        table.as_arranged().replace_partitions(rows, "processing_date", including=touched)
     return touched
 
 

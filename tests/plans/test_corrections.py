@@ -3,6 +3,7 @@ import datetime
 from orderlake.plans.corrections import upsert_facts
 from tests.comparing import values
 from tests.rows import bronze_of, day, fact, facts_of, line
+from tests.shuffling import shuffles_of
 
 LATER = datetime.datetime(2024, 6, 1)
 
@@ -41,3 +42,21 @@ def test_the_latest_passing_delivery_replaces_a_line_in_any_partition(spark, tab
             ("tied", 5.0),
             ("untouched", 10.0),
         ]
+
+
+def test_delivered_lines_and_kept_facts_are_each_shuffled_once(spark, table, configure):
+    kept = fact(order_no="kept", date_key=day("2024-01-05"))
+    untouched = fact(order_no="untouched", date_key=day("2024-03-05"))
+    table.overwrite(facts_of(spark, kept, untouched), "processing_date")
+    outdated = line(order_no="moved", order_date="01-03-2024")
+    bronze = bronze_of(spark, outdated, line(order_no="moved", total="2", received_at=LATER))
+
+    with shuffles_of() as shuffles:
+        assert upsert_facts(table, bronze) == {day("2024-01-01")}
+    assert len(shuffles) == 2
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with shuffles_of("customer_name") as shuffles:
+        assert upsert_facts(table, bronze) == {day("2024-01-01")}
+    assert len(shuffles) == 1
+    expected = [("kept", 10.0), ("moved", 2.0), ("untouched", 10.0)]
+    assert values(table.read(), "order_no", "total") == expected
