@@ -18,10 +18,12 @@ from orderlake.operators.cleansing import (
     needs_filling,
     parse_columns,
     passes_checks,
+    placement_of,
 )
 from orderlake.operators.grouping import top_per_group, union_all
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.metrics import observed
+from orderlake.operators.placement import TASK
 from orderlake.schema import LINE_COLUMNS
 from orderlake.sources.scratch import materialize
 
@@ -107,7 +109,10 @@ def reconcile_revenue(bronze: DataFrame, facts: DataFrame) -> DataFrame:
         "clean": F.when(passes, cents),
         "overstated": F.when(passes, -cents),
     }
-    lines = parse_columns(bronze).groupBy(*LINE_COLUMNS).count().withColumns(steps)
+    counted = placement_of(bronze).place(
+        parse_columns(bronze), lambda typed: typed.groupBy(TASK, *LINE_COLUMNS).count()
+    )
+    lines = counted.withColumns(steps)
     written = facts.select(F.col("date_key").alias("order_date"), cents.alias("overstated"))
     return (
         union_all([lines, written])

@@ -3,7 +3,8 @@ import pytest
 from orderlake.quality import lines, loads, star, tables
 from orderlake.schema import CUSTOMERS
 from tests.comparing import values
-from tests.rows import bronze_of, customer, customers_of, frame, line, lines_of
+from tests.rows import bronze_of, customer, customers_of, facts_of, frame, line, lines_of
+from tests.shuffling import shuffles_in
 
 
 def test_a_line_is_an_original_in_the_first_load_that_had_it(spark, caplog):
@@ -59,3 +60,12 @@ def test_changes_between_two_states_count_repeats(two_states):
     feed = tables.change_feed(*two_states)
     assert values(feed) == [(1, "removed", 1), (2, "removed", 1), (3, "added", 2)]
     assert values(tables.count_changes(*two_states)) == [(4, 4, 4)]
+
+
+def test_revenue_is_reconciled_without_scattering_the_lines_of_an_order(spark):
+    bronze = bronze_of(spark, line(), line(), line(order_no=None, total="3"))
+    report = loads.reconcile_revenue(bronze, facts_of(spark))
+    (partitioning,) = shuffles_in(report)
+    assert "shipping_cost" not in partitioning
+    steps = values(report, "delivered", "duplicate", "rejected", "clean", "overstated")
+    assert steps == [(23.0, 10.0, 3.0, 10.0, -10.0)]
