@@ -10,3 +10,12 @@ def test_overwriting_months_shuffles_stored_and_new_facts_once_each(spark, odd_d
         months = facts.fact_partition_overwrite(spark, odd_dir)
     assert len(shuffles) == 2
     assert_matches_sql(months, facts.OVERWRITTEN_PARTITIONS_SQL, odd_dir)
+
+
+def test_a_later_load_shuffles_once_and_writes_one_file_per_month(spark, odd_dir, no_broadcast):
+    with shuffles_of() as shuffles:
+        written = facts.silver_star_incremental_load(spark, odd_dir)
+    assert len(shuffles) == 1
+    months = [path.rpartition("/")[0] for path in written.inputFiles()]
+    assert len(months) == len(set(months)) > 1
+    assert_matches_sql(written, facts.INCREMENTAL_LOAD_FACTS_SQL, odd_dir)
