@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import io
+import pickle
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from orderlake.sources.scratch import scratch_folder
 
 # One NumPy array, Arrow array or list for each column of a schema.
 Columns = Sequence
+Model = TypeVar("Model")
 
 
 def with_measures(
@@ -64,6 +67,23 @@ def map_batches(
     return rows.mapInArrow(mapped, schema)
 
 
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """Call ``fit`` on an executor with all rows of a bounded sample, in any order.
+
+    Only the model comes back, so the driver needs no room for the rows or the working arrays.
+    """
+    ship_library(sample.sparkSession)
+    fields = to_arrow_schema(sample.schema)
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit(pa.Table.from_batches(list(batches) or [_batch([[]] * len(fields), fields)]))
+        _release_memory()
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    (row,) = sample.repartition(1).mapInArrow(fitted, "model binary").collect()
+    return pickle.loads(row.model)
+
+
 def _release_memory() -> None:
     """Arrow keeps freed memory for itself, where NumPy can't reuse it and the executor pays."""
     pa.default_memory_pool().release_unused()

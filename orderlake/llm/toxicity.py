@@ -2,14 +2,15 @@
 
 A text is read in overlapping windows of words, and is as toxic as its worst window, so one insult
 counts as much in a book as in a comment. Labels are per document, so training takes the window that
-currently scores highest to stand for its text. The network is fitted on a bounded sample, then
-broadcast and run where the documents lie.
+currently scores highest to stand for its text. An executor fits the network on a bounded sample;
+it is then broadcast and run where the documents lie.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.arrays import offsets_of, owners_of, ranges, row_sums, sigmoid
 from orderlake.llm.columns import stable_sample
 from orderlake.llm.gru import Adam, ForwardPass, Parameters, initial_parameters
-from orderlake.llm.tasks import with_measures
+from orderlake.llm.tasks import fit_in_task, with_measures
 from orderlake.llm.texts import blocks, ngram_hashes, plain_words
 from orderlake.llm.word_inputs import Embeddings, Rows, coded_words
 from orderlake.sources.scratch import staging
@@ -79,19 +80,16 @@ def fit_toxicity(
         examples = stage(docs.select("doc_id", "text").fillna("", "text").join(ids, "doc_id"))
         sizes = examples.groupBy("toxic", "doc_id").agg(F.max(F.octet_length("text")).alias("size"))
         sizes = sizes.toArrow().to_pandas().sort_values(["size", "doc_id"])
-        taken = sizes[sizes.groupby("toxic")["size"].cumsum() <= max_bytes][["doc_id"]]
-        taken = pa.Table.from_pandas(taken, preserve_index=False)
+        taken = sizes[sizes.groupby("toxic")["size"].cumsum() <= max_bytes]
+        if taken["toxic"].nunique() < 2:
+            log.warning("Toxicity can't be learned without both toxic and clean examples")
+            return ToxicityModel(None, {}, np.inf if taken["toxic"].any() else -np.inf)
+        taken = pa.Table.from_pandas(taken[["doc_id"]], preserve_index=False)
         taken = docs.sparkSession.createDataFrame(taken, examples.select("doc_id").schema)
         sample = examples.join(F.broadcast(taken), "doc_id", "semi")
-        sample = sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).toArrow()
-
-    sample = sample.sort_by("doc_id")
-    toxic = sample["toxic"].to_numpy()
-    if toxic.all() or not toxic.any():
-        log.warning("Toxicity can't be learned without both toxic and clean examples")
-        return ToxicityModel(None, {}, np.inf if toxic.any() else -np.inf)
-    toxic_share = marks.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    return train_network(sample["text"].combine_chunks(), toxic, toxic_share, steps)
+        sample = sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+        toxic_share = marks.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+        return fit_in_task(sample, partial(_train_on, toxic_share=toxic_share, steps=steps))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -143,6 +141,12 @@ def train_network(
     return ToxicityModel(embeddings, parameters, float(shift))
 
 
+def _train_on(sample: pa.Table, toxic_share: float, steps: int) -> ToxicityModel:
+    sample = sample.sort_by("doc_id")
+    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    return train_network(texts, toxic, toxic_share, steps)
+
+
 def _min_hashes(texts: pa.Array) -> list[int]:
     """The lowest hash of five words in each text, which near copies are likely to share."""
     lowest = []

@@ -1,11 +1,12 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from orderlake.llm.gru import ForwardPass, initial_parameters
-from orderlake.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
+from orderlake.llm.toxicity import drop_toxic, fit_toxicity, train_network, with_toxicity
 from tests.comparing import values
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, long_text, prose, rows_of
 
@@ -77,3 +78,21 @@ def test_examples_that_teach_nothing_still_give_scores(spark, texts):
     docs = documents(spark, texts)
     model = fit_toxicity(docs, rows_of(spark, [(0, 0), (1, 1)], LABELS), steps=5)
     assert all(0 <= score <= 1 for score in values(with_toxicity(docs, model), "toxicity"))
+
+
+def test_fitting_takes_next_to_no_memory_in_the_calling_process(spark, model):
+    texts = [insulting(n, INSULTS[n % 5], 600) if n % 4 == 0 else prose(n, 600) for n in range(400)]
+    toxic = np.arange(400) % 4 == 0
+    docs = documents(spark, texts)
+    labels = rows_of(spark, list(enumerate(map(int, toxic))), LABELS)
+    tracemalloc.start()
+    try:
+        fitted = fit_toxicity(docs, labels, steps=5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 << 20
+
+    texts = pa.array(texts)
+    expected = train_network(texts, toxic, 0.25, steps=5)
+    assert fitted.scores(texts) == pytest.approx(expected.scores(texts), abs=1e-5)
