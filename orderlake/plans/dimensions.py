@@ -18,13 +18,18 @@ from orderlake.sources.table import Progress, Table
 
 
 def merge_into(
-    table: Table, incoming: DataFrame, dimension: Dimension, progress: Progress | None = None
+    table: Table,
+    incoming: DataFrame,
+    dimension: Dimension,
+    progress: Progress | None = None,
+    *,
+    compacted_later: bool = False,
 ) -> Table:
     """Merge incoming versions into a dimension table, or create it from them.
 
     Closings and additions become visible together. Columns that the table lacks are added. A merge
     that changes nothing writes no data file. The merged versions are shuffled into few files,
-    unless the table's ``rebalance`` is off.
+    unless the table's ``rebalance`` is off or they are ``compacted_later`` anyway.
     """
     if not table.exists():
         return table.overwrite(incoming.hint("rebalance", dimension.key), progress=progress)
@@ -35,7 +40,7 @@ def merge_into(
         if set(changes.columns) <= set(stored.columns) and not observed(counted, "rows"):
             return table.record(progress) if progress else table
         versions = merge_versions(stored, changes, dimension)
-        if table.rebalance:
+        if table.rebalance and not compacted_later:
             versions = versions.hint("rebalance", dimension.key)
         return table.overwrite(versions, widen=True, progress=progress)
 

@@ -81,8 +81,9 @@ def run_silver(
     if not has_input(bronze):
         return None
     passing = passing_lines(bronze)
+    merge = partial(merge_into, compacted_later=True)
     merges = [
-        partial(merge_into, table, incoming_versions(passing, dimension), dimension)
+        partial(merge, table, incoming_versions(passing, dimension), dimension)
         for dimension, table in warehouse.versioned_dimensions.items()
     ]
     dates = partial(warehouse.dim_date.overwrite, date_dimension(passing))

@@ -82,6 +82,17 @@ def test_a_stop_at_a_merge_wastes_no_shuffle_of_whole_lines(spark, with_history,
     assert_batch_is_applied(restarted)
 
 
+def test_merged_versions_are_gathered_once_over_a_stop_and_its_restart(spark, with_history):
+    with shuffles_of("address") as shuffles:
+        with stopped_before(with_history.dim_products.next_path):
+            run_silver(bronze_of(spark, *BATCH), with_history)
+        restarted = Warehouse(spark, with_history.folder)
+        run_silver(bronze_of(spark, *BATCH), restarted)
+    assert not [by for by in shuffles if "REBALANCE" in by]
+    assert [len(table.files()[None]) for table in restarted.versioned_dimensions.values()] == [1, 1]
+    assert_batch_is_applied(restarted)
+
+
 def test_a_later_batch_replaces_only_its_own_months(spark, warehouse):
     run_silver(bronze_of(spark, *BATCH), warehouse)
     run_silver(bronze_of(spark, line(order_no="new")), warehouse)
