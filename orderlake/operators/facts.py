@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.concurrency import together
@@ -42,10 +42,33 @@ def bind_all_versions(
     Lines that come with their ``placement`` stay in their tasks.
     """
     versions = {
-        dimension.name: table.select(dimension.name, dimension.key, "valid_from", "valid_until")
+        dimension.name: _without_hashed_keys(table, dimension)
         for dimension, table in ((CUSTOMERS, customers), (PRODUCTS, products))
     }
-    return _as_facts(join_all_versions(lines, "order_date", placement, **versions))
+    bound = join_all_versions(lines, "order_date", placement, **versions)
+    keys = {dimension.key: _restored_key(dimension) for dimension in (CUSTOMERS, PRODUCTS)}
+    return _as_facts(bound.withColumns(keys))
+
+
+def _without_hashed_keys(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """What binding needs of the versions, with a mark in place of a key that its name gives.
+
+    A version travels to every task that asks for it, and a hash is the part that won't compress.
+    Any other key, such as one adopted from another system, travels as it is.
+    """
+    is_hashed = F.col(dimension.key) == hash_key(dimension.name)
+    return versions.select(
+        dimension.name,
+        F.when(~is_hashed, F.col(dimension.key)).alias(dimension.key),
+        is_hashed.alias(f"_hashed_{dimension.key}"),
+        "valid_from",
+        "valid_until",
+    )
+
+
+def _restored_key(dimension: Dimension) -> Column:
+    is_hashed = F.col(f"_hashed_{dimension.key}")
+    return F.when(is_hashed, hash_key(dimension.name)).otherwise(F.col(dimension.key))
 
 
 def binding_periods(customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:

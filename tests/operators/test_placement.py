@@ -5,7 +5,7 @@ from orderlake.operators import placement
 from orderlake.operators.cleansing import CountedCleansing, RowCounts, clean_lines, placement_of
 from orderlake.operators.facts import bind_all_versions, bind_single_version
 from tests.comparing import values
-from tests.rows import bronze_of, customer, customers_of, line, product, products_of
+from tests.rows import bronze_of, customer, customers_of, key_of, line, product, products_of
 from tests.shuffling import shuffles_in
 
 
@@ -43,6 +43,34 @@ def test_placed_lines_give_the_same_facts_in_one_shuffle(spark, no_broadcast, mo
     assert values(facts) == values(bind(clean_lines(bronze), customers, products))
 
 
+def test_only_keys_that_the_name_does_not_give_are_sent_to_tasks(spark, no_broadcast, monkeypatch):
+    sent, join = {}, placement.Placement.join
+
+    def record_and_join(tasks, placed, lookup, key, *rest):
+        sent[key] = lookup
+        return join(tasks, placed, lookup, key, *rest)
+
+    monkeypatch.setattr(placement.Placement, "join", record_and_join)
+    names = ["Ann", "Bo", "Cy", "Di", "Ed"]
+    bronze = bronze_of(spark, *(line(order_no=name, customer_name=name) for name in names))
+    customers = customers_of(
+        spark,
+        customer("Ann", "2020-01-01"),
+        customer("Bo", "2020-01-01", customer_key="adopted"),
+        customer("Cy", "2020-01-01", customer_key=None),
+        customer("Di", "2030-01-01"),
+    )
+    products = products_of(spark, product("Pen", "2020-01-01"))
+
+    tasks = placement_of(bronze)
+    facts = bind_all_versions(clean_lines(bronze, placement=tasks), customers, products, tasks)
+    keys = [key_of("Ann"), "adopted", None, None, None]
+    expected = [(name, key, key_of("Pen")) for name, key in zip(names, keys, strict=True)]
+    assert values(facts, "order_no", "customer_key", "product_key") == expected
+    assert values(sent["customer_name"], "customer_key") == [None, None, None, "adopted"]
+    assert values(sent["product_name"], "product_key") == [None]
+
+
 @pytest.mark.parametrize("order_no", ["id || '-1'", "'1-' || id"])
 def test_no_task_gets_a_whole_customer_day_or_order(spark, small_tasks, order_no):
     bronze = many_lines(spark, order_no)
