@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.concurrency import together
 from orderlake.functions.text import hash_key
+from orderlake.operators.joins import fits_broadcast
 from orderlake.operators.placement import Placement
 from orderlake.operators.point_in_time import join_all_versions, join_periods, winning_periods
 from orderlake.schema import CUSTOMERS, FACT_COLUMNS, PRODUCTS, Dimension
@@ -45,6 +46,8 @@ def bind_all_versions(
         dimension.name: _without_hashed_keys(table, dimension)
         for dimension, table in ((CUSTOMERS, customers), (PRODUCTS, products))
     }
+    if placement:
+        placement.ask_for(name for name, rows in versions.items() if not fits_broadcast(rows))
     bound = join_all_versions(lines, "order_date", placement, **versions)
     keys = {dimension.key: _restored_key(dimension) for dimension in (CUSTOMERS, PRODUCTS)}
     return _as_facts(bound.withColumns(keys))

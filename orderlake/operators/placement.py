@@ -7,7 +7,7 @@ too, and the rows of a lookup are sent to the tasks whose lines ask for them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,7 @@ class Placement:
             line = ("order_no", fill_unknown("product_name"), "total")
             self._spread = F.xxhash64(self._spread, *line)
         self._lines = self._with_task(lines)
+        self._requests: dict[str, DataFrame] = {}
 
     def place(
         self, lines: DataFrame, merge_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -55,6 +56,22 @@ class Placement:
             return merge_copies(lines).repartitionById(self._tasks, TASK)
         return merge_copies(lines.repartitionById(self._tasks, TASK))
 
+    def ask_for(self, keys: Iterable[str]) -> None:
+        """Let one pass over the lines find what each task needs of the lookups on all these keys.
+
+        Joins in the same plan then share that pass and its shuffles.
+        """
+        if not (keys := [key for key in keys if key not in self._requests]):
+            return
+        hashes = F.explode(F.array(*map(_request_hash, keys)))
+        requests = (
+            self._lines.select(TASK, _month().alias("_month"), *keys)
+            .withColumn("_hash", hashes)
+            .groupBy(F.col(TASK).alias("_lookup_task"), "_hash")
+            .agg(F.min("_month").alias("_first_month"), F.max("_month").alias("_last_month"))
+        )
+        self._requests |= dict.fromkeys(keys, requests)
+
     def join(
         self,
         placed: DataFrame,
@@ -65,16 +82,13 @@ class Placement:
         days: tuple[Column, Column] | None = None,
     ) -> DataFrame:
         """Join placed lines to a lookup without moving them; see ``lookup_join``."""
-        # Tasks ask by hash, which is shorter than a name. A collision only sends a row in vain.
-        asked = self._lines.groupBy(
-            F.col(TASK).alias("_lookup_task"), F.xxhash64(key).alias("_hash")
-        ).agg(F.min(_month()).alias("_first_month"), F.max(_month()).alias("_last_month"))
-        is_wanted = F.xxhash64(key) == F.col("_hash")
+        self.ask_for([key])
+        is_wanted = _request_hash(key) == F.col("_hash")
         if days:
             is_wanted &= days[0] <= F.unix_date(F.last_day("_last_month"))
             is_wanted &= days[1] >= F.unix_date("_first_month")
         sent = (
-            lookup.join(asked.hint("merge"), is_wanted)
+            lookup.join(self._requests[key].hint("merge"), is_wanted)
             .select(*lookup.columns, "_lookup_task")
             .withColumnRenamed(key, "_lookup_key")
             .repartitionById(self._tasks, "_lookup_task")
@@ -97,6 +111,11 @@ def _month() -> Column:
     return F.trunc("order_date", "month")
 
 
+def _request_hash(key: str) -> Column:
+    """Tasks ask by hash, which is shorter than a name. A collision only sends a row in vain."""
+    return F.xxhash64(F.lit(key), key)
+
+
 def _fills_a_task(lines: DataFrame, value: Column) -> bool:
     """Whether one value is on a task's worth of lines. A wrong estimate never changes a result."""
     fraction = min(1.0, _SAMPLED_PER_TASK / LINES_PER_TASK)

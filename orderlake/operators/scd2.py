@@ -19,19 +19,27 @@ def is_open() -> Column:
 
 
 def incoming_versions(
-    lines: DataFrame, dimension: Dimension, *, per: Sequence[str] = (), day: str = "order_date"
+    lines: DataFrame,
+    dimension: Dimension,
+    *,
+    per: Sequence[str] = (),
+    day: str = "order_date",
+    are_distinct: bool = False,
 ) -> DataFrame:
     """One open version per name: its earliest line, ties going to the smallest attributes.
 
     Starting at the earliest line means that a first load leaves no fact without a version. Such
     carried columns as the lines have come along, and break remaining ties with nulls last.
     ``per`` names columns, such as a load, for whose values versions are chosen separately.
+    ``are_distinct`` saves a shuffle where there is only one line per state; the result is the same.
     """
     carried = [name for name in dimension.carried if name in lines.columns]
-    # A hash aggregate first reduces the lines to distinct states, so only those get sorted.
-    states = lines.groupBy(*per, dimension.name, *dimension.attributes, *carried).agg(
-        F.min(day).alias("valid_from")
-    )
+    state = [*per, dimension.name, *dimension.attributes, *carried]
+    if are_distinct:
+        states = lines.select(*state, F.col(day).alias("valid_from"))
+    else:
+        # A hash aggregate first reduces the lines to distinct states, so only those get sorted.
+        states = lines.groupBy(*state).agg(F.min(day).alias("valid_from"))
     nulls_last = [term for name in carried for term in (F.isnull(name), name)]
     earliest = smallest_per_group(
         states, [*per, dimension.name], ["valid_from", *dimension.attributes, *nulls_last]

@@ -22,9 +22,11 @@ from orderlake.operators.facts import bind_all_versions
 from orderlake.operators.grouping import labelled_union
 from orderlake.operators.placement import Placement
 from orderlake.operators.scd2 import incoming_versions
+from orderlake.operators.summaries import days_and_states
 from orderlake.plans.dimensions import merge_into
 from orderlake.plans.maintenance import maintain
 from orderlake.plans.warehouse import Warehouse
+from orderlake.sources.scratch import staging
 from orderlake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -73,21 +75,15 @@ def run_silver(
     Every write is atomic and gives the same table when repeated, so a stopped run is finished by
     running it again.
 
-    Copies can't change a dimension, so those read just their own columns of bronze. Whole lines
-    are shuffled once, to the tasks that de-duplicate, bind and write them.
+    Copies can't change a dimension, so those share one pass over their columns of bronze. Whole
+    lines are shuffled once, to the tasks that de-duplicate, bind and write them.
 
     Pass ``bind_single_version`` as ``bind`` to get one fact per line even on change days.
     """
     if not has_input(bronze):
         return None
-    passing = passing_lines(bronze)
-    merge = partial(merge_into, compacted_later=True)
-    merges = [
-        partial(merge, table, incoming_versions(passing, dimension), dimension)
-        for dimension, table in warehouse.versioned_dimensions.items()
-    ]
-    dates = partial(warehouse.dim_date.overwrite, date_dimension(passing))
-    *_, placement = together(warehouse.spark, *merges, dates, partial(placement_of, bronze))
+    update = partial(_update_dimensions, warehouse, passing_lines(bronze))
+    _, placement = together(warehouse.spark, update, partial(placement_of, bronze))
 
     cleansing = CountedCleansing(bronze, placement=placement)
     customers, products = warehouse.dim_customers.read(), warehouse.dim_products.read()
@@ -98,3 +94,16 @@ def run_silver(
     for name, table in warehouse.star.items():
         log.info("Silver: %s is the Parquet folder %s", name, table.path)
     return counts
+
+
+def _update_dimensions(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Merge the lines into both versioned dimensions, and let their dates replace dim_date."""
+    dimensions, merge = warehouse.versioned_dimensions, partial(merge_into, compacted_later=True)
+    with staging(warehouse.spark, "states") as stage:
+        days, states = days_and_states(lines, dimensions, stage)
+        merges = [
+            partial(merge, table, incoming_versions(states[each], each, are_distinct=True), each)
+            for each, table in dimensions.items()
+        ]
+        dates = partial(warehouse.dim_date.overwrite, date_dimension(days))
+        together(warehouse.spark, *merges, dates)

@@ -71,6 +71,24 @@ def test_only_keys_that_the_name_does_not_give_are_sent_to_tasks(spark, no_broad
     assert values(sent["product_name"], "product_key") == [None]
 
 
+def test_a_name_in_both_dimensions_is_looked_up_once_in_each(spark, no_broadcast):
+    bronze = bronze_of(
+        spark,
+        line(order_no="1", customer_name="Pen"),
+        line(order_no="2", customer_name=None, product_name=None),
+    )
+    names = ["Pen", "Unknown"]
+    customers = customers_of(spark, *(customer(name, "2020-01-01") for name in names))
+    products = products_of(spark, *(product(name, "2020-01-01") for name in names))
+
+    tasks = placement_of(bronze)
+    facts = bind_all_versions(clean_lines(bronze, placement=tasks), customers, products, tasks)
+    assert values(facts, "order_no", "customer_key", "product_key") == [
+        ("1", key_of("Pen"), key_of("Pen")),
+        ("2", key_of("Unknown"), key_of("Unknown")),
+    ]
+
+
 @pytest.mark.parametrize("order_no", ["id || '-1'", "'1-' || id"])
 def test_no_task_gets_a_whole_customer_day_or_order(spark, small_tasks, order_no):
     bronze = many_lines(spark, order_no)

@@ -8,6 +8,7 @@ from orderlake.plans.silver import judge_sources, run_silver
 from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.table import SchemaMismatch, Table
 from tests.comparing import assert_holds, values
+from tests.reading import CountedRows
 from tests.rows import bronze_of, customer, customers_of, day, key_of, line, product, products_of
 from tests.shuffling import shuffles_of
 from tests.stopping import stopped_before
@@ -71,6 +72,13 @@ def test_each_run_shuffles_whole_lines_once(spark, with_history, no_broadcast):
         assert_batch_is_applied(with_history)
 
 
+def test_dimensions_share_a_pass_over_bronze_and_so_do_lookups(spark, with_history, no_broadcast):
+    bronze = CountedRows(bronze_of(spark, *BATCH))
+    assert run_silver(bronze.rows, with_history) == RowCounts(5, 1, 1, 3)
+    assert bronze.passes() == 4
+    assert_batch_is_applied(with_history)
+
+
 def test_a_stop_at_a_merge_wastes_no_shuffle_of_whole_lines(spark, with_history, no_broadcast):
     with shuffles_of() as shuffles:
         with stopped_before(with_history.dim_products.next_path):
