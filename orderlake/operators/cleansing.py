@@ -21,6 +21,7 @@ from orderlake.functions.text import fill_unknown, is_placeholder
 from orderlake.operators.metrics import observed
 from orderlake.operators.placement import Placement
 from orderlake.schema import DELIVERY_COLUMNS
+from orderlake.sources.table import Partition
 
 log = logging.getLogger(__name__)
 
@@ -125,9 +126,9 @@ def fill_descriptions(rows: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
     return rows.withColumns({name: fill_unknown(name) for name in rules.descriptive})
 
 
-def placement_of(bronze: DataFrame) -> Placement:
+def placement_of(bronze: DataFrame, counts: Mapping[Partition, int] | None = None) -> Placement:
     """The tasks in which the order lines of bronze can be cleansed, bound and written."""
-    return Placement(fill_descriptions(typed_lines(bronze)))
+    return Placement(fill_descriptions(typed_lines(bronze)), counts)
 
 
 def distinct_passing(

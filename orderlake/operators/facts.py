@@ -46,13 +46,18 @@ def bind_all_versions(
         dimension.name: _without_hashed_keys(table, dimension)
         for dimension, table in ((CUSTOMERS, customers), (PRODUCTS, products))
     }
-    if placement:
-        placement.ask_for(name for name, rows in versions.items() if not fits_broadcast(rows))
+    _ask_together(placement, versions)
     bound = join_all_versions(lines, "order_date", placement, **versions)
     keys = {dimension.key: _restored_key(dimension) for dimension in (CUSTOMERS, PRODUCTS)}
     return _as_facts(bound.withColumns(keys))
 
 
+def _ask_together(placement: Placement | None, lookups: Mapping[str, DataFrame]) -> None:
+    """Have the lookups that are too large to broadcast share one pass over the placed lines."""
+    if placement:
+        placement.ask_for(name for name, rows in lookups.items() if not fits_broadcast(rows))
+
+
 def _without_hashed_keys(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """What binding needs of the versions, with a mark in place of a key that its name gives.
 
@@ -89,6 +94,7 @@ def bind_to_periods(
     lines: DataFrame, periods: Mapping[str, DataFrame], placement: Placement | None = None
 ) -> DataFrame:
     """``bind_single_version`` for callers that reuse ``binding_periods`` over many batches."""
+    _ask_together(placement, periods)
     bound = join_periods(lines, "order_date", placement, **periods)
     return _as_facts(bound, "customer_valid_from", "product_valid_from")
 

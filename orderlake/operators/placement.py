@@ -28,10 +28,12 @@ class Placement:
 
     ``lines`` is a cheap plan of the filled lines that are to be placed, with or without their
     copies and rejects. A few of its columns are read several times, and must not change meanwhile.
+    ``counts`` of the lines per order month, again with or without those, save one of the reads.
     """
 
-    def __init__(self, lines: DataFrame):
-        counts = dict(lines.groupBy(_month()).count().collect())
+    def __init__(self, lines: DataFrame, counts: Mapping[Partition, int] | None = None):
+        if counts is None:
+            counts = dict(lines.groupBy(_month()).count().collect())
         cores = lines.sparkSession.sparkContext.defaultParallelism
         self._first_tasks, self._splits, self._tasks = _share_out(counts, cores)
         # Lines of one order repeat most of their text, so side by side they compress well.

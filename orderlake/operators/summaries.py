@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +11,21 @@ from orderlake.schema import Dimension
 
 
 def days_and_states(
-    lines: DataFrame, dimensions: Collection[Dimension], stage: Callable[..., DataFrame]
+    lines: DataFrame,
+    dimensions: Collection[Dimension],
+    stage: Callable[..., DataFrame],
+    per: Sequence[str] = (),
 ) -> tuple[DataFrame, dict[Dimension, DataFrame]]:
     """The order dates that occur, and each dimension's distinct states with their first one.
 
     They stand in for the lines in ``date_dimension`` and ``incoming_versions``, so that the lines
     are read, parsed and checked once for all of those. ``stage`` comes from ``staging``.
+    ``per`` names columns, such as a load, for whose values states are kept apart.
     """
     parts = {"days": ["order_date"]}
     for dimension in dimensions:
         carried = [name for name in dimension.carried if name in lines.columns]
-        parts[dimension.label] = [dimension.name, *dimension.attributes, *carried]
+        parts[dimension.label] = [dimension.name, *dimension.attributes, *carried, *per]
     columns = dict.fromkeys(name for names in parts.values() for name in names)
     labels = [F.when(F.grouping(names[0]) == 0, label) for label, names in parts.items()]
     groups = lines.groupingSets(list(parts.values()), *columns).agg(

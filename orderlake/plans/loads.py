@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.concurrency import together
@@ -23,6 +24,7 @@ from orderlake.operators.dates import date_dimension
 from orderlake.operators.facts import bind_single_version
 from orderlake.operators.placement import TASK, Placement
 from orderlake.operators.scd2 import incoming_versions
+from orderlake.operators.summaries import days_and_states
 from orderlake.plans.dimensions import merge_load_into
 from orderlake.plans.maintenance import maintain
 from orderlake.plans.warehouse import Warehouse
@@ -42,7 +44,8 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
 
     However long the backlog is, each month is cleansed and written once: a month that a later
     load of the backlog would rebuild again is left for that load. The dimensions' small files are
-    merged once, after the last load.
+    merged once, after the last load. Months are counted once for all steps that size tasks by
+    them, and the dimensions share one pass over the new loads.
     """
     spark, dimensions = warehouse.spark, warehouse.versioned_dimensions
     if "order_month" not in bronze.columns:
@@ -50,22 +53,34 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
         bronze = bronze.withColumn("order_month", F.trunc(order_date, "month"))
     finished = warehouse.fact_sales.progress().get("load_id")
     pending = bronze if finished is None else bronze.where(F.col("load_id") > finished)
-    months_of_load = _months_by_load(pending)
+    counts = _count_rows(pending)
+    months_of_load = _months_by_load(counts)
     if not months_of_load:
         log.warning("No new load with clean rows; silver is skipped")
         return []
 
     last_load_of = {month: load for load, months in months_of_load.items() for month in months}
     touched = bronze.where(in_partitions("order_month", last_load_of))
+    earlier = None if finished is None else touched.where(F.col("load_id") <= finished)
+    rows_in = _rows_by_month(counts, earlier)
+    placement = placement_of(touched, {month: rows_in[month] for month in last_load_of})
     attributes = [name for dimension in dimensions for name in dimension.attributes]
-    lines = clean_lines(touched, placement=placement_of(touched)).drop(TASK, *attributes)
+    lines = clean_lines(touched, placement=placement).drop(TASK, *attributes)
     lines = lines.withColumn("order_month", F.trunc("order_date", "month"))
-    passing = passing_lines(pending)
-    incoming = [incoming_versions(passing, each, per=["load_id"]) for each in dimensions]
     with staging(spark, "loads") as stage:
-        by_month = partial(stage, lines, "order_month", rebalance=False)
-        lines, *incoming = together(spark, by_month, *(partial(stage, new) for new in incoming))
-        _add_dates(warehouse.dim_date, lines)
+        stage_by = partial(stage, rebalance=False)
+        lines, (days, states) = together(
+            spark,
+            partial(stage_by, lines, "order_month"),
+            partial(days_and_states, passing_lines(pending), dimensions, stage, per=["load_id"]),
+        )
+        incoming = [
+            incoming_versions(rows, dimension, per=["load_id"], are_distinct=True)
+            for dimension, rows in states.items()
+        ]
+        incoming = together(spark, *(partial(stage_by, rows, "load_id") for rows in incoming))
+        # The summary lacks the days of earlier loads, whose lines are rebuilt too.
+        _add_dates(warehouse.dim_date, days if earlier is None else lines)
         for load_id in months_of_load:
             merges = [
                 partial(merge_load_into, table.as_arranged(), rows, each, load_id)
@@ -73,25 +88,41 @@ def apply_loads(bronze: DataFrame, warehouse: Warehouse) -> list[int]:
             ]
             together(spark, *merges)
             months = [month for month, last in last_load_of.items() if last == load_id]
-            _rebuild_months(warehouse, lines, months, load_id)
+            _rebuild_months(warehouse, lines, {month: rows_in[month] for month in months}, load_id)
             log.info("Load %d applied; %d months rebuilt", load_id, len(months))
     maintain(list(dimensions.values()))
     return list(months_of_load)
 
 
-def _months_by_load(bronze: DataFrame) -> dict[int, list[datetime.date]]:
+def _count_rows(bronze: DataFrame) -> list[Row]:
+    """The number of rows by load, by order month and by whether they pass the checks."""
+    groups = parse_columns(bronze).groupBy("load_id", "order_month", passes_checks())
+    return groups.count().collect()
+
+
+def _months_by_load(counts: list[Row]) -> dict[int, list[datetime.date]]:
     """The months in which each load has clean lines, by ascending load. Warns about rejects."""
-    month_if_clean = F.when(passes_checks(), F.col("order_month"))
-    counts = parse_columns(bronze).groupBy("load_id", month_if_clean).count().collect()
-    months = defaultdict(list)
-    for load_id, month, rows in sorted(counts, key=lambda row: row.load_id):
-        if month:
+    months, rejected = defaultdict(list), Counter()
+    for load_id, month, passes, rows in sorted(counts, key=lambda row: row.load_id):
+        if passes and month:
             months[load_id].append(month)
         else:
-            log.warning("Load %d: %d rows rejected by the quality checks", load_id, rows)
+            rejected[load_id] += rows
+    for load_id, rows in rejected.items():
+        log.warning("Load %d: %d rows rejected by the quality checks", load_id, rows)
     return months
 
 
+def _rows_by_month(counts: list[Row], earlier: DataFrame | None) -> Counter[datetime.date]:
+    """Each month's rows in the new loads, which are counted already, and in ``earlier`` ones."""
+    rows = Counter()
+    for group in counts:
+        rows[group.order_month] += group["count"]
+    if earlier is not None:
+        rows.update(dict(earlier.groupBy("order_month").count().collect()))
+    return rows
+
+
 def _add_dates(dim_date: Table, lines: DataFrame) -> None:
     days = lines.select("order_date")
     if dim_date.exists():
@@ -100,9 +131,12 @@ def _add_dates(dim_date: Table, lines: DataFrame) -> None:
 
 
 def _rebuild_months(
-    warehouse: Warehouse, lines: DataFrame, months: list[datetime.date], load_id: int
+    warehouse: Warehouse, lines: DataFrame, months: Mapping[datetime.date, int], load_id: int
 ) -> None:
-    """Bind the lines of these months, to the versions of only those members that they name."""
+    """Bind the lines of these months, to the versions of only those members that they name.
+
+    ``months`` gives the number of bronze rows in each.
+    """
     table, progress = warehouse.fact_sales, {"load_id": load_id}
     if not months and table.exists():
         table.record(progress)
@@ -112,6 +146,6 @@ def _rebuild_months(
         stored.read().join(lines.select(dimension.name).distinct(), dimension.name, "semi")
         for dimension, stored in warehouse.versioned_dimensions.items()
     ]
-    placement = Placement(lines)
+    placement = Placement(lines, months)
     facts = bind_single_version(placement.place(lines), *versions, placement)
     table.as_arranged().replace_partitions(facts, "processing_date", progress=progress)

@@ -5,7 +5,8 @@ from orderlake.operators import placement
 from orderlake.operators.cleansing import CountedCleansing, RowCounts, clean_lines, placement_of
 from orderlake.operators.facts import bind_all_versions, bind_single_version
 from tests.comparing import values
-from tests.rows import bronze_of, customer, customers_of, key_of, line, product, products_of
+from tests.reading import CountedRows
+from tests.rows import bronze_of, customer, customers_of, day, key_of, line, product, products_of
 from tests.shuffling import shuffles_in
 
 
@@ -71,6 +72,17 @@ def test_only_keys_that_the_name_does_not_give_are_sent_to_tasks(spark, no_broad
     assert values(sent["product_name"], "product_key") == [None]
 
 
+def test_counted_lines_are_read_once_to_ask_and_once_to_bind(spark, no_broadcast):
+    lines = CountedRows(clean_lines(bronze_of(spark, line(order_no="1"), line(order_no="2"))))
+    customers = customers_of(spark, customer("Ann", "2020-01-01"))
+    products = products_of(spark, product("Pen", "2020-01-01"))
+
+    tasks = placement.Placement(lines.rows, {day("2024-01-01"): 2})
+    facts = bind_single_version(tasks.place(lines.rows), customers, products, tasks)
+    assert values(facts, "customer_key", "product_key") == [(key_of("Ann"), key_of("Pen"))] * 2
+    assert lines.passes() == 2
+
+
 def test_a_name_in_both_dimensions_is_looked_up_once_in_each(spark, no_broadcast):
     bronze = bronze_of(
         spark,

@@ -1,11 +1,13 @@
 import pytest
 
+from orderlake.operators import placement
 from orderlake.plans.dimensions import merge_holding_late
 from orderlake.plans.loads import apply_loads
 from orderlake.plans.warehouse import Warehouse
 from orderlake.schema import CUSTOMERS
 from tests.comparing import assert_holds, values
-from tests.rows import bronze_of, customer, customers_of, day, line, lines_of
+from tests.reading import CountedRows
+from tests.rows import bronze_of, customer, customers_of, day, key_of, line, lines_of
 from tests.shuffling import shuffles_of
 from tests.stopping import stopped_before
 
@@ -57,6 +59,32 @@ def test_whole_lines_are_shuffled_once_to_cleanse_and_once_to_bind(spark, wareho
     assert_both_loads_are_applied(warehouse)
 
 
+def test_a_backlog_is_read_once_each_for_counts_dimensions_and_lines(spark, warehouse):
+    bronze = CountedRows(bronze_of(spark, *FIRST, *SECOND))
+    assert apply_loads(bronze.rows, warehouse) == [1, 2]
+    assert bronze.passes() == 3
+    assert_both_loads_are_applied(warehouse)
+
+
+def test_tasks_are_sized_by_all_loads_of_a_month_with_odd_rows(spark, warehouse, monkeypatch):
+    # A copy, a repeated number, gaps and rejects, all made up for the test.
+    unnamed = line(order_no="2", order_date="21-02-2024", customer_name=None, load_id=2)
+    rejects = [line(order_no=None, load_id=2), line(order_date=None, load_id=2)]
+    apply_loads(bronze_of(spark, *FIRST), warehouse)
+    sizes, share_out = [], placement._share_out
+
+    def record_and_share_out(counts, cores):
+        sizes.append(counts)
+        return share_out(counts, cores)
+
+    monkeypatch.setattr(placement, "_share_out", record_and_share_out)
+    assert apply_loads(bronze_of(spark, *FIRST, unnamed, unnamed, *rejects), warehouse) == [2]
+    assert sizes == [{day("2024-02-01"): 3}] * 2
+    assert values(warehouse.dim_date.read(), "day") == [10, 20, 21]
+    facts = [("1", key_of("Ann")), ("2", key_of("Ann")), ("2", key_of("Unknown"))]
+    assert values(warehouse.fact_sales.read(), "order_no", "customer_key") == sorted(facts)
+
+
 def test_late_lines_are_held_once_even_if_the_merge_is_repeated(spark, warehouse, table):
     customers = warehouse.dim_customers
     customers.overwrite(customers_of(spark, customer("Ann", "2024-01-10", city="Sudby")))
