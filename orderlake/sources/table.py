Stage only line keys when a stream is cleansed

Symptom: stream_silver_cleanse wrote every batch's whole lines to scratch, then read them back once to look for copies and once to append them.
Evidence: Staging wrote 115 MB of the run's 332 MB, and reading it back made up 1,992,421 of 7,349,388 rows read.
Fix: Only order number, date and total are staged, and only for months that the table holds. They find the candidates, fingerprints still decide, and whole lines go straight to the table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3045 -> 2635 s, shuffle 5.62 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.82 GB, longest task 50 -> 50 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 12302 -> 9201 s, shuffle 33.83 -> 33.12 GB, spill 11.89 -> 11.89 GB, read 23.14 -> 17.64 GB, longest task 95 -> 86 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2877 -> 3056 s, shuffle 5.63 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.79 GB, longest task 46 -> 65 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -79,6 +79,10 @@ class Table:
         folders = (entry for entry in self._content() if entry.is_folder)
         return next((folder.name.partition("=")[0] for folder in folders), None)
 
+    def partitions(self) -> set[Partition]:
+        """The partitions that exist. Their files aren't listed."""
+        return set(map(_partition_of, self._content()))
+
     def files(self) -> dict[Partition, list[Entry]]:
         """The data files of each partition; under None for an unpartitioned table."""
         files = {}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,40 +20,69 @@ from orderlake.operators.cleansing import (
 from orderlake.operators.grouping import union_all
 from orderlake.operators.metrics import observed
 from orderlake.sources.scratch import staging
-from orderlake.sources.table import Table
+from orderlake.sources.table import Table, in_partitions
 from orderlake.streaming.batches import Batch, start_batches
 
 log = logging.getLogger(__name__)
 
+# A copy shares these with its original. They are cheap to parse, and filling never changes them.
+_LINE_KEY = ("order_no", "order_date", "total")
 
-def _new_lines(
-    batch: Batch, known: Table, stage: Callable[[DataFrame], DataFrame], only: Sequence[str] = ()
-) -> tuple[DataFrame, list[datetime.date]]:
-    """The clean lines that ``known`` lacks, or ``only`` some of their columns; the batch's months.
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("order_month", F.trunc("order_date", "month"))
+
+
+def _marked_lines(cleansing: CountedCleansing) -> DataFrame:
+    """Clean lines with a SHA-256 fingerprint of their typed, unfilled values, and their month."""
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    return fill_descriptions(_with_month(cleansing.kept.withColumn("fingerprint", fingerprint)))
+
+
+def _stage_with_months(rows: DataFrame, stage: Stage) -> tuple[DataFrame, list[datetime.date]]:
+    seen = Observation()
+    staged = stage(rows.observe(seen, F.collect_set("order_month").alias("months")))
+    return staged, observed(seen, "months", if_empty=[])
+
+
+def _new_lines(lines: DataFrame, known: DataFrame, keys: DataFrame, stage: Stage) -> DataFrame:
+    """The marked lines that ``known`` lacks. ``keys`` has some columns of all that it may hold.
 
     A copy may come any time after its original, so no watermark could ever expire a state store
-    entry. The table itself is the state instead: each line carries a SHA-256 fingerprint of its
-    typed, unfilled values. A copy has its original's order date, so only the fingerprint column of
-    the batch's order_month partitions is read.
+    entry. The table itself is the state instead. A copy has its original's order date, so only
+    the batch's order_month partitions need be ``known``. Keys find the candidates there, and
+    fingerprints decide.
     """
-    cleansing, seen = CountedCleansing(batch.rows), Observation()
-    marks = {
-        "fingerprint": F.unhex(F.sha2(F.to_json(F.struct("*")), 256)),
-        "order_month": F.trunc("order_date", "month"),
-    }
-    lines = stage(
-        fill_descriptions(cleansing.kept.withColumns(marks))
-        .select([*only, *marks] if only else "*")
-        .observe(seen, F.collect_set("order_month").alias("months"))
-    )
+    # The batch is looked up in the table first: if it is small, the table isn't shuffled.
+    candidates = stage(known.join(keys, keys.columns, "semi").select("fingerprint"))
+    return lines.join(candidates, "fingerprint", "anti")
+
+
+def _append_new_lines(batch: Batch, table: Table, stage: Stage) -> None:
+    """Only keys are staged, so whole lines go from their de-duplication straight to the table."""
+    cleansing, added = CountedCleansing(batch.rows), Observation()
+    lines = _marked_lines(cleansing)
+    if table.exists():
+        keys = _with_month(parse_columns(batch.rows).select(*_LINE_KEY))
+        may_be_known = in_partitions("order_month", table.partitions())
+        keys, months = _stage_with_months(keys.where(may_be_known), stage)
+        if months:
+            keys = keys.select(*_LINE_KEY).distinct()
+            lines = _new_lines(lines, table.read_partitions(months), keys, stage)
+    batch.append_to(table, lines.observe(added, F.count("*").alias("rows")), "order_month")
+    if observed(added, "rows"):
+        cleansing.report(batch.label)
+    else:
+        # Spark may discard the metrics of a plan that turns out to be empty.
+        _count_and_report(batch)
+
+
+def _count_and_report(batch: Batch) -> None:
+    cleansing = CountedCleansing(batch.rows)
+    cleansing.kept.write.format("noop").mode("append").save()
     cleansing.report(batch.label)
-    months = observed(seen, "months", if_empty=[])
-    if known.exists():
-        # The batch is looked up in the table first: if it is small, the table isn't shuffled.
-        fingerprints = known.read_partitions(months).select("fingerprint")
-        copies = stage(fingerprints.join(lines.select("fingerprint"), "fingerprint", "semi"))
-        lines = lines.join(copies, "fingerprint", "anti")
-    return lines, months
 
 
 def start_cleansing(
@@ -63,9 +92,11 @@ def start_cleansing(
 
     def append(batch: Batch) -> None:
         if batch.is_new_to(lines):
-            with staging(lines.spark, "batch-lines") as stage:
-                fresh, _ = _new_lines(batch, lines, stage)
-                batch.append_to(lines, fresh, "order_month")
+            with staging(lines.spark, "batch-keys") as stage:
+                _append_new_lines(batch, lines, stage)
+        else:
+            # The stop that made Spark repeat this batch may have come just before its report.
+            _count_and_report(batch)
 
     return start_batches(bronze, checkpoint, append, interval)
 
@@ -83,8 +114,14 @@ def start_daily_revenue(
         if not batch.is_new_to(counted):
             return
         with staging(counted.spark, "batch-lines") as stage:
+            cleansing = CountedCleansing(batch.rows)
             needed = ("order_date", "state", "order_quantity", "total")
-            fresh, months = _new_lines(batch, counted, stage, needed)
+            lines = _marked_lines(cleansing).select(*needed, "fingerprint", "order_month")
+            fresh, months = _stage_with_months(lines, stage)
+            cleansing.report(batch.label)
+            if counted.exists():
+                known = counted.read_partitions(months)
+                fresh = _new_lines(fresh, known, fresh.select("fingerprint"), stage)
             if batch.is_new_to(totals):
                 so_far = [totals.read_partitions(months)] if totals.exists() else []
                 days = _daily_totals(fresh, *so_far)

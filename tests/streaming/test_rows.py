@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderlake.schema import PRODUCTS
 from orderlake.streaming.batches import BATCHES_PER_UPKEEP, Batch
@@ -71,6 +72,35 @@ def test_a_copy_is_dropped_however_late_it_comes(spark, feed, table, caplog):
     assert "Batch 2: 1 rows rejected" in caplog.text
 
 
+def test_whole_lines_are_written_only_to_the_table(feed, table, monkeypatch):
+    paths, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path, **options):
+        if "shipping_cost" in writer._df.columns:
+            paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    for rows in (FIRST, SECOND):
+        feed.run(partial(start_cleansing, lines=table), *rows)
+    assert len(paths) == 2
+
+
+def test_odd_batches_lose_no_line_and_no_report(spark, feed, table, caplog):
+    # Made up for the test: only rejects, then lines, only their copies, and their lookalikes.
+    rejects = [line(order_no=None), line(order_date=None)]
+    lines = [line(total="0"), line(city=None), line(order_date="05-05-0024")]
+    lookalikes = [line(city="NA"), line(), line(order_date="10-03-2024")]
+    start = partial(start_cleansing, lines=table)
+    feed.run(start)
+    for number, rows in enumerate([[], lines, [*lines[1:], line(total="-0")], lookalikes], 1):
+        feed.run(start, *rows, *rows, *rejects)
+        assert caplog.text.count(f"Batch {number}: 2 rows rejected") == 1
+    feed.replay(start)
+    expected = lines_of(spark, *lines, *lookalikes)
+    assert values(table.read(), *expected.columns) == values(expected)
+
+
 @pytest.mark.parametrize("stop_at", ["totals", "counted"])
 def test_late_rows_correct_earlier_days_once_wherever_a_batch_stops(feed, warehouse, stop_at):
     totals = warehouse.mart("totals")
